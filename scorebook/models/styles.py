@@ -46,16 +46,19 @@ def cluster_styles(
     """
     profiles, scale = materialize_measured(
         profiles,
-        profiles=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in FEATURES},
     )
-    labelled = profiles.withColumn("cluster_id", F.lit(0))
-    if scale["profiles"]:
-        standard = ((F.col(n) - scale[f"mean_{n}"]) / (scale[f"spread_{n}"] or 1.0) for n in FEATURES)
+    points, found = materialize_measured(profiles.groupBy(*FEATURES).count(), points=F.count("*"))
+    if found["points"] <= clusters:
+        listed = points.select(F.sort_array(F.collect_list(F.array(*FEATURES)))).scalar()
+        own_place = F.array_position(listed, F.array(*FEATURES)) - 1
+        labelled = profiles.withColumn("cluster_id", own_place.cast("int"))
+    else:
+        centred = {name: F.col(name) - scale[f"mean_{name}"] for name in FEATURES}
+        standard = (value / (scale[f"spread_{name}"] or 1.0) for name, value in centred.items())
         vector = array_to_vector(F.array(*standard))
-        points = materialize(profiles.groupBy(*FEATURES).count()).withColumn("features", vector)
-        model = _best_of_restarts(points, clusters, restarts)
+        model = _best_of_restarts(points.withColumn("features", vector), clusters, restarts)
         labelled = model.transform(profiles.withColumn("features", vector)).drop("features")
     centres = labelled.groupBy("cluster_id").agg(
         F.count("*").alias("profiles"), *(F.avg(name).alias(name) for name in FEATURES)
@@ -67,13 +70,16 @@ def cluster_styles(
 def _best_of_restarts(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     """One run can stall in a poor optimum, so several run side by side and the tightest wins."""
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id").fit(points)
-
-    def shortcomings(model: KMeansModel) -> tuple[int, float]:
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        return clusters - filled, model.summary.trainingCost
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        # One seeding step per cluster finds enough centres even where outliers hide the rest.
+        learner = KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="count")
+        model = learner.setPredictionCol("cluster_id").fit(points)
+        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return empty, model.summary.trainingCost, model
 
     with ThreadPoolExecutor(restarts) as pool:
-        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))
-        return min(models, key=shortcomings)
+        runs = [
+            pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed)
+            for seed in range(restarts)
+        ]
+    return min((run.result() for run in runs), key=lambda fitted: fitted[:2])[-1]

@@ -14,8 +14,6 @@ from scorebook.ingest.validation import (
     rejected,
 )
 from scorebook.marts.staging import cast_staged, identified, recency_key
-from scorebook.plans.upsert import current_matches_table
-from scorebook.sources.keyed_table import KeyedTable
 from scorebook.sources.processed_zone import MONTH_COLUMNS
 from scorebook.storage import read_if_present
 from scorebook.streaming.runner import LiveJob, StreamTarget
@@ -42,9 +40,7 @@ def start_current_matches(envelopes: DataFrame, target: StreamTarget) -> LiveJob
     """
     entries = clean_entries(accepted(envelopes))
     newest = entries.groupBy("match_id").agg(F.min(recency_key(entries.columns)).alias("newest"))
-    table = current_matches_table(envelopes.sparkSession, target.path("matches"))
-    staged = cast_staged(newest.select("newest.*"))
-    return LiveJob([target.each_batch("matches", staged, table.commit)], table.read)
+    return target.upsert("matches", cast_staged(newest.select("newest.*")), ["match_id"])
 
 
 def start_result_alerts(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
@@ -57,14 +53,14 @@ def start_result_alerts(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
     finished = identified(flatten_entries(envelopes)).where(is_finished() & has_score())
     sightings = finished.select(*RESULT_KEY, ingestion_time().alias("ingested_at"))
     earliest = sightings.groupBy(*RESULT_KEY).agg(F.min("ingested_at").alias("first_seen_at"))
-    results = KeyedTable(envelopes.sparkSession, target.path("results"), earliest.schema, RESULT_KEY)
-    queries = [
-        target.append("alerts", sightings.dropDuplicates(RESULT_KEY)),
-        target.each_batch("results", earliest, results.commit),
-    ]
-    in_order = Window.partitionBy("match_id").orderBy("first_seen_at", "home_score", "away_score")
-    result_no = F.row_number().over(in_order)
-    return LiveJob(queries, lambda: results.read().withColumn("result_no", result_no))
+    alerts = target.append("alerts", sightings.dropDuplicates(RESULT_KEY))
+    results = target.upsert("results", earliest, RESULT_KEY)
+
+    def numbered() -> DataFrame:
+        order = Window.partitionBy("match_id").orderBy("first_seen_at", "home_score", "away_score")
+        return results.read().withColumn("result_no", F.row_number().over(order))
+
+    return LiveJob([alerts, *results.queries], numbered)
 
 
 def start_volume_monitor(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
@@ -82,6 +78,4 @@ def start_volume_monitor(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
         )
         .selectExpr("competition", "window.start AS window_start", "* EXCEPT (competition, window)")
     )
-    key = ["competition", "window_start"]
-    table = KeyedTable(envelopes.sparkSession, target.path("volume"), volume.schema, key)
-    return LiveJob([target.each_batch("volume", volume, table.commit)], table.read)
+    return target.upsert("volume", volume, ["competition", "window_start"])

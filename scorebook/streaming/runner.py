@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.session import default_settings
+from scorebook.sources.keyed_table import KeyedTable
 from scorebook.storage import join_path, scratch_scope
 
 # State that never expires belongs on disk, with only its changes checkpointed per batch.
@@ -18,6 +19,29 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class LiveJob:
+    """The running ``queries`` of a job, and a function to ``read`` what they have stored so far."""
+
+    queries: Sequence[StreamingQuery]
+    read: Callable[[], DataFrame]
+
+    def finish(self) -> DataFrame:
+        """Wait for the job's end and return its result. If one query fails, all are stopped."""
+        try:
+            waiting = list(self.queries)
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+        return self.read()
+
+    def stop(self) -> None:
+        """Stop the job; it can be resumed later."""
+        for query in self.queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a job keeps its tables and checkpoints. Starting on the same ``root`` resumes it.
@@ -38,6 +62,19 @@ class StreamTarget:
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
         return self._start(name, rows, writer.partitionBy(*partitions))
 
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> LiveJob:
+        """Keep the keyed table ``name`` equal to a streaming aggregation."""
+        table = KeyedTable(rows.sparkSession, self.path(name), rows.schema, keys)
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > table.last_version():
+                table.commit(batch, batch_id)
+            else:
+                # The table has this batch, but the state advances only if it is computed again.
+                batch.write.format("noop").mode("overwrite").save()
+
+        return LiveJob([self.each_batch(name, rows, commit)], table.read)
+
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
@@ -55,26 +92,3 @@ class StreamTarget:
         checkpoint = join_path(self.root, "checkpoints", name)
         with default_settings(rows.sparkSession, _STATE_ON_DISK):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
-@dataclass(frozen=True)
-class LiveJob:
-    """The running ``queries`` of a job, and a function to ``read`` what they have stored so far."""
-
-    queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
-
-    def finish(self) -> DataFrame:
-        """Wait for the job's end and return its result. If one query fails, all are stopped."""
-        try:
-            waiting = list(self.queries)
-            while waiting:
-                waiting = [query for query in waiting if not query.awaitTermination(1)]
-        finally:
-            self.stop()
-        return self.read()
-
-    def stop(self) -> None:
-        """Stop the job; it can be resumed later."""
-        for query in self.queries:
-            query.stop()

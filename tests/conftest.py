@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import write_table
+from tests.messy import messy_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,3 +43,13 @@ def data_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """The messy tables, each spread over several files."""
+    folder = tmp_path_factory.mktemp("messy")
+    for table, rows in messy_tables(seed=1).items():
+        for start in range(3):
+            write_table(folder, table, rows[start::3])
+    return str(folder)
