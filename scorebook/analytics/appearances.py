@@ -30,18 +30,19 @@ def sides(matches: DataFrame, keep_unknown_teams: bool = False) -> DataFrame:
     """
     own = (f"if(at_home, {home}, {away}) AS {name}" for name, (home, away) in _SIDE_COLUMNS.items())
     home_result = F.col("home_result")
-    return (
+    result = F.when(F.col("at_home"), home_result).otherwise(mirrored(home_result))
+    both = (
         matches.selectExpr("*", "explode(array(true, false)) AS at_home")
         .selectExpr("*", *own, "1L AS played")
-        .where("true" if keep_unknown_teams else "team_id IS NOT NULL")
-        .withColumn("result", F.when(F.col("at_home"), home_result).otherwise(mirrored(home_result)))
+        .withColumn("result", result)
         .withColumns(
             {
-                "points": F.coalesce(points_for(F.col("result")), F.lit(0)),
-                "goal_difference": F.expr("goals_for - goals_against"),
+                "points": F.zeroifnull(points_for(F.col("result"))),
+                "goal_difference": F.col("goals_for") - F.col("goals_against"),
             }
         )
     )
+    return both if keep_unknown_teams else both.where(F.isnotnull("team_id"))
 
 
 def played_sides(matches: DataFrame) -> DataFrame:
@@ -49,6 +50,12 @@ def played_sides(matches: DataFrame) -> DataFrame:
     return sides(matches.where(is_finished()))
 
 
+def naming() -> Column:
+    """A struct whose minimum holds the ``team_name`` used at the latest kick-off."""
+    newest_first = (F.isnull("match_timestamp"), -F.unix_micros("match_timestamp"))
+    return F.when(F.isnotnull("team_name"), F.struct(*newest_first, "team_name"))
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up ``columns`` under their own names."""
     return [F.sum(name).alias(name) for name in columns]

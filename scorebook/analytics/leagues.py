@@ -10,25 +10,26 @@ from scorebook.analytics.appearances import (
     LEAGUE_TEAM,
     TOTALS,
     add_up,
+    naming,
     played_sides,
     rank_league,
     sides,
     sums,
 )
 from scorebook.functions.conditions import is_finished, is_league_stage
+from scorebook.operators.groups import with_group_totals
 from scorebook.operators.ranking import first_per_group, rank_descending
-from scorebook.schemas import LEAGUE
+from scorebook.schemas import DIVISION, LEAGUE
 from scorebook.storage import materialize
 
 
 def league_tables(matches: DataFrame) -> DataFrame:
     """The full table of every league, with one row per team under the name it used last."""
-    naming = F.expr("struct(isnull(match_timestamp), -unix_micros(match_timestamp), team_name)")
     totals = (
         played_sides(matches)
         .groupBy(*LEAGUE_TEAM)
         .agg(
-            F.min(F.when(F.isnotnull("team_name"), naming))["team_name"].alias("team_name"),
+            F.min(naming())["team_name"].alias("team_name"),
             *sums("played"),
             F.expr("count_if(result = 'WIN') AS won"),
             F.expr("count_if(result = 'DRAW') AS drawn"),
@@ -39,6 +40,16 @@ def league_tables(matches: DataFrame) -> DataFrame:
     return rank_league(totals)
 
 
+def division_tables(matches: DataFrame) -> DataFrame:
+    """A table per division, the teams that really play each other, with the gap to its leader."""
+    totals = add_up(played_sides(matches.where(is_league_stage())), [*DIVISION, "team_id"])
+    ranked = materialize(rank_league(totals, DIVISION))
+    divisions = {"teams": F.count("*"), "top_points": F.max("points")}
+    behind = F.col("top_points") - F.col("points")
+    table = with_group_totals(ranked, DIVISION, divisions)
+    return table.withColumn("points_behind", behind).drop("top_points")
+
+
 def venue_tables(matches: DataFrame) -> DataFrame:
     """A home table and an away table for every league."""
     scope = [*LEAGUE, "venue"]
@@ -56,7 +67,7 @@ def matchday_tables(matches: DataFrame) -> DataFrame:
     scope = [*LEAGUE, "matchday"]
     line = [*scope, "team_id"]
     played = matches.where(is_finished() & F.isnotnull("matchday"))
-    everyone = materialize(sides(played, keep_unknown_teams=True).select(*line, *TOTALS))
+    everyone = materialize(add_up(sides(played, keep_unknown_teams=True), line))
     matchdays, earned = everyone.select(*scope).distinct(), everyone.dropna(subset="team_id")
     debuts = earned.groupBy(*LEAGUE_TEAM).agg(F.min("matchday").alias("debut"))
     listed = debuts.join(matchdays, list(LEAGUE)).where("matchday >= debut").drop("debut")
@@ -74,7 +85,7 @@ def head_to_head_tables(matches: DataFrame) -> DataFrame:
     level = [*LEAGUE, *score]
     meetings = materialize(played_sides(matches).select(*LEAGUE_TEAM, "opponent_id", *score))
     totals = materialize(add_up(meetings, LEAGUE_TEAM, score))
-    teams = totals.join(totals.groupBy(*level).agg(F.count("*").alias("tied_teams")), level)
+    teams = with_group_totals(totals, level, {"tied_teams": F.count("*")})
 
     mini = [f"mini_{name}" for name in score]
     tied = teams.where("tied_teams > 1").drop("tied_teams")
@@ -97,8 +108,9 @@ def season_comparisons(matches: DataFrame) -> DataFrame:
         ["team_id", "season", "competition", "stage"],
         ["played", "points"],
     )
+    most_played = [F.desc("played"), "competition", "stage"]
     seasons = (
-        first_per_group(divisions, ["team_id", "season"], [F.desc("played"), "competition", "stage"])
+        first_per_group(divisions, ["team_id", "season"], most_played)
         .withColumn("points_per_match", F.col("points") / F.col("played"))
         .drop("points")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import LEAGUE_TEAM, sides, sums
 from scorebook.functions.conditions import has_two_teams, is_finished, is_open
 from scorebook.functions.results import POINTS
+from scorebook.operators.groups import look_up
 from scorebook.schemas import LEAGUE
 from scorebook.storage import materialize
 
@@ -49,11 +50,9 @@ def position_bounds(matches: DataFrame) -> DataFrame:
 
 def schedule_strength(matches: DataFrame) -> DataFrame:
     """Each team's open fixtures, its next one, and its opponents' mean points per match."""
-    fixtures = materialize(
-        sides(matches.where(has_two_teams() & (is_finished() | is_open()))).select(
-            *LEAGUE_TEAM, "opponent_id", "at_home", "status", "points", "match_id", "match_timestamp"
-        )
-    )
+    listed = sides(matches.where(has_two_teams() & (is_finished() | is_open())))
+    needed = ("opponent_id", "at_home", "status", "points", "match_id", "match_timestamp")
+    fixtures = materialize(listed.select(*LEAGUE_TEAM, *needed))
     rates = (
         fixtures.where(is_finished())
         .groupBy(*LEAGUE, F.col("team_id").alias("opponent_id"))
@@ -61,8 +60,7 @@ def schedule_strength(matches: DataFrame) -> DataFrame:
     )
     soonest = F.min(F.struct(F.isnull("match_timestamp"), "match_timestamp", "match_id"))
     return (
-        fixtures.where(is_open())
-        .join(rates, [*LEAGUE, "opponent_id"], "left")
+        look_up(fixtures.where(is_open()), rates, [*LEAGUE, "opponent_id"], "left")
         .groupBy(*LEAGUE_TEAM)
         .agg(
             F.count("*").alias("remaining"),

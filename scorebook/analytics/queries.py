@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.analytics import leagues, outlook, scoring, teams
+from scorebook.analytics import cups, leagues, outlook, scoring, teams
 from scorebook.marts.queries import current_matches
 from scorebook.sources.tables import replace_parquet
 from scorebook.storage import scratch_folder
@@ -14,6 +14,16 @@ def league_tables(spark: SparkSession, data_dir: str, path: str | None = None) -
     return replace_parquet(tables, path or scratch_folder(spark, "league-tables"))
 
 
+def division_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table for every division, with each team's gap to its leader."""
+    return leagues.division_tables(current_matches(spark, data_dir))
+
+
+def cup_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every team got in every cup."""
+    return cups.cup_runs(current_matches(spark, data_dir))
+
+
 def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate home and away tables."""
     return leagues.venue_tables(current_matches(spark, data_dir))

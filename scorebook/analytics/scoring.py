@@ -73,6 +73,7 @@ def half_time_swings(matches: DataFrame) -> DataFrame:
     """Points that each team won after trailing at half time, and dropped after leading."""
     lead = F.expr("(home_score_ht - away_score_ht) * if(at_home, 1, -1)")
     led, trailed, won = lead > 0, lead < 0, F.col("result") == "WIN"
+    dropped = POINTS["WIN"] - F.col("points")
     return (
         played_sides(matches.where(has_half_time_score() & has_result()))
         .groupBy(*LEAGUE_TEAM)
@@ -83,6 +84,6 @@ def half_time_swings(matches: DataFrame) -> DataFrame:
             F.count_if(trailed & won).alias("comeback_wins"),
             F.sum(F.when(trailed, F.col("points")).otherwise(0)).alias("points_recovered"),
             F.count_if(led & ~won).alias("leads_lost"),
-            F.sum(F.when(led, POINTS["WIN"] - F.col("points")).otherwise(0)).alias("points_dropped"),
+            F.sum(F.when(led, dropped).otherwise(0)).alias("points_dropped"),
         )
     )

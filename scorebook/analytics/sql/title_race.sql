@@ -2,7 +2,9 @@ WITH teams AS (
     SELECT competition, season, team_id, sum(if(status = 'FINISHED', points, 0))::BIGINT AS earned,
         count(*) FILTER (status <> 'FINISHED') AS remaining, earned + 3 * remaining AS max_points
     FROM $current_sides
-    WHERE status IN ('FINISHED', 'SCHEDULED', 'TIMED', 'POSTPONED', 'IN_PLAY', 'PAUSED', 'SUSPENDED')
+    WHERE status IN (
+        'FINISHED', 'SCHEDULED', 'TIMED', 'POSTPONED', 'IN_PLAY', 'PAUSED', 'SUSPENDED'
+    )
     GROUP BY competition, season, team_id
 ), bounded AS (
     SELECT competition, season, own.team_id, own.earned AS points, own.remaining, own.max_points,

@@ -22,7 +22,8 @@ ON_CALENDAR = ("FINISHED", "IN_PLAY", "PAUSED", "TIMED", "SCHEDULED")
 
 def team_timeline() -> Timeline:
     """A team's matches by kick-off, sliced by day in case one id stands in for many teams."""
-    return Timeline(["team_id"], ["match_timestamp", "match_id"], time_bucket("match_timestamp", DAY))
+    day = time_bucket("match_timestamp", DAY)
+    return Timeline(["team_id"], ["match_timestamp", "match_id"], day)
 
 
 def recent_form(matches: DataFrame, length: int = 5) -> DataFrame:
@@ -38,7 +39,7 @@ def recent_form(matches: DataFrame, length: int = 5) -> DataFrame:
 
     return (
         team_timeline()
-        .look_back(sides(matches.where(is_dated_result())), length - 1, form)
+        .look_around(sides(matches.where(is_dated_result())), length - 1, form)
         .select(
             "team_id",
             "match_id",
@@ -79,7 +80,8 @@ def streaks(matches: DataFrame) -> DataFrame:
             F.max("kickoff").alias("ended_at"),
         )
     )
-    best = F.max_by(F.struct("longest", "started_at", "ended_at"), F.struct("longest", -F.col("run")))
+    longest_and_earliest = F.struct("longest", -F.col("run"))
+    best = F.max_by(F.struct("longest", "started_at", "ended_at"), longest_and_earliest)
     return (
         runs.groupBy("team_id", "kind")
         .agg(best.alias("best"), F.max_by("longest", "run").alias("current_length"))
@@ -90,16 +92,16 @@ def streaks(matches: DataFrame) -> DataFrame:
 
 def congestion(matches: DataFrame) -> DataFrame:
     """Before each match, a team's rest, its edge in rest and its matches of the last 14 days."""
-    fixtures = sides(matches.where(F.col("status").isin(*ON_CALENDAR) & has_kickoff() & has_two_teams()))
+    fixtures = matches.where(F.col("status").isin(*ON_CALENDAR) & has_kickoff() & has_two_teams())
     rested = (
         team_timeline()
-        .with_previous(fixtures, ["match_timestamp"])
+        .with_previous(sides(fixtures), ["match_timestamp"])
         .withColumn("rest_seconds", seconds_between("previous.match_timestamp", "match_timestamp"))
     )
-    loaded = trailing_count(rested, ["team_id"], "match_timestamp", 14 * DAY, "matches_last_14_days")
+    busy = trailing_count(rested, ["team_id"], "match_timestamp", 14 * DAY, "matches_last_14_days")
     pair = Window.partitionBy("match_id").orderBy("team_id")
     opponent_rest = F.coalesce(F.lag("rest_seconds").over(pair), F.lead("rest_seconds").over(pair))
-    return loaded.select(
+    return busy.select(
         "team_id",
         "match_id",
         "rest_seconds",

@@ -15,6 +15,7 @@ from scorebook.plans.backfill import backfill
 from scorebook.plans.clean_files import clean_files, quarantine_files
 from scorebook.plans.compaction import compact_reruns
 from scorebook.plans.league_refresh import LeagueStore
+from scorebook.plans.reports import REPORTS, publish_reports
 from scorebook.plans.upsert import current_matches_table, merge_envelopes
 from scorebook.quality.data_tests import DataTestsFailed, require_passed
 from scorebook.session import get_session
@@ -86,25 +87,31 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
 
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build the staging view, the results, the fact table and the team table."""
-    build_models.build_models(_warehouse(spark, args), args.scope)
+    warehouse = _warehouse(spark, args)
+    models = build_models.build_models(warehouse, args.scope)
+    build_models.describe_models(warehouse, models).show()
 
 
 def _test(spark: SparkSession, args: Arguments) -> None:
     """Run all data tests on the built models, and fail if any of them does."""
     warehouse = _warehouse(spark, args)
-    if not spark.catalog.tableExists(warehouse.name_of(*build_models.STAGED)):
-        build_models.build_staging(warehouse)
-    report = build_models.check_models(warehouse)
+    report = build_models.check_models(warehouse, build_models.read_models(warehouse))
     report.orderBy("passed", "model", "column_name").show(truncate=False)
     require_passed(report)
 
 
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Publish league tables, statistics and audits from one pass over the load table."""
+    publish_reports(_warehouse(spark, args), args.only).show(len(REPORTS), truncate=False)
+
+
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Go from all envelopes to tested marts with a league table per competition."""
-    envelopes, warehouse = read_table(spark, args.data_dir, "match_envelopes"), _warehouse(spark, args)
+    envelopes = read_table(spark, args.data_dir, "match_envelopes")
+    warehouse = _warehouse(spark, args)
     require_apart(spark, args.data_dir, args.output_path, args.rejected_path)
     build_models.build_from_envelopes(envelopes, args.output_path, args.rejected_path, warehouse)
-    require_passed(warehouse.table(*build_models.TEST_REPORT))
+    require_passed(warehouse.table(build_models.TEST_REPORT))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -151,7 +158,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     schemas = {layer: getattr(args, f"{layer}_schema") for layer in LAYERS}
     warehouse = Warehouse(spark, args.warehouse, args.schema, schemas).attach_stored_tables()
     if path := getattr(args, "load_path", None):
-        warehouse.attach_table(*LOAD_TABLE, path, spark.read.parquet(path).schema)
+        warehouse.attach_table(LOAD_TABLE, path, spark.read.parquet(path).schema)
     return warehouse
 
 
@@ -166,13 +173,14 @@ def build_parser() -> argparse.ArgumentParser:
         optional: Sequence[str] = (),
         warehouse: bool = False,
     ) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name, summary = run.__name__.lstrip("_"), run.__doc__
+        sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         for option in (*required, *optional):
             sub.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
         if warehouse:
             sub.add_argument("--warehouse", required=True, help="root of the warehouse's tables")
-            sub.add_argument("--schema", default="scorebook", help="schema of layers without their own")
+            sub.add_argument("--schema", default="scorebook", help="default schema of the layers")
             for layer in LAYERS:
                 sub.add_argument(f"--{layer}-schema", help=f"schema of the {layer} layer")
         return sub
@@ -181,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         command(_clean, "input-path", "output-path", optional=["rejected-path"]),
         command(_quarantine, "input-path", "output-path"),
     ):
-        sub.add_argument("--packed", action="store_true", help="the input is Parquet, a row per file")
+        sub.add_argument("--packed", action="store_true", help="read Parquet with a row per file")
     command(_land, "data-dir", "raw-root", optional=["source"])
     zones = ("raw-root", "processed-root", "rejected-path")
     command(_ingest, "data-dir", "execution-date", *zones, optional=["source"], warehouse=True)
@@ -191,6 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--scope", nargs="*", default=[], help="columns that separate leagues, such as competition"
     )
     command(_test, optional=["load-path"], warehouse=True)
+    command(_report, optional=["load-path"], warehouse=True).add_argument(
+        "--only", nargs="+", default=[], choices=REPORTS, metavar="NAME", help="any of %(choices)s"
+    )
     command(_rebuild, "data-dir", "output-path", "rejected-path", warehouse=True)
     command(_compact, "input-path", "output-path")
     command(_upsert, "data-dir", "output-path")

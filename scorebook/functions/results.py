@@ -33,6 +33,11 @@ def points_for(result: Column) -> Column:
     return _look_up(result, POINTS).cast("long")
 
 
+def share_won(result: Column) -> Column:
+    """How much of a match a side won, as ratings count it: 1, a half or 0; null if unknown."""
+    return _look_up(result, {"WIN": 1.0, "DRAW": 0.5, "LOSS": 0.0})
+
+
 def result_of_score(scored: Column, conceded: Column) -> Column:
     """The result that a score implies; null if either number is missing."""
     return (

@@ -37,6 +37,11 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.change_feed(read_table(spark, data_dir, "raw_matches"))
 
 
+def vanished_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches that the provider has stopped listing and that staging still holds."""
+    return snapshots.vanished_matches(read_table(spark, data_dir, "raw_matches"))
+
+
 def league_table_as_of(
     spark: SparkSession, data_dir: str, days: Sequence[str] = MID_SEASON_DAYS
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import LEAGUE_TEAM, add_up, played_sides, rank_league
+from scorebook.functions.conditions import is_finished
 from scorebook.functions.times import DAY, ingestion_time, time_bucket, utc_midnight
-from scorebook.history.versions import STATE
+from scorebook.history.versions import STATE, match_versions
 from scorebook.marts.staging import identified, latest_rows
 from scorebook.operators.sequences import Timeline
 from scorebook.schemas import LEAGUE
@@ -25,46 +26,82 @@ def snapshot_timeline() -> Timeline:
 def change_feed(loaded: DataFrame) -> DataFrame:
     """The matches that each snapshot added, changed or removed against the one before it.
 
-    Every row is filed as the new side of its own snapshot and the old side of the next. The two
-    sides meet per match, so a large snapshot is spread over all tasks.
+    Snapshots are never joined with each other. Each match is followed through its own listings:
+    it was added where it skipped its league's previous snapshot, and removed where it skips the
+    next. A large snapshot is thus spread over all tasks.
     """
-    timed = identified(loaded).withColumn("seen_at", ingestion_time())
-    fields = sorted(STATE)
-    rows = latest_rows(timed, within=SNAPSHOT).withColumn("state", F.struct(*fields))
-    filings = F.expr(
-        "stack(2, seen_at, previous_at, state, NULL, next_at, seen_at, NULL, state)"
-        " AS (snapshot_at, previous_at, new, old)"
+    versions, timeline = match_versions(loaded, within=LEAGUE)
+    listings = timeline.look_around(versions, 1, _neighbouring_listings)
+    snapshots = snapshot_timeline().look_around(_snapshots(loaded), 1, _neighbouring_snapshots)
+
+    def change(kind: str, happened: Column, newer: str, older: str) -> Column:
+        fields = F.col("differing") if kind == "CHANGED" else F.lit(None).cast("string")
+        row = F.struct(
+            F.col(newer).alias("snapshot_at"),
+            "match_id",
+            F.col(older).alias("previous_at"),
+            F.lit(kind).alias("change_type"),
+            fields.alias("changed_fields"),
+        )
+        return F.when(happened, row)
+
+    in_previous = F.col("listed_before").eqNullSafe(F.col("snapshot_before"))
+    in_next = F.col("listed_after").eqNullSafe(F.col("snapshot_after"))
+    changes = F.array(
+        change("ADDED", ~in_previous, "seen_at", "snapshot_before"),
+        change("CHANGED", in_previous & (F.col("differing") != ""), "seen_at", "snapshot_before"),
+        change("REMOVED", ~in_next, "snapshot_after", "seen_at"),
     )
-    key = [*LEAGUE, "snapshot_at", "match_id", "previous_at"]
-    compared = (
-        rows.join(_neighbouring_snapshots(timed), list(SNAPSHOT))
-        .select(*LEAGUE, "match_id", filings)
+    return (
+        listings.join(materialize(snapshots), list(SNAPSHOT))
+        .select(*LEAGUE, F.inline(changes))
         .dropna(subset=["snapshot_at", "previous_at"])
-        .groupBy(*key)
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-        .where("new IS DISTINCT FROM old")
-    )
-    change = F.when(F.isnull("old"), "ADDED").when(F.isnull("new"), "REMOVED").otherwise("CHANGED")
-    differing = (F.when(F.expr(f"new.{name} IS DISTINCT FROM old.{name}"), name) for name in fields)
-    return compared.select(
-        *key,
-        change.alias("change_type"),
-        F.when(change == "CHANGED", F.concat_ws(",", *differing)).alias("changed_fields"),
     )
 
 
-def _neighbouring_snapshots(timed: DataFrame) -> DataFrame:
-    """Every snapshot that has a neighbour, with the times of the previous and the next one."""
-    steps = snapshot_timeline().with_previous(timed.select(*SNAPSHOT).distinct(), ["seen_at"])
-    ends = F.expr(
-        "stack(2, seen_at, previous.seen_at, NULL, previous.seen_at, NULL, seen_at)"
-        " AS (seen_at, previous_at, next_at)"
+def _neighbouring_listings(window: WindowSpec) -> dict[str, Column]:
+    differing = (
+        F.when(~F.col(name).eqNullSafe(F.lag(name).over(window)), name) for name in sorted(STATE)
     )
-    return materialize(
-        steps.where(F.isnotnull("previous"))
-        .select(*LEAGUE, ends)
-        .groupBy(*SNAPSHOT)
-        .agg(F.max("previous_at").alias("previous_at"), F.max("next_at").alias("next_at"))
+    return {
+        "listed_before": F.lag("seen_at").over(window),
+        "listed_after": F.lead("seen_at").over(window),
+        "differing": F.concat_ws(",", *differing),
+    }
+
+
+def _neighbouring_snapshots(window: WindowSpec) -> dict[str, Column]:
+    return {
+        "snapshot_before": F.lag("seen_at").over(window),
+        "snapshot_after": F.lead("seen_at").over(window),
+    }
+
+
+def _snapshots(loaded: DataFrame) -> DataFrame:
+    return identified(loaded).select(*LEAGUE, ingestion_time().alias("seen_at")).distinct()
+
+
+def vanished_matches(loaded: DataFrame) -> DataFrame:
+    """The matches that their league's newest snapshot no longer lists.
+
+    The provider deletes a match by leaving it out, which staging cannot notice: it keeps the last
+    row for ever, and ``still_counted`` tells that this row is a result in the tables. A match that
+    has missed only one snapshot may just have been left out by accident.
+    """
+    counted = snapshot_timeline().reversed().accumulate(_snapshots(loaded), age=(F.sum, F.lit(1)))
+    superseded = materialize(counted.where("age > 1"))
+    return (
+        latest_rows(loaded)
+        .withColumn("seen_at", ingestion_time())
+        .join(superseded, list(SNAPSHOT))
+        .select(
+            "match_id",
+            *LEAGUE,
+            "status",
+            F.col("seen_at").alias("last_seen_at"),
+            (F.col("age") - 1).alias("missed_snapshots"),
+            is_finished().eqNullSafe(True).alias("still_counted"),
+        )
     )
 
 
@@ -74,15 +111,15 @@ def tables_as_of(loaded: DataFrame, days: Sequence[str]) -> DataFrame:
     The rows are shuffled once however many days are asked for: each competes only in the interval
     it was ingested in, and its winner stands until a later interval has one.
     """
-    instants = F.array(*(utc_midnight(day) for day in sorted(set(days))))
-    known_from = F.get(F.filter(instants, lambda instant: instant >= F.col("seen_at")), 0)
-    timed = loaded.withColumn("seen_at", ingestion_time()).withColumn("known_from", known_from)
-    winners = latest_rows(timed.dropna(subset="known_from").drop("seen_at"), within=["known_from"])
+    instants = [utc_midnight(day) for day in sorted(set(days))]
+    known_from = F.coalesce(*(F.when(F.col("seen_at") <= instant, instant) for instant in instants))
+    timed = loaded.withColumn("seen_at", ingestion_time()).where(F.col("seen_at") <= instants[-1])
+    winners = latest_rows(timed.withColumn("known_from", known_from), within=["known_from"])
 
     replaced_at = F.lead("known_from").over(Window.partitionBy("match_id").orderBy("known_from"))
     known = (
         winners.withColumn("replaced_at", replaced_at)
-        .withColumn("as_of", F.explode(instants))
+        .withColumn("as_of", F.explode(F.array(*instants)))
         .where("as_of >= known_from AND (replaced_at IS NULL OR as_of < replaced_at)")
     )
     return rank_league(add_up(played_sides(known), ["as_of", *LEAGUE_TEAM]), ["as_of", *LEAGUE])

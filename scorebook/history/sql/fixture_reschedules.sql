@@ -6,7 +6,8 @@ SELECT match_id, count(*) FILTER (moved) AS moves,
     date_trunc('month', first_kickoff) <> date_trunc('month', last_kickoff) AS changed_month
 FROM (
     SELECT *,
-        match_timestamp <> lag(match_timestamp) OVER (PARTITION BY match_id ORDER BY version) AS moved
+        match_timestamp <> lag(match_timestamp) OVER (PARTITION BY match_id ORDER BY version)
+            AS moved
     FROM $match_versions
     WHERE match_timestamp IS NOT NULL
 )

@@ -1,7 +1,9 @@
 WITH versions AS (
     SELECT *,
-        if(status = 'FINISHED', coalesce(MAP {'WIN': 3, 'DRAW': 1}[home_result], 0), 0) AS home_points,
-        if(status = 'FINISHED', coalesce(MAP {'LOSS': 3, 'DRAW': 1}[home_result], 0), 0) AS away_points
+        if(status = 'FINISHED', coalesce(MAP {'WIN': 3, 'DRAW': 1}[home_result], 0), 0)
+            AS home_points,
+        if(status = 'FINISHED', coalesce(MAP {'LOSS': 3, 'DRAW': 1}[home_result], 0), 0)
+            AS away_points
     FROM $match_versions
 )
 SELECT match_id, later.seen_at AS changed_at,

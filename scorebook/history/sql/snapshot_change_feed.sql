@@ -10,7 +10,10 @@ WITH listed AS (
     GROUP BY competition, season, number, seen_at
 ), compared AS (
     SELECT competition, season, number, match_id,
-        CASE WHEN older.age IS NULL THEN 'ADDED' WHEN newer.age IS NULL THEN 'REMOVED' ELSE 'CHANGED'
+        CASE
+            WHEN older.age IS NULL THEN 'ADDED'
+            WHEN newer.age IS NULL THEN 'REMOVED'
+            ELSE 'CHANGED'
         END AS change_type,
         concat_ws(
             ',',
@@ -18,7 +21,8 @@ WITH listed AS (
             if(newer.away_team_id IS DISTINCT FROM older.away_team_id, 'away_team_id', NULL),
             if(newer.home_score IS DISTINCT FROM older.home_score, 'home_score', NULL),
             if(newer.home_team_id IS DISTINCT FROM older.home_team_id, 'home_team_id', NULL),
-            if(newer.match_timestamp IS DISTINCT FROM older.match_timestamp, 'match_timestamp', NULL),
+            if(newer.match_timestamp IS DISTINCT FROM older.match_timestamp,
+                'match_timestamp', NULL),
             if(newer.status IS DISTINCT FROM older.status, 'status', NULL),
             if(newer.winner IS DISTINCT FROM older.winner, 'winner', NULL)
         ) AS fields

@@ -1,6 +1,8 @@
 """Each match's versions in order, and the changes between them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import has_kickoff, is_finished
@@ -21,40 +23,42 @@ STATE = (
 )
 
 
-def match_versions(loaded: DataFrame) -> tuple[DataFrame, Timeline]:
+def match_versions(loaded: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, Timeline]:
     """One row per match and ingestion time ``seen_at``, and the timeline that orders them.
 
-    Slicing costs a further shuffle of nearly the whole table, so the ids are counted first and it
-    is used only if some match is hot.
+    Nearly every loaded row is a version, so each shuffle moves about the whole table. The ids are
+    therefore counted first. If no match is hot, one shuffle by match serves all later steps;
+    otherwise repeats are dropped before the shuffle and the timeline is sliced.
     """
-    versions = latest_rows(loaded.withColumn("seen_at", ingestion_time()), within=["seen_at"])
-    hot = has_hot_key(identified(loaded), ["match_id"])
-    return versions, Timeline(["match_id"], ["seen_at"], time_bucket("seen_at", HOUR) if hot else None)
+    timed = identified(loaded).withColumn("seen_at", ingestion_time())
+    if has_hot_key(timed, ["match_id"]):
+        slice_by = time_bucket("seen_at", HOUR)
+    else:
+        timed, slice_by = timed.repartition("match_id"), None
+    versions = latest_rows(timed, within=[*within, "seen_at"])
+    return versions, Timeline(["match_id", *within], ["seen_at"], slice_by)
 
 
 def state_periods(loaded: DataFrame) -> DataFrame:
     """The periods in which each match kept one state; a state that returns starts a new one."""
     versions, timeline = match_versions(loaded)
-    starts_period = ~F.col("previous").eqNullSafe(F.struct(*STATE))
-    numbered = timeline.accumulate(
-        timeline.with_previous(versions.select("match_id", "seen_at", *STATE), STATE),
-        period_no=(F.sum, starts_period.cast("long")),
-    )
-    periods = numbered.groupBy("match_id", "period_no", *STATE).agg(
-        F.min("seen_at").alias("seen_at"), F.count("*").alias("sightings")
-    )
-    return (
-        timeline.reversed()
-        .look_back(periods, 1, lambda window: {"valid_to": F.lag("seen_at").over(window)})
-        .selectExpr(
-            "match_id",
-            "CAST(period_no AS INT) AS period_no",
-            *STATE,
-            "seen_at AS valid_from",
-            "valid_to",
-            "valid_to IS NULL AS is_current",
-            "sightings",
-        )
+    state = F.struct(*STATE)
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "is_new": ~F.lag(state).over(window).eqNullSafe(state),
+            "next_at": F.lead("seen_at").over(window),
+        }
+
+    compared = timeline.look_around(versions.select("match_id", "seen_at", *STATE), 1, neighbours)
+    numbered = timeline.accumulate(compared, period_no=(F.sum, F.col("is_new").cast("long")))
+    is_current = F.bool_or(F.isnull("next_at"))
+    period_no = F.col("period_no").cast("int").alias("period_no")
+    return numbered.groupBy("match_id", period_no, *STATE).agg(
+        F.min("seen_at").alias("valid_from"),
+        F.when(~is_current, F.max("next_at")).alias("valid_to"),
+        is_current.alias("is_current"),
+        F.count("*").alias("sightings"),
     )
 
 
@@ -91,7 +95,7 @@ def status_transitions(loaded: DataFrame) -> DataFrame:
     return (
         timeline.with_previous(versions, ["status"])
         .where("previous IS NOT NULL AND previous.status IS DISTINCT FROM status")
-        .selectExpr("match_id", "competition", "previous.status AS from_status", "status AS to_status")
+        .withColumns({"from_status": F.col("previous.status"), "to_status": F.col("status")})
         .groupBy("competition", "from_status", "to_status")
         .agg(F.count("*").alias("transitions"), F.count_distinct("match_id").alias("matches"))
         .withColumn("share", F.col("transitions") / F.sum("transitions").over(leaving))

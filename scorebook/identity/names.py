@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.appearances import sides
+from scorebook.analytics.appearances import TOTALS, naming, played_sides, rank_league, sides, sums
 from scorebook.functions.times import ingestion_time
+from scorebook.marts.staging import latest_rows
 from scorebook.operators.components import connected_components
+from scorebook.operators.groups import with_group_totals
 from scorebook.storage import materialize
 
 
@@ -28,11 +30,9 @@ def name_history(loaded: DataFrame) -> DataFrame:
         )
     )
     precedence = F.expr("struct(isnull(last_seen), -unix_micros(last_seen), -matches, team_name)")
-    teams = names.groupBy("team_id").agg(
-        F.count("*").alias("names"), F.min(precedence)["team_name"].alias("current_name")
-    )
+    of_team = {"names": F.count("*"), "current_name": F.min(precedence)["team_name"]}
     return (
-        names.join(teams, "team_id")
+        with_group_totals(names, ["team_id"], of_team)
         .withColumn("is_current", F.col("team_name") == F.col("current_name"))
         .drop("current_name")
     )
@@ -44,13 +44,35 @@ def resolve_clubs(loaded: DataFrame) -> DataFrame:
     The bearers of a name are linked to the smallest of them and not to each other, which joins the
     same ids with one link each.
     """
-    label = ["competition", "name"]
     bearers = materialize(
         sides(loaded)
         .select("competition", "team_id", "team_name")
         .distinct()
         .select("competition", "team_id", normal_name("team_name").alias("name"))
     )
-    first = bearers.where("name != ''").groupBy(*label).agg(F.min("team_id").alias("first_id"))
-    links = bearers.join(first, label, "left").select("team_id", "first_id")
-    return connected_components(links).toDF("team_id", "club_id", "club_ids")
+    first_bearer = {"first_id": F.min(F.when(F.col("name") != "", F.col("team_id")))}
+    links = with_group_totals(bearers, ["competition", "name"], first_bearer)
+    clubs = connected_components(links.select("team_id", "first_id"))
+    return clubs.toDF("team_id", "club_id", "club_ids")
+
+
+def club_table(loaded: DataFrame) -> DataFrame:
+    """All finished matches ranked as one league of clubs, each under the name it used last.
+
+    The team table splits a club's record whenever it gets a new name or id; this one does not.
+    """
+    teams = (
+        played_sides(latest_rows(loaded))
+        .groupBy("team_id")
+        .agg(F.min(naming()).alias("naming"), *sums(*TOTALS))
+    )
+    clubs = (
+        teams.join(resolve_clubs(loaded), "team_id")
+        .groupBy("club_id")
+        .agg(
+            F.min("naming")["team_name"].alias("club_name"),
+            F.count("*").alias("team_ids"),
+            *sums(*TOTALS),
+        )
+    )
+    return rank_league(clubs, scope=())

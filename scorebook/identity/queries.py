@@ -17,6 +17,11 @@ def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.resolve_clubs(read_table(spark, data_dir, "raw_matches"))
 
 
+def club_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time table with one row per club, whatever ids and names it has had."""
+    return names.club_table(read_table(spark, data_dir, "raw_matches"))
+
+
 def club_succession_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs that returned in the next season under a new id, renamed or not."""
     return succession.link_successors(current_matches(spark, data_dir))

@@ -1,6 +1,6 @@
 WITH RECURSIVE matches AS (FROM raw_matches), bearers AS (
-    SELECT DISTINCT competition, team_id, regexp_replace(trim(upper(team_name), ' '), ' +', ' ', 'g')
-        AS name
+    SELECT DISTINCT competition, team_id,
+        regexp_replace(trim(upper(team_name), ' '), ' +', ' ', 'g') AS name
     FROM $sides
 ), links AS (
     SELECT one.team_id, other.team_id AS other_id

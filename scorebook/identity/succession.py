@@ -27,10 +27,8 @@ def link_successors(matches: DataFrame, min_score: float = 0.35) -> DataFrame:
     """
     traits = _traits_at_changes(matches)
     scored = materialize(_score(_candidates(traits), traits).where(F.col("score") >= min_score))
-    best_for_old, best_for_new = (
-        first_per_group(scored, [own], [F.desc("score"), other])
-        for own, other in (_PAIR[1:], _PAIR[:0:-1])
-    )
+    best_for_old = first_per_group(scored, ["old_team_id"], [F.desc("score"), "new_team_id"])
+    best_for_new = first_per_group(scored, ["new_team_id"], [F.desc("score"), "old_team_id"])
     return best_for_old.join(best_for_new.select(*_PAIR), _PAIR, "left_semi").select(
         *_PAIR,
         "old_team_name",
@@ -76,14 +74,16 @@ def _traits_at_changes(matches: DataFrame) -> DataFrame:
         lambda word: _trait("local_word", F.concat_ws(" ", "competition", word)),
     )
     others = F.array(_trait("opponent", F.col("opponent_id")), _trait("league", F.col("league")))
+    each_trait = F.inline(F.concat(words, local_words, others))
     traits = (
         played.join(changes, ["team_id", "season"])
         .withColumn("season", F.col("change"))
-        .select("season", "role", "team_id", "team_name", F.inline(F.concat(words, local_words, others)))
+        .select("season", "role", "team_id", "team_name", each_trait)
         .where(F.isnotnull("trait"))
         .distinct()
     )
-    return materialize(traits.join(_word_weights(careers), ["kind", "trait"], "left").fillna({"weight": 1}))
+    weighted = traits.join(_word_weights(careers), ["kind", "trait"], "left")
+    return materialize(weighted.fillna({"weight": 1}))
 
 
 def _word_weights(careers: DataFrame) -> DataFrame:

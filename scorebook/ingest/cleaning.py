@@ -63,6 +63,17 @@ def with_match_month(matches: DataFrame) -> DataFrame:
     return matches.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
+def with_season(matches: DataFrame, first_month: int = 7) -> DataFrame:
+    """Add ``season``, the year in which it starts, unless the rows have one from their request.
+
+    It is that of the kick-off or, if this is unknown, of the execution date.
+    """
+    if "season" in matches.columns:
+        return matches
+    day = F.coalesce(utc_date("match_timestamp"), F.to_date("execution_date"))
+    return matches.withColumn("season", F.year(F.add_months(day, 1 - first_month)))
+
+
 def publishable_rows(envelopes: DataFrame) -> DataFrame:
     """Accepted envelopes as rows of the processed zone, which keeps their competition."""
     cleaned = clean_entries(envelopes, keep=["competition"])

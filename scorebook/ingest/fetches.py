@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import is_success
 from scorebook.functions.times import iso_text
+from scorebook.operators.groups import keep_greatest
 from scorebook.operators.json_documents import parse_object
-from scorebook.operators.ranking import keep_greatest
-from scorebook.schemas import HEADER
-from scorebook.sources.raw_zone import DELIVERY
+from scorebook.schemas import DELIVERY, HEADER
 
 DEFAULT_SOURCE = "feed.example"
 
@@ -25,8 +24,8 @@ def wrap_responses(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFr
     one JSON object. The ingestion time is that of the fetch, so a rerun gives the same text.
     """
     header = F.to_json(F.struct(*HEADER))
-    # Valid JSON has line breaks only between its tokens, where blanks mean the same.
-    one_line = F.regexp_replace("body", r"[\r\n]", " ")
+    # Valid JSON has line breaks only between its tokens, where they mean nothing.
+    one_line = F.replace(F.replace("body", F.lit("\r")), F.lit("\n"))
     envelope = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"data":'), one_line, F.lit("}"))
     return (
         parse_object(responses, "body")

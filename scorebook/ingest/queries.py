@@ -28,7 +28,9 @@ def match_date_window(
     )
 
 
-def standings_source(spark: SparkSession, data_dir: str, competition: str | None = None) -> DataFrame:
+def standings_source(
+    spark: SparkSession, data_dir: str, competition: str | None = None
+) -> DataFrame:
     """The provider's standings documents with their season and leader, or their error message."""
     fields = {
         "season": ("$.season", "int"),

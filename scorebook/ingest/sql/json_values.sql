@@ -1,5 +1,6 @@
 -- Every value below the root of the JSON objects in a relation `files`, which the caller defines.
-SELECT file_path, regexp_replace(substr(fullkey, 3), '\[\d+\]', '[]', 'g').replace('"', '') AS json_path,
+SELECT file_path,
+    regexp_replace(substr(fullkey, 3), '\[\d+\]', '[]', 'g').replace('"', '') AS json_path,
     CASE
         WHEN type = 'VARCHAR' THEN 'string'
         WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scorebook.operators.json_documents import parse_typed
+from scorebook.operators.json_documents import NOT_JSON, SCHEMA_MISMATCH, parse_typed
 from scorebook.schemas import ENVELOPE
 from scorebook.sources.tables import replace_parquet
 
@@ -13,6 +13,9 @@ EMPTY = "EMPTY"
 NULL_ID = "NULL_ID"
 PASSED = "PASSED"
 
+# Why a document can be rejected. The first that applies is given.
+REASONS = (NOT_JSON, SCHEMA_MISMATCH, EMPTY, NULL_ID)
+
 logger = logging.getLogger(__name__)
 
 
@@ -61,13 +64,15 @@ def pass_gate(checked: DataFrame, rejected_path: str) -> DataFrame:
 
     Raises ``NothingAccepted`` if there are none, before the caller replaces any output.
     """
-    report = replace_parquet(rejected(checked), rejected_path)
-    if reasons := dict(report.groupBy("reason").count().collect()):
-        logger.warning("rejected documents %s are listed in %s", reasons, rejected_path)
-    passed = checked.where(F.isnull("reason")).drop("reason")
-    if passed.isEmpty():
+    verdict, tally = F.coalesce("reason", F.lit(PASSED)), Observation()
+    counts = (F.count_if(verdict == name).alias(name) for name in (PASSED, *REASONS))
+    replace_parquet(rejected(checked.observe(tally, *counts)), rejected_path)
+    found = {name: count for name, count in tally.get.items() if count}
+    if found.keys() - {PASSED}:
+        logger.warning("documents by verdict: %s; the rejected are in %s", found, rejected_path)
+    if PASSED not in found:
         raise NothingAccepted(f"no document passed validation; see {rejected_path}")
-    return passed
+    return checked.where(F.isnull("reason")).drop("reason")
 
 
 def gate_verdicts(envelopes: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def superseding_rows(current: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def recency_key(columns: Sequence[str]) -> Column:
-    """A struct of ``columns`` that is smallest for a match's newest row, to aggregate a stream by."""
+    """A struct of ``columns`` that is smallest for a match's newest row, for use in a stream."""
     age = f"nvl(-unix_micros({ingestion_time_sql()}), {2**63 - 1})"
     nulls_last = (f"{column} IS NULL, {column}" for column in _tie_breaks(columns))
     return F.expr(f"struct({age}, {', '.join(nulls_last)})")

@@ -1,38 +1,66 @@
-"""Final points forecast from a half-played season."""
+"""Final points forecast from a half-played season.
 
-from pyspark.sql import DataFrame
+A team's forecast is its points so far plus the expected points of each pairing still to come.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.appearances import sides
-from scorebook.functions.conditions import is_dated_result
+from scorebook.analytics.appearances import LEAGUE_TEAM, sides
+from scorebook.functions.conditions import has_two_teams, is_dated_result, is_finished, is_open
 from scorebook.functions.results import POINTS
 from scorebook.models.outcomes import BEFORE_KICKOFF, kicked_off_before, with_strength_gap
-from scorebook.storage import materialize
+
+
+def project_final_points(matches: DataFrame) -> DataFrame:
+    """The points that every team with open fixtures can expect to end its season with.
+
+    ``points_spread`` is the standard deviation that the luck of those fixtures adds. It takes the
+    teams' strengths as known, so real seasons stray a little further.
+    """
+    fixtures = with_strength_gap(matches.where(has_two_teams() & (is_finished() | is_open())))
+    fitted = BEFORE_KICKOFF.train(fixtures.where(is_dated_result()))
+    earned, expected = F.when(is_finished(), F.col("points")), _expected_points()
+    variance = _expected_points(power=2) - expected**2
+    return (
+        sides(BEFORE_KICKOFF.predict(fitted, fixtures))
+        .groupBy(*LEAGUE_TEAM)
+        .agg(
+            F.count(earned).alias("played"),
+            F.sum(earned.otherwise(0)).alias("points"),
+            F.count_if(is_open()).alias("remaining"),
+            F.sum(earned.otherwise(expected)).alias("projected_points"),
+            F.sqrt(F.sum(F.when(is_open(), variance))).alias("points_spread"),
+        )
+        .where("remaining > 0")
+    )
 
 
 def backtest_final_points(matches: DataFrame, season: int, cutoff: str) -> DataFrame:
     """Each team's forecast at ``cutoff`` beside the points it finally had.
 
-    The forecast is its points so far plus the expected points of each later pairing. Both the
-    outcome model and the strengths it uses know only the matches before the cut-off.
+    Both the outcome model and the strengths it uses know only the matches before the cut-off.
     """
     earlier = kicked_off_before(cutoff)
     needed = matches.where(is_dated_result() & (earlier | (F.col("season") == season)))
-    results = with_strength_gap(materialize(needed), known_until=cutoff)
+    results = with_strength_gap(needed, known_until=cutoff)
     fitted = BEFORE_KICKOFF.train(results.where(earlier))
-    predicted = BEFORE_KICKOFF.predict(fitted, results.where(F.col("season") == season))
-
-    points = F.col("points")
-    expected = POINTS["WIN"] * F.expr("if(at_home, p_home, p_away)") + POINTS["DRAW"] * F.col("p_draw")
+    earned = F.when(earlier, F.col("points"))
     return (
-        sides(predicted)
+        sides(BEFORE_KICKOFF.predict(fitted, results.where(F.col("season") == season)))
         .groupBy("competition", "team_id")
         .agg(
-            F.count_if(earlier).alias("played"),
-            F.sum(F.when(earlier, points)).alias("points"),
+            F.count(earned).alias("played"),
+            F.sum(earned).alias("points"),
             F.count_if(~earlier).alias("remaining"),
-            F.sum(points).alias("final_points"),
-            F.sum(F.when(earlier, points).otherwise(expected)).alias("forecast_points"),
+            F.sum("points").alias("final_points"),
+            F.sum(earned.otherwise(_expected_points())).alias("forecast_points"),
         )
         .where("played > 0 AND remaining > 0")
     )
+
+
+def _expected_points(power: int = 1) -> Column:
+    """The mean of a side's points from one match, or of their squares."""
+    wins = F.when(F.col("at_home"), F.col("p_home")).otherwise(F.col("p_away"))
+    return POINTS["WIN"] ** power * wins + POINTS["DRAW"] ** power * F.col("p_draw")

@@ -4,12 +4,12 @@ A side's goals are taken as Poisson with the rate: average at the venue, times i
 times the opponent's ``defence``. Both factors are 1 for an average team; a good defence is below.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import sides
 from scorebook.functions.conditions import has_kickoff, has_sound_score, has_two_teams, is_finished
-from scorebook.models.outcomes import kicked_off_before
+from scorebook.models.outcomes import MODEL_INPUT, kicked_off_before
 from scorebook.sources.tables import replace_parquet
 from scorebook.storage import join_path, materialize
 
@@ -21,18 +21,22 @@ def train_goal_rates(matches: DataFrame, model_path: str, sweeps: int = 2) -> No
     """Fit attack and defence in turn on the scored matches, and store them with the averages."""
     scored = matches.where(is_finished() & has_two_teams() & has_sound_score())
     # One more match with a goal for each side keeps the averages above 0.
-    rates = (f"(nvl(sum({side}_score), 0) + 1) / (count(*) + 1) AS {side}" for side in ("home", "away"))
-    average = replace_parquet(scored.selectExpr(*rates), join_path(model_path, "averages")).first()
-    pairings = sides(scored).selectExpr(
-        "team_id AS attack_id",
-        "opponent_id AS defence_id",
-        "goals_for AS goals",
-        f"if(at_home, {average.home}D, {average.away}D) AS usual",
+    rates = (
+        ((F.zeroifnull(F.sum(f"{side}_score")) + 1) / (F.count("*") + 1)).alias(side)
+        for side in ("home", "away")
+    )
+    average = replace_parquet(scored.agg(*rates), join_path(model_path, "averages")).first()
+    pairings = sides(scored).select(
+        F.col("team_id").alias("attack_id"),
+        F.col("opponent_id").alias("defence_id"),
+        "goals_for",
+        F.when(F.col("at_home"), average.home).otherwise(average.away).alias("usual"),
     )
 
     def refit(factor: str, rows: DataFrame, given: str) -> DataFrame:
-        ratio = f"(sum(goals) + {PRIOR_GOALS}) / (sum(usual * {given}) + {PRIOR_GOALS}) AS {factor}"
-        return materialize(rows.groupBy(f"{factor}_id").agg(F.expr(ratio)))
+        seen, expected = F.sum("goals_for"), F.sum(F.col("usual") * F.col(given))
+        ratio = (seen + PRIOR_GOALS) / (expected + PRIOR_GOALS)
+        return materialize(rows.groupBy(f"{factor}_id").agg(ratio.alias(factor)))
 
     defended = pairings.withColumn("defence", F.lit(1.0))
     for _ in range(sweeps):
@@ -51,17 +55,18 @@ def expected_goals(fixtures: DataFrame, model_path: str) -> DataFrame:
     for side in ("home", "away"):
         of_side = strengths.toDF(*(f"{side}_{name}" for name in strengths.columns))
         fixtures = fixtures.join(of_side, f"{side}_team_id", "left")
-    return fixtures.selectExpr(
-        "match_id",
-        "home_team_id",
-        "away_team_id",
-        f"{average.home}D * nvl(home_attack, 1) * nvl(away_defence, 1) AS expected_home_goals",
-        f"{average.away}D * nvl(away_attack, 1) * nvl(home_defence, 1) AS expected_away_goals",
-    )
+
+    def goals(side: str, opponent: str) -> Column:
+        attack = F.coalesce(f"{side}_attack", F.lit(1))
+        defence = F.coalesce(f"{opponent}_defence", F.lit(1))
+        return (average[side] * attack * defence).alias(f"expected_{side}_goals")
+
+    pairing = ("match_id", "home_team_id", "away_team_id")
+    return fixtures.select(*pairing, goals("home", "away"), goals("away", "home"))
 
 
 def forecast_goals(matches: DataFrame, cutoff: str, model_path: str) -> DataFrame:
     """Train on the matches before ``cutoff`` and give expected goals for all from it on."""
-    fixtures = materialize(matches.where(has_two_teams() & has_kickoff()))
+    fixtures = materialize(matches.where(has_two_teams() & has_kickoff()).select(*MODEL_INPUT))
     train_goal_rates(fixtures.where(kicked_off_before(cutoff)), model_path)
     return expected_goals(fixtures.where(~kicked_off_before(cutoff)), model_path)

@@ -1,6 +1,7 @@
 """The chances of a home win, a draw and an away win, before kick-off and at half time."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,6 +19,7 @@ from scorebook.functions.conditions import (
 )
 from scorebook.functions.results import RESULTS
 from scorebook.functions.times import utc_date, utc_midnight
+from scorebook.schemas import LEAGUE
 from scorebook.storage import materialize
 
 # The predicted chance of each of RESULTS, in the same order.
@@ -26,6 +28,16 @@ CHANCES = ("p_home", "p_draw", "p_away")
 # A team's record is mixed with this many level matches, so a short one counts for little.
 PRIOR_MATCHES = 10
 
+# The columns of a match that the models and their reports read.
+MODEL_INPUT = (
+    "match_id",
+    *LEAGUE,
+    "match_timestamp",
+    "status",
+    "home_result",
+    *(f"{side}_{name}" for side in ("home", "away") for name in ("team_id", "team_name", "score")),
+)
+
 _MIN_CHANCE = 1e-4
 
 
@@ -42,7 +54,7 @@ class OutcomeModel:
         optimizer iterates over a small table. One neutral example per result keeps all three
         possible, however few matches there are.
         """
-        values = F.expr(f"array({', '.join(f'round(double({f}), 2)' for f in self.features)})")
+        values = F.array(*(F.round(value, 2) for value in self._values()))
         label = F.array_position(F.lit(list(RESULTS)), F.col("home_result")) - 1
         neutral = results.sparkSession.range(len(RESULTS), numPartitions=1).select(
             F.lit([0.0] * len(self.features)), "id"
@@ -53,19 +65,22 @@ class OutcomeModel:
             .groupBy("values", "label")
             .count()
         )
-        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.002, tol=1e-5)
+        learner = LogisticRegression(
+            family="multinomial", weightCol="count", regParam=0.002, tol=1e-5
+        )
         return learner.fit(examples.withColumn("features", array_to_vector("values")))
 
     def predict(self, fitted: LogisticRegressionModel, matches: DataFrame) -> DataFrame:
         """Add the three chances, which add up to 1 and are never quite 0."""
-        values = F.expr(f"array({', '.join(f'double({f})' for f in self.features)})")
-        scored = fitted.transform(matches.withColumn("features", array_to_vector(values)))
+        features = array_to_vector(F.array(*self._values()))
+        scored = fitted.transform(matches.withColumn("features", features))
+        free_share = 1 - len(CHANCES) * _MIN_CHANCE
         chances = (
-            f"{_MIN_CHANCE}D + {1 - len(CHANCES) * _MIN_CHANCE}D * chances[{place}] AS {name}"
+            (_MIN_CHANCE + free_share * F.col("chances")[place]).alias(name)
             for place, name in enumerate(CHANCES)
         )
         as_array = scored.withColumn("chances", vector_to_array("probability"))
-        return as_array.selectExpr(*matches.columns, *chances)
+        return as_array.select(*matches.columns, *chances)
 
     def backtest(self, results: DataFrame, cutoff: str, model_path: str) -> DataFrame:
         """Train on kick-offs before ``cutoff``, store the model, and score the rest with it."""
@@ -73,6 +88,9 @@ class OutcomeModel:
         self.train(results.where(earlier)).write().overwrite().save(model_path)
         return self.predict(LogisticRegressionModel.load(model_path), results.where(~earlier))
 
+    def _values(self) -> list[Column]:
+        return [F.expr(feature).cast("double") for feature in self.features]
+
 
 _LEAD = "greatest(-3, least(3, home_score_ht - away_score_ht))"
 
@@ -89,13 +107,17 @@ def with_strength_gap(matches: DataFrame, known_until: str | None = None) -> Dat
     """Add ``strength_gap``: the home team's mean goal margin so far minus the away team's.
 
     Only results of earlier days count, and none from ``known_until`` on, so the gap never holds
-    what it is used to predict. A team's window has one row per day, however often it played.
+    what it is used to predict. Unplayed and undated matches come after all days. A team's window
+    has one row per day, however often it played.
     """
     known = is_finished() & has_sound_score()
     if known_until is not None:
         known &= kicked_off_before(known_until)
-    dated = matches.withColumn("day", utc_date("match_timestamp"))
-    earlier = Window.partitionBy("team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    last_day = F.lit(date.max.isoformat()).cast("date")
+    day = F.coalesce(F.when(is_finished(), utc_date("match_timestamp")), last_day)
+    dated = materialize(matches.select(*MODEL_INPUT, day.alias("day")))
+    by_day = Window.partitionBy("team_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     mean_margin = F.sum("margin").over(earlier) / (F.sum("scored").over(earlier) + PRIOR_MATCHES)
     strengths = materialize(
         sides(dated)
@@ -109,12 +131,12 @@ def with_strength_gap(matches: DataFrame, known_until: str | None = None) -> Dat
     for side in ("home", "away"):
         of_side = strengths.toDF(f"{side}_team_id", "day", f"{side}_strength")
         dated = dated.join(of_side, [f"{side}_team_id", "day"])
-    return dated.selectExpr(*matches.columns, "home_strength - away_strength AS strength_gap")
+    return dated.selectExpr(*MODEL_INPUT, "home_strength - away_strength AS strength_gap")
 
 
 def backtest_before_kickoff(matches: DataFrame, cutoff: str, model_path: str) -> DataFrame:
     """Pre-match chances for the results from ``cutoff`` on, by a model of the earlier ones."""
-    results = with_strength_gap(materialize(matches.where(is_dated_result())))
+    results = with_strength_gap(matches.where(is_dated_result()))
     scored = BEFORE_KICKOFF.backtest(results, cutoff, model_path)
     return scored.select("match_id", "home_result", *CHANCES)
 

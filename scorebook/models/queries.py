@@ -6,7 +6,7 @@ What a model learns is stored at ``path``, by default in a fresh scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.marts.queries import current_matches
-from scorebook.models import forecast, goals, outcomes, styles
+from scorebook.models import calibration, forecast, goals, outcomes, styles
 from scorebook.storage import scratch_folder
 
 TRAINING_ENDS = "2025-07-01"
@@ -20,6 +20,13 @@ def match_outcome_model(
     return outcomes.backtest_before_kickoff(current_matches(spark, data_dir), cutoff, path)
 
 
+def outcome_calibration(
+    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_ENDS
+) -> DataFrame:
+    """The pre-match model's chances beside how often those results happened."""
+    return calibration.reliability_table(match_outcome_model(spark, data_dir, cutoff))
+
+
 def half_time_outcome_model(
     spark: SparkSession, data_dir: str, cutoff: str = TRAINING_ENDS, path: str | None = None
 ) -> DataFrame:
@@ -43,6 +50,11 @@ def season_points_forecast(
     return forecast.backtest_final_points(current_matches(spark, data_dir), season, cutoff)
 
 
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final points to expect of every team that still has open fixtures."""
+    return forecast.project_final_points(current_matches(spark, data_dir))
+
+
 def similar_team_seasons(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For every team's season, the most similar seasons of other teams."""
     return styles.similar_seasons(styles.season_profiles(current_matches(spark, data_dir)), count)

@@ -1,8 +1,7 @@
 """Team seasons compared by how they score, concede, win and draw."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import LEAGUE_TEAM, played_sides
 from scorebook.functions.conditions import has_score
 from scorebook.operators.neighbours import nearest_neighbours
+from scorebook.parallelism import run_together
 from scorebook.sources.tables import replace_parquet
 from scorebook.storage import materialize, materialize_measured
 
@@ -77,9 +77,6 @@ def _best_of_restarts(points: DataFrame, clusters: int, restarts: int) -> KMeans
         empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return empty, model.summary.trainingCost, model
 
-    with ThreadPoolExecutor(restarts) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed)
-            for seed in range(restarts)
-        ]
-    return min((run.result() for run in runs), key=lambda fitted: fitted[:2])[-1]
+    runs = run_together(points.sparkSession, [partial(fit, seed) for seed in range(restarts)])
+    _, _, best = min(runs, key=lambda run: run[:2])
+    return best

@@ -1,11 +1,13 @@
 """Spotting unusual snapshots before they reach the marts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.analytics.appearances import sums
 from scorebook.functions.conditions import has_score, is_finished
 from scorebook.functions.times import hours_between, ingestion_time, utc_date
 from scorebook.history.snapshots import SNAPSHOT, snapshot_timeline
+from scorebook.operators.groups import with_group_totals
 from scorebook.schemas import LEAGUE, STATUSES
 from scorebook.storage import materialize
 
@@ -14,12 +16,16 @@ from scorebook.storage import materialize
 MIN_SPREAD = {
     "partial": 0.03,
     "repeated": 0.03,
-    "stale": 0.01,
+    "stale": 0.05,
     "regressed": 0.01,
     "malformed": 0.02,
     "late": 0.25,
 }
 
+# A result is due this many hours after kick-off, and counts as recent for this many days.
+RESULT_DUE_HOURS = 24
+RECENT_DAYS = 14
+
 # Makes a median absolute deviation comparable with the standard deviation of normal data.
 _MAD_TO_SIGMA = 1.4826
 
@@ -38,10 +44,10 @@ def score_snapshots(loaded: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     def severity(name: str) -> Column:
         # One odd match is a large share of a small cup, and still no anomaly.
-        spread = F.greatest(
-            _MAD_TO_SIGMA * F.col(f"spread_{name}"), F.lit(MIN_SPREAD[name]), 1 / F.col("expected")
-        )
-        return F.struct((excess[name] / spread).alias("score"), F.lit(name.upper()).alias("reason"))
+        one_match = 1 / F.col("recently_due" if name == "stale" else "expected")
+        usual_spread = _MAD_TO_SIGMA * F.col(f"spread_{name}")
+        score = excess[name] / F.greatest(usual_spread, F.lit(MIN_SPREAD[name]), one_match)
+        return F.struct(score.alias("score"), F.lit(name.upper()).alias("reason"))
 
     worst = learned.withColumn("worst", F.greatest(*map(severity, MIN_SPREAD)))
     unusual = F.col("worst.score") > threshold
@@ -60,51 +66,74 @@ def score_snapshots(loaded: DataFrame, threshold: float = 3.5) -> DataFrame:
 def snapshot_symptoms(loaded: DataFrame) -> DataFrame:
     """One row per snapshot with measures that are near 0 when it is healthy.
 
-    partial: matches it lacks against the season's typical snapshot. repeated: rows beyond one per
-    match. stale: matches still undecided a day after kick-off. regressed: results that an earlier
-    snapshot had more. malformed: rows without id, known status or a finished match's score.
-    late: days from its execution date to its ingestion.
+    - partial: matches it lacks against the season's typical snapshot
+    - repeated: rows beyond one per match
+    - stale: matches still undecided among the last that were due
+    - regressed: results that an earlier snapshot had more
+    - malformed: rows without id, known status or a finished match's score
+    - late: days from its execution date to its ingestion
     """
+    running = snapshot_timeline().accumulate(
+        _count_snapshots(loaded), record=(F.max, F.col("finished"))
+    )
+    typical = {"expected": F.greatest(F.percentile_approx("matches", 0.5), F.lit(1))}
+    counts = with_group_totals(materialize(running), LEAGUE, typical)
+    return counts.withColumn("missing", F.expr("greatest(0, expected - matches)")).selectExpr(
+        *SNAPSHOT,
+        "row_count",
+        "matches",
+        "expected",
+        "recently_due",
+        "missing / expected AS partial",
+        "repeats / row_count AS repeated",
+        "recently_overdue / recently_due AS stale",
+        # Results whose matches are missing or overdue are already counted as partial or stale.
+        "greatest(0, record - finished - missing - recently_overdue) / expected AS regressed",
+        "flawed / row_count AS malformed",
+        "late",
+    )
+
+
+def _count_snapshots(loaded: DataFrame) -> DataFrame:
+    """Count per match, then per day on which results were due, then per snapshot."""
     undecided = F.col("status").isin("SCHEDULED", "TIMED", "IN_PLAY", "PAUSED")
-    sound = F.isnotnull("match_id") & F.col("status").isin(*STATUSES) & (has_score() | ~is_finished())
-    per_match = (
+    complete = F.isnotnull("match_id") & (has_score() | ~is_finished())
+    sound = (complete & F.col("status").isin(*STATUSES)).eqNullSafe(True)
+    is_due = hours_between("match_timestamp", "seen_at") > RESULT_DUE_HOURS
+    per_day = (
         loaded.withColumn("seen_at", ingestion_time())
         .groupBy(*SNAPSHOT, "match_id")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_if(~sound.eqNullSafe(True)).alias("flawed"),
+            F.count("*").alias("row_count"),
+            F.count_if(~sound).alias("flawed"),
             F.bool_or(is_finished()).alias("finished"),
-            F.bool_or(undecided & (hours_between("match_timestamp", "seen_at") > 24)).alias("overdue"),
-            F.min(F.to_date("execution_date")).alias("due"),
+            F.bool_or(undecided & is_due).alias("overdue"),
+            F.max(F.when(is_due, utc_date("match_timestamp"))).alias("due_day"),
+            F.min(F.to_date("execution_date")).alias("run_day"),
+        )
+        .groupBy(*SNAPSHOT, "due_day")
+        .agg(
+            *sums("row_count", "flawed"),
+            F.count("match_id").alias("matches"),
+            F.expr("sum(if(match_id IS NULL, 0, row_count - 1)) AS repeats"),
+            F.count_if("finished").alias("finished"),
+            F.count_if("overdue").alias("overdue"),
+            F.min("run_day").alias("run_day"),
         )
     )
-    counts = per_match.groupBy(*SNAPSHOT).agg(
-        F.sum("copies").alias("row_count"),
-        F.count("match_id").alias("matches"),
-        F.expr("sum(if(match_id IS NULL, 0, copies - 1)) / sum(copies) AS repeated"),
-        F.expr("sum(flawed) / sum(copies) AS malformed"),
-        F.count_if("finished").alias("finished"),
-        F.count_if("overdue").alias("overdue"),
-        F.datediff(utc_date("seen_at"), F.min("due")).cast("double").alias("late"),
-    )
-    running = materialize(snapshot_timeline().accumulate(counts, most=(F.max, F.col("finished"))))
-    typical = F.greatest(F.percentile_approx("matches", 0.5), F.lit(1))
-    expected = running.groupBy(*LEAGUE).agg(typical.alias("expected"))
-    return running.join(expected, list(LEAGUE)).selectExpr(
-        *SNAPSHOT,
-        "row_count",
-        "matches",
-        "expected",
-        "greatest(0, 1 - matches / expected) AS partial",
-        "repeated",
-        "overdue / expected AS stale",
-        # Results that are missing along with their matches are already counted as partial.
-        "greatest(0, most - finished - greatest(0, expected - matches)) / expected AS regressed",
-        "malformed",
-        "late",
+    last_due_day = F.max("due_day").over(Window.partitionBy(*SNAPSHOT))
+    return (
+        per_day.withColumn("recent", F.datediff(last_due_day, "due_day") < RECENT_DAYS)
+        .groupBy(*SNAPSHOT)
+        .agg(
+            *sums("row_count", "flawed", "matches", "repeats", "finished"),
+            F.expr("greatest(1, sum(if(recent, matches, 0))) AS recently_due"),
+            F.expr("sum(if(recent, overdue, 0)) AS recently_overdue"),
+            F.datediff(utc_date("seen_at"), F.min("run_day")).cast("double").alias("late"),
+        )
     )
 
 
 def _with_medians(rows: DataFrame, prefix: str, values: dict[str, Column]) -> DataFrame:
-    medians = (F.percentile_approx(value, 0.5).alias(f"{prefix}_{n}") for n, value in values.items())
-    return rows.join(rows.groupBy("competition").agg(*medians), "competition")
+    medians = {f"{prefix}_{name}": F.percentile_approx(values[name], 0.5) for name in values}
+    return with_group_totals(rows, ["competition"], medians)

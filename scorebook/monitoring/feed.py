@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.conditions import has_kickoff, is_finished, is_success
 from scorebook.functions.times import hours_between, ingestion_time
 from scorebook.marts.staging import identified
+from scorebook.operators.groups import look_up
 from scorebook.operators.ranking import first_per_group
 
 DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -21,8 +22,7 @@ def freshness(responses: DataFrame, max_age_hours: float = 24) -> DataFrame:
         F.max(F.when(is_success(), F.col("fetched_at"))).alias("last_success_at"),
     )
     since = (
-        responses.where(failed)
-        .join(totals, "competition")
+        look_up(responses.where(failed), totals, ["competition"])
         .where("last_success_at IS NULL OR fetched_at > last_success_at")
         .groupBy("competition")
         .agg(F.count("*").alias("failures_since"))

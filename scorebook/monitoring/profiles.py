@@ -11,19 +11,22 @@ SKETCH_BITS = 14
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For every column, the exact numbers of rows and nulls and an estimate of distinct values."""
+    # Hashing lets the sketch take any type, and empty text, which it would otherwise skip. It is a
+    # step of its own because Spark compiles a projection, but not the argument of a sketch.
+    hashed = rows.select(*(F.when(F.isnotnull(c), F.xxhash64(c)).alias(c) for c in rows.columns))
 
     def profile(name: str) -> Column:
-        # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS))
+        return F.struct(F.lit(name), F.count(name), distinct)
 
-    profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    measures = F.inline("profiles").alias("column_name", "values", "distinct_estimate")
+    profiles = F.array(*map(profile, rows.columns)).alias("profiles")
+    nulls = (F.col("row_count") - F.col("values")).alias("null_count")
+    return (
+        hashed.agg(F.count("*").alias("row_count"), profiles)
+        .select("row_count", measures)
+        .select("column_name", "row_count", nulls, "distinct_estimate")
+    )
 
 
 def daily_summaries(loaded: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def daily_summaries(loaded: DataFrame) -> DataFrame:
 
 
 def roll_up_summaries(summaries: DataFrame) -> DataFrame:
-    """Rows and estimated distinct ids per day, per month and overall, from daily summaries alone."""
+    """Rows and estimated distinct ids per day, per month and overall, from the summaries alone."""
     periods = F.expr(
         "stack(3, 'DAY', execution_date, 'MONTH', left(execution_date, 7), 'ALL', 'ALL')"
         " AS (level, period)"

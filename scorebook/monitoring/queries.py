@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.monitoring import anomalies, drift, feed, profiles
-from scorebook.sources.tables import read_table, replace_parquet
+from scorebook.monitoring import accounting, anomalies, drift, feed, profiles
+from scorebook.sources.raw_zone import read_file_texts
+from scorebook.sources.tables import read_table, replace_parquet, table_path
 from scorebook.storage import scratch_folder
 
 
@@ -17,6 +18,11 @@ def daily_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.run_gaps(read_table(spark, data_dir, "api_responses"))
 
 
+def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every response, per competition and date."""
+    return accounting.account_for_responses(read_table(spark, data_dir, "api_responses"))
+
+
 def approx_result_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long results take from kick-off to the warehouse, per competition."""
     return feed.result_delays(read_table(spark, data_dir, "raw_matches"))
@@ -24,7 +30,8 @@ def approx_result_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types of the landed files, and when each appeared."""
-    return drift.json_fields(read_table(spark, data_dir, "match_files"))
+    files = read_file_texts(spark, table_path(data_dir, "match_files"), packed=True)
+    return drift.json_fields(files)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.groups import with_group_totals
 from scorebook.storage import materialize, materialize_measured
 
 
@@ -14,40 +15,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     the lowest lot. The graph shrinks by a constant factor each time, so even one long chain takes
     a logarithmic number of steps, and no step gathers a node's neighbours in one place.
     """
-    links = materialize(_undirected(links.toDF("a", "b")))
-    edges, merges = links.where("a != b"), []
-    remaining = not edges.isEmpty()
-    while remaining:
+    joins_two = F.col("a") != F.col("b")
+    links, found = materialize_measured(_undirected(links), edges=F.count_if(joins_two))
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).dropna().distinct()
+    edges, merges = links.where(joins_two), [nodes.withColumn("leader", F.col("node"))]
+    while found["edges"]:
         leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        merged = _undirected(_follow(_follow(edges, "a", leaders), "b", leaders)).where("a != b")
-        edges, found = materialize_measured(merged, edges=F.count("*"))
-        remaining = found["edges"] > 0
+        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(joins_two)
+        edges, found = materialize_measured(_undirected(merged), edges=F.count("*"))
         merges.append(leaders)
 
-    nodes = links.selectExpr("explode(array(a, b)) AS node").dropna().distinct()
-    labels, *earlier = reversed([nodes.withColumn("leader", F.col("node")), *merges])
-    for leaders in earlier:
+    # Going from the last merge back to the first keeps each join as small as that step's graph.
+    labels = merges.pop()
+    for leaders in reversed(merges):
         labels = _follow(leaders, "leader", labels)
-    labels = materialize(labels)
-    groups = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(groups), "leader").drop("leader")
+    components = {"component": F.min("node"), "size": F.count("*")}
+    return with_group_totals(materialize(labels), ["leader"], components).drop("leader")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _undirected(links: DataFrame) -> DataFrame:
+    ends = links.columns
+    return links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    luckier = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(lower.otherwise(F.col("b")).alias("leader"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select(luckier.alias("leader"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
-        .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+        .agg(F.min_by("leader", lot("leader")).alias("leader"))
     )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their leaders, where they have one."""
-    moves = leaders.selectExpr(f"node AS {column}", "leader AS _next")
+    moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
     moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_next", column))
     return moved.drop("_next")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.storage import materialize, materialize_measured
@@ -25,50 +25,57 @@ def fit_differences(
     ``tolerance``. In the Chronopoulos-Gear form used here, a step is one join and one aggregation,
     and its dot products are measured in the same pass.
     """
-    node = [*scope, "node"]
     both_ways = "stack(2, node, other, difference, other, node, -difference) AS (node, other, lead)"
     edges = materialize(
         observations.selectExpr(*scope, both_ways)
-        .groupBy(*node, "other")
+        .groupBy(*scope, "node", "other")
         .agg(F.count("*").alias("weight"), F.sum("lead").alias("lead"))
     )
     state = (
-        edges.groupBy(*node)
+        edges.groupBy(*scope, "node")
         .agg(F.sum("weight").alias("observations"), F.sum("lead").cast("double").alias("residual"))
-        .selectExpr("*", "0D AS value", "0D AS direction", "0D AS direction_image")
+        .withColumns(dict.fromkeys(("value", "direction", "direction_image"), F.lit(0.0)))
     )
-    scaled = f"(residual / (observations + {ridge}D))"
+    # Scaling by the diagonal keeps a node with very many observations from slowing convergence.
+    scaled = F.col("residual") / (F.col("observations") + ridge)
     energy = step = None
     for _ in range(max_steps):
         state, measured = materialize_measured(
-            _with_image(state, edges, node, scaled),
-            energy=F.expr(f"sum(residual * {scaled})"),
-            curvature=F.expr(f"sum(image * {scaled})"),
-            worst=F.expr("coalesce(max(abs(residual)), 0D)"),
+            _with_image(state, edges, scope, scaled),
+            energy=F.sum(F.col("residual") * scaled),
+            curvature=F.sum(F.col("image") * scaled),
+            worst=F.zeroifnull(F.max(F.abs("residual"))),
         )
         if measured["worst"] <= ridge * tolerance:
-            return state.select(*node, "observations", "value")
+            return state.select(*scope, "node", "observations", "value")
         turn = measured["energy"] / energy if energy else 0.0
         energy = measured["energy"]
         step = energy / (measured["curvature"] - (turn * energy / step if step else 0.0))
-        direction = f"({scaled} + {turn}D * direction)"
-        direction_image = f"(image + {turn}D * direction_image)"
-        state = state.selectExpr(
-            *node,
-            "observations",
-            f"residual - {step}D * {direction_image} AS residual",
-            f"value + {step}D * {direction} AS value",
-            f"{direction} AS direction",
-            f"{direction_image} AS direction_image",
+        direction = scaled + turn * F.col("direction")
+        direction_image = F.col("image") + turn * F.col("direction_image")
+        state = state.withColumns(
+            {
+                "residual": F.col("residual") - step * direction_image,
+                "value": F.col("value") + step * direction,
+                "direction": direction,
+                "direction_image": direction_image,
+            }
         )
     raise ArithmeticError(f"no convergence to {tolerance} within {max_steps} steps")
 
 
-def _with_image(state: DataFrame, edges: DataFrame, node: list[str], scaled: str) -> DataFrame:
-    """Add ``image``, the product of the system's matrix with the scaled residual."""
-    from_neighbours = edges.join(state.selectExpr(*node, f"{scaled} AS scaled"), node).selectExpr(
-        *node[:-1], "other AS node", "-weight * scaled AS image"
+def _with_image(
+    state: DataFrame, edges: DataFrame, scope: Sequence[str], scaled: Column
+) -> DataFrame:
+    """Set ``image`` to the product of the system's matrix with the scaled residual.
+
+    Each node's own row and its neighbours' parts are added up together, which spares a second join.
+    """
+    key = [*scope, "node"]
+    from_neighbours = edges.join(state, key).select(
+        *scope, F.col("other").alias("node"), (-F.col("weight") * scaled).alias("image")
     )
-    parts = state.selectExpr("*", "residual AS image").unionByName(from_neighbours, True)
-    totals = (F.expr(f"sum({name}) AS {name}") for name in parts.columns if name not in node)
-    return parts.groupBy(*node).agg(*totals)
+    own = state.withColumn("image", F.col("residual"))
+    parts = own.unionByName(from_neighbours, allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in parts.columns if name not in key)
+    return parts.groupBy(*key).agg(*totals)

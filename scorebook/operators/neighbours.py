@@ -64,7 +64,7 @@ def _first_radius(candidates: DataFrame, axes: list[str], diameter: float, crowd
         widths = [width / 2**halvings for halvings in range(_WIDTHS_PER_PASS)]
         (widest,) = (
             candidates.withColumn("width", F.explode(F.lit(widths)))
-            .groupBy("width", *(F.expr(f"floor({axis} / width)") for axis in axes))
+            .groupBy("width", *(F.floor(F.col(axis) / F.col("width")) for axis in axes))
             .count()
             .groupBy("width")
             .agg(F.expr("sum(pow(count, 2)) / sum(count) AS fellows"))
@@ -84,20 +84,22 @@ def _search(
     # A ball as wide as a cell touches two cells along each axis.
     probes = waiting
     for axis in axes:
-        low = f"floor({axis} / {width}D - 0.5D)"
-        probes = probes.selectExpr("*", f"explode(array({low}, {low} + 1)) AS cell_{axis}")
-    cells = candidates.selectExpr(
-        "point AS other",
-        "owner AS other_owner",
-        *(f"{axis} AS other_{axis}" for axis in axes),
-        *(f"floor({axis} / {width}D) AS cell_{axis}" for axis in axes),
+        low = F.floor(F.col(axis) / width - 0.5)
+        probes = probes.withColumn(f"cell_{axis}", F.explode(F.array(low, low + 1)))
+    cells = candidates.select(
+        F.col("point").alias("other"),
+        *(F.col(name).alias(f"other_{name}") for name in ("owner", *axes)),
+        *(F.floor(F.col(axis) / width).alias(f"cell_{axis}") for axis in axes),
     )
-    squares = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in axes)
+    gaps = (F.col(axis) - F.col(f"other_{axis}") for axis in axes)
     pairs = (
         probes.join(cells, [f"cell_{axis}" for axis in axes])
-        .where(f"owner != other_owner AND sqrt({squares}) < {radius}D")
-        .selectExpr("point", "other", f"sqrt({squares}) AS distance")
+        .where("owner != other_owner")
+        .select("point", "other", F.sqrt(sum(gap * gap for gap in gaps)).alias("distance"))
+        .where(F.col("distance") < radius)
     )
+    padded = pairs.unionByName(waiting, allowMissingColumns=True)
     order = [F.asc_nulls_last("distance"), "other"]
-    nearest = top_per_group(pairs.unionByName(waiting, True), ["point"], order, count, "neighbour_no")
-    return nearest.withColumn("complete", F.count("other").over(Window.partitionBy("point")) == count)
+    found = F.count("other").over(Window.partitionBy("point"))
+    nearest = top_per_group(padded, ["point"], order, count, "neighbour_no")
+    return nearest.withColumn("complete", found == count)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.operators.groups import look_up
 from scorebook.storage import materialize
 
 
@@ -18,15 +19,15 @@ def rank_descending(
     and the ranks are joined back. For scores such as points and goals the tally is limited by
     their range, however many rows share them.
     """
-    scored = materialize(rows).withColumn("_score", F.struct(*scope, *by))
+    stored = materialize(rows)
     ahead = (
-        Window.partitionBy(*(F.col("_score")[column] for column in scope))
-        .orderBy(F.desc("_score"))
+        Window.partitionBy(*scope)
+        .orderBy(*map(F.desc, by))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rank = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
-    ranks = scored.groupBy("_score").count().select("_score", rank.alias(name))
-    return scored.join(ranks, "_score").drop("_score")
+    rank = F.zeroifnull(F.sum("_rows").over(ahead)) + 1
+    tally = stored.groupBy(*scope, *by).agg(F.count("*").alias("_rows"))
+    return look_up(stored, tally.select(*scope, *by, rank.alias(name)), [*scope, *by])
 
 
 def top_per_group(
@@ -50,14 +51,3 @@ def first_per_group(
 ) -> DataFrame:
     """The whole first row of each group."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
-
-
-def keep_greatest(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """All rows that hold the greatest ``value`` of their group. The keys must not be null.
-
-    Any number of rows may tie, so the maxima are aggregated and joined back, where a hot group
-    can be split, instead of being found by a window.
-    """
-    valued = rows.withColumn("_value", value)
-    greatest = valued.groupBy(*keys).agg(F.max("_value").alias("_value"))
-    return valued.join(greatest, [*keys, "_value"], "left_semi").select(*rows.columns)

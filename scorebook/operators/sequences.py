@@ -46,7 +46,7 @@ def trailing_count(
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """The rows of each key in ascending ``order``, which must have no ties.
+    """The rows of each key in ascending ``order``; rows that tie come in any order.
 
     ``slice_by`` must never decrease along that order. Leave it out where no key is hot, and plain
     windows are used.
@@ -58,34 +58,37 @@ class Timeline:
     backwards: bool = False
 
     def reversed(self) -> "Timeline":
-        """The same timeline from its end, so that looking back finds later rows."""
+        """The same timeline from its end, so that running aggregates cover the later rows."""
         return replace(self, backwards=not self.backwards)
 
-    def look_back(
-        self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    def look_around(
+        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
-        """Add window ``columns`` that read a row and at most ``depth`` rows before it.
+        """Add window ``columns`` that read at most ``reach`` rows before and after a row.
 
-        Only the first ``depth`` rows of a slice look beyond it, and only at the last ``depth``
-        rows of earlier slices, so those edges are all that the window over a key receives.
+        Only the rows within that reach of a slice's ends look beyond it, and all that they see
+        lies within twice the reach of an end. Nothing else goes to the window over the whole key.
         """
         whole_key = self._window()
         if self.slice_by is None:
             return rows.withColumns(dict(columns(whole_key)))
         one_slice = self._window("_slice")
+
+        def near_an_end(distance: int) -> Column:
+            first = F.lag(F.lit(False), distance, True).over(one_slice)
+            last = F.lead(F.lit(False), distance, True).over(one_slice)
+            return first | last
+
         marked = rows.withColumn("_slice", self.slice_by).withColumns(
-            {
-                "_head": F.row_number().over(one_slice) <= depth,
-                "_tail": F.lead(F.lit(False), depth, True).over(one_slice),
-            }
+            {"_edge": near_an_end(reach), "_seen_from_edge": near_an_end(2 * reach)}
         )
-        inner = marked.withColumns(dict(columns(one_slice))).where("NOT _head")
-        heads = marked.where("_head OR _tail").withColumns(dict(columns(whole_key))).where("_head")
-        return inner.unionByName(heads).drop("_slice", "_head", "_tail")
+        inner = marked.withColumns(dict(columns(one_slice))).where("NOT _edge")
+        edges = marked.where("_seen_from_edge").withColumns(dict(columns(whole_key))).where("_edge")
+        return inner.unionByName(edges).drop("_slice", "_edge", "_seen_from_edge")
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's ``columns``; null in a first row."""
-        return self.look_back(
+        return self.look_around(
             rows, 1, lambda window: {"previous": F.lag(F.struct(*columns)).over(window)}
         )
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from scorebook.functions.times import ingestion_time
 from scorebook.ingest.cleaning import publishable_rows
 from scorebook.ingest.validation import accepted
-from scorebook.operators.ranking import keep_greatest
+from scorebook.operators.groups import keep_greatest
+from scorebook.schemas import DELIVERY
 from scorebook.sources import processed_zone
-from scorebook.sources.raw_zone import DELIVERY
 from scorebook.storage import materialize_measured
 
 _FOLDER = ["execution_date", *processed_zone.MONTH_COLUMNS]
@@ -31,20 +31,21 @@ def backfill(envelopes: DataFrame, root: str, dates_per_write: int = 128) -> Dat
         publishable_rows(last_runs.drop("envelope_id").distinct()),
         dates=F.collect_set("execution_date"),
     )
+    dates = set(found["dates"])
+    present = dates & processed_zone.published_dates(spark, root)
+    stale_months = _outdated_dates(wanted, root, present) if present else {}
+    outdated = (dates - present) | stale_months.keys()
+    logger.info("publishing %d of %d dates", len(outdated), len(dates))
 
-    def published() -> DataFrame:
-        zone = processed_zone.read_zone(spark, root, wanted.schema)
-        return zone.where(F.col("run_date").isin(found["dates"])).select(*wanted.columns)
-
-    outdated = _outdated_dates(wanted, published())
-    logger.info("publishing %d of %d dates", len(outdated), len(found["dates"]))
-    growing = sorted(day for day, has_stale_month in outdated.items() if not has_stale_month)
-    for start in range(0, len(growing), dates_per_write):
-        dates = growing[start : start + dates_per_write]
-        processed_zone.publish_months(wanted.where(F.col("execution_date").isin(dates)), root)
-    for day in sorted(outdated.keys() - growing):
+    # Many dates can share a write unless a month has to go, which takes replacing the whole date.
+    shrinking = {day for day, has_stale_month in stale_months.items() if has_stale_month}
+    others = sorted(outdated - shrinking)
+    for start in range(0, len(others), dates_per_write):
+        batch = others[start : start + dates_per_write]
+        processed_zone.publish_months(wanted.where(F.col("execution_date").isin(batch)), root)
+    for day in sorted(shrinking):
         processed_zone.publish_date(wanted, root, day)
-    return published()
+    return processed_zone.read_dates(spark, root, dates, wanted.schema)
 
 
 def describe_folders(published: DataFrame) -> DataFrame:
@@ -56,10 +57,15 @@ def describe_folders(published: DataFrame) -> DataFrame:
     )
 
 
-def _outdated_dates(wanted: DataFrame, published: DataFrame) -> dict[str, bool]:
-    """The dates that differ, and whether each has a published month that is no longer wanted."""
+def _outdated_dates(wanted: DataFrame, root: str, dates: set[str]) -> dict[str, bool]:
+    """Which of some published dates differ, and whether each has a month no longer wanted."""
+    published = processed_zone.read_dates(wanted.sparkSession, root, dates, wanted.schema)
+    signed = (
+        wanted.where(F.col("execution_date").isin(dates))
+        .withColumn("sign", F.lit(1))
+        .unionByName(published.withColumn("sign", F.lit(-1)))
+    )
     checksum = F.xxhash64(F.to_json(F.struct(*wanted.columns))).cast("decimal(20, 0)")
-    signed = wanted.withColumn("sign", F.lit(1)).unionByName(published.withColumn("sign", F.lit(-1)))
     months = signed.groupBy(*_FOLDER).agg(
         ((F.sum("sign") != 0) | (F.sum(checksum * F.col("sign")) != 0)).alias("differs"),
         (F.max("sign") < 0).alias("stale"),

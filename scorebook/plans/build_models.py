@@ -1,9 +1,9 @@
 """Build and test the warehouse models. Each step reads what the step before it stored."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.ingest.cleaning import publishable_rows
@@ -11,63 +11,74 @@ from scorebook.ingest.validation import check_envelopes, pass_gate
 from scorebook.marts.results import match_facts, match_results
 from scorebook.marts.staging import staging_view_sql
 from scorebook.marts.teams import in_table_order, ranked_teams
+from scorebook.parallelism import run_together
 from scorebook.plans.daily_ingest import load_folder
-from scorebook.quality.data_tests import failing_records, summarise_failures, tested_columns
+from scorebook.quality.data_tests import failing_records, summarise_failures
 from scorebook.sources.processed_zone import write_by_month
-from scorebook.sources.warehouse import LOAD_TABLE, Warehouse
+from scorebook.sources.warehouse import LOAD_TABLE, TableName, Warehouse
 from scorebook.storage import materialize, require_apart
 
-# The layer and name of everything that is built.
-STAGED = ("staging", "stg_matches")
-RESULTS = ("intermediate", "int_match_results")
-FACTS = ("mart", "fct_matches")
-TEAMS = ("mart", "dim_teams")
-TEST_FAILURES = ("mart", "quality_failures")
-TEST_REPORT = ("mart", "quality_report")
+STAGED = TableName("staging", "stg_matches")
+RESULTS = TableName("intermediate", "int_match_results")
+FACTS = TableName("mart", "fct_matches")
+TEAMS = TableName("mart", "dim_teams")
+TEST_FAILURES = TableName("mart", "quality_failures")
+TEST_REPORT = TableName("mart", "quality_report")
+
+# The rows of the four models. Evaluating the staging view reads the whole load table and is by
+# far the costliest step, so here it is evaluated once for all who build on it or test it.
+Models = Mapping[TableName, DataFrame]
 
 
 def build_staging(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
     """Create the staging view, which follows every reload of the load table."""
-    columns = warehouse.table(*LOAD_TABLE).columns
-    query = staging_view_sql(warehouse.name_of(*LOAD_TABLE), columns, scope)
-    return warehouse.replace_view(*STAGED, query)
+    columns = warehouse.table(LOAD_TABLE).columns
+    query = staging_view_sql(warehouse.name_of(LOAD_TABLE), columns, scope)
+    return warehouse.replace_view(STAGED, query)
 
 
-def build_results(warehouse: Warehouse) -> DataFrame:
-    """Replace the intermediate table of finished matches."""
-    return warehouse.replace_table(*RESULTS, match_results(warehouse.table(*STAGED)))
+def build_results(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Replace the intermediate table with the finished matches of the staging view."""
+    return warehouse.replace_table(RESULTS, match_results(staged))
 
 
 def build_facts(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
     """Replace the fact table."""
-    return warehouse.replace_table(*FACTS, match_facts(warehouse.table(*RESULTS), scope))
+    return warehouse.replace_table(FACTS, match_facts(warehouse.table(RESULTS), scope))
 
 
 def build_teams(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
     """Replace the team table and return it in table order."""
-    teams = in_table_order(ranked_teams(warehouse.table(*RESULTS), scope), scope)
-    return in_table_order(warehouse.replace_table(*TEAMS, teams), scope)
+    teams = in_table_order(ranked_teams(warehouse.table(RESULTS), scope), scope)
+    return in_table_order(warehouse.replace_table(TEAMS, teams), scope)
+
+
+def build_models(warehouse: Warehouse, scope: Sequence[str] = ()) -> Models:
+    """Build all models in dependency order, with one league per value of ``scope``."""
+    staged = materialize(build_staging(warehouse, scope))
+    results = build_results(warehouse, staged)
+    marts = [partial(build, warehouse, scope) for build in (build_facts, build_teams)]
+    facts, teams = run_together(warehouse.spark, marts)
+    return {STAGED: staged, RESULTS: results, FACTS: facts, TEAMS: teams}
 
 
-def build_models(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
-    """Build all models and return the team table, with one league per value of ``scope``."""
-    build_staging(warehouse, scope)
-    build_results(warehouse)
-    build_facts(warehouse, scope)
-    return build_teams(warehouse, scope)
+def read_models(warehouse: Warehouse) -> Models:
+    """The models that an earlier build stored, with the view on today's load table."""
+    staged = warehouse.table(STAGED) if warehouse.holds(STAGED) else build_staging(warehouse)
+    tables = {name: warehouse.table(name) for name in (RESULTS, FACTS, TEAMS)}
+    return {STAGED: materialize(staged), **tables}
 
 
-def store_test_failures(warehouse: Warehouse) -> DataFrame:
+def store_test_failures(warehouse: Warehouse, models: Models) -> DataFrame:
     """Run every data test and replace the table of failing records."""
-    models = {name: warehouse.table(layer, name) for layer, name in (STAGED, FACTS, TEAMS)}
-    # Evaluate the view once for all its tests.
-    models["stg_matches"] = materialize(models["stg_matches"].select(tested_columns("stg_matches")))
-    return warehouse.replace_table(*TEST_FAILURES, failing_records(models))
+    failures = failing_records({model.name: rows for model, rows in models.items()})
+    return warehouse.replace_table(TEST_FAILURES, failures)
 
 
-def check_models(warehouse: Warehouse) -> DataFrame:
+def check_models(warehouse: Warehouse, models: Models) -> DataFrame:
     """Run every data test, store the failing records and the report, and return the report."""
-    return warehouse.replace_table(*TEST_REPORT, summarise_failures(store_test_failures(warehouse)))
+    failures = store_test_failures(warehouse, models)
+    return warehouse.replace_table(TEST_REPORT, summarise_failures(failures))
 
 
 def build_from_envelopes(
@@ -78,31 +89,30 @@ def build_from_envelopes(
     passed = pass_gate(check_envelopes(envelopes), rejected_path)
     write_by_month(publishable_rows(passed), processed_path)
     load_folder(warehouse, processed_path)
-    teams = build_models(warehouse, scope=["competition"])
-    check_models(warehouse)
-    return teams
+    models = build_models(warehouse, scope=["competition"])
+    check_models(warehouse, models)
+    return models[TEAMS]
 
 
-def describe_models(warehouse: Warehouse) -> DataFrame:
+def describe_models(warehouse: Warehouse, models: Models) -> DataFrame:
     """Control totals of each stored model, for comparing the layers with each other."""
 
-    def totals(model: tuple[str, str], key: str, goals: str, points: str) -> DataFrame:
-        layer, name = model
-        is_view = warehouse.spark.catalog.getTable(warehouse.name_of(*model)).tableType == "VIEW"
-        return warehouse.table(*model).select(
-            F.lit(name).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("view" if is_view else "table").alias("stored_as"),
+    def totals(model: TableName, key: str, goals: str, points: Column) -> DataFrame:
+        return models[model].select(
+            F.lit(model.name).alias("model"),
+            F.lit(model.layer).alias("layer"),
+            F.lit("view" if warehouse.is_view(model) else "table").alias("stored_as"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_ids"),
             F.sum(goals).alias("goals"),
-            F.sum(F.expr(points)).alias("points"),
+            F.sum(points).alias("points"),
         )
 
+    awarded = F.col("home_points") + F.col("away_points")
     described = (
-        totals(STAGED, "match_id", "total_goals", "CAST(NULL AS BIGINT)"),
-        totals(RESULTS, "match_id", "total_goals", "home_points + away_points"),
-        totals(FACTS, "match_id", "total_goals", "home_points + away_points"),
-        totals(TEAMS, "team_id", "total_goals_scored", "total_points"),
+        totals(STAGED, "match_id", "total_goals", F.lit(None).cast("long")),
+        totals(RESULTS, "match_id", "total_goals", awarded),
+        totals(FACTS, "match_id", "total_goals", awarded),
+        totals(TEAMS, "team_id", "total_goals_scored", F.col("total_points")),
     )
     return reduce(DataFrame.unionByName, described)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.times import ingestion_time
 from scorebook.marts.staging import latest_rows
-from scorebook.schemas import RAW_MATCHES
-from scorebook.sources.raw_zone import DELIVERY
+from scorebook.schemas import DELIVERY, RAW_MATCHES
 from scorebook.sources.tables import replace_parquet
 from scorebook.storage import require_apart
 

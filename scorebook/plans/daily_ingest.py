@@ -12,6 +12,7 @@ from scorebook.ingest.cleaning import publishable_rows
 from scorebook.ingest.fetches import DEFAULT_SOURCE, last_fetches, wrap_responses
 from scorebook.ingest.validation import check_texts, pass_gate
 from scorebook.operators.json_documents import NOT_JSON
+from scorebook.schemas import DELIVERY
 from scorebook.sources import processed_zone, raw_zone
 from scorebook.sources.warehouse import LOAD_TABLE, Warehouse
 from scorebook.storage import materialize, require_apart
@@ -58,14 +59,14 @@ def load_date(warehouse: Warehouse, processed_root: str, execution_date: str) ->
 def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the load table with the Parquet files below ``folder``; fail if there are none."""
     files = processed_zone.discover_parquet(warehouse.spark, folder)
-    table = warehouse.replace_table(*LOAD_TABLE, files)
-    logger.info("%s now holds %d rows from %s", warehouse.name_of(*LOAD_TABLE), table.count(), folder)
+    table = warehouse.replace_table(LOAD_TABLE, files)
+    logger.info("loaded %d rows into %s", table.count(), warehouse.name_of(LOAD_TABLE))
     return table
 
 
 def describe_load(loaded: DataFrame) -> DataFrame:
     """Rows, distinct matches and runs that a load table holds per competition and date."""
-    return loaded.groupBy(*raw_zone.DELIVERY).agg(
+    return loaded.groupBy(*DELIVERY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("match_id").alias("matches"),
         F.count_distinct("ingested_at").alias("runs"),

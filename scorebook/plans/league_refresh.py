@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import LEAGUE_TEAM, TOTALS, add_up, played_sides, rank_league
 from scorebook.marts.staging import superseding_rows
+from scorebook.operators.groups import in_groups_of
 from scorebook.schemas import BIGINT, INT, LEAGUE, RAW_MATCHES, TEXT, record
 from scorebook.sources.keyed_table import KeyedTable
 from scorebook.storage import join_path, materialize
@@ -49,20 +50,19 @@ class LeagueStore:
                 "played != 0 OR points != 0 OR goal_difference != 0"
             )
         )
-        leagues = change.select(*LEAGUE).distinct()
-        standing = self.tables.read().join(leagues, list(LEAGUE), "left_semi").drop("position")
+        standing = in_groups_of(self.tables.read(), change, LEAGUE).drop("position")
         totals = _add_up(standing, change).withColumn("deleted", F.col("played") == 0)
         self.tables.commit(rank_league(totals, [*LEAGUE, "deleted"]), version)
 
 
 def table_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The teams whose matches, points or position differ between two states of the tables."""
-    compared = ("played", "points", "position")
+    compared, states = ("played", "points", "position"), ("before", "after")
 
     def packed(tables: DataFrame, state: str) -> DataFrame:
         return tables.select(*LEAGUE_TEAM, F.struct(*compared).alias(state))
 
-    pairs = (f"{state}.{name} AS {name}_{state}" for name in compared for state in ("before", "after"))
+    pairs = (f"{state}.{name} AS {name}_{state}" for name in compared for state in states)
     return (
         packed(before, "before")
         .join(packed(after, "after"), list(LEAGUE_TEAM), "full")

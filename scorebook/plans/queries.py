@@ -13,9 +13,10 @@ from scorebook.plans.clean_files import clean_files, quarantine_files
 from scorebook.plans.compaction import compact_reruns
 from scorebook.plans.daily_ingest import ingest_date, land_responses
 from scorebook.plans.league_refresh import LeagueStore, table_movements
+from scorebook.plans.reports import publish_reports
 from scorebook.plans.upsert import current_matches_table, merge_envelopes
 from scorebook.sources.queries import loaded_warehouse
-from scorebook.sources.raw_zone import describe_zone
+from scorebook.sources.raw_zone import describe_zone, read_file_texts
 from scorebook.sources.tables import newest_date, read_table, table_path
 from scorebook.sources.warehouse import Warehouse
 from scorebook.storage import scratch_folder
@@ -43,7 +44,7 @@ def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that were set aside, with their reasons and sizes."""
-    files = read_table(spark, data_dir, "match_files")
+    files = read_file_texts(spark, table_path(data_dir, "match_files"), packed=True)
     held = quarantine_files(files, scratch_folder(spark, "quarantine"))
     return held.select("file_path", "reason", "content_bytes")
 
@@ -85,7 +86,7 @@ def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intermediate table: finished matches with points and goal difference."""
-    return _warehouse_with_results(spark, data_dir).table(*models.RESULTS)
+    return _warehouse_with_results(spark, data_dir).table(models.RESULTS)
 
 
 def fct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +101,20 @@ def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of all four models after building them."""
-    return models.describe_models(_built_warehouse(spark, data_dir))
+    warehouse = loaded_warehouse(spark, data_dir)
+    return models.describe_models(warehouse, models.build_models(warehouse))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the ten data tests on the built models."""
-    return models.check_models(_built_warehouse(spark, data_dir))
+    warehouse = loaded_warehouse(spark, data_dir)
+    return models.check_models(warehouse, models.build_models(warehouse))
 
 
 def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values and rows that fail the data tests."""
-    return models.store_test_failures(_built_warehouse(spark, data_dir))
+    warehouse = loaded_warehouse(spark, data_dir)
+    return models.store_test_failures(warehouse, models.build_models(warehouse))
 
 
 def envelopes_to_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +124,12 @@ def envelopes_to_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_from_envelopes(envelopes, *folders, Warehouse.scratch(spark))
 
 
-def _warehouse_with_results(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = loaded_warehouse(spark, data_dir)
-    models.build_staging(warehouse)
-    models.build_results(warehouse)
-    return warehouse
+def published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every report after publishing them all from one pass over the load table."""
+    return publish_reports(loaded_warehouse(spark, data_dir))
 
 
-def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _warehouse_with_results(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = loaded_warehouse(spark, data_dir)
-    models.build_models(warehouse)
+    models.build_results(warehouse, models.build_staging(warehouse))
     return warehouse

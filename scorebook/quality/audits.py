@@ -1,6 +1,6 @@
 """Audits of current matches: contradictions, missing or doubled fixtures, and spot checks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import (
@@ -12,11 +12,11 @@ from scorebook.functions.conditions import (
 )
 from scorebook.functions.results import result_of_score
 from scorebook.functions.times import HOUR, seconds_between, time_bucket
+from scorebook.operators.groups import with_group_totals
 from scorebook.operators.sampling import stratified_sample
-from scorebook.schemas import LEAGUE
+from scorebook.schemas import DIVISION, LEAGUE
 from scorebook.storage import materialize
 
-DIVISION = (*LEAGUE, "stage")
 PAIRING = ("home_team_id", "away_team_id")
 
 _HOSTS_PER_BLOCK = 64
@@ -57,13 +57,13 @@ def _unlisted_pairings(listed: DataFrame) -> DataFrame:
     input or of the result, and a large division's hosts are split into blocks.
     """
     sides = F.expr("stack(2, home_team_id, 1, away_team_id, 0) AS (team_id, at_home)")
-    teams = (
+    counted = materialize(
         listed.select(*DIVISION, sides)
         .groupBy(*DIVISION, "team_id")
         .agg(F.sum("at_home").alias("guests"), F.sum(1 - F.col("at_home")).alias("hosts"))
-        .withColumn("rivals", F.count("*").over(Window.partitionBy(*DIVISION)) - 1)
-        .withColumn("blocks", F.ceil(F.col("rivals") / _HOSTS_PER_BLOCK))
     )
+    sizes = {"rivals": F.count("*") - 1, "blocks": F.ceil(F.count("*") / _HOSTS_PER_BLOCK)}
+    teams = with_group_totals(counted, DIVISION, sizes)
     hosts = teams.where("guests < rivals").selectExpr(
         *DIVISION, "team_id AS home_team_id", "pmod(xxhash64(team_id), blocks) AS block"
     )
@@ -107,7 +107,5 @@ def doubled_fixtures(matches: DataFrame, hours: int = 72) -> DataFrame:
 
 def spot_checks(matches: DataFrame, one_in: int = 20, seed: int = 42) -> DataFrame:
     """A repeatable random share of every league season's results, to check against the records."""
-    results = matches.where(is_finished()).select(
-        "match_id", *LEAGUE, "home_score", "away_score"
-    )
+    results = matches.where(is_finished()).select("match_id", *LEAGUE, "home_score", "away_score")
     return stratified_sample(results, LEAGUE, "match_id", one_in, seed)

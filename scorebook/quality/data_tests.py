@@ -69,12 +69,6 @@ MODEL_TESTS = (
 )
 
 
-def tested_columns(model: str, tests: Sequence[DataTest] = MODEL_TESTS) -> list[str]:
-    """The columns of a model that its tests read."""
-    used = {name for test in tests if test.model == model for name in (test.column, test.record_id)}
-    return sorted(used - {None})
-
-
 def failing_records(
     models: Mapping[str, DataFrame], tests: Sequence[DataTest] = MODEL_TESTS
 ) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.analytics.appearances import sums
 from scorebook.functions.conditions import is_dated_result
+from scorebook.functions.results import share_won
 from scorebook.functions.times import utc_date
-from scorebook.storage import materialize, materialize_measured
+from scorebook.schemas import BIGINT, DATE, DOUBLE, record
+from scorebook.storage import empty_table, materialize, materialize_measured
+
+# A team's matches of one month, and how far it has risen above the starting rating by its end.
+_STANDING = record(team_id=BIGINT, month_start=DATE, matches=BIGINT, gained=DOUBLE)
 
 
 def monthly_elo(
@@ -18,35 +24,37 @@ def monthly_elo(
     All matches of a month are judged by the ratings at its start, so a month is one parallel step
     and the number of steps follows the calendar, not the number of matches.
     """
-    games, found = materialize_measured(
-        matches.where(is_dated_result()).select(
-            "home_team_id",
-            "away_team_id",
-            F.expr("decode(home_result, 'WIN', 1D, 'DRAW', 0.5D, 0D) AS actual"),
-            F.trunc(utc_date("match_timestamp"), "month").alias("month_start"),
-        ),
+    month_start = F.trunc(utc_date("match_timestamp"), "month").alias("month_start")
+    pairings, found = materialize_measured(
+        matches.where(is_dated_result())
+        .select(month_start, "home_team_id", "away_team_id", "home_result")
+        .hint("rebalance", "month_start"),
         "month_start",
         months=F.collect_set(F.col("month_start").cast("string")),
     )
-    ratings = games.limit(0).selectExpr(
-        "home_team_id AS team_id", "month_start", "0L AS matches", "0D AS gained"
-    )
-    history = [ratings]
-    handicap = f"nvl(away_gained, 0) - nvl(home_gained, 0) - {home_advantage}D"
-    gain = f"{stake}D * (actual - 1 / (1 + pow(10, ({handicap}) / 400)))"
+    handicap = F.zeroifnull("away_gained") - F.zeroifnull("home_gained") - home_advantage
+    home_gain = stake * (share_won(F.col("home_result")) - 1 / (1 + F.pow(10, handicap / 400)))
+
+    standings = [empty_table(matches.sparkSession, _STANDING)]
     for month in sorted(found["months"]):
-        rated = games.where(f"month_start = DATE '{month}'")
-        for side in ("home", "away"):
-            of_side = ratings.selectExpr(f"team_id AS {side}_team_id", f"gained AS {side}_gained")
-            rated = rated.join(of_side, f"{side}_team_id", "left")
-        changes = rated.selectExpr("*", f"{gain} AS gain").selectExpr(
-            "stack(2, home_team_id, 1L, gain, away_team_id, 1L, -gain) AS (team_id, matches, gained)"
-        )
-        ratings = materialize(
-            changes.unionByName(ratings.selectExpr("team_id", "0L AS matches", "gained"))
-            .groupBy("team_id")
-            .agg(F.expr("sum(matches) AS matches"), F.expr("sum(gained) AS gained"))
-        )
-        history.append(ratings.selectExpr("*", f"DATE '{month}' AS month_start"))
-    played = reduce(DataFrame.unionByName, history).where("matches > 0")
-    return played.selectExpr("team_id", "month_start", "matches", f"{start}D + gained AS rating")
+        this_month = F.lit(month).cast("date")
+        games = pairings.where(F.col("month_start") == this_month)
+        after = materialize(_play(standings[-1], games, home_gain))
+        standings.append(after.withColumn("month_start", this_month))
+    return (
+        reduce(DataFrame.unionByName, standings)
+        .where("matches > 0")
+        .select("team_id", "month_start", "matches", (start + F.col("gained")).alias("rating"))
+    )
+
+
+def _play(standing: DataFrame, games: DataFrame, home_gain: Column) -> DataFrame:
+    """Every team's standing after one month's games; a team without any keeps its rating."""
+    for side in ("home", "away"):
+        of_side = standing.selectExpr(f"team_id AS {side}_team_id", f"gained AS {side}_gained")
+        games = games.join(of_side, f"{side}_team_id", "left")
+    changes = games.withColumn("gain", home_gain).selectExpr(
+        "stack(2, home_team_id, 1L, gain, away_team_id, 1L, -gain) AS (team_id, matches, gained)"
+    )
+    carried = standing.selectExpr("team_id", "0L AS matches", "gained")
+    return changes.unionByName(carried).groupBy("team_id").agg(*sums("matches", "gained"))

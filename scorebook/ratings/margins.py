@@ -23,6 +23,9 @@ def margin_ratings(
         F.col("away_team_id").alias("other"),
         (F.col("home_score") - F.col("away_score") - home_advantage).alias("difference"),
     )
-    return fit_differences(margins, ["season"], ridge, tolerance).selectExpr(
-        "season", "node AS team_id", "observations AS matches", f"{AVERAGE_RATING} + value AS rating"
+    return fit_differences(margins, ["season"], ridge, tolerance).select(
+        "season",
+        F.col("node").alias("team_id"),
+        F.col("observations").alias("matches"),
+        (AVERAGE_RATING + F.col("value")).alias("rating"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import played_sides
 from scorebook.functions.conditions import has_result, has_two_teams, is_finished
+from scorebook.functions.results import share_won
 from scorebook.operators.components import connected_components
 from scorebook.storage import materialize, materialize_measured
 
@@ -24,31 +25,22 @@ def pagerank(matches: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     links = materialize(
         played_sides(matches.where(has_two_teams() & has_result()))
         .groupBy("team_id", "opponent_id")
-        .agg(
-            F.count("*").alias("matches"),
-            F.expr("sum(decode(result, 'LOSS', 1D, 'DRAW', 0.5D, 0D)) AS weight"),
-        )
-    )
-    teams, found = materialize_measured(
-        links.groupBy("team_id").agg(F.sum("matches").alias("matches"), F.sum("weight").alias("total")),
-        teams=F.count("*"),
+        .agg(F.count("*").alias("matches"), F.sum(1 - share_won(F.col("result"))).alias("weight"))
     )
+    totals = (F.sum("matches").alias("matches"), F.sum("weight").alias("total_weight"))
+    teams, found = materialize_measured(links.groupBy("team_id").agg(*totals), teams=F.count("*"))
     # Links of weight 0 stay, so that every team is among the receivers.
-    shares = materialize(
-        links.join(teams, "team_id").selectExpr(
-            "team_id", "opponent_id", "nvl(try_divide(weight, total), 0) AS share"
-        )
-    )
-    scores = teams.selectExpr("team_id", "1D AS score")
+    share = F.zeroifnull(F.try_divide("weight", "total_weight")).alias("share")
+    shares = materialize(links.join(teams, "team_id").select("team_id", "opponent_id", share))
+
+    scores = teams.select("team_id", F.lit(1.0).alias("score"))
     for _ in range(iterations if found["teams"] else 0):
         received, delivered = materialize_measured(
             shares.join(scores, "team_id")
-            .groupBy("opponent_id")
-            .agg(F.expr("sum(share * score) AS received")),
+            .groupBy(F.col("opponent_id").alias("team_id"))
+            .agg(F.sum(F.col("share") * F.col("score")).alias("received")),
             mean=F.avg("received"),
         )
         evenly = 1 - damping * delivered["mean"]
-        scores = received.selectExpr(
-            "opponent_id AS team_id", f"{evenly}D + {damping}D * received AS score"
-        )
-    return teams.drop("total").join(scores, "team_id")
+        scores = received.select("team_id", (evenly + damping * F.col("received")).alias("score"))
+    return teams.select("team_id", "matches").join(scores, "team_id")

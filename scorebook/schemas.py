@@ -7,6 +7,8 @@ batch happens to hold only nulls or empty arrays.
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,7 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, INT, BIGINT, TIMESTAMP = StringType(), IntegerType(), LongType(), TimestampType()
+TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+DATE, TIMESTAMP = DateType(), TimestampType()
 
 # Every match status that the provider documents.
 STATUSES = (
@@ -35,6 +38,12 @@ OPEN_STATUSES = ("SCHEDULED", "TIMED", "POSTPONED", "IN_PLAY", "PAUSED", "SUSPEN
 # The columns that identify one league table.
 LEAGUE = ("competition", "season")
 
+# The teams of a league that play each other. Most leagues have just one such division.
+DIVISION = (*LEAGUE, "stage")
+
+# The columns that identify one day's fetch; a rerun replaces what has the same values in them.
+DELIVERY = ("competition", "execution_date")
+
 
 def record(**fields: DataType) -> StructType:
     """A struct type of nullable fields, in the order given."""

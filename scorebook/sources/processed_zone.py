@@ -4,6 +4,7 @@ The year and month are those of the kick-off. The files keep ``execution_date``
 date's folder can be loaded on its own.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.schemas import TEXT
 from scorebook.sources.tables import replace_parquet
-from scorebook.storage import is_folder, join_path, read_if_present
+from scorebook.storage import find_paths, is_folder, join_path, read_if_present
 
 MONTH_COLUMNS = ("year", "month")
 
@@ -46,9 +47,17 @@ def publish_months(cleaned: DataFrame, root: str) -> None:
     )
 
 
-def read_zone(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All published rows, with the ``run_date`` of their folder to prune by."""
-    return read_if_present(spark, root, StructType(list(schema)).add("run_date", TEXT))
+def published_dates(spark: SparkSession, root: str) -> set[str]:
+    """The execution dates that have a folder, complete or not."""
+    return {folder.rpartition("=")[2] for folder in find_paths(spark, root, "run_date=*")}
+
+
+def read_dates(
+    spark: SparkSession, root: str, dates: Collection[str], schema: StructType
+) -> DataFrame:
+    """The rows that some execution dates published. Only those dates' files are read."""
+    zone = read_if_present(spark, root, StructType(list(schema)).add("run_date", TEXT))
+    return zone.where(F.col("run_date").isin(sorted(dates))).select(*schema.names)
 
 
 def discover_parquet(spark: SparkSession, folder: str) -> DataFrame:

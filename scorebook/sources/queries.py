@@ -10,7 +10,7 @@ from scorebook.marts.staging import stage_matches, staging_view_sql
 from scorebook.schemas import HEADER, LEAGUE, RAW_MATCHES
 from scorebook.sources import processed_zone, raw_zone
 from scorebook.sources.tables import newest_date, read_table, table_path
-from scorebook.sources.warehouse import LOAD_TABLE, Warehouse
+from scorebook.sources.warehouse import LOAD_TABLE, TableName, Warehouse
 from scorebook.storage import materialize, scratch_folder
 
 
@@ -46,30 +46,30 @@ def table_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load table after the accepted entries have replaced all that it held."""
     rows = publishable_rows(accepted(read_table(spark, data_dir, "match_envelopes")))
     warehouse = loaded_warehouse(spark, data_dir)
-    return warehouse.replace_table(*LOAD_TABLE, rows.drop(*processed_zone.MONTH_COLUMNS))
+    return warehouse.replace_table(LOAD_TABLE, rows.drop(*processed_zone.MONTH_COLUMNS))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load table, read by its catalog name."""
-    return loaded_warehouse(spark, data_dir).table(*LOAD_TABLE)
+    return loaded_warehouse(spark, data_dir).table(LOAD_TABLE)
 
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored staging view that also shows each match's competition and season."""
     warehouse = loaded_warehouse(spark, data_dir)
-    query = staging_view_sql(warehouse.name_of(*LOAD_TABLE), RAW_MATCHES.names, LEAGUE)
-    return warehouse.replace_view("staging", "stg_league_matches", query)
+    query = staging_view_sql(warehouse.name_of(LOAD_TABLE), RAW_MATCHES.names, LEAGUE)
+    return warehouse.replace_view(TableName("staging", "stg_league_matches"), query)
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored fact table that also shows each match's competition and season."""
     results = match_results(stage_matches(read_table(spark, data_dir, "raw_matches"), LEAGUE))
     facts = match_facts(results, LEAGUE)
-    return Warehouse.scratch(spark).replace_table("mart", "fct_league_matches", facts)
+    return Warehouse.scratch(spark).replace_table(TableName("mart", "fct_league_matches"), facts)
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose load table is the folder's ``raw_matches``, read in place."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.attach_table(*LOAD_TABLE, table_path(data_dir, "raw_matches"), RAW_MATCHES)
+    warehouse.attach_table(LOAD_TABLE, table_path(data_dir, "raw_matches"), RAW_MATCHES)
     return warehouse

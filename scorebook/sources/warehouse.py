@@ -3,20 +3,36 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scorebook.storage import create_marker, find_paths, join_path, qualify, scratch_folder
+from scorebook.storage import (
+    create_marker,
+    escape_glob,
+    find_paths,
+    join_path,
+    qualify,
+    scratch_folder,
+)
 
 LAYERS = ("staging", "intermediate", "mart")
 
-# The layer and name of the table that ingests fill and the models read.
-LOAD_TABLE = ("staging", "raw_matches")
-
 _MARKER = "_VERSION_"
 
 
+class TableName(NamedTuple):
+    """A table or view, by the layer it belongs to and its name there."""
+
+    layer: str
+    name: str
+
+
+# The table that ingests fill and the models read.
+LOAD_TABLE = TableName("staging", "raw_matches")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables stored below ``root`` and named in the session's catalog.
@@ -40,66 +56,76 @@ class Warehouse:
         """The layer's own schema, trimmed and without any prefix, or else the default one."""
         return (self.schemas.get(layer) or "").strip() or self.default_schema
 
-    def name_of(self, layer: str, table: str) -> str:
+    def name_of(self, table: TableName) -> str:
         """The quoted catalog name of a table or view."""
-        return f"{_quoted(self.schema_of(layer))}.{_quoted(table)}"
+        return f"{_quoted(self.schema_of(table.layer))}.{_quoted(table.name)}"
+
+    def holds(self, table: TableName) -> bool:
+        """Whether the catalog knows a table or view of that name."""
+        return self.spark.catalog.tableExists(self.name_of(table))
+
+    def is_view(self, table: TableName) -> bool:
+        """Whether the name stands for a view and not for stored rows."""
+        return self.spark.catalog.getTable(self.name_of(table)).tableType == "VIEW"
 
-    def table(self, layer: str, table: str) -> DataFrame:
+    def table(self, table: TableName) -> DataFrame:
         """The current rows of a table or view."""
-        return self.spark.table(self.name_of(layer, table))
+        return self.spark.table(self.name_of(table))
 
-    def replace_view(self, layer: str, view: str, query: str) -> DataFrame:
+    def replace_view(self, view: TableName, query: str) -> DataFrame:
         """Store ``query`` as a view, which follows later changes of the tables it reads."""
-        self._create_schema(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(layer, view)} AS {query}")
-        return self.table(layer, view)
+        self._create_schema(view.layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
+        return self.table(view)
 
-    def replace_table(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, table: TableName, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return it.
 
         A table alternates between two folders. The rows go to the idle one and the catalog is
         switched afterwards, so a failed write leaves the table as it was.
         """
-        version, in_use = self._stored_tables(layer).get(table, (0, "b"))
-        folder = self._folder(layer, table, "a" if in_use == "b" else "b")
+        stored = self._stored_tables(table.layer, escape_glob(table.name))
+        version, in_use = stored.get(table, (0, "b"))
+        folder = self._folder(*table, "a" if in_use == "b" else "b")
         rows.write.mode("overwrite").parquet(folder)
         create_marker(self.spark, join_path(folder, f"{_MARKER}{version + 1}"))
-        return self.attach_table(layer, table, folder, rows.schema)
+        return self.attach_table(table, folder, rows.schema)
 
     def attach_stored_tables(self) -> "Warehouse":
         """Make the tables below ``root`` known to a catalog that does not outlive its session."""
-        for layer in LAYERS:
+        one_layer_per_schema = {self.schema_of(layer): layer for layer in LAYERS}
+        for layer in one_layer_per_schema.values():
             for table, (_, slot) in self._stored_tables(layer).items():
-                folder = self._folder(layer, table, slot)
-                self.attach_table(layer, table, folder, self.spark.read.parquet(folder).schema)
+                folder = self._folder(*table, slot)
+                self.attach_table(table, folder, self.spark.read.parquet(folder).schema)
         return self
 
-    def attach_table(self, layer: str, table: str, path: str, schema: StructType) -> DataFrame:
+    def attach_table(self, table: TableName, path: str, schema: StructType) -> DataFrame:
         """Point a table at existing Parquet files, without copying or owning them."""
-        name, location = self.name_of(layer, table), _literal(qualify(self.spark, path))
-        self._create_schema(layer)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.table(name).schema.simpleString() == schema.simpleString():
+        name, location = self.name_of(table), _literal(qualify(self.spark, path))
+        self._create_schema(table.layer)
+        if self.holds(table):
+            if self.table(table).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                 self.spark.catalog.refreshTable(name)
-                return self.spark.table(name)
+                return self.table(table)
             self.spark.sql(f"DROP TABLE {name}")
         columns = schema.toNullable().toDDL()
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
-        return self.spark.table(name)
+        return self.table(table)
 
     def _create_schema(self, layer: str) -> None:
         name, location = _quoted(self.schema_of(layer)), qualify(self.spark, self._folder(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
-    def _stored_tables(self, layer: str) -> dict[str, tuple[int, str]]:
-        """Every table's newest complete version and the slot that holds it."""
-        markers = find_paths(self.spark, self._folder(layer), f"*/?/{_MARKER}*")
-        found = sorted(
-            (table, (int(marker.removeprefix(_MARKER)), slot))
-            for table, slot, marker in (path.split("/")[-3:] for path in markers)
-        )
-        return dict(found)
+    def _stored_tables(self, layer: str, names: str = "*") -> dict[TableName, tuple[int, str]]:
+        """Every matching table's newest complete version and the slot that holds it."""
+        newest: dict[TableName, tuple[int, str]] = {}
+        for path in find_paths(self.spark, self._folder(layer), f"{names}/?/{_MARKER}*"):
+            name, slot, marker = path.split("/")[-3:]
+            table, found = TableName(layer, name), (int(marker.removeprefix(_MARKER)), slot)
+            newest[table] = max(found, newest.get(table, found))
+        return newest
 
     def _folder(self, layer: str, *parts: str) -> str:
         return join_path(self.root, self.schema_of(layer), *parts)

@@ -39,5 +39,7 @@ def start_deduplication(loaded: DataFrame, target: StreamTarget) -> LiveJob:
         by_date = new.sortWithinPartitions("execution_month", "execution_date")
         by_date.write.parquet(path, mode="append", partitionBy="execution_month")
 
-    query = target.each_batch("rows", rows, append_new)
-    return LiveJob([query], lambda: read_if_present(spark, path, rows.schema).select(*loaded.columns))
+    def read() -> DataFrame:
+        return read_if_present(spark, path, rows.schema).select(*loaded.columns)
+
+    return LiveJob([target.each_batch("rows", rows, append_new)], read)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import is_success
 from scorebook.functions.times import MINUTE, time_bucket
+from scorebook.operators.groups import in_groups_of
 from scorebook.operators.sequences import Timeline
-from scorebook.schemas import BIGINT, TEXT, TIMESTAMP, record
+from scorebook.schemas import BIGINT, DELIVERY, TEXT, TIMESTAMP, record
 from scorebook.sources.keyed_table import KeyedTable
-from scorebook.sources.raw_zone import DELIVERY
 from scorebook.storage import materialize
 from scorebook.streaming.runner import LiveJob, StreamTarget
 
@@ -47,7 +47,7 @@ def start_outage_tracking(responses: DataFrame, target: StreamTarget, minutes: i
         # before the shuffle and the window below sees a few rows per hour at most.
         span = time_bucket("started_at", minutes * MINUTE)
         bursts = materialize(_combine_outages(batch.withColumn("part", span)))
-        stored = table.read(before=batch_id).join(bursts, "competition", "left_semi")
+        stored = in_groups_of(table.read(before=batch_id), bursts, ["competition"])
         merged = materialize(_unite_outages(stored.unionByName(bursts), minutes * MINUTE))
         absorbed = stored.join(merged, key, "left_anti").withColumn("deleted", F.lit(True))
         changed = merged.subtract(stored).withColumn("deleted", F.lit(False))
@@ -77,21 +77,23 @@ def _combine_outages(pieces: DataFrame) -> DataFrame:
     )
 
 
-def start_recovery_tracking(responses: DataFrame, target: StreamTarget, minutes: int = 20) -> LiveJob:
+def start_recovery_tracking(
+    responses: DataFrame, target: StreamTarget, minutes: int = 20
+) -> LiveJob:
     """Keep ``recoveries`` current: each failure with the success that followed within ``minutes``.
 
     All ``attempts`` are stored without their bodies, and a batch settles the failures of the
     competitions and dates it mentions again, so a success counts whenever it arrives.
     """
     spark = responses.sparkSession
-    narrow = responses.select("response_id", *DELIVERY, "fetched_at", is_success().alias("succeeded"))
+    succeeded = is_success().alias("succeeded")
+    narrow = responses.select("response_id", *DELIVERY, "fetched_at", succeeded)
     attempts = KeyedTable(spark, target.path("attempts"), narrow.schema, ["response_id"])
     recoveries = KeyedTable(spark, target.path("recoveries"), RECOVERIES, ["response_id"])
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         attempts.commit(batch, batch_id)
-        mentioned = attempts.last_upserts().select(*DELIVERY).distinct()
-        related = attempts.read().join(mentioned, list(DELIVERY), "left_semi")
+        related = in_groups_of(attempts.read(), attempts.last_upserts(), DELIVERY)
         recoveries.commit(_recoveries(related, minutes * MINUTE), batch_id)
 
     return LiveJob([target.each_batch("recoveries", narrow, settle)], recoveries.read)

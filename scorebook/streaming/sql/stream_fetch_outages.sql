@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY competition ORDER BY fetched_at) AS pause
+    SELECT *,
+        fetched_at - lag(fetched_at) OVER (PARTITION BY competition ORDER BY fetched_at) AS pause
     FROM $timed_responses
     WHERE failed
 ), numbered AS (

@@ -27,8 +27,7 @@ def day(number: float) -> datetime:
 def match(match_id, home=1, away=2, score=(1, 0), kickoff=KICKOFF, **overrides) -> dict:
     """A row of the load table: finished if it has a score, else scheduled."""
     scored, conceded = score or (None, None)
-    by_score = score and ("DRAW", "HOME_TEAM", "AWAY_TEAM")[(scored > conceded) - (scored < conceded)]
-    winner = overrides.get("winner", by_score)
+    winner = overrides.get("winner", score and _winner(scored, conceded))
     ingested_at = overrides.get("ingested_at", LATER)
     results = {"HOME_TEAM": "WIN", "AWAY_TEAM": "LOSS", "DRAW": "DRAW"}
     row = {
@@ -155,5 +154,11 @@ def small_league() -> list[dict]:
     ]
 
 
+def _winner(scored: int, conceded: int) -> str:
+    if scored == conceded:
+        return "DRAW"
+    return "HOME_TEAM" if scored > conceded else "AWAY_TEAM"
+
+
 def _arrow(rows: Iterable[dict], table: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))

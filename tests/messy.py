@@ -35,7 +35,16 @@ KICKOFF_TEXTS = [
     "",
     None,
 ]
-BROKEN_JSON = ["", "null", "[]", "<html>busy</html>", '{"matches": [', "{} trailing", "{}{}", "{'a': 1}"]
+BROKEN_JSON = [
+    "",
+    "null",
+    "[]",
+    "<html>busy</html>",
+    '{"matches": [',
+    "{} trailing",
+    "{}{}",
+    "{'a': 1}",
+]
 ODD_PAYLOADS = [
     {},
     {"matches": None},
@@ -179,11 +188,13 @@ def _standings(random: Random) -> list[dict]:
         kind = random.choice(["TOTAL", "TOTAL", "total", "HOME", None])
         return {"stage": "LEAGUE", "type": kind, "table": [line() for _ in range(6)]}
 
-    texts = [
-        json.dumps({"season": random.choice([2024, 2025, "n/a"]), "standings": [table(), {}, table()]})
-        for _ in range(20)
-    ]
+    def document() -> str:
+        season = random.choice([2024, 2025, "n/a"])
+        return json.dumps({"season": season, "standings": [table(), {}, table()]})
+
+    texts = [document() for _ in range(20)]
+    texts += [texts[0] + "}", '{"standings": 1}', *BROKEN_JSON, None]
     return [
         {"standings_id": number, "source": "test", "payload": text, **_header(random)}
-        for number, text in enumerate([*texts, texts[0] + "}", '{"standings": 1}', *BROKEN_JSON, None])
+        for number, text in enumerate(texts)
     ]

@@ -24,12 +24,14 @@ def run(spark, tmp_path):
     return run_line
 
 
-def test_a_day_from_ingest_to_passing_tests(run):
+def test_a_day_from_ingest_to_passing_tests_and_reports(run, capsys):
     zones = "--raw-root ~/raw --processed-root ~/processed --rejected-path ~/rejected"
     assert run(f"ingest --data-dir ~/data --execution-date 2026-03-14 {zones} WAREHOUSE") == 0
     assert run("reload --processed-root ~/processed --execution-date 2026-03-13 WAREHOUSE") == 1
     assert run("build WAREHOUSE --scope competition") == 0
     assert run("test WAREHOUSE") == 0
+    assert run("report WAREHOUSE --only league_tables") == 0
+    assert "|league_tables|5 " in capsys.readouterr().out
 
 
 def test_a_failed_data_test_fails_the_command(run, caplog):

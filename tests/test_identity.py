@@ -22,7 +22,10 @@ def test_shared_names_chain_through_renames_but_not_across_competitions(spark):
         (6, "B", " "),
         (7, "B", ""),
     ]
-    loaded = [match(None, team, None, competition=c, home_team_name=name) for team, c, name in names]
+    loaded = [
+        match(None, team, None, competition=competition, home_team_name=name)
+        for team, competition, name in names
+    ]
     clubs = dict(rows(resolve_clubs(frame(spark, loaded)), "team_id", "club_id"))
     assert clubs == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7}
 

@@ -20,7 +20,8 @@ def test_compaction_changes_nothing_for_staging_and_nothing_twice(spark, messy_d
     assert compact_reruns(spark, once, twice).where("rows_after != rows_before").isEmpty()
     compacted, again = (spark.read.schema(RAW_MATCHES).parquet(path) for path in (once, twice))
     assert_same(again, compacted)
-    assert_same(stage_matches(compacted), stage_matches(read_table(spark, messy_dir, "raw_matches")))
+    original = read_table(spark, messy_dir, "raw_matches")
+    assert_same(stage_matches(compacted), stage_matches(original))
 
 
 def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path):

@@ -171,7 +171,8 @@ def ingest(spark, warehouse, tmp_path):
         response(6, date="2026-03-17", http_status=500),
     ]
     roots = [str(tmp_path / zone) for zone in ("raw", "processed", "rejected")]
-    return lambda date: ingest_date(frame(spark, responses, "api_responses"), date, *roots, warehouse)
+    fetched = frame(spark, responses, "api_responses")
+    return lambda date: ingest_date(fetched, date, *roots, warehouse)
 
 
 def test_each_ingest_replaces_the_table_and_any_date_can_be_reloaded(ingest, warehouse, tmp_path):
@@ -200,11 +201,15 @@ def test_a_date_without_matches_fails_and_keeps_the_table(ingest, warehouse, tmp
     for date in ("2026-03-16", "2026-03-17"):
         with pytest.raises(FileNotFoundError):
             load_date(warehouse, str(tmp_path / "processed"), date)
-    assert rows(warehouse.table(*LOAD_TABLE), "match_id") == [(3,)]
+    assert rows(warehouse.table(LOAD_TABLE), "match_id") == [(3,)]
 
 
 def test_an_ingest_restarts_after_a_stop_at_any_step(ingest, tmp_path):
-    steps = [(daily_ingest, "pass_gate"), (processed_zone, "publish_date"), (Warehouse, "attach_table")]
+    steps = [
+        (daily_ingest, "pass_gate"),
+        (processed_zone, "publish_date"),
+        (Warehouse, "attach_table"),
+    ]
     for step in steps:
         with stop_at_call(*step):
             ingest("2026-03-14")
@@ -222,7 +227,7 @@ def deliveries(spark, **matches_by_date):
 
 
 def test_a_backfill_resumes_without_rewriting_what_it_has_published(spark, tmp_path):
-    envelopes = deliveries(spark, first=[match(1)], second=[match(2)], third=[match(3, kickoff=None)])
+    envelopes = deliveries(spark, one=[match(1)], two=[match(2)], three=[match(3, kickoff=None)])
     root = tmp_path / "zone"
     with stop_at_call(processed_zone, "publish_months", 2):
         backfill(envelopes, str(root), dates_per_write=1)
@@ -238,7 +243,9 @@ def test_a_backfill_resumes_without_rewriting_what_it_has_published(spark, tmp_p
 def test_republishing_drops_stale_months_and_spares_dates_without_rows(spark, tmp_path):
     both_months = [match(1), match(2, kickoff=day(30))]
     backfill(deliveries(spark, moved=both_months, fixed=[match(3)], bad=[match(4)]), str(tmp_path))
-    again = deliveries(spark, moved=[match(1), match(2)], fixed=[match(3, score=(4, 0))], bad=[None])
+    one_month = [match(1), match(2)]
+    again = deliveries(spark, moved=one_month, fixed=[match(3, score=(4, 0))], bad=[None])
     backfill(again, str(tmp_path))
     zone = spark.read.parquet(str(tmp_path))
-    assert rows(zone, "match_id", "month", "home_score") == [(1, 8, 1), (2, 8, 1), (3, 8, 4), (4, 8, 1)]
+    expected = [(1, 8, 1), (2, 8, 1), (3, 8, 4), (4, 8, 1)]
+    assert rows(zone, "match_id", "month", "home_score") == expected

@@ -121,14 +121,15 @@ def test_an_unreadable_ingestion_time_is_the_oldest(spark):
 
 def test_a_stopped_build_completes_and_the_view_follows_reloads(spark):
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace_table(*LOAD_TABLE, frame(spark, small_league()))
+    warehouse.replace_table(LOAD_TABLE, frame(spark, small_league()))
     with stop_at_call(build_models, "build_facts"):
         build_models.build_models(warehouse)
-    assert [tuple(row) for row in build_models.build_models(warehouse).collect()] == TABLE
+    teams = build_models.build_models(warehouse)[build_models.TEAMS]
+    assert [tuple(row) for row in teams.collect()] == TABLE
 
-    warehouse.replace_table(*LOAD_TABLE, frame(spark, [match(1), match(1)]))
-    described = rows(build_models.describe_models(warehouse), "model", "stored_as", "row_count")
-    assert described == [
+    warehouse.replace_table(LOAD_TABLE, frame(spark, [match(1), match(1)]))
+    described = build_models.describe_models(warehouse, build_models.read_models(warehouse))
+    assert rows(described, "model", "stored_as", "row_count") == [
         ("dim_teams", "table", 4),
         ("fct_matches", "table", 5),
         ("int_match_results", "table", 5),

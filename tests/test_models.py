@@ -5,14 +5,23 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
+from scorebook.functions.conditions import is_dated_result
+from scorebook.marts.queries import current_matches
 from scorebook.models import queries
-from scorebook.models.forecast import backtest_final_points
+from scorebook.models.calibration import reliability_table
+from scorebook.models.forecast import backtest_final_points, project_final_points
 from scorebook.models.goals import forecast_goals
-from scorebook.models.outcomes import AT_HALF_TIME, CHANCES, backtest_before_kickoff
+from scorebook.models.outcomes import (
+    AT_HALF_TIME,
+    CHANCES,
+    backtest_before_kickoff,
+    kicked_off_before,
+)
 from scorebook.models.styles import FEATURES, cluster_styles
 from tests.builders import day, frame, match
-from tests.compare import rows, run_sql
+from tests.compare import assert_same, rows, run_sql
 
 TRAINING = "FROM $current_matches WHERE status = 'FINISHED' AND match_timestamp < '2025-07-01'"
 
@@ -49,9 +58,9 @@ def test_half_time_chances_beat_the_base_rates_and_cover_unseen_scores(spark, da
 def test_expected_goals_beat_the_training_means(spark, data_dir, tmp_path):
     predicted = queries.goal_rate_model(spark, data_dir, path=str(tmp_path))
     expected = {row[0]: row[3:] for row in rows(predicted)}
-    fixtures = (
-        "FROM $current_matches WHERE home_team_id <> away_team_id AND match_timestamp >= '2025-07-01'"
-    )
+    fixtures = """
+        FROM $current_matches WHERE home_team_id <> away_team_id AND match_timestamp >= '2025-07-01'
+    """
     assert rows(predicted, "match_id") == rows(run_sql(data_dir, f"SELECT match_id {fixtures}"))
     assert np.min(list(expected.values())) > 0
 
@@ -61,14 +70,16 @@ def test_expected_goals_beat_the_training_means(spark, data_dir, tmp_path):
     goals, rates = np.array(played)[:, 1:], np.array([expected[row[0]] for row in played])
     assert np.mean((goals - rates) ** 2) < 0.97 * np.mean((goals - means) ** 2)
     assert rates.mean() == pytest.approx(goals.mean(), rel=0.1)
-    assert spark.read.parquet(str(tmp_path / "strengths")).columns == ["team_id", "attack", "defence"]
+    strengths = spark.read.parquet(str(tmp_path / "strengths"))
+    assert strengths.columns == ["team_id", "attack", "defence"]
 
 
 def test_the_points_forecast_beats_carrying_on_at_the_same_rate(spark, data_dir):
     forecasts = rows(queries.season_points_forecast(spark, data_dir))
     facts = """
         SELECT competition, team_id, count(*) FILTER (early) AS played,
-            (sum(points) FILTER (early))::BIGINT, count(*) - played AS remaining, sum(points)::BIGINT
+            (sum(points) FILTER (early))::BIGINT, count(*) - played AS remaining,
+            sum(points)::BIGINT
         FROM (SELECT *, match_timestamp < '2025-01-01' AS early FROM $dated_sides)
         WHERE season = 2024 GROUP BY competition, team_id HAVING played > 0 AND remaining > 0
     """
@@ -79,6 +90,50 @@ def test_the_points_forecast_beats_carrying_on_at_the_same_rate(spark, data_dir)
     assert np.abs(forecast - final).mean() < 0.95 * np.abs(carried_on - final).mean()
 
 
+def test_a_projection_of_hidden_results_is_close_and_knows_its_spread(spark, data_dir):
+    played = current_matches(spark, data_dir).where(is_dated_result() & (F.col("season") <= 2024))
+    status = F.when(kicked_off_before("2025-01-01"), "FINISHED").otherwise("TIMED")
+    projected = rows(project_final_points(played.withColumn("status", status)))
+    totals = "SELECT competition, season, team_id, sum(points)::INT FROM $dated_sides GROUP BY ALL"
+    finals = {row[:3]: row[3] for row in rows(run_sql(data_dir, totals))}
+
+    final = np.array([finals[row[:3]] for row in projected])
+    matches, points, remaining, projection, spread = np.array([row[3:] for row in projected]).T
+    assert np.all((points < projection) & (projection < points + 3 * remaining))
+    carried_on = points / np.maximum(matches, 1) * (matches + remaining)
+    assert np.abs(projection - final).mean() < 0.95 * np.abs(carried_on - final).mean()
+    assert 0.85 < np.mean(np.abs(projection - final) < 2 * spread) < 1
+
+
+def test_a_projection_covers_every_team_with_an_open_fixture(spark, messy_dir):
+    projected = queries.season_projection(spark, messy_dir)
+    facts = """
+        SELECT competition, season, team_id, count(*) FILTER (status = 'FINISHED') AS played,
+            sum(if(status = 'FINISHED', points, 0))::BIGINT AS points,
+            count(*) FILTER (status IN ('TIMED', 'POSTPONED', 'IN_PLAY')) AS remaining
+        FROM $current_sides WHERE team_id <> opponent_id GROUP BY ALL HAVING remaining > 0
+    """
+    complete = projected.where("projected_points > points AND points_spread > 0")
+    assert_same(complete.drop("projected_points", "points_spread"), run_sql(messy_dir, facts))
+
+
+def test_calibration_exposes_chances_that_do_not_come_true(spark):
+    honest = [(result, 0.5, 0.25, 0.25) for result in ("WIN", "WIN", "DRAW", "LOSS")]
+    boastful = [(result, 0.8, 0.1, 0.1) for result in ("WIN", "LOSS")] * 50
+    certain = [("DRAW", 0.0, 1.0, 0.0)]
+    predicted = spark.createDataFrame(honest + boastful + certain, ["home_result", *CHANCES])
+    table = {row[:2]: row[2:] for row in rows(reliability_table(predicted))}
+    assert table["WIN", 0.5] == pytest.approx((4, 0.5, 0.5, 0))
+    assert table["WIN", 0.8] == pytest.approx((100, 0.8, 0.5, -7.5))
+    assert table["DRAW", 0.9] == (1, 1, 1, None)
+    assert sum(predictions for predictions, *_ in table.values()) == 3 * 105
+
+
+def test_the_pre_match_model_is_calibrated(spark, data_dir):
+    bands = queries.outcome_calibration(spark, data_dir).where("predictions >= 30")
+    assert bands.count() >= 10 and bands.where("abs(surprise) > 3").isEmpty()
+
+
 CUTOFF = day(60).date().isoformat()
 
 
@@ -88,15 +143,17 @@ def season(spark, rigged_from: int):
     for number in range(100):
         score = (random.randrange(4), random.randrange(3))
         sides = (77, 1) if number == 70 else random.sample(range(6), 2)
-        matches.append(match(number, *sides, (0, 9) if number >= rigged_from else score, day(number)))
+        score = (0, 9) if number >= rigged_from else score
+        matches.append(match(number, *sides, score, day(number)))
     return frame(spark, matches)
 
 
 def test_chances_ignore_their_own_and_later_results(spark, tmp_path):
-    fair, rigged = (
-        np.array(rows(backtest_before_kickoff(matches, CUTOFF, str(tmp_path)), "match_id", *CHANCES))
-        for matches in (season(spark, 100), season(spark, 80))
-    )
+    def chances(matches):
+        predicted = backtest_before_kickoff(matches, CUTOFF, str(tmp_path))
+        return np.array(rows(predicted, "match_id", *CHANCES))
+
+    fair, rigged = chances(season(spark, 100)), chances(season(spark, 80))
     unaffected = fair[:, 0] <= 80
     assert np.allclose(fair[unaffected], rigged[unaffected])
     assert not np.allclose(fair, rigged)

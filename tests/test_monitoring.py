@@ -22,7 +22,8 @@ def about(count: int):
 def test_the_column_profile_is_close_to_exact_counts(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     exact = " UNION ALL ".join(
-        f"SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) FROM raw_matches"
+        f"SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) "
+        "FROM raw_matches"
         for name in RAW_MATCHES.names
     )
     expected = [(*row[:3], about(row[3])) for row in rows(run_sql(data_dir, exact))]
@@ -75,7 +76,7 @@ def snapshot(today: int, state_of: int | None = None, **overrides) -> list[dict]
     """A season of one match a day, as the provider knows it on a day."""
     header = {"ingested_at": day(today).isoformat(), **overrides}
     known = today if state_of is None else state_of
-    return [match(n, score=(1, 0) if n < known else None, kickoff=day(n), **header) for n in range(80)]
+    return [match(n, 1, 2, (1, 0) if n < known else None, day(n), **header) for n in range(80)]
 
 
 def test_planted_anomalies_are_flagged_for_the_right_reason_and_nothing_else(spark):
@@ -91,9 +92,21 @@ def test_planted_anomalies_are_flagged_for_the_right_reason_and_nothing_else(spa
     for today in range(0, 80, 4):
         loaded += planted[today][1] if today in planted else snapshot(today)
         # A competition that is always loaded two days late is normal by its own standard.
-        loaded += snapshot(today, competition="SLOW", execution_date=day(today - 2).date().isoformat())
+        due = day(today - 2).date().isoformat()
+        loaded += snapshot(today, competition="SLOW", execution_date=due)
     scores = score_snapshots(frame(spark, [*loaded, match(None, competition="ONCE")]))
 
     assert scores.count() == 41
     flagged = rows(scores.where("is_anomaly"), "competition", "snapshot_at", "reason")
     assert flagged == [("PL", day(today), reason) for today, (reason, _) in planted.items()]
+
+
+def test_a_week_without_results_is_stale_however_large_the_season_and_stuck_fixtures_are_not(spark):
+    loaded = []
+    for today in range(30, 80, 8):
+        header = {"ingested_at": day(today).isoformat()}
+        loaded += snapshot(today, state_of=today - 7 if today == 62 else today)
+        loaded += [match(1000 + number, **header) for number in range(600)]
+        loaded += [match(2000 + number, score=None, **header) for number in range(today)]
+    flagged = score_snapshots(frame(spark, loaded)).where("is_anomaly")
+    assert rows(flagged, "snapshot_at", "reason") == [(day(62), "STALE")]

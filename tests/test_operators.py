@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.components import connected_components
+from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.json_documents import NOT_JSON, SCHEMA_MISMATCH, parse_object, parse_typed
 from scorebook.operators.least_squares import fit_differences
 from scorebook.operators.neighbours import nearest_neighbours
@@ -73,6 +74,18 @@ def test_rank_equals_the_window_function(spark, values, scope):
     assert_same(rank_descending(table, scope, ["first", "second"]), expected)
 
 
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.tuples(SMALL, SMALL), max_size=30))
+def test_group_totals_equal_windows_and_null_is_a_group(spark, values):
+    table = spark.createDataFrame([*values, (None, 1)], "group long, value long").coalesce(2)
+    plain = table.withColumn("most", F.max("value").over(Window.partitionBy("group")))
+    assert_same(with_group_totals(table, ["group"], {"most": F.max("value")}), plain)
+    greatest = keep_greatest(table, ["group"], F.col("value"))
+    assert_same(greatest, plain.where("value <=> most").drop("most"))
+    positive = in_groups_of(table, table.where("value > 0"), ["group"])
+    assert_same(positive, plain.where("most > 0").drop("most"))
+
+
 @pytest.fixture(scope="module")
 def events(spark):
     """Key 0 is hot, and times come in bursts with long pauses."""
@@ -85,20 +98,26 @@ def events(spark):
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("width", [1, 25, 10_000])
 def test_slicing_a_timeline_changes_no_result(events, width, backwards):
-    def recent(window):
-        return {"sum": F.sum("value").over(window.rowsBetween(-3, 0)), "lag": F.lag("at", 3).over(window)}
+    def nearby(window):
+        return {
+            "sum": F.sum("value").over(window.rowsBetween(-3, 2)),
+            "lag": F.lag("at", 3).over(window),
+            "lead": F.lead("at", 3).over(window),
+        }
 
     plain = Timeline(["key"], ["at"], None, backwards)
     sliced = Timeline(["key"], ["at"], F.floor(F.col("at") / width), backwards)
     totals = {"sum": (F.sum, F.col("value")), "max": (F.max, F.col("value") * F.col("at"))}
-    assert_same(sliced.look_back(events, 3, recent), plain.look_back(events, 3, recent))
+    assert_same(sliced.look_around(events, 3, nearby), plain.look_around(events, 3, nearby))
     assert_same(sliced.accumulate(events, **totals), plain.accumulate(events, **totals))
 
 
 def test_trailing_count_includes_the_far_end_and_not_the_present(events):
     timed = events.union(events).withColumn("time", F.timestamp_micros("at"))
     known = rows(timed, "key", "at")
-    expected = [(key, at, sum(k == key and at - 41 <= t < at for k, t in known)) for key, at in known]
+    expected = [
+        (key, at, sum(k == key and at - 41 <= t < at for k, t in known)) for key, at in known
+    ]
     assert rows(trailing_count(timed, ["key"], "time", 41, "n"), "key", "at", "n") == expected
 
 
@@ -131,7 +150,7 @@ def test_differences_are_fitted_within_the_tolerance_around_a_hub(spark):
 
 
 def _crowded_points():
-    """A third are copies of one point, mostly of one owner; there is a tight knot and an outlier."""
+    """A third are copies of one point, mostly of one owner; there is a knot and an outlier."""
     random = Random(7)
     points = [(random.randrange(60), random.gauss(0, 1), random.gauss(0, 1)) for _ in range(150)]
     points += [(0 if number < 95 else number, 0.5, 0.5) for number in range(100)]

@@ -20,7 +20,7 @@ ACTUAL = {"WIN": 1, "DRAW": 0.5, "LOSS": 0}
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
-    """The messy matches, a chain of clubs over many months, and clubs that only won or only lost."""
+    """The messy matches, a chain of clubs over many months, and clubs that only won or lost."""
     chain = [match(1000 + n, 50 + n, 51 + n, (2, n % 3), day(17 * n)) for n in range(16)]
     loaded = messy_tables(seed=3)["raw_matches"] + chain + [match(2000, 90, 1), match(2001, 1, 91)]
     return write_table(tmp_path_factory.mktemp("ratings"), "raw_matches", loaded)
@@ -29,8 +29,8 @@ def tables(tmp_path_factory):
 def test_elo_equals_a_loop_over_the_months(spark, tables):
     games = run_sql(
         tables,
-        "SELECT date_trunc('month', match_timestamp)::DATE, home_team_id, away_team_id, home_result "
-        f"{PLAYED} AND match_timestamp IS NOT NULL AND home_result <> 'UNKNOWN'",
+        "SELECT date_trunc('month', match_timestamp)::DATE, home_team_id, away_team_id, "
+        f"home_result {PLAYED} AND match_timestamp IS NOT NULL AND home_result <> 'UNKNOWN'",
     )
     ratings, expected = defaultdict(lambda: 1500.0), []
     for month, of_month in groupby(rows(games), key=lambda game: game[0]):

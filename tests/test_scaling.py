@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.analytics.queries import biggest_wins
 from scorebook.history import queries as history
@@ -11,6 +12,8 @@ from scorebook.ingest.queries import batch_validation_gate, match_date_window
 from scorebook.ingest.validation import check_texts, rejected
 from scorebook.marts.queries import current_matches, league_rank
 from scorebook.monitoring.queries import feed_freshness
+from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
+from scorebook.operators.ranking import rank_descending
 from scorebook.sources.tables import read_table
 from scorebook.specs import spec_sql
 from tests.compare import assert_same, run_sql
@@ -60,8 +63,49 @@ def test_a_filter_on_the_verdict_does_not_parse_a_file_again(plan_of):
     assert plan.count("from_json") == 1
 
 
+@pytest.mark.parametrize("name", ["result_corrections", "fixture_reschedules"])
+def test_versions_are_shuffled_once_unless_a_match_is_hot(plan_of, name):
+    assert plan_of(getattr(history, name)).count("Exchange") == 1
+
+
+def test_periods_reuse_the_shuffle_of_the_versions(plan_of):
+    plan = plan_of(lambda *where: versions.state_periods(read_table(*where, "raw_matches")))
+    assert plan.count("Exchange") == 1
+
+
+JOINED_BACK = {
+    "totals": lambda table: with_group_totals(table, ["key"], {"size": F.count("*")}),
+    "greatest": lambda table: keep_greatest(table, ["key"], F.col("score")),
+    "groups": lambda table: in_groups_of(table, table.where("id < 9000"), ["key"]),
+    "ranks": lambda table: rank_descending(table, ["key"], ["score"]),
+}
+
+
+@pytest.mark.parametrize("operator", JOINED_BACK)
+def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    table = session.range(0, 60_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS key", "id % 2 AS score"
+    )
+    result = JOINED_BACK[operator](table)
+    result.toArrow()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
-    "name", ["match_history", "result_corrections", "status_transitions", "fixture_reschedules"]
+    "name",
+    [
+        "match_history",
+        "result_corrections",
+        "status_transitions",
+        "fixture_reschedules",
+        "snapshot_change_feed",
+    ],
 )
 def test_history_is_the_same_when_sliced_for_a_hot_match(spark, messy_dir, monkeypatch, name):
     monkeypatch.setattr(versions, "has_hot_key", lambda rows, keys: True)

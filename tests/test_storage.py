@@ -11,11 +11,13 @@ from scorebook.schemas import BIGINT, record
 from scorebook.session import default_settings
 from scorebook.sources import keyed_table
 from scorebook.sources.keyed_table import KeyedTable
-from scorebook.sources.warehouse import Warehouse
+from scorebook.sources.warehouse import TableName, Warehouse
 from scorebook.storage import materialize, require_apart, scratch_folder, scratch_scope
 from tests.compare import rows
 from tests.stops import stop_at_call
 
+NUMBERS = TableName("mart", "numbers")
+
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -42,7 +44,8 @@ def test_nested_locations_are_refused(spark, tmp_path):
 
 
 def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
-    session, chosen, unset = spark.newSession(), "spark.sql.shuffle.partitions", "spark.sql.cbo.enabled"
+    session = spark.newSession()
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.cbo.enabled"
     with default_settings(session, {chosen: "3", unset: "true"}):
         assert (session.conf.get(chosen), session.conf.get(unset)) == ("8", "true")
     assert session.conf.get(unset, None) is None
@@ -56,7 +59,8 @@ def _changes(spark, values: dict):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), record(key=BIGINT, value=BIGINT), ["key"], max_folders=3)
+    schema = record(key=BIGINT, value=BIGINT)
+    return KeyedTable(spark, str(tmp_path), schema, ["key"], max_folders=3)
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_in_bounded_space(spark, table, tmp_path):
@@ -99,19 +103,19 @@ def test_a_layer_uses_its_own_schema_trimmed_or_else_the_default(spark):
 def test_a_table_is_replaced_whole_or_not_at_all(spark):
     warehouse = Warehouse.scratch(spark)
     for size in (5, 3, 2):
-        assert warehouse.replace_table("mart", "numbers", spark.range(size)).count() == size
+        assert warehouse.replace_table(NUMBERS, spark.range(size)).count() == size
     failing = spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8)))
     with pytest.raises(PySparkException):
-        warehouse.replace_table("mart", "numbers", failing)
-    assert rows(warehouse.table("mart", "numbers")) == [(0,), (1,)]
+        warehouse.replace_table(NUMBERS, failing)
+    assert rows(warehouse.table(NUMBERS)) == [(0,), (1,)]
 
-    renamed = warehouse.table("mart", "numbers").selectExpr("string(id) AS text")
-    assert rows(warehouse.replace_table("mart", "numbers", renamed), "text") == [("0",), ("1",)]
+    renamed = warehouse.table(NUMBERS).selectExpr("string(id) AS text")
+    assert rows(warehouse.replace_table(NUMBERS, renamed), "text") == [("0",), ("1",)]
 
 
 def test_stored_tables_are_found_again_by_a_catalog_that_forgot_them(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), "forgetful")
     for size in (5, 3):
-        warehouse.replace_table("mart", "numbers", spark.range(size))
+        warehouse.replace_table(NUMBERS, spark.range(size))
     spark.sql("DROP TABLE forgetful.numbers")
-    assert warehouse.attach_stored_tables().table("mart", "numbers").count() == 3
+    assert warehouse.attach_stored_tables().table(NUMBERS).count() == 3

@@ -63,7 +63,8 @@ def test_a_result_is_announced_once_and_renumbered_by_a_late_envelope(spark, del
     deliver("stream_result_alerts", [envelope(1, [match(1, score=(1, 0))])])
     forget_commit(tmp_path / "job", 0)
     late = [envelope(2, [match(1, score=(2, 0))], EARLIER), envelope(3, [match(1, score=(1, 0))])]
-    assert rows(deliver("stream_result_alerts", late), "result_no", "home_score") == [(1, 2), (2, 1)]
+    results = deliver("stream_result_alerts", late)
+    assert rows(results, "result_no", "home_score") == [(1, 2), (2, 1)]
     assert rows(spark.read.parquet(str(tmp_path / "job/alerts")), "home_score") == [(1,), (2,)]
 
 
