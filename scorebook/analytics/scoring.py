@@ -47,14 +47,18 @@ def calendar_rollup(matches: DataFrame) -> DataFrame:
     goals = F.sum(F.col("total_goals") * F.col("matches"))
     scored_matches = F.sum(F.when(F.isnotnull("total_goals"), F.col("matches")))
     level = F.get(F.lit(["MONTH", "YEAR", "COMPETITION", "ALL"]), F.bit_count(F.grouping_id()))
-    totals = histogram.rollup(*levels).agg(
-        *sums("matches", "home_wins", "draws", "away_wins"),
+    # Spark rolls no rows up into no rows; a row of zeros keeps the grand total before any result.
+    counts = ("matches", "home_wins", "draws", "away_wins")
+    zeros = matches.sparkSession.range(1, numPartitions=1).select(*map(F.lit(0).alias, counts))
+    padded = histogram.unionByName(zeros, allowMissingColumns=True)
+    totals = padded.rollup(*levels).agg(
+        *sums(*counts),
         goals.alias("goals"),
         (goals / scored_matches).alias("mean_goals"),
         F.percentile("total_goals", 0.5, F.col("matches")).alias("median_goals"),
         level.alias("level"),
     )
-    return totals.select("level", *totals.columns[:-1])
+    return totals.where("matches > 0 OR level = 'ALL'").select("level", *totals.columns[:-1])
 
 
 def widest_margins(matches: DataFrame, count: int = 10) -> DataFrame:

@@ -4,11 +4,11 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.catalogue import named_queries
 from scorebook.ingest.fetches import DEFAULT_SOURCE
-from scorebook.ingest.validation import NothingAccepted
+from scorebook.ingest.validation import NothingAccepted, check_envelopes, list_rejected
 from scorebook.marts.staging import stage_matches
 from scorebook.plans import build_models, daily_ingest
 from scorebook.plans.backfill import backfill
@@ -77,7 +77,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Publish every execution date that the processed zone lacks or holds differently."""
-    backfill(read_table(spark, args.data_dir, "match_envelopes"), args.processed_root)
+    backfill(_envelopes(spark, args, args.processed_root), args.processed_root)
 
 
 def _reload(spark: SparkSession, args: Arguments) -> None:
@@ -121,11 +121,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge the envelopes into the current matches, which start as the staged load table."""
+    envelopes = _envelopes(spark, args, args.output_path)
     table = current_matches_table(spark, args.output_path)
     if table.last_version() < 0:
         table.commit(stage_matches(read_table(spark, args.data_dir, "raw_matches")))
-    merged = merge_envelopes(table, read_table(spark, args.data_dir, "match_envelopes"))
-    merged.groupBy("action").count().show()
+    merge_envelopes(table, envelopes).groupBy("action").count().show()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -154,6 +154,15 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _envelopes(spark: SparkSession, args: Arguments, output: str) -> DataFrame:
+    """The delivered envelopes. Those that the job will skip are listed, if a path is given."""
+    envelopes = read_table(spark, args.data_dir, "match_envelopes")
+    if args.rejected_path:
+        require_apart(spark, args.data_dir, output, args.rejected_path)
+        list_rejected(check_envelopes(envelopes), args.rejected_path)
+    return envelopes
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     schemas = {layer: getattr(args, f"{layer}_schema") for layer in LAYERS}
     warehouse = Warehouse(spark, args.warehouse, args.schema, schemas).attach_stored_tables()
@@ -193,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_land, "data-dir", "raw-root", optional=["source"])
     zones = ("raw-root", "processed-root", "rejected-path")
     command(_ingest, "data-dir", "execution-date", *zones, optional=["source"], warehouse=True)
-    command(_backfill, "data-dir", "processed-root")
+    command(_backfill, "data-dir", "processed-root", optional=["rejected-path"])
     command(_reload, "processed-root", "execution-date", warehouse=True)
     command(_build, optional=["load-path"], warehouse=True).add_argument(
         "--scope", nargs="*", default=[], help="columns that separate leagues, such as competition"
@@ -204,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(_rebuild, "data-dir", "output-path", "rejected-path", warehouse=True)
     command(_compact, "input-path", "output-path")
-    command(_upsert, "data-dir", "output-path")
+    command(_upsert, "data-dir", "output-path", optional=["rejected-path"])
     command(_refresh, "data-dir", "output-path", optional=["execution-date"])
     command(_stream, "data-dir", "output-path", optional=["interval"]).add_argument(
         "job", choices=STREAM_JOBS

@@ -11,7 +11,7 @@ from scorebook.operators.groups import with_group_totals
 from scorebook.storage import materialize
 
 
-def normal_name(name: str) -> Column:
+def normal_name(name: Column | str) -> Column:
     """A name in upper case, whatever the machine's locale, with single spaces between its words."""
     upper = F.collate(F.upper(F.collate(name, "UNICODE")), "UTF8_BINARY")
     return F.trim(F.regexp_replace(upper, " +", " "))

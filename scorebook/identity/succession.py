@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import sides
 from scorebook.functions.conditions import has_two_teams, is_league_stage
 from scorebook.identity.names import normal_name
+from scorebook.operators.groups import look_up
 from scorebook.operators.ranking import first_per_group
 from scorebook.storage import materialize
 
@@ -48,17 +49,17 @@ def _traits_at_changes(matches: DataFrame) -> DataFrame:
             "competition",
             "opponent_id",
             "match_timestamp",
-            normal_name("team_name").alias("name"),
+            F.col("team_name").alias("name"),
             F.when(is_league_stage(), F.concat_ws(" ", "competition", "stage")).alias("league"),
         )
     )
-    named_at = F.when(F.col("name") != "", F.struct("season", "match_timestamp", "name"))
+    named_at = F.when(F.trim("name") != "", F.struct("season", "match_timestamp", "name"))
     careers = materialize(
         played.groupBy("team_id").agg(
             F.min("season").alias("first"),
             F.max("season").alias("last"),
-            F.min(named_at)["name"].alias("first_name"),
-            F.max(named_at)["name"].alias("last_name"),
+            normal_name(F.min(named_at)["name"]).alias("first_name"),
+            normal_name(F.max(named_at)["name"]).alias("last_name"),
         )
     )
     earliest, latest = (careers.select(bound).scalar() for bound in (F.min("first"), F.max("last")))
@@ -82,7 +83,7 @@ def _traits_at_changes(matches: DataFrame) -> DataFrame:
         .where(F.isnotnull("trait"))
         .distinct()
     )
-    weighted = traits.join(_word_weights(careers), ["kind", "trait"], "left")
+    weighted = look_up(traits, _word_weights(careers), ["kind", "trait"], "left")
     return materialize(weighted.fillna({"weight": 1}))
 
 

@@ -59,18 +59,23 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).drop("data")
 
 
-def pass_gate(checked: DataFrame, rejected_path: str) -> DataFrame:
-    """Store the list of rejected envelopes and return the others.
-
-    Raises ``NothingAccepted`` if there are none, before the caller replaces any output.
-    """
+def list_rejected(checked: DataFrame, rejected_path: str) -> dict[str, int]:
+    """Store the list of rejected envelopes, and return how many envelopes got each verdict."""
     verdict, tally = F.coalesce("reason", F.lit(PASSED)), Observation()
     counts = (F.count_if(verdict == name).alias(name) for name in (PASSED, *REASONS))
     replace_parquet(rejected(checked.observe(tally, *counts)), rejected_path)
     found = {name: count for name, count in tally.get.items() if count}
     if found.keys() - {PASSED}:
         logger.warning("documents by verdict: %s; the rejected are in %s", found, rejected_path)
-    if PASSED not in found:
+    return found
+
+
+def pass_gate(checked: DataFrame, rejected_path: str) -> DataFrame:
+    """Store the list of rejected envelopes and return the others.
+
+    Raises ``NothingAccepted`` if there are none, before the caller replaces any output.
+    """
+    if PASSED not in list_rejected(checked, rejected_path):
         raise NothingAccepted(f"no document passed validation; see {rejected_path}")
     return checked.where(F.isnull("reason")).drop("reason")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.times import time_bucket
 from scorebook.storage import materialize
 
+# A task sorts this many rows of one key in a moment. Only keys with more are worth slicing.
 HOT_KEY_ROWS = 50_000
 
 
@@ -48,14 +49,15 @@ def trailing_count(
 class Timeline:
     """The rows of each key in ascending ``order``; rows that tie come in any order.
 
-    ``slice_by`` must never decrease along that order. Leave it out where no key is hot, and plain
-    windows are used.
+    ``slice_by`` must never decrease along that order. Leave it out where no key can have more than
+    ``hot_rows`` rows, and plain windows are used.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_by: Column | None = None
     backwards: bool = False
+    hot_rows: int = HOT_KEY_ROWS
 
     def reversed(self) -> "Timeline":
         """The same timeline from its end, so that running aggregates cover the later rows."""
@@ -98,7 +100,8 @@ class Timeline:
         """Add running aggregates up to and including each row, as ``name=(aggregate, value)``.
 
         An aggregate must be able to combine its own results, as ``sum``, ``min`` and ``max`` can:
-        every slice starts with one extra row that carries the total of all earlier slices.
+        every slice starts with one extra row that carries the total of all earlier slices. That
+        takes two more shuffles, so the rows are stored and their keys counted first.
         """
 
         def running(window: WindowSpec, last: int) -> dict[str, Column]:
@@ -108,7 +111,11 @@ class Timeline:
         valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
         if self.slice_by is None:
             return valued.withColumns(running(self._window(), Window.currentRow))
-        sliced = materialize(valued).withColumn("_slice", self.slice_by)
+        stored = materialize(valued)
+        if not has_hot_key(stored, self.keys, self.hot_rows):
+            return stored.withColumns(running(self._window(), Window.currentRow))
+
+        sliced = stored.withColumn("_slice", self.slice_by)
         slices = Window.partitionBy(*self.keys).orderBy(*self._sorted(["_slice"]))
         carried = (
             sliced.groupBy(*self.keys, "_slice")

@@ -49,18 +49,30 @@ def start_result_alerts(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
     An alert cannot be taken back, but a late envelope can show that its result was known earlier.
     The table ``results`` therefore tracks the earliest ingestion time, by which a match's results
     are numbered when they are read.
+
+    Dropping duplicates would send every repeat of a result to one task. An aggregation combines
+    them first, and a result is new if all its sightings carry the time of one and the same batch.
     """
     finished = identified(flatten_entries(envelopes)).where(is_finished() & has_score())
-    sightings = finished.select(*RESULT_KEY, ingestion_time().alias("ingested_at"))
-    earliest = sightings.groupBy(*RESULT_KEY).agg(F.min("ingested_at").alias("first_seen_at"))
-    alerts = target.append("alerts", sightings.dropDuplicates(RESULT_KEY))
-    results = target.upsert("results", earliest, RESULT_KEY)
+    sightings = (
+        finished.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*RESULT_KEY)
+        .agg(
+            F.min(ingestion_time()).alias("first_seen_at"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+
+    def announce(updated: DataFrame, batch_id: int) -> None:
+        target.append_batch("alerts", updated.where("is_new").drop("is_new"), batch_id)
+
+    results = target.upsert("results", sightings, RESULT_KEY, then=announce)
 
     def numbered() -> DataFrame:
         order = Window.partitionBy("match_id").orderBy("first_seen_at", "home_score", "away_score")
-        return results.read().withColumn("result_no", F.row_number().over(order))
+        return results.read().drop("is_new").withColumn("result_no", F.row_number().over(order))
 
-    return LiveJob([alerts, *results.queries], numbered)
+    return LiveJob(results.queries, numbered)
 
 
 def start_volume_monitor(envelopes: DataFrame, target: StreamTarget) -> LiveJob:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.session import default_settings
 from scorebook.sources.keyed_table import KeyedTable
-from scorebook.storage import join_path, scratch_scope
+from scorebook.storage import find_paths, join_path, scratch_scope
 
 # State that never expires belongs on disk, with only its changes checkpointed per batch.
 _STATE_ON_DISK = {
@@ -62,8 +62,23 @@ class StreamTarget:
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
         return self._start(name, rows, writer.partitionBy(*partitions))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> LiveJob:
-        """Keep the keyed table ``name`` equal to a streaming aggregation."""
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows to the Parquet table ``name``, unless it has them already."""
+        folder = join_path(self.path(name), f"batch_id={batch_id}")
+        if not find_paths(rows.sparkSession, folder, "_SUCCESS"):
+            rows.write.mode("overwrite").parquet(folder)
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        then: Callable[[DataFrame, int], None] | None = None,
+    ) -> LiveJob:
+        """Keep the keyed table ``name`` equal to a streaming aggregation.
+
+        ``then`` is called with each batch's stored rows and its id, also when it is replayed.
+        """
         table = KeyedTable(rows.sparkSession, self.path(name), rows.schema, keys)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
@@ -72,6 +87,8 @@ class StreamTarget:
             else:
                 # The table has this batch, but the state advances only if it is computed again.
                 batch.write.format("noop").mode("overwrite").save()
+            if then is not None:
+                then(table.last_upserts(), batch_id)
 
         return LiveJob([self.each_batch(name, rows, commit)], table.read)
 

@@ -67,6 +67,14 @@ def test_a_command_writes_where_it_is_told(run, tmp_path, line):
     assert list((tmp_path / "out").rglob("part-*"))
 
 
+@pytest.mark.parametrize("command", ["backfill --processed-root", "upsert --output-path"])
+def test_skipped_envelopes_can_be_listed(spark, run, tmp_path, command):
+    write_table(tmp_path / "data", "match_envelopes", [envelope(2, [match(2), None])])
+    assert run(f"{command} ~/out --data-dir ~/data --rejected-path ~/bad") == 0
+    listed = spark.read.parquet(str(tmp_path / "bad"))
+    assert rows(listed, "envelope_id", "reason") == [(2, "NULL_ID")]
+
+
 def test_a_listed_query_can_be_stored(spark, run, tmp_path, capsys):
     assert run("list") == 0
     assert "biggest_wins" in capsys.readouterr().out

@@ -106,7 +106,7 @@ def test_slicing_a_timeline_changes_no_result(events, width, backwards):
         }
 
     plain = Timeline(["key"], ["at"], None, backwards)
-    sliced = Timeline(["key"], ["at"], F.floor(F.col("at") / width), backwards)
+    sliced = Timeline(["key"], ["at"], F.floor(F.col("at") / width), backwards, hot_rows=100)
     totals = {"sum": (F.sum, F.col("value")), "max": (F.max, F.col("value") * F.col("at"))}
     assert_same(sliced.look_around(events, 3, nearby), plain.look_around(events, 3, nearby))
     assert_same(sliced.accumulate(events, **totals), plain.accumulate(events, **totals))

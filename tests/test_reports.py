@@ -6,6 +6,7 @@ import pytest
 
 from scorebook.analytics.cups import cup_runs
 from scorebook.analytics.leagues import division_tables
+from scorebook.analytics.scoring import calendar_rollup
 from scorebook.history.snapshots import change_feed, vanished_matches
 from scorebook.identity.names import club_table
 from scorebook.ingest.cleaning import with_season
@@ -45,6 +46,11 @@ def test_divisions_of_one_competition_have_their_own_leaders(spark):
     assert rows(tables, "team_id", "position", "points_behind") == expected
 
 
+def test_the_calendar_has_a_grand_total_before_the_first_result(spark):
+    totals = calendar_rollup(frame(spark, [match(1, score=None)]))
+    assert rows(totals, "level", "matches", "goals", "median_goals") == [("ALL", 0, None, None)]
+
+
 def test_a_club_keeps_its_record_through_a_new_id_and_a_new_name(spark):
     loaded = [
         match(1, 1, 2),

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.analytics.queries import biggest_wins
+from scorebook.catalogue import named_queries
 from scorebook.history import queries as history
 from scorebook.history import versions
 from scorebook.ingest.queries import batch_validation_gate, match_date_window
 from scorebook.ingest.validation import check_texts, rejected
 from scorebook.marts.queries import current_matches, league_rank
 from scorebook.monitoring.queries import feed_freshness
+from scorebook.operators import sequences
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.ranking import rank_descending
 from scorebook.sources.tables import read_table
@@ -105,8 +107,13 @@ def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, oper
         "status_transitions",
         "fixture_reschedules",
         "snapshot_change_feed",
+        "vanished_matches",
+        "team_streaks",
+        "standings_reconciliation",
+        "stream_retry_recovery",
     ],
 )
-def test_history_is_the_same_when_sliced_for_a_hot_match(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr(versions, "has_hot_key", lambda rows, keys: True)
-    assert_same(getattr(history, name)(spark, messy_dir), run_sql(messy_dir, spec_sql(name)))
+def test_a_result_is_the_same_when_sliced_for_a_hot_key(spark, messy_dir, monkeypatch, name):
+    for module in (versions, sequences):
+        monkeypatch.setattr(module, "has_hot_key", lambda *_: True)
+    assert_same(named_queries()[name](spark, messy_dir), run_sql(messy_dir, spec_sql(name)))

@@ -1,15 +1,17 @@
 """Streaming jobs fed in pieces, out of order, with stops and replays in between."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from scorebook.sources.tables import stream_table
 from scorebook.specs import spec_sql
 from scorebook.streaming import queries
 from scorebook.streaming.envelopes import start_volume_monitor
 from scorebook.streaming.runner import StreamTarget
-from tests.builders import EARLIER, envelope, match, response, write_table
+from tests.builders import EARLIER, data_files, envelope, match, response, write_table
 from tests.compare import assert_same, rows, run_sql
 from tests.messy import messy_tables
+from tests.stops import Stopped
 
 INPUTS = {
     "stream_clean_matches": "match_envelopes",
@@ -68,6 +70,23 @@ def test_a_result_is_announced_once_and_renumbered_by_a_late_envelope(spark, del
     assert rows(spark.read.parquet(str(tmp_path / "job/alerts")), "home_score") == [(1,), (2,)]
 
 
+def test_an_alert_is_neither_lost_by_a_stop_nor_rewritten_by_a_replay(spark, deliver, tmp_path):
+    def stop(*_):
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StreamTarget, "append_batch", stop)
+        deliver("stream_result_alerts", [envelope(1, [match(1), match(1)])])
+    deliver("stream_result_alerts", [envelope(2, [match(1), match(2)])])
+    alerts = tmp_path / "job/alerts"
+    announced = data_files(alerts)
+
+    forget_commit(tmp_path / "job", 1)
+    deliver("stream_result_alerts", [envelope(3, [match(2)], EARLIER)])
+    assert set(announced) <= set(data_files(alerts))
+    assert rows(spark.read.parquet(str(alerts)), "match_id", "batch_id") == [(1, 0), (2, 1)]
+
+
 def test_a_late_failure_unites_two_outages(deliver):
     def fail_at(*minutes):
         failures = [response(minute, minute=minute, http_status=500) for minute in minutes]
