@@ -12,11 +12,12 @@ def look_up(
     """Join ``facts``, one row per key, in a way that lets Spark split a hot key of ``rows``.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate
-    that is joined on its own keys does not. Joining on a struct of the keys gives it that shuffle.
+    that is joined on its own keys does not. Null-safe equality hashes the keys differently, which
+    gives it that shuffle.
     """
-    key = F.struct(*keys)
-    packed = facts.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
+    aliases = {key: f"_fact_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def with_group_totals(

@@ -7,7 +7,8 @@ from scorebook.analytics.appearances import played_sides
 from scorebook.functions.conditions import has_result, has_two_teams, is_finished
 from scorebook.functions.results import share_won
 from scorebook.operators.components import connected_components
-from scorebook.storage import materialize, materialize_measured
+from scorebook.operators.pagerank import rank_nodes
+from scorebook.storage import materialize
 
 
 def team_groups(matches: DataFrame) -> DataFrame:
@@ -19,28 +20,13 @@ def team_groups(matches: DataFrame) -> DataFrame:
 def pagerank(matches: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Scores that average 1, where each team hands its score to those that took points from it.
 
-    A defeat weighs 1 and a draw half. The score of a team that has only won is spread over all
-    teams; it is whatever the links did not deliver, so it takes no pass of its own.
+    A defeat weighs 1 and a draw half. A team that has only won spreads its score over all teams.
     """
     links = materialize(
         played_sides(matches.where(has_two_teams() & has_result()))
-        .groupBy("team_id", "opponent_id")
+        .groupBy(F.col("team_id").alias("node"), F.col("opponent_id").alias("target"))
         .agg(F.count("*").alias("matches"), F.sum(1 - share_won(F.col("result"))).alias("weight"))
     )
-    totals = (F.sum("matches").alias("matches"), F.sum("weight").alias("total_weight"))
-    teams, found = materialize_measured(links.groupBy("team_id").agg(*totals), teams=F.count("*"))
-    # Links of weight 0 stay, so that every team is among the receivers.
-    share = F.zeroifnull(F.try_divide("weight", "total_weight")).alias("share")
-    shares = materialize(links.join(teams, "team_id").select("team_id", "opponent_id", share))
-
-    scores = teams.select("team_id", F.lit(1.0).alias("score"))
-    for _ in range(iterations if found["teams"] else 0):
-        received, delivered = materialize_measured(
-            shares.join(scores, "team_id")
-            .groupBy(F.col("opponent_id").alias("team_id"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("received")),
-            mean=F.avg("received"),
-        )
-        evenly = 1 - damping * delivered["mean"]
-        scores = received.select("team_id", (evenly + damping * F.col("received")).alias("score"))
-    return teams.select("team_id", "matches").join(scores, "team_id")
+    played = links.groupBy("node").agg(F.sum("matches").alias("matches"))
+    scores = played.join(rank_nodes(links, damping, iterations), "node")
+    return scores.withColumnRenamed("node", "team_id")

@@ -1,6 +1,7 @@
 """The input tables, as batches or streams, and plain Parquet outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.schemas import TABLES
 from scorebook.storage import escape_glob, is_folder, join_path
@@ -28,6 +29,12 @@ def stream_table(
     return reader.parquet(path)
 
 
+def execution_dates(rows: DataFrame) -> list[str]:
+    """A table's execution dates in order. The calendar limits their number."""
+    (dates,) = rows.agg(F.collect_set("execution_date")).first()
+    return sorted(dates)
+
+
 def newest_date(rows: DataFrame) -> str:
     """The greatest ``execution_date`` of a table."""
     (newest,) = rows.selectExpr("max(execution_date)").first()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.marts.staging import identified
 from scorebook.plans.league_refresh import LeagueStore
+from scorebook.sources.tables import execution_dates
 from scorebook.storage import is_folder, read_if_present
 from scorebook.streaming.runner import LiveJob, StreamTarget
 
@@ -29,7 +30,7 @@ def start_deduplication(loaded: DataFrame, target: StreamTarget) -> LiveJob:
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         new = batch.distinct()
         if is_folder(spark, path):
-            (dates,) = batch.agg(F.collect_set("execution_date")).first()
+            dates = execution_dates(batch)
             stored = read_if_present(spark, path, rows.schema).where(
                 F.col("execution_month").isin(sorted({date[:7] for date in dates}))
                 & F.col("execution_date").isin(dates)

@@ -155,6 +155,18 @@ def test_landing_again_replaces_only_that_competition_and_date(spark, tmp_path):
     assert raw_zone.read_dates(spark, str(tmp_path), ["2026-03-15"]).count() == 1
 
 
+def test_a_broken_refetch_withdraws_the_earlier_landing_even_if_it_was_the_last(spark, tmp_path):
+    def land(*responses):
+        land_responses(frame(spark, responses, "api_responses"), str(tmp_path))
+        return rows(raw_zone.describe_zone(spark, str(tmp_path)), "competition")
+
+    broken = {"minute": 30, "body": "<html>made-up error page</html>"}
+    assert land(response(1), response(2, competition="CUP")) == [("CUP",), ("PL",)]
+    assert land(response(3, **broken)) == [("CUP",)]
+    assert land(response(4, competition="CUP", **broken)) == []
+    assert land(response(5, minute=60)) == [("PL",)]
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

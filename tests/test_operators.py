@@ -17,6 +17,7 @@ from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_t
 from scorebook.operators.json_documents import NOT_JSON, SCHEMA_MISMATCH, parse_object, parse_typed
 from scorebook.operators.least_squares import fit_differences
 from scorebook.operators.neighbours import nearest_neighbours
+from scorebook.operators.pagerank import rank_nodes
 from scorebook.operators.ranking import rank_descending
 from scorebook.operators.sampling import stratified_sample
 from scorebook.operators.sequences import Timeline, has_hot_key, trailing_count
@@ -135,6 +136,26 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
     assert rows(found) == sorted((node, min(g), len(g)) for g in groups for node in g)
 
 
+@pytest.mark.parametrize(
+    "links",
+    [
+        [(0, 1, 1), (1, 2, 3), (1, 0, 1), (2, 3, 1), (3, 0, 2), (3, 3, 1)],
+        [(0, 1, 1), (0, 2, 3), (3, 2, 1), (2, 0, 0)],
+        [(0, 1, 0), (2, 3, 0)],
+    ],
+    ids=["no dead end", "two dead ends", "only dead ends"],
+)
+def test_pooling_the_dead_ends_changes_no_score(spark, links):
+    weights, scores = np.zeros((4, 4)), np.ones(4)
+    for node, target, weight in links:
+        weights[node, target] = weight
+    weights[weights.sum(axis=1) == 0] = 1
+    for _ in range(7):
+        scores = 0.2 + 0.8 * (scores / weights.sum(axis=1)) @ weights
+    ranked = rank_nodes(spark.createDataFrame(links, ["node", "target", "weight"]), 0.8, 7)
+    assert dict(rows(ranked)) == pytest.approx(dict(enumerate(scores)), abs=1e-12)
+
+
 def test_differences_are_fitted_within_the_tolerance_around_a_hub(spark):
     random = Random(5)
     pairs = [(0, random.randrange(1, 40)) for _ in range(600)] + [(n, n + 1) for n in range(1, 59)]
