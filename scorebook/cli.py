@@ -19,7 +19,7 @@ from scorebook.plans.reports import REPORTS, publish_reports
 from scorebook.plans.upsert import current_matches_table, merge_envelopes
 from scorebook.quality.data_tests import DataTestsFailed, require_passed
 from scorebook.session import get_session
-from scorebook.sources.raw_zone import read_file_texts
+from scorebook.sources.raw_zone import LAYOUTS, read_file_texts
 from scorebook.sources.tables import read_table, replace_parquet, stream_table
 from scorebook.sources.warehouse import LAYERS, LOAD_TABLE, Warehouse
 from scorebook.storage import require_apart
@@ -47,12 +47,12 @@ OPTIONS = {
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Flatten and validate landed JSON files into Parquet by match month."""
-    clean_files(spark, args.input_path, args.output_path, args.rejected_path, args.packed)
+    clean_files(spark, args.input_path, args.output_path, args.rejected_path, args.layout)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Set aside the landed files that cannot be cleaned."""
-    quarantine_files(read_file_texts(spark, args.input_path, args.packed), args.output_path)
+    quarantine_files(read_file_texts(spark, args.input_path, args.layout), args.output_path)
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
@@ -198,7 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
         command(_clean, "input-path", "output-path", optional=["rejected-path"]),
         command(_quarantine, "input-path", "output-path"),
     ):
-        sub.add_argument("--packed", action="store_true", help="read Parquet with a row per file")
+        layouts = "; ".join(f"{name}: {meaning}" for name, meaning in LAYOUTS.items())
+        sub.add_argument("--layout", choices=LAYOUTS, default="files", help=layouts)
     command(_land, "data-dir", "raw-root", optional=["source"])
     zones = ("raw-root", "processed-root", "rejected-path")
     command(_ingest, "data-dir", "execution-date", *zones, optional=["source"], warehouse=True)

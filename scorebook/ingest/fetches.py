@@ -23,10 +23,10 @@ def wrap_responses(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFr
     The body goes in as it came, unknown fields included; the envelope is null if the body is not
     one JSON object. The ingestion time is that of the fetch, so a rerun gives the same text.
     """
-    header = F.to_json(F.struct(*HEADER))
+    opening = F.regexp_replace(F.to_json(F.struct(*HEADER)), r"\}\z", ',"data":')
     # Valid JSON has line breaks only between its tokens, where they mean nothing.
     one_line = F.replace(F.replace("body", F.lit("\r")), F.lit("\n"))
-    envelope = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"data":'), one_line, F.lit("}"))
+    envelope = F.concat(opening, one_line, F.lit("}"))
     return (
         parse_object(responses, "body")
         .withColumns({"ingested_at": iso_text("fetched_at"), "source": F.lit(source)})

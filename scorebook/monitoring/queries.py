@@ -30,7 +30,7 @@ def approx_result_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types of the landed files, and when each appeared."""
-    files = read_file_texts(spark, table_path(data_dir, "match_files"), packed=True)
+    files = read_file_texts(spark, table_path(data_dir, "match_files"), layout="archive")
     return drift.json_fields(files)
 
 

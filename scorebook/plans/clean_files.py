@@ -15,17 +15,17 @@ def clean_files(
     input_path: str,
     output_path: str,
     rejected_path: str | None = None,
-    packed: bool = False,
+    layout: str = "files",
 ) -> DataFrame:
     """Replace ``output_path`` with the matches of all sound files, by month, and return them.
 
-    The input holds one indented envelope per file or, if ``packed``, per row of an archive.
+    The input holds one indented envelope per file, or has another of the raw zone's ``LAYOUTS``.
     Rejected files are listed at ``rejected_path``, by default ``<output_path>_rejected``. If no
     file passes, the job fails before it touches the output.
     """
     rejected_path = rejected_path or f"{output_path.rstrip('/')}_rejected"
     require_apart(spark, input_path, output_path, rejected_path)
-    files = read_file_texts(spark, input_path, packed)
+    files = read_file_texts(spark, input_path, layout)
     passed = pass_gate(materialize(check_texts(files).drop("content")), rejected_path)
     return write_by_month(with_match_month(clean_entries(passed)), output_path)
 
@@ -46,5 +46,5 @@ def quarantine_files(files: DataFrame, path: str) -> DataFrame:
     )
     held = read_if_present(spark, path, bad.schema)
     new = bad.join(held, ["file_path", "content_sha256"], "left_anti")
-    new.hint("rebalance").write.mode("append").parquet(path)
+    new.distinct().write.mode("append").parquet(path)
     return read_if_present(spark, path, bad.schema)

@@ -39,12 +39,12 @@ def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of all sound landed files, as written to Parquet."""
     archive = table_path(data_dir, "match_files")
-    return clean_files(spark, archive, scratch_folder(spark, "cleaned"), packed=True)
+    return clean_files(spark, archive, scratch_folder(spark, "cleaned"), layout="archive")
 
 
 def raw_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that were set aside, with their reasons and sizes."""
-    files = read_file_texts(spark, table_path(data_dir, "match_files"), packed=True)
+    files = read_file_texts(spark, table_path(data_dir, "match_files"), layout="archive")
     held = quarantine_files(files, scratch_folder(spark, "quarantine"))
     return held.select("file_path", "reason", "content_bytes")
 

@@ -50,6 +50,13 @@ def test_cleaning_needs_both_paths_and_a_sound_file(run, tmp_path):
     assert run("clean --input-path ~/one.json --output-path ~/out") == 0
 
 
+def test_the_raw_zone_can_be_cleaned_on_its_own(spark, run, tmp_path):
+    write_table(tmp_path / "data", "api_responses", [response(2, [match(1)], competition="CUP")])
+    assert run("land --data-dir ~/data --raw-root ~/raw") == 0
+    assert run("clean --input-path ~/raw --layout lines --output-path ~/out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 8
+
+
 @pytest.mark.parametrize(
     "line",
     [
