@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.conditions import is_success
 from scorebook.functions.times import iso_text
 from scorebook.operators.groups import keep_greatest
-from scorebook.operators.json_documents import parse_object
+from scorebook.operators.json_documents import is_one_object
 from scorebook.schemas import DELIVERY, HEADER
 
 DEFAULT_SOURCE = "feed.example"
@@ -27,8 +27,6 @@ def wrap_responses(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFr
     # Valid JSON has line breaks only between its tokens, where they mean nothing.
     one_line = F.replace(F.replace("body", F.lit("\r")), F.lit("\n"))
     envelope = F.concat(opening, one_line, F.lit("}"))
-    return (
-        parse_object(responses, "body")
-        .withColumns({"ingested_at": iso_text("fetched_at"), "source": F.lit(source)})
-        .select("response_id", *HEADER, F.when(F.isnotnull("document"), envelope).alias("envelope"))
-    )
+    sound = F.when(is_one_object(F.col("body")), envelope).alias("envelope")
+    headed = responses.withColumns({"ingested_at": iso_text("fetched_at"), "source": F.lit(source)})
+    return headed.select("response_id", *HEADER, sound)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.json_documents import parse_object
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.storage import materialize_measured
 
 _FILE = ("file_path", "execution_date")
@@ -46,11 +47,12 @@ def json_fields(files: DataFrame) -> DataFrame:
         values = unopened.withColumn("json_type", F.lit(None).cast("string"))
         for _ in range(_LEVELS_PER_PASS):
             values = _open_containers(values)
-        per_file, found = materialize_measured(
-            values.groupBy(*_FILE, "json_path", "json_type", F.to_json("container").alias("deeper"))
-            .agg(F.sum("copies").alias("copies")),
-            deeper=F.count("deeper"),
-        )
+        deeper = F.to_json("container").alias("deeper")
+        grouped = values.groupBy(*_FILE, "json_path", "json_type", deeper)
+        with default_settings(files.sparkSession, DOCUMENT_READS):
+            per_file, found = materialize_measured(
+                grouped.agg(F.sum("copies").alias("copies")), deeper=F.count("deeper")
+            )
         counted.append(per_file.where(F.isnotnull("json_type")))
         if not found["deeper"]:
             break

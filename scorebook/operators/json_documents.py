@@ -1,14 +1,11 @@
 """Strict parsing of JSON documents held in a text column.
 
-Spark's parsers are lenient in two ways that would let bad documents through: they stop after the
-first value and ignore what follows, and they turn any value into text where the schema declares a
-string. Here a seal is appended that the parser reaches only if the text is exactly one value, and
-text fields are read as variants so that their real type can be checked.
+Spark's parsers are lenient in two ways that would let bad documents through. They stop after the
+first value and ignore what follows, so a seal is appended that the parser reaches only if the text
+is exactly one value. And they turn any value into text where the schema declares a string, so a
+document with text such as ``5`` or ``true`` is read again as variants, which keep their real type.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
@@ -28,15 +25,25 @@ _STRICT = {
 # JSON allows a repeated key. Its last value counts, as it does for from_json.
 _REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# How text starts that Spark made of an object, an array, a boolean or a number; it quotes infinity.
+_CONVERTED = r'^(?:[{\["]|true$|false$|-?\d++(?:[.eE]|$))'
+
+# SQL tests of a text field, when read as text and when read as a variant.
+_SURELY_TEXT = f"$field NOT RLIKE r'{_CONVERTED}'"
+_REALLY_TEXT = "schema_of_variant($field) IN ('STRING', 'VOID')"
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object. Its content is checked but not built."""
+    skimmed = F.array(_parse_sealed(text, record()))
+    return F.exists(skimmed, lambda parsed: _unseal(parsed, text).isNotNull())
 
-def parse_object(rows: DataFrame, column: str, name: str = "document") -> DataFrame:
-    """Add ``name``: the text as a variant if it is exactly one JSON object, else null."""
+
+def parse_object(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``document``: the text as a variant if it is exactly one JSON object, else null."""
     text = F.col(column)
     with default_settings(rows.sparkSession, _REPEATED_KEYS):
-        parsed = evaluate_once(rows, "_values", F.try_parse_json(_sealed(text)))
-    whole = _is_one_object(text, F.col("_values"))
-    document = F.when(whole, F.variant_get("_values", "$[0]", "variant"))
-    return parsed.withColumn(name, document).drop("_values")
+        return evaluate_once(rows, "document", F.when(is_one_object(text), F.try_parse_json(text)))
 
 
 def parse_typed(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -44,26 +51,22 @@ def parse_typed(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
 
     The reason is NOT_JSON unless the text is exactly one JSON object, and SCHEMA_MISMATCH if a
     declared field holds a value of another type. Unknown fields are ignored and missing ones are
-    null. Sound documents are parsed once; only the others are parsed again to find their reason.
+    null. Only documents that are broken or in doubt are parsed more than once.
     """
     text = F.col(column)
-    element = _with_variant_text(schema).add("_seal", BIGINT)
-    wrapped = F.concat(F.lit('{"values":'), _sealed(text), F.lit("}"))
-    attempt = F.from_json(wrapped, record(values=ArrayType(element), _corrupt=TEXT), _STRICT)
-
-    first, second = F.get("_parsed.values", 0), F.get("_parsed.values", 1)
-    fits = (
-        F.col("_parsed._corrupt").isNull()
-        & (second["_seal"] == F.xxhash64(text))
-        & _text_fields_hold_text(first, schema)
-    )
-    typed = F.when(fits, first.dropFields("_seal").cast(schema))
-    parsed = evaluate_once(evaluate_once(rows, "_parsed", attempt), "document", typed)
-
-    is_json = _is_one_object(text, F.try_parse_json(_sealed(text)))
-    reason = F.when(is_json, SCHEMA_MISMATCH).otherwise(NOT_JSON)
-    with default_settings(rows.sparkSession, _REPEATED_KEYS):
-        return parsed.drop("_parsed").withColumn("reason", F.when(F.isnull("document"), reason))
+    parsed = evaluate_once(rows, "_parsed", _parse_sealed(text, schema))
+    lenient = parsed.withColumn("_lenient", _unseal(F.col("_parsed"), text))
+
+    in_doubt = ~F.expr(_all_text_fields("_lenient", schema, _SURELY_TEXT))
+    variants = F.from_json(text, _with_variant_text(schema).add("_corrupt", TEXT), _STRICT)
+    rechecked = evaluate_once(lenient, "_again", F.when(in_doubt, variants))
+    fits = F.isnull("_again._corrupt") & F.expr(_all_text_fields("_again", schema, _REALLY_TEXT))
+    document = F.when(fits, F.col("_lenient").dropFields("_seal"))
+    typed = evaluate_once(rechecked, "document", document)
+
+    reason = F.when(is_one_object(text), SCHEMA_MISMATCH).otherwise(NOT_JSON)
+    rejection = F.when(F.isnull("document"), reason).alias("reason")
+    return typed.select(*rows.columns, "document", rejection)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -74,14 +77,17 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _sealed(text: Column) -> Column:
+def _parse_sealed(text: Column, schema: StructType) -> Column:
+    """Read the text as the first of two values. The second is its hash, which it cannot fake."""
     seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    value = StructType([*schema, *record(_seal=BIGINT)])
+    return F.from_json(sealed, record(values=ArrayType(value), _corrupt=TEXT), _STRICT)
 
 
-def _is_one_object(text: Column, sealed_values: Column) -> Column:
-    seal = F.try_variant_get(sealed_values, "$[1]._seal", "bigint")
-    return text.rlike(r"^\s*\{") & (seal == F.xxhash64(text))
+def _unseal(parsed: Column, text: Column) -> Column:
+    first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+    return F.when(parsed["_corrupt"].isNull() & (second["_seal"] == F.xxhash64(text)), first)
 
 
 def _with_variant_text(kind: DataType) -> DataType:
@@ -92,12 +98,13 @@ def _with_variant_text(kind: DataType) -> DataType:
     return VariantType() if isinstance(kind, StringType) else kind
 
 
-def _text_fields_hold_text(value: Column, kind: DataType) -> Column:
+def _all_text_fields(path: str, kind: DataType, test: str) -> str:
+    """SQL for whether every declared text field at or below ``path`` is null or passes ``test``."""
     if isinstance(kind, StructType):
-        return reduce(and_, (_text_fields_hold_text(value[f.name], f.dataType) for f in kind))
+        return " AND ".join(_all_text_fields(f"{path}.`{f.name}`", f.dataType, test) for f in kind)
     if isinstance(kind, ArrayType):
-        sound = F.forall(value, lambda item: _text_fields_hold_text(item, kind.elementType))
-        return value.isNull() | sound
+        each = _all_text_fields("item", kind.elementType, test)
+        return f"({path} IS NULL OR forall({path}, item -> {each}))"
     if isinstance(kind, StringType):
-        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
-    return F.lit(True)
+        return f"({path} IS NULL OR {test.replace('$field', path)})"
+    return "true"

@@ -10,6 +10,7 @@ from scorebook.ingest.cleaning import publishable_rows
 from scorebook.ingest.validation import accepted
 from scorebook.operators.groups import keep_greatest
 from scorebook.schemas import DELIVERY
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources import processed_zone
 from scorebook.storage import materialize_measured
 
@@ -27,10 +28,11 @@ def backfill(envelopes: DataFrame, root: str, dates_per_write: int = 128) -> Dat
     """
     spark = envelopes.sparkSession
     last_runs = accepted(keep_greatest(envelopes, DELIVERY, ingestion_time()))
-    wanted, found = materialize_measured(
-        publishable_rows(last_runs.drop("envelope_id").distinct()),
-        dates=F.collect_set("execution_date"),
-    )
+    with default_settings(spark, DOCUMENT_READS):
+        wanted, found = materialize_measured(
+            publishable_rows(last_runs.drop("envelope_id").distinct()),
+            dates=F.collect_set("execution_date"),
+        )
     dates = set(found["dates"])
     present = dates & processed_zone.published_dates(spark, root)
     stale_months = _outdated_dates(wanted, root, present) if present else {}

@@ -14,6 +14,7 @@ from scorebook.marts.teams import in_table_order, ranked_teams
 from scorebook.parallelism import run_together
 from scorebook.plans.daily_ingest import load_folder
 from scorebook.quality.data_tests import failing_records, summarise_failures
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.processed_zone import write_by_month
 from scorebook.sources.warehouse import LOAD_TABLE, TableName, Warehouse
 from scorebook.storage import materialize, require_apart
@@ -87,7 +88,8 @@ def build_from_envelopes(
     """Validate, clean, load, build and test in one go; return a league table per competition."""
     require_apart(warehouse.spark, processed_path, rejected_path, warehouse.root)
     passed = pass_gate(check_envelopes(envelopes), rejected_path)
-    write_by_month(publishable_rows(passed), processed_path)
+    with default_settings(envelopes.sparkSession, DOCUMENT_READS):
+        write_by_month(publishable_rows(passed), processed_path)
     load_folder(warehouse, processed_path)
     models = build_models(warehouse, scope=["competition"])
     check_models(warehouse, models)

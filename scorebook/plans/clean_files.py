@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.ingest.cleaning import clean_entries, with_match_month
 from scorebook.ingest.validation import check_texts, pass_gate, rejected
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.processed_zone import write_by_month
 from scorebook.sources.raw_zone import read_file_texts
 from scorebook.storage import materialize, read_if_present, require_apart
@@ -26,8 +27,9 @@ def clean_files(
     rejected_path = rejected_path or f"{output_path.rstrip('/')}_rejected"
     require_apart(spark, input_path, output_path, rejected_path)
     files = read_file_texts(spark, input_path, layout)
-    passed = pass_gate(materialize(check_texts(files).drop("content")), rejected_path)
-    return write_by_month(with_match_month(clean_entries(passed)), output_path)
+    with default_settings(spark, DOCUMENT_READS):
+        passed = pass_gate(materialize(check_texts(files).drop("content")), rejected_path)
+        return write_by_month(with_match_month(clean_entries(passed)), output_path)
 
 
 def quarantine_files(files: DataFrame, path: str) -> DataFrame:
@@ -46,5 +48,6 @@ def quarantine_files(files: DataFrame, path: str) -> DataFrame:
     )
     held = read_if_present(spark, path, bad.schema)
     new = bad.join(held, ["file_path", "content_sha256"], "left_anti")
-    new.distinct().write.mode("append").parquet(path)
+    with default_settings(spark, DOCUMENT_READS):
+        new.distinct().write.mode("append").parquet(path)
     return read_if_present(spark, path, bad.schema)

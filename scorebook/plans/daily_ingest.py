@@ -13,6 +13,7 @@ from scorebook.ingest.fetches import DEFAULT_SOURCE, last_fetches, wrap_response
 from scorebook.ingest.validation import check_texts, pass_gate
 from scorebook.operators.json_documents import NOT_JSON
 from scorebook.schemas import DELIVERY
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources import processed_zone, raw_zone
 from scorebook.sources.warehouse import LOAD_TABLE, Warehouse
 from scorebook.storage import materialize, require_apart
@@ -36,17 +37,19 @@ def ingest_date(
     not_landed = land_responses(of_date, raw_root, source)
 
     landed = check_texts(raw_zone.read_date_texts(spark, raw_root, execution_date))
-    checked = materialize(landed.drop("content").unionByName(not_landed, allowMissingColumns=True))
-    passed = pass_gate(checked, processed_zone.date_folder(rejected_root, execution_date))
-
-    processed_zone.publish_date(publishable_rows(passed), processed_root, execution_date)
+    checked = landed.drop("content").unionByName(not_landed, allowMissingColumns=True)
+    rejected_path = processed_zone.date_folder(rejected_root, execution_date)
+    with default_settings(spark, DOCUMENT_READS):
+        passed = pass_gate(materialize(checked), rejected_path)
+        processed_zone.publish_date(publishable_rows(passed), processed_root, execution_date)
     return load_date(warehouse, processed_root, execution_date)
 
 
 def land_responses(responses: DataFrame, raw_root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Land the last fetch of every competition and date; return its pages that are not JSON."""
-    deliveries = materialize(wrap_responses(last_fetches(responses), source))
-    raw_zone.land(deliveries, raw_root)
+    with default_settings(responses.sparkSession, DOCUMENT_READS):
+        deliveries = materialize(wrap_responses(last_fetches(responses), source))
+        raw_zone.land(deliveries, raw_root)
     not_json = deliveries.where(F.isnull("envelope")).drop("envelope")
     return not_json.withColumn("reason", F.lit(NOT_JSON))
 

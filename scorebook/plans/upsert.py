@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.ingest.cleaning import clean_entries
 from scorebook.ingest.validation import accepted
 from scorebook.marts.staging import STAGED_MATCHES, stage_matches
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.keyed_table import KeyedTable
 from scorebook.storage import materialize
 
@@ -25,11 +26,12 @@ def merge_envelopes(table: KeyedTable, envelopes: DataFrame) -> DataFrame:
     stored = table.read().selectExpr("match_id", "true AS known", "ingested_at AS stored_at")
     is_later = F.coalesce(F.col("ingested_at") > F.col("stored_at"), F.isnotnull("ingested_at"))
     action = F.when(F.isnull("known"), "INSERTED").when(is_later, "UPDATED")
-    changes = materialize(
-        entries.join(stored, "match_id", "left")
-        .withColumn("action", action)
-        .where(F.isnotnull("action"))
-    )
+    with default_settings(envelopes.sparkSession, DOCUMENT_READS):
+        changes = materialize(
+            entries.join(stored, "match_id", "left")
+            .withColumn("action", action)
+            .where(F.isnotnull("action"))
+        )
     table.commit(changes)
     actions = changes.select("match_id", "action")
     return table.read().join(actions, "match_id", "left").fillna({"action": "KEPT"})

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# One row can hold a whole season's document. Spark's usual 4096 rows per read would take gigabytes.
+DOCUMENT_READS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 RECOMMENDED_SETTINGS = {
+    **DOCUMENT_READS,
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

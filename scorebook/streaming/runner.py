@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scorebook.session import default_settings
+from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.keyed_table import KeyedTable
 from scorebook.storage import find_paths, join_path, scratch_scope
 
@@ -107,5 +107,5 @@ class StreamTarget:
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = join_path(self.root, "checkpoints", name)
-        with default_settings(rows.sparkSession, _STATE_ON_DISK):
+        with default_settings(rows.sparkSession, _STATE_ON_DISK | DOCUMENT_READS):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

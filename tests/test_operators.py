@@ -31,6 +31,14 @@ VERDICTS = {
     '{"unknown": {"text": 5}, "TEXT": 5}': None,
     '{"text": "\\"text\\": 5"}': None,
     "{}": None,
+    '{"text": "1860", "inner": {"text": "true"}}': None,
+    '{"text": "[reserves]", "inner": {"text": null}}': None,
+    '{"text": "1860", "inner": {"text": false}}': SCHEMA_MISMATCH,
+    '{"text": -0.5}': SCHEMA_MISMATCH,
+    '{"text": 1E3}': SCHEMA_MISMATCH,
+    '{"text": 1e999}': SCHEMA_MISMATCH,
+    '{"text": []}': SCHEMA_MISMATCH,
+    '{"text": {"a": 1, "a": 2}}': SCHEMA_MISMATCH,
     '{"n": "1"}': SCHEMA_MISMATCH,
     '{"n": ""}': SCHEMA_MISMATCH,
     '{"n": 1.5}': SCHEMA_MISMATCH,
@@ -46,6 +54,9 @@ VERDICTS = {
     '{"n": 1}]}': NOT_JSON,
     '{"n": 1,}': NOT_JSON,
     '{"unknown": NaN}': NOT_JSON,
+    '{"unknown": [01]}': NOT_JSON,
+    '{"unknown": ["\\q"]}': NOT_JSON,
+    '{"unknown": ["line\nbreak"]}': NOT_JSON,
     "{'n': 1}": NOT_JSON,
     '[{"n": 1}]': NOT_JSON,
     "null": NOT_JSON,

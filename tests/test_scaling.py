@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scorebook.analytics.queries import biggest_wins
@@ -16,6 +17,7 @@ from scorebook.monitoring.queries import feed_freshness
 from scorebook.operators import sequences
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.ranking import rank_descending
+from scorebook.session import DOCUMENT_READS
 from scorebook.sources.tables import read_table
 from scorebook.specs import spec_sql
 from tests.compare import assert_same, run_sql
@@ -62,7 +64,25 @@ def test_feed_monitoring_does_not_read_bodies(plan_of):
 
 def test_a_filter_on_the_verdict_does_not_parse_a_file_again(plan_of):
     plan = plan_of(lambda *where: rejected(check_texts(read_table(*where, "match_files"))))
-    assert plan.count("from_json") == 1
+    parses = [step for step in plan.splitlines() if "from_json" in step]
+    (of_every_file,) = (step for step in parses if not re.search(r"THEN.*from_json", step))
+    assert of_every_file.count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["clean_matches", "raw_file_quarantine", "raw_zone_landing", "schema_drift_report"]
+)
+def test_documents_are_read_a_few_at_a_time(spark, small_data_dir, monkeypatch, name):
+    (setting,), write, sizes = DOCUMENT_READS, DataFrameWriter.parquet, []
+
+    def watched_write(*args, **options):
+        sizes.append(spark.conf.get(setting))
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    named_queries()[name](spark, small_data_dir)
+    assert set(sizes) == {DOCUMENT_READS[setting]}
+    assert spark.conf.get(setting, None) is None
 
 
 @pytest.mark.parametrize("name", ["result_corrections", "fixture_reschedules"])
