@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import played_sides, sides
 from scorebook.functions.conditions import has_kickoff, has_two_teams, is_dated_result
-from scorebook.functions.times import DAY, seconds_between, time_bucket
-from scorebook.operators.sequences import Timeline, trailing_count
+from scorebook.functions.times import DAY, seconds_between
+from scorebook.operators.sequences import Timeline, lay_out
 
 # The results that continue each kind of run.
 STREAK_KINDS = {
@@ -20,35 +20,26 @@ STREAK_KINDS = {
 ON_CALENDAR = ("FINISHED", "IN_PLAY", "PAUSED", "TIMED", "SCHEDULED")
 
 
-def team_timeline() -> Timeline:
-    """A team's matches by kick-off, sliced by day in case one id stands in for many teams."""
-    day = time_bucket("match_timestamp", DAY)
-    return Timeline(["team_id"], ["match_timestamp", "match_id"], day)
+def team_timeline(matches: DataFrame, *columns: str) -> tuple[DataFrame, Timeline]:
+    """Some ``columns`` of every team's appearances, and the timeline of their kick-offs."""
+    order = ["match_timestamp", "match_id"]
+    return lay_out(sides(matches).select("team_id", *order, *columns), ["team_id"], order)
 
 
 def recent_form(matches: DataFrame, length: int = 5) -> DataFrame:
     """After every match, a team's last ``length`` results, oldest first, with points and goals."""
+    added = ("points", "goals_for", "goals_against")
 
     def form(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(1 - length, 0)
-        added = ("points", "goals_for", "goals_against")
         return {
             "form": F.concat_ws("", F.collect_list(F.substring("result", 1, 1)).over(recent)),
             **{f"form_{name}": F.sum(name).over(recent) for name in added},
         }
 
-    return (
-        team_timeline()
-        .look_around(sides(matches.where(is_dated_result())), length - 1, form)
-        .select(
-            "team_id",
-            "match_id",
-            "match_timestamp",
-            "form",
-            "form_points",
-            "form_goals_for",
-            "form_goals_against",
-        )
+    played, timeline = team_timeline(matches.where(is_dated_result()), "result", *added)
+    return timeline.look_around(played, length - 1, form).select(
+        "team_id", "match_id", "match_timestamp", "form", *(f"form_{name}" for name in added)
     )
 
 
@@ -58,10 +49,9 @@ def streaks(matches: DataFrame) -> DataFrame:
     The matches of one run are those that follow the same number of breaks, so runs are groups.
     """
     breaks = {kind: ~F.col("result").isin(*results) for kind, results in STREAK_KINDS.items()}
-    played = sides(matches.where(is_dated_result()))
-    numbered = team_timeline().accumulate(
-        played.select("team_id", "match_id", "match_timestamp", "result"),
-        **{kind: (F.sum, broken.cast("long")) for kind, broken in breaks.items()},
+    played, timeline = team_timeline(matches.where(is_dated_result()), "result")
+    numbered = timeline.accumulate(
+        played, **{kind: (F.sum, broken.cast("long")) for kind, broken in breaks.items()}
     )
     memberships = (
         F.struct(
@@ -93,12 +83,11 @@ def streaks(matches: DataFrame) -> DataFrame:
 def congestion(matches: DataFrame) -> DataFrame:
     """Before each match, a team's rest, its edge in rest and its matches of the last 14 days."""
     fixtures = matches.where(F.col("status").isin(*ON_CALENDAR) & has_kickoff() & has_two_teams())
-    rested = (
-        team_timeline()
-        .with_previous(sides(fixtures), ["match_timestamp"])
-        .withColumn("rest_seconds", seconds_between("previous.match_timestamp", "match_timestamp"))
+    appearances, timeline = team_timeline(fixtures)
+    rested = timeline.with_previous(appearances, ["match_timestamp"]).withColumn(
+        "rest_seconds", seconds_between("previous.match_timestamp", "match_timestamp")
     )
-    busy = trailing_count(rested, ["team_id"], "match_timestamp", 14 * DAY, "matches_last_14_days")
+    busy = timeline.trailing_count(rested, "match_timestamp", 14 * DAY, "matches_last_14_days")
     pair = Window.partitionBy("match_id").orderBy("team_id")
     opponent_rest = F.coalesce(F.lag("rest_seconds").over(pair), F.lead("rest_seconds").over(pair))
     return busy.select(

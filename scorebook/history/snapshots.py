@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import LEAGUE_TEAM, add_up, played_sides, rank_league
 from scorebook.functions.conditions import is_finished
-from scorebook.functions.times import DAY, ingestion_time, time_bucket, utc_midnight
+from scorebook.functions.times import ingestion_time, utc_midnight
 from scorebook.history.versions import STATE, match_versions
 from scorebook.marts.staging import identified, latest_rows
-from scorebook.operators.sequences import Timeline
+from scorebook.operators.sequences import Timeline, lay_out
 from scorebook.schemas import LEAGUE
 from scorebook.storage import materialize
 
@@ -18,11 +18,6 @@ from scorebook.storage import materialize
 SNAPSHOT = (*LEAGUE, "seen_at")
 
 
-def snapshot_timeline() -> Timeline:
-    """The snapshots of each league in the order of their ingestion."""
-    return Timeline(LEAGUE, ["seen_at"], time_bucket("seen_at", DAY))
-
-
 def change_feed(loaded: DataFrame) -> DataFrame:
     """The matches that each snapshot added, changed or removed against the one before it.
 
@@ -32,7 +27,8 @@ def change_feed(loaded: DataFrame) -> DataFrame:
     """
     versions, timeline = match_versions(loaded, within=LEAGUE)
     listings = timeline.look_around(versions, 1, _neighbouring_listings)
-    snapshots = snapshot_timeline().look_around(_snapshots(loaded), 1, _neighbouring_snapshots)
+    snapshots, of_league = _snapshots(loaded)
+    snapshots = materialize(of_league.look_around(snapshots, 1, _neighbouring_snapshots))
 
     def change(kind: str, happened: Column, newer: str, older: str) -> Column:
         fields = F.col("differing") if kind == "CHANGED" else F.lit(None).cast("string")
@@ -53,7 +49,7 @@ def change_feed(loaded: DataFrame) -> DataFrame:
         change("REMOVED", ~in_next, "snapshot_after", "seen_at"),
     )
     return (
-        listings.join(materialize(snapshots), list(SNAPSHOT))
+        listings.join(snapshots, list(SNAPSHOT))
         .select(*LEAGUE, F.inline(changes))
         .dropna(subset=["snapshot_at", "previous_at"])
     )
@@ -77,8 +73,9 @@ def _neighbouring_snapshots(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _snapshots(loaded: DataFrame) -> DataFrame:
-    return identified(loaded).select(*LEAGUE, ingestion_time().alias("seen_at")).distinct()
+def _snapshots(loaded: DataFrame) -> tuple[DataFrame, Timeline]:
+    listed = identified(loaded).select(*LEAGUE, ingestion_time().alias("seen_at"))
+    return lay_out(listed.distinct(), LEAGUE, ["seen_at"])
 
 
 def vanished_matches(loaded: DataFrame) -> DataFrame:
@@ -88,7 +85,8 @@ def vanished_matches(loaded: DataFrame) -> DataFrame:
     row for ever, and ``still_counted`` tells that this row is a result in the tables. A match that
     has missed only one snapshot may just have been left out by accident.
     """
-    counted = snapshot_timeline().reversed().accumulate(_snapshots(loaded), age=(F.sum, F.lit(1)))
+    snapshots, timeline = _snapshots(loaded)
+    counted = timeline.reversed().accumulate(snapshots, age=(F.sum, F.lit(1)))
     superseded = materialize(counted.where("age > 1"))
     return (
         latest_rows(loaded)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import has_kickoff, is_finished
 from scorebook.functions.results import mirrored, points_for
-from scorebook.functions.times import HOUR, ingestion_time, seconds_between, time_bucket, utc_date
+from scorebook.functions.times import ingestion_time, seconds_between, utc_date
 from scorebook.marts.staging import identified, latest_rows
-from scorebook.operators.sequences import Timeline, has_hot_key
+from scorebook.operators.sequences import Timeline, has_hot_key, lay_out
+from scorebook.schemas import LEAGUE
 
 # The columns whose change makes a new state of a match.
 STATE = (
@@ -28,15 +29,14 @@ def match_versions(loaded: DataFrame, within: Sequence[str] = ()) -> tuple[DataF
 
     Nearly every loaded row is a version, so each shuffle moves about the whole table. The ids are
     therefore counted first. If no match is hot, one shuffle by match serves all later steps;
-    otherwise repeats are dropped before the shuffle and the timeline is sliced.
+    otherwise repeats are dropped before the shuffle, and what is still hot then is sliced.
     """
     timed = identified(loaded).withColumn("seen_at", ingestion_time())
-    if has_hot_key(timed, ["match_id"]):
-        slice_by = time_bucket("seen_at", HOUR)
-    else:
-        timed, slice_by = timed.repartition("match_id"), None
-    versions = latest_rows(timed, within=[*within, "seen_at"])
-    return versions, Timeline(["match_id", *within], ["seen_at"], slice_by)
+    keys, version = ["match_id", *within], [*within, "seen_at"]
+    if not has_hot_key(timed, ["match_id"]):
+        return latest_rows(timed.repartition("match_id"), version), Timeline(keys, ["seen_at"])
+    needed = ("match_id", "seen_at", *LEAGUE, *STATE, "home_result")
+    return lay_out(latest_rows(timed, version).select(*needed), keys, ["seen_at"])
 
 
 def state_periods(loaded: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def state_periods(loaded: DataFrame) -> DataFrame:
             "next_at": F.lead("seen_at").over(window),
         }
 
-    compared = timeline.look_around(versions.select("match_id", "seen_at", *STATE), 1, neighbours)
+    compared = timeline.look_around(versions, 1, neighbours)
     numbered = timeline.accumulate(compared, period_no=(F.sum, F.col("is_new").cast("long")))
     is_current = F.bool_or(F.isnull("next_at"))
     period_no = F.col("period_no").cast("int").alias("period_no")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import sums
 from scorebook.functions.conditions import has_score, is_finished
 from scorebook.functions.times import hours_between, ingestion_time, utc_date
-from scorebook.history.snapshots import SNAPSHOT, snapshot_timeline
+from scorebook.history.snapshots import SNAPSHOT
 from scorebook.operators.groups import with_group_totals
+from scorebook.operators.sequences import lay_out
 from scorebook.schemas import LEAGUE, STATUSES
 from scorebook.storage import materialize
 
@@ -73,9 +74,8 @@ def snapshot_symptoms(loaded: DataFrame) -> DataFrame:
     - malformed: rows without id, known status or a finished match's score
     - late: days from its execution date to its ingestion
     """
-    running = snapshot_timeline().accumulate(
-        _count_snapshots(loaded), record=(F.max, F.col("finished"))
-    )
+    snapshots, timeline = lay_out(_count_snapshots(loaded), LEAGUE, ["seen_at"])
+    running = timeline.accumulate(snapshots, record=(F.max, F.col("finished")))
     typical = {"expected": F.greatest(F.percentile_approx("matches", 0.5), F.lit(1))}
     counts = with_group_totals(materialize(running), LEAGUE, typical)
     return counts.withColumn("missing", F.expr("greatest(0, expected - matches)")).selectExpr(

@@ -1,8 +1,9 @@
 """Ordered computations per key that stay parallel when one key holds much of the data.
 
-A window sorts all rows of a key in one task. A ``Timeline`` cuts every key's rows into slices,
-such as days, runs the window inside each slice, and passes only a small summary of each slice
-through the window over the whole key. The results are exactly those of the plain window.
+A window sorts all rows of a key in one task. Where a key is hot, ``lay_out`` cuts the rows into
+slices of a limited size. A ``Timeline`` then runs the window inside each slice, and passes only
+the ends or a summary of each slice through the window over the whole key. The results are exactly
+those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,11 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.functions.times import time_bucket
 from scorebook.storage import materialize
 
 # A task sorts this many rows of one key in a moment. Only keys with more are worth slicing.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 20_000
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> bool:
@@ -23,41 +23,30 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS)
     return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
-def trailing_count(
-    rows: DataFrame, keys: Sequence[str], time: str, span: int, name: str
-) -> DataFrame:
-    """Add how many rows of the key are strictly earlier, by at most ``span`` microseconds.
+def lay_out(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, "Timeline"]:
+    """Store the rows and return them with their timeline. ``order`` must have no ties in a key.
 
-    Time is cut into spans of that length and each row is lent to the next one, which then holds
-    all that its own rows can see.
+    A distributed sort numbers the rows, so no slice has more than ``hot_rows`` however they crowd
+    in time. The numbers depend on that sort's partitions; storing them fixes them for later steps.
     """
-    own_span = time_bucket(time, span)
-    window = Window.partitionBy(*keys, "_span").orderBy(F.unix_micros(time))
+    stored = materialize(rows)
+    if not has_hot_key(stored, keys, hot_rows):
+        return stored, Timeline(keys, order)
+    slice_no = F.expr(f"monotonically_increasing_id() DIV {hot_rows}")
+    sliced = stored.orderBy(*keys, *order).withColumn("_slice", slice_no)
+    return materialize(sliced), Timeline(keys, order, is_sliced=True)
 
-    def earlier_by_over(micros: int) -> Column:
-        return F.count("*").over(window.rangeBetween(Window.unboundedPreceding, -micros - 1))
 
-    return (
-        rows.withColumn("_span", F.explode(F.array(own_span, own_span + 1)))
-        .withColumn(name, earlier_by_over(0) - earlier_by_over(span))
-        .where(F.col("_span") == own_span)
-        .drop("_span")
-    )
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending ``order``; rows that tie come in any order.
-
-    ``slice_by`` must never decrease along that order. Leave it out where no key can have more than
-    ``hot_rows`` rows, and plain windows are used.
-    """
+    """The rows of each key in ascending ``order``. If it is sliced, they carry a ``_slice``."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_by: Column | None = None
+    is_sliced: bool = False
     backwards: bool = False
-    hot_rows: int = HOT_KEY_ROWS
 
     def reversed(self) -> "Timeline":
         """The same timeline from its end, so that running aggregates cover the later rows."""
@@ -71,22 +60,19 @@ class Timeline:
         Only the rows within that reach of a slice's ends look beyond it, and all that they see
         lies within twice the reach of an end. Nothing else goes to the window over the whole key.
         """
-        whole_key = self._window()
-        if self.slice_by is None:
+        whole_key, one_slice = self._window(), self._window("_slice")
+        if not self.is_sliced:
             return rows.withColumns(dict(columns(whole_key)))
-        one_slice = self._window("_slice")
 
         def near_an_end(distance: int) -> Column:
             first = F.lag(F.lit(False), distance, True).over(one_slice)
             last = F.lead(F.lit(False), distance, True).over(one_slice)
             return first | last
 
-        marked = rows.withColumn("_slice", self.slice_by).withColumns(
-            {"_edge": near_an_end(reach), "_seen_from_edge": near_an_end(2 * reach)}
-        )
+        marked = rows.withColumns({"_edge": near_an_end(reach), "_in_view": near_an_end(2 * reach)})
         inner = marked.withColumns(dict(columns(one_slice))).where("NOT _edge")
-        edges = marked.where("_seen_from_edge").withColumns(dict(columns(whole_key))).where("_edge")
-        return inner.unionByName(edges).drop("_slice", "_edge", "_seen_from_edge")
+        edges = marked.where("_in_view").withColumns(dict(columns(whole_key))).where("_edge")
+        return inner.unionByName(edges).drop("_edge", "_in_view")
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's ``columns``; null in a first row."""
@@ -100,8 +86,7 @@ class Timeline:
         """Add running aggregates up to and including each row, as ``name=(aggregate, value)``.
 
         An aggregate must be able to combine its own results, as ``sum``, ``min`` and ``max`` can:
-        every slice starts with one extra row that carries the total of all earlier slices. That
-        takes two more shuffles, so the rows are stored and their keys counted first.
+        every slice starts with one extra row that carries the total of all earlier slices.
         """
 
         def running(window: WindowSpec, last: int) -> dict[str, Column]:
@@ -109,16 +94,12 @@ class Timeline:
             return {name: combine(name).over(frame) for name, (combine, _) in totals.items()}
 
         valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
-        if self.slice_by is None:
+        if not self.is_sliced:
             return valued.withColumns(running(self._window(), Window.currentRow))
-        stored = materialize(valued)
-        if not has_hot_key(stored, self.keys, self.hot_rows):
-            return stored.withColumns(running(self._window(), Window.currentRow))
 
-        sliced = stored.withColumn("_slice", self.slice_by)
         slices = Window.partitionBy(*self.keys).orderBy(*self._sorted(["_slice"]))
         carried = (
-            sliced.groupBy(*self.keys, "_slice")
+            valued.groupBy(*self.keys, "_slice")
             .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
             .withColumns(running(slices, -1))
             .withColumn("_carried", F.lit(True))
@@ -127,11 +108,38 @@ class Timeline:
             F.asc_nulls_last("_carried"), *self._sorted(self.order)
         )
         return (
-            sliced.unionByName(carried, allowMissingColumns=True)
+            valued.unionByName(carried, allowMissingColumns=True)
             .withColumns(running(carry_first, Window.currentRow))
             .where(F.isnull("_carried"))
-            .drop("_slice", "_carried")
+            .drop("_carried")
+        )
+
+    def trailing_count(self, rows: DataFrame, time: str, span: int, name: str) -> DataFrame:
+        """Add how many rows of the key are strictly earlier, by at most ``span`` microseconds.
+
+        A span can cover many slices. There, each row raises a running count just after its time
+        and lowers it just after the span; the result is sliced anew and ends this timeline.
+        """
+        micros = F.unix_micros(time)
+        if not self.is_sliced:
+            by_time = Window.partitionBy(*self.keys).orderBy(micros)
+            earlier, too_early = (
+                F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -gap - 1))
+                for gap in (0, span)
+            )
+            return rows.withColumn(name, earlier - too_early)
+
+        up_and_down = F.stack(F.lit(2), micros + 1, F.lit(1), micros + span + 1, F.lit(-1))
+        steps = (
+            rows.select(*self.keys, up_and_down.alias("_at", "_step"))
+            .groupBy(*self.keys, "_at")
+            .agg(F.sum("_step").alias("_step"))
         )
+        # A step has nulls in the order's columns, and so comes before the rows of its instant.
+        mixed = rows.withColumn("_at", micros).unionByName(steps, allowMissingColumns=True)
+        events, timeline = lay_out(mixed, self.keys, ["_at", *self.order])
+        counted = timeline.accumulate(events, **{name: (F.sum, F.zeroifnull("_step"))})
+        return counted.where(F.isnull("_step")).drop("_at", "_step", "_slice")
 
     def _window(self, *extra_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *extra_keys).orderBy(*self._sorted(self.order))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import LEAGUE_TEAM, played_sides
 from scorebook.functions.conditions import has_kickoff
-from scorebook.functions.times import DAY, ingestion_time, time_bucket
+from scorebook.functions.times import ingestion_time
 from scorebook.ingest.standings import LINE_KEY, standings_lines
-from scorebook.operators.sequences import Timeline
+from scorebook.operators.sequences import lay_out
 
 
 def reconcile_standings(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -23,14 +23,21 @@ def reconcile_standings(documents: DataFrame, matches: DataFrame) -> DataFrame:
         .withColumns({"own_played": F.lit(0), "own_points": F.lit(0)})
     )
     results = played_sides(matches.where(has_kickoff())).selectExpr(
-        *LEAGUE_TEAM, "match_timestamp AS at", "played AS own_played", "points AS own_points"
+        *LEAGUE_TEAM,
+        "match_timestamp AS at",
+        "match_id",
+        "at_home",
+        "played AS own_played",
+        "points AS own_points",
+    )
+    # A line has no match id, and so comes before the matches that kick off at its very instant.
+    events, timeline = lay_out(
+        lines.unionByName(results, allowMissingColumns=True),
+        LEAGUE_TEAM,
+        ["at", "match_id", "at_home", *LINE_KEY],
     )
-    events = lines.unionByName(results, allowMissingColumns=True)
-    timeline = Timeline(LEAGUE_TEAM, ["at", "is_match"], time_bucket("at", DAY))
     totals = timeline.accumulate(
-        events.withColumn("is_match", F.isnull("standings_id")),
-        own_played=(F.sum, F.col("own_played")),
-        own_points=(F.sum, F.col("own_points")),
+        events, own_played=(F.sum, F.col("own_played")), own_points=(F.sum, F.col("own_points"))
     )
     verdict = (
         F.when(F.isnull("played") | F.isnull("points"), "INCOMPLETE")
@@ -39,6 +46,6 @@ def reconcile_standings(documents: DataFrame, matches: DataFrame) -> DataFrame:
         .otherwise("AGREES")
         .alias("verdict")
     )
-    return totals.where("NOT is_match").select(
+    return totals.where(F.isnull("match_id")).select(
         *LINE_KEY, "team_id", "played", "points", "own_played", "own_points", verdict
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.conditions import is_success
 from scorebook.functions.times import MINUTE, time_bucket
 from scorebook.operators.groups import in_groups_of
-from scorebook.operators.sequences import Timeline
+from scorebook.operators.sequences import lay_out
 from scorebook.schemas import BIGINT, DELIVERY, TEXT, TIMESTAMP, record
 from scorebook.sources.keyed_table import KeyedTable
 from scorebook.storage import materialize
@@ -101,11 +101,11 @@ def start_recovery_tracking(
 
 def _recoveries(attempts: DataFrame, period: int) -> DataFrame:
     """Walk each run backwards, carrying the earliest success, so failures never pair with many."""
-    timeline = Timeline(DELIVERY, ["fetched_at", "failed"], time_bucket("fetched_at", MINUTE))
+    # The failures of an instant come after its successes, which are not later than they are.
+    order = ["fetched_at", "failed", "response_id"]
+    runs, timeline = lay_out(attempts.withColumn("failed", ~F.col("succeeded")), DELIVERY, order)
     success = F.when(F.col("succeeded"), F.struct("fetched_at", "response_id"))
-    walked = timeline.reversed().accumulate(
-        attempts.withColumn("failed", ~F.col("succeeded")), next=(F.min, success)
-    )
+    walked = timeline.reversed().accumulate(runs, next=(F.min, success))
 
     def in_time(column: str) -> Column:
         waited = F.unix_micros("next.fetched_at") - F.unix_micros("fetched_at")

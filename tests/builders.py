@@ -116,6 +116,14 @@ def frame(spark: SparkSession, rows: Iterable[dict], table: str = "raw_matches")
     return spark.createDataFrame(_arrow(rows, table))
 
 
+def with_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session whose shuffles keep ``count`` partitions, however few rows there are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def write_table(data_dir: Path, table: str, rows: Iterable[dict]) -> str:
     """Add one more file to a table of a data folder, and return that folder."""
     folder = Path(data_dir, f"{table}.parquet")

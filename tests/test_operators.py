@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -20,8 +21,9 @@ from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.pagerank import rank_nodes
 from scorebook.operators.ranking import rank_descending
 from scorebook.operators.sampling import stratified_sample
-from scorebook.operators.sequences import Timeline, has_hot_key, trailing_count
+from scorebook.operators.sequences import Timeline, has_hot_key, lay_out
 from scorebook.schemas import BIGINT, TEXT, record
+from tests.builders import with_partitions
 from tests.compare import assert_same, rows
 
 # Made-up documents, most of them broken on purpose.
@@ -98,18 +100,18 @@ def test_group_totals_equal_windows_and_null_is_a_group(spark, values):
     assert_same(positive, plain.where("most > 0").drop("most"))
 
 
-@pytest.fixture(scope="module")
-def events(spark):
+def events(spark, slices=8):
     """Key 0 is hot, and times come in bursts with long pauses."""
     random = Random(3)
     times = itertools.accumulate(random.choice([1, 1, 1, 2, 40]) for _ in range(400))
     values = [(random.choice([0, 0, 0, 1, 2]), at, random.choice([None, -1, 2, 5])) for at in times]
-    return spark.createDataFrame([*values, (9, 1, None)], "key long, at long, value long")
+    columns = "key long, at long, value long"
+    return with_partitions(spark, slices).createDataFrame([*values, (9, 1, None)], columns)
 
 
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("width", [1, 25, 10_000])
-def test_slicing_a_timeline_changes_no_result(events, width, backwards):
+def test_slicing_a_timeline_changes_no_result(spark, width, backwards):
     def nearby(window):
         return {
             "sum": F.sum("value").over(window.rowsBetween(-3, 2)),
@@ -117,25 +119,37 @@ def test_slicing_a_timeline_changes_no_result(events, width, backwards):
             "lead": F.lead("at", 3).over(window),
         }
 
-    plain = Timeline(["key"], ["at"], None, backwards)
-    sliced = Timeline(["key"], ["at"], F.floor(F.col("at") / width), backwards, hot_rows=100)
+    table = events(spark).withColumn("_slice", F.floor(F.col("at") / width))
+    plain = Timeline(["key"], ["at"], backwards=backwards)
+    sliced = replace(plain, is_sliced=True)
     totals = {"sum": (F.sum, F.col("value")), "max": (F.max, F.col("value") * F.col("at"))}
-    assert_same(sliced.look_around(events, 3, nearby), plain.look_around(events, 3, nearby))
-    assert_same(sliced.accumulate(events, **totals), plain.accumulate(events, **totals))
+    assert_same(sliced.look_around(table, 3, nearby), plain.look_around(table, 3, nearby))
+    assert_same(sliced.accumulate(table, **totals), plain.accumulate(table, **totals))
 
 
-def test_trailing_count_includes_the_far_end_and_not_the_present(events):
-    timed = events.union(events).withColumn("time", F.timestamp_micros("at"))
-    known = rows(timed, "key", "at")
+@pytest.mark.parametrize("hot_rows", [100, 1000])
+def test_trailing_count_includes_the_far_end_and_not_the_present(spark, hot_rows):
+    twice = events(spark).selectExpr("*", "timestamp_micros(at) AS time", "explode(array(1, 2))")
+    known = rows(twice, "key", "at")
     expected = [
         (key, at, sum(k == key and at - 41 <= t < at for k, t in known)) for key, at in known
     ]
-    assert rows(trailing_count(timed, ["key"], "time", 41, "n"), "key", "at", "n") == expected
+    timed, timeline = lay_out(twice, ["key"], ["time", "col"], hot_rows)
+    assert timeline.is_sliced == (hot_rows == 100)
+    assert rows(timeline.trailing_count(timed, "time", 41, "n"), "key", "at", "n") == expected
 
 
-def test_hot_keys_are_noticed(events):
-    assert has_hot_key(events, ["key"], limit=150)
-    assert not has_hot_key(events, ["key"], limit=401)
+def test_a_hot_key_is_sliced_evenly_although_its_rows_share_one_instant(spark):
+    table = with_partitions(spark, 12).range(9000).selectExpr("if(id < 3000, 0, id) AS key", "id")
+    sliced, _ = lay_out(table.withColumn("at", F.lit(1)), ["key"], ["at", "id"], hot_rows=100)
+    assert max(rows(sliced.groupBy("_slice").count(), "count")) == (100,)
+    slices = [number for _, number in rows(sliced.where("key = 0"), "id", "_slice")]
+    assert slices == sorted(slices)
+
+
+def test_hot_keys_are_noticed(spark):
+    assert has_hot_key(events(spark), ["key"], limit=150)
+    assert not has_hot_key(events(spark), ["key"], limit=401)
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):

@@ -20,6 +20,7 @@ from scorebook.operators.ranking import rank_descending
 from scorebook.session import DOCUMENT_READS
 from scorebook.sources.tables import read_table
 from scorebook.specs import spec_sql
+from tests.builders import with_partitions
 from tests.compare import assert_same, run_sql
 
 
@@ -128,7 +129,9 @@ def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, oper
         "fixture_reschedules",
         "snapshot_change_feed",
         "vanished_matches",
+        "team_form",
         "team_streaks",
+        "fixture_congestion",
         "standings_reconciliation",
         "stream_retry_recovery",
     ],
@@ -136,4 +139,5 @@ def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, oper
 def test_a_result_is_the_same_when_sliced_for_a_hot_key(spark, messy_dir, monkeypatch, name):
     for module in (versions, sequences):
         monkeypatch.setattr(module, "has_hot_key", lambda *_: True)
-    assert_same(named_queries()[name](spark, messy_dir), run_sql(messy_dir, spec_sql(name)))
+    result = named_queries()[name](with_partitions(spark, 23), messy_dir)
+    assert_same(result, run_sql(messy_dir, spec_sql(name)))
