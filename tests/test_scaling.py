@@ -75,15 +75,16 @@ def test_a_filter_on_the_verdict_does_not_parse_a_file_again(plan_of):
 )
 def test_documents_are_read_a_few_at_a_time(spark, small_data_dir, monkeypatch, name):
     (setting,), write, sizes = DOCUMENT_READS, DataFrameWriter.parquet, []
+    session = spark.newSession()
 
     def watched_write(*args, **options):
-        sizes.append(spark.conf.get(setting))
+        sizes.append(session.conf.get(setting))
         write(*args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
-    named_queries()[name](spark, small_data_dir)
+    named_queries()[name](session, small_data_dir)
     assert set(sizes) == {DOCUMENT_READS[setting]}
-    assert spark.conf.get(setting, None) is None
+    assert session.conf.get(setting, None) is None
 
 
 @pytest.mark.parametrize("name", ["result_corrections", "fixture_reschedules"])
