@@ -9,7 +9,7 @@ from scorebook.functions.conditions import has_kickoff, is_finished
 from scorebook.functions.results import mirrored, points_for
 from scorebook.functions.times import ingestion_time, seconds_between, utc_date
 from scorebook.marts.staging import identified, latest_rows
-from scorebook.operators.sequences import Timeline, has_hot_key, lay_out
+from scorebook.operators.sequences import Timeline, hot_keys, lay_out
 from scorebook.schemas import LEAGUE
 
 # The columns whose change makes a new state of a match.
@@ -33,7 +33,7 @@ def match_versions(loaded: DataFrame, within: Sequence[str] = ()) -> tuple[DataF
     """
     timed = identified(loaded).withColumn("seen_at", ingestion_time())
     keys, version = ["match_id", *within], [*within, "seen_at"]
-    if not has_hot_key(timed, ["match_id"]):
+    if hot_keys(timed, ["match_id"]).isEmpty():
         return latest_rows(timed.repartition("match_id"), version), Timeline(keys, ["seen_at"])
     needed = ("match_id", "seen_at", *LEAGUE, *STATE, "home_result")
     return lay_out(latest_rows(timed, version).select(*needed), keys, ["seen_at"])

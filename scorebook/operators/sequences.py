@@ -1,6 +1,6 @@
 """Ordered computations per key that stay parallel when one key holds much of the data.
 
-A window sorts all rows of a key in one task. Where a key is hot, ``lay_out`` cuts the rows into
+A window sorts all rows of a key in one task. Where a key is hot, ``lay_out`` cuts its rows into
 slices of a limited size. A ``Timeline`` then runs the window inside each slice, and passes only
 the ends or a summary of each slice through the window over the whole key. The results are exactly
 those of the plain window.
@@ -12,36 +12,43 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.storage import materialize
+from scorebook.operators.groups import look_up
+from scorebook.storage import materialize, materialize_measured
 
 # A task sorts this many rows of one key in a moment. Only keys with more are worth slicing.
 HOT_KEY_ROWS = 20_000
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> bool:
-    """Whether any key has more than ``limit`` rows. Reads the key columns only."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more than ``HOT_KEY_ROWS`` rows. Reads the key columns only."""
+    return rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).drop("count")
 
 
 def lay_out(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, "Timeline"]:
     """Store the rows and return them with their timeline. ``order`` must have no ties in a key.
 
-    A distributed sort numbers the rows, so no slice has more than ``hot_rows`` however they crowd
-    in time. The numbers depend on that sort's partitions; storing them fixes them for later steps.
+    A distributed sort numbers the rows of hot keys, so their slices are small however the rows
+    crowd in time. The numbers depend on that sort's partitions; storing them fixes them.
     """
     stored = materialize(rows)
-    if not has_hot_key(stored, keys, hot_rows):
+    hot, found = materialize_measured(hot_keys(stored, keys), keys=F.count("*"))
+    if not found["keys"]:
         return stored, Timeline(keys, order)
-    slice_no = F.expr(f"monotonically_increasing_id() DIV {hot_rows}")
-    sliced = stored.orderBy(*keys, *order).withColumn("_slice", slice_no)
-    return materialize(sliced), Timeline(keys, order, is_sliced=True)
+    slice_no = F.expr(f"monotonically_increasing_id() DIV {HOT_KEY_ROWS}")
+    in_order = look_up(stored, hot, keys, "left_semi").orderBy(*keys, *order)
+    sliced = materialize(in_order.withColumn("_slice", slice_no))
+    both = look_up(stored, hot, keys, "left_anti").unionByName(sliced, allowMissingColumns=True)
+    return both, Timeline(keys, order, is_sliced=True)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending ``order``. If it is sliced, they carry a ``_slice``."""
+    """The rows of each key in ascending ``order``.
+
+    If it is sliced, the rows carry a ``_slice``, which is null for a key that is left whole.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -64,15 +71,16 @@ class Timeline:
         if not self.is_sliced:
             return rows.withColumns(dict(columns(whole_key)))
 
-        def near_an_end(distance: int) -> Column:
+        def near_a_cut(distance: int) -> Column:
             first = F.lag(F.lit(False), distance, True).over(one_slice)
             last = F.lead(F.lit(False), distance, True).over(one_slice)
-            return first | last
+            return F.isnotnull("_slice") & (first | last)
 
-        marked = rows.withColumns({"_edge": near_an_end(reach), "_in_view": near_an_end(2 * reach)})
-        inner = marked.withColumns(dict(columns(one_slice))).where("NOT _edge")
-        edges = marked.where("_in_view").withColumns(dict(columns(whole_key))).where("_edge")
-        return inner.unionByName(edges).drop("_edge", "_in_view")
+        marks = {"_edge": near_a_cut(reach), "_in_view": near_a_cut(2 * reach)}
+        inner = rows.withColumns({**marks, **columns(one_slice)}).where("NOT _edge")
+        in_view = rows.where(F.isnotnull("_slice")).withColumns(marks).where("_in_view")
+        edges = in_view.withColumns(dict(columns(whole_key))).where("_edge")
+        return inner.unionByName(edges).drop(*marks)
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's ``columns``; null in a first row."""
@@ -99,7 +107,8 @@ class Timeline:
 
         slices = Window.partitionBy(*self.keys).orderBy(*self._sorted(["_slice"]))
         carried = (
-            valued.groupBy(*self.keys, "_slice")
+            valued.where(F.isnotnull("_slice"))
+            .groupBy(*self.keys, "_slice")
             .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
             .withColumns(running(slices, -1))
             .withColumn("_carried", F.lit(True))
@@ -136,7 +145,8 @@ class Timeline:
             .agg(F.sum("_step").alias("_step"))
         )
         # A step has nulls in the order's columns, and so comes before the rows of its instant.
-        mixed = rows.withColumn("_at", micros).unionByName(steps, allowMissingColumns=True)
+        timed = rows.drop("_slice").withColumn("_at", micros)
+        mixed = timed.unionByName(steps, allowMissingColumns=True)
         events, timeline = lay_out(mixed, self.keys, ["_at", *self.order])
         counted = timeline.accumulate(events, **{name: (F.sum, F.zeroifnull("_step"))})
         return counted.where(F.isnull("_step")).drop("_at", "_step", "_slice")

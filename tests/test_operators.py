@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scorebook.operators import sequences
 from scorebook.operators.components import connected_components
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.json_documents import NOT_JSON, SCHEMA_MISMATCH, parse_object, parse_typed
@@ -21,7 +22,7 @@ from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.pagerank import rank_nodes
 from scorebook.operators.ranking import rank_descending
 from scorebook.operators.sampling import stratified_sample
-from scorebook.operators.sequences import Timeline, has_hot_key, lay_out
+from scorebook.operators.sequences import Timeline, hot_keys, lay_out
 from scorebook.schemas import BIGINT, TEXT, record
 from tests.builders import with_partitions
 from tests.compare import assert_same, rows
@@ -119,7 +120,7 @@ def test_slicing_a_timeline_changes_no_result(spark, width, backwards):
             "lead": F.lead("at", 3).over(window),
         }
 
-    table = events(spark).withColumn("_slice", F.floor(F.col("at") / width))
+    table = events(spark).withColumn("_slice", F.expr(f"if(key = 2, NULL, at DIV {width})"))
     plain = Timeline(["key"], ["at"], backwards=backwards)
     sliced = replace(plain, is_sliced=True)
     totals = {"sum": (F.sum, F.col("value")), "max": (F.max, F.col("value") * F.col("at"))}
@@ -128,28 +129,31 @@ def test_slicing_a_timeline_changes_no_result(spark, width, backwards):
 
 
 @pytest.mark.parametrize("hot_rows", [100, 1000])
-def test_trailing_count_includes_the_far_end_and_not_the_present(spark, hot_rows):
+def test_trailing_count_includes_the_far_end_and_not_the_present(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", hot_rows)
     twice = events(spark).selectExpr("*", "timestamp_micros(at) AS time", "explode(array(1, 2))")
     known = rows(twice, "key", "at")
     expected = [
         (key, at, sum(k == key and at - 41 <= t < at for k, t in known)) for key, at in known
     ]
-    timed, timeline = lay_out(twice, ["key"], ["time", "col"], hot_rows)
+    timed, timeline = lay_out(twice, ["key"], ["time", "col"])
     assert timeline.is_sliced == (hot_rows == 100)
     assert rows(timeline.trailing_count(timed, "time", 41, "n"), "key", "at", "n") == expected
 
 
-def test_a_hot_key_is_sliced_evenly_although_its_rows_share_one_instant(spark):
+def test_a_hot_key_is_sliced_evenly_although_its_rows_share_one_instant(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 100)
     table = with_partitions(spark, 12).range(9000).selectExpr("if(id < 3000, 0, id) AS key", "id")
-    sliced, _ = lay_out(table.withColumn("at", F.lit(1)), ["key"], ["at", "id"], hot_rows=100)
-    assert max(rows(sliced.groupBy("_slice").count(), "count")) == (100,)
+    sliced, _ = lay_out(table.withColumn("at", F.lit(1)), ["key"], ["at", "id"])
+    assert max(rows(sliced.groupBy("key", "_slice").count(), "count")) == (100,)
     slices = [number for _, number in rows(sliced.where("key = 0"), "id", "_slice")]
     assert slices == sorted(slices)
 
 
-def test_hot_keys_are_noticed(spark):
-    assert has_hot_key(events(spark), ["key"], limit=150)
-    assert not has_hot_key(events(spark), ["key"], limit=401)
+@pytest.mark.parametrize("limit, expected", [(150, [(0,)]), (401, [])])
+def test_hot_keys_are_noticed(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", limit)
+    assert rows(hot_keys(events(spark), ["key"])) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):

@@ -138,7 +138,6 @@ def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, oper
     ],
 )
 def test_a_result_is_the_same_when_sliced_for_a_hot_key(spark, messy_dir, monkeypatch, name):
-    for module in (versions, sequences):
-        monkeypatch.setattr(module, "has_hot_key", lambda *_: True)
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 2)
     result = named_queries()[name](with_partitions(spark, 23), messy_dir)
     assert_same(result, run_sql(messy_dir, spec_sql(name)))
