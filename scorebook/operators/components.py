@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +21,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, found = materialize_measured(_undirected(links), edges=F.count_if(joins_two))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).dropna().distinct()
     edges, merges = links.where(joins_two), [nodes.withColumn("leader", F.col("node"))]
-    while found["edges"]:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(joins_two)
-        edges, found = materialize_measured(_undirected(merged), edges=F.count("*"))
+    remaining = found["edges"]
+    while remaining:
+        leaders, edges, remaining = contract(edges, seed=len(merges))
         merges.append(leaders)
 
+    labels = materialize(final_leaders(merges))
+    components = {"component": F.min("node"), "size": F.count("*")}
+    return with_group_totals(labels, ["leader"], components).drop("leader")
+
+
+def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """One step on edges ``a``, ``b``: each node's leader, the edges left, and their number."""
+    leaders = materialize(_choose_leaders(edges, seed))
+    merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+    edges, found = materialize_measured(_undirected(merged), edges=F.count("*"))
+    return leaders, edges, found["edges"]
+
+
+def final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """The ``leader`` that each ``node`` of the first merge has after the last one."""
     # Going from the last merge back to the first keeps each join as small as that step's graph.
-    labels = merges.pop()
-    for leaders in reversed(merges):
+    labels = merges[-1]
+    for leaders in reversed(merges[:-1]):
         labels = _follow(leaders, "leader", labels)
-    components = {"component": F.min("node"), "size": F.count("*")}
-    return with_group_totals(materialize(labels), ["leader"], components).drop("leader")
+    return labels
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from itertools import permutations
 from typing import Any
 
@@ -99,12 +99,16 @@ def materialize_measured(
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as a micro-batch must."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    The block is given a form of ``materialize`` for its result, which is to outlive it.
+    """
+    outside = copy_context()
     made: list[tuple[Any, Any]] = []
     token = _scoped_tables.set(made)
     try:
-        yield
+        yield lambda result: outside.run(materialize, result)
     finally:
         _scoped_tables.reset(token)
         for file_system, own_folder in made:
