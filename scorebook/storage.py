@@ -90,7 +90,7 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, *partitions: str, **metrics: Column
+    rows: DataFrame, /, *partitions: str, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return global aggregates taken during the same pass."""
     observation = Observation()
