@@ -11,10 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.batches import Batches, ids_and_texts, sum_over_tasks, text_chunks, whole_text
+from scorebook.llm.batches import Batches, sum_over_tasks, text_chunks, whole_text
 from scorebook.llm.hashing import GOLDEN_RATIO, all_characters, code_points
 from scorebook.storage import materialize, scratch_scope
 
@@ -93,17 +93,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     no letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes
     to the language that sorts first. Each row is judged alone, so repeated rows repeat.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+    prediction = _prediction(documents.sparkSession, model).alias("prediction")
+    return documents.select("doc_id", prediction).select("doc_id", "prediction.*")
 
-    def predict(batches: Batches) -> Iterator[pa.RecordBatch]:
-        model = LanguageModel(*shared.value)
-        spectrum = Spectrum(model.longest_ngram)
-        for chunk in text_chunks(batches, rows=BATCH_TEXTS):
-            languages, scores = _decide(spectrum.presence(chunk["text"]), model)
-            yield pa.record_batch([chunk["doc_id"], languages, scores], ["doc_id", "lang", "score"])
 
-    schema = "doc_id long, lang_pred string, score double"
-    return ids_and_texts(documents).mapInArrow(predict, schema)
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
+    """``documents`` without those that are ``und`` or whose language scores below ``min_score``."""
+    prediction = _prediction(documents.sparkSession, model)
+    return documents.where((prediction["score"] > 0) & (prediction["score"] >= min_score))
 
 
 class Spectrum:
@@ -162,6 +161,21 @@ def _balanced_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     return drawn.where(usable).distinct()
 
 
+def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+    shared = spark.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict_language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = LanguageModel(*shared.value)
+        spectrum = Spectrum(model.longest_ngram)
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        for chunk in text_chunks(batches, rows=BATCH_TEXTS):
+            decided = _decide(spectrum.presence(chunk["text"]), model)
+            yield pa.StructArray.from_arrays(decided, ["lang_pred", "score"])
+
+    return predict_language(whole_text())
+
+
 def _decide(present: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     if not model.languages:
         return np.full(len(present), UNDETERMINED), np.zeros(len(present))

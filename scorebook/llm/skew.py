@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 from scorebook.llm.batches import Batches, run_offsets
 
 SALTS = 256
+BROADCAST_ROWS = 500_000
 
 # The row numbers of a tile's left and right side. A row may be on both.
 Tile = tuple[np.ndarray, np.ndarray]
 
 
+def broadcast_if_few(narrow: DataFrame, counted_rows: int) -> DataFrame:
+    """Mark a table of short rows for broadcast if its count allows; else it joins by shuffle."""
+    return F.broadcast(narrow) if counted_rows <= BROADCAST_ROWS else narrow
+
+
 def salted_join(
-    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    fact_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, one row per key, with each key's rows dealt out by ``spread_by``.
 
     A fact is copied only to the salts that its rows have, so rare keys cost nothing extra. The
-    rows are read twice and should be stored or cheap to compute.
+    rows are read twice and should be stored or cheap to compute. Facts that have been counted as
+    ``fact_rows`` and are few are broadcast instead.
     """
+    if fact_rows is not None and fact_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key, how)
     salted = rows.withColumn("_salt", _salt(spread_by))
     wanted = salted.select(key, "_salt").distinct().join(facts, key)
     return salted.join(wanted, [key, "_salt"], how).drop("_salt")
