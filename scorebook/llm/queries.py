@@ -2,12 +2,15 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import language, sharding, token_files, warc
+from scorebook.llm import language, pii, sharding, token_files, warc
 from scorebook.llm.byte_bpe import BytePairCodec
+from scorebook.llm.decontamination import contamination
+from scorebook.llm.embedding_dedup import embedding_duplicates
 from scorebook.llm.files import vocabulary_path
+from scorebook.llm.jaccard_join import near_duplicate_groups
 from scorebook.llm.skew import salted_join
 from scorebook.parallelism import spread
 from scorebook.sources.tables import table_path
@@ -34,6 +37,17 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and how much of the best."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return contamination(_documents(spark, data_dir), benchmark)
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links within its label at a cosine of 0.93, and whether it is kept."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the held-out quarter of them."""
     documents = _documents(spark, data_dir)
@@ -93,5 +107,31 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the base kinds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        items = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(items, ",")
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    spans = pii.personal_spans(F.col("text"), pii.fit_span_classifier(documents))
+    return documents.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by a similarity of 0.85 between 4-word shingles."""
+    return near_duplicate_groups(_documents(spark, data_dir), width=4, threshold=0.85)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
