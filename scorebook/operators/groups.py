@@ -5,6 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(narrow: DataFrame, counted_rows: int) -> DataFrame:
+    """Mark a table of short rows for broadcast if its count allows; else it joins by shuffle."""
+    return F.broadcast(narrow) if counted_rows <= BROADCAST_ROWS else narrow
+
 
 def look_up(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,10 +40,14 @@ def with_group_totals(
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """All rows that hold the greatest ``value`` of their group; any number of them may tie."""
+    """All rows that hold the greatest ``value`` of their group; any number of them may tie.
+
+    The groups are counted first, so that wide rows are not shuffled where groups are few.
+    """
     valued = rows.withColumn("_value", value)
     greatest = valued.groupBy(*keys).agg(F.max("_value").alias("_value"))
-    return look_up(valued, greatest, [*keys, "_value"], "left_semi").drop("_value")
+    greatest = broadcast_if_few(greatest, greatest.count())
+    return look_up(valued, greatest, [*keys, "_value"], "left_semi")
 
 
 def in_groups_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

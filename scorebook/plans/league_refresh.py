@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import LEAGUE_TEAM, TOTALS, add_up, played_sides, rank_league
 from scorebook.marts.staging import superseding_rows
 from scorebook.operators.groups import in_groups_of
+from scorebook.plans.upsert import match_table
 from scorebook.schemas import BIGINT, INT, LEAGUE, RAW_MATCHES, TEXT, record
 from scorebook.sources.keyed_table import KeyedTable
-from scorebook.storage import join_path, materialize
+from scorebook.storage import join_path, materialize, scratch_scope
 
 STANDINGS = record(
     competition=TEXT,
@@ -20,6 +21,9 @@ STANDINGS = record(
     position=BIGINT,
 )
 
+# Enough for a league to have a bucket to itself until there are thousands of them.
+LEAGUE_BUCKETS = 4096
+
 
 class LeagueStore:
     """Stored league ``tables``, and the newest row of all the ``matches`` they were counted from.
@@ -29,14 +33,17 @@ class LeagueStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.matches = KeyedTable(spark, join_path(root, "matches"), RAW_MATCHES, ["match_id"])
-        self.tables = KeyedTable(spark, join_path(root, "tables"), STANDINGS, LEAGUE_TEAM)
+        self.matches = match_table(spark, join_path(root, "matches"), RAW_MATCHES)
+        self.tables = KeyedTable(
+            spark, join_path(root, "tables"), STANDINGS, LEAGUE_TEAM, LEAGUE, LEAGUE_BUCKETS
+        )
 
     def apply(self, loaded: DataFrame) -> None:
         """Take in rows of the load table, in any order. Rows seen before change nothing."""
-        self._count_last_changes()
-        self.matches.commit(superseding_rows(self.matches.read(), loaded))
-        self._count_last_changes()
+        with scratch_scope():
+            self._count_last_changes()
+            self.matches.commit(superseding_rows(self.matches.read(near=loaded), loaded))
+            self._count_last_changes()
 
     def _count_last_changes(self) -> None:
         """Bring the tables to the matches' version, also after a stop between the two commits."""
@@ -44,13 +51,14 @@ class LeagueStore:
         if self.tables.last_version() == version:
             return
         new_rows = self.matches.last_upserts()
-        old_rows = self.matches.read(before=version).join(new_rows, "match_id", "left_semi")
+        replaced = self.matches.read(before=version, near=new_rows)
+        old_rows = replaced.join(new_rows, "match_id", "left_semi")
         change = materialize(
             _add_up(_earned(new_rows, 1), _earned(old_rows, -1)).where(
                 "played != 0 OR points != 0 OR goal_difference != 0"
             )
         )
-        standing = in_groups_of(self.tables.read(), change, LEAGUE).drop("position")
+        standing = in_groups_of(self.tables.read(near=change), change, LEAGUE).drop("position")
         totals = _add_up(standing, change).withColumn("deleted", F.col("played") == 0)
         self.tables.commit(rank_league(totals, [*LEAGUE, "deleted"]), version)
 

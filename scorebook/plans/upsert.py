@@ -2,36 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.ingest.cleaning import clean_entries
 from scorebook.ingest.validation import accepted
 from scorebook.marts.staging import STAGED_MATCHES, stage_matches
 from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.keyed_table import KeyedTable
-from scorebook.storage import materialize
+
+BY_MATCH_ID = ("match_id DIV 1024",)
+
+
+def match_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """A table with one row per match. Ids issued together, as a season's are, share a bucket."""
+    return KeyedTable(spark, path, schema, ["match_id"], BY_MATCH_ID)
 
 
 def current_matches_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at ``path`` that holds one staged row per match."""
-    return KeyedTable(spark, path, STAGED_MATCHES, ["match_id"])
+    return match_table(spark, path, STAGED_MATCHES)
 
 
 def merge_envelopes(table: KeyedTable, envelopes: DataFrame) -> DataFrame:
     """Upsert the accepted envelopes; return all matches with the ``action`` taken on each.
 
     An entry replaces a stored match only if it was ingested strictly later, so stale and repeated
-    deliveries change nothing. Only the changed matches are written.
+    deliveries change nothing. Only their buckets are read, and only changed matches are written.
     """
-    entries = stage_matches(clean_entries(accepted(envelopes)))
-    stored = table.read().selectExpr("match_id", "true AS known", "ingested_at AS stored_at")
-    is_later = F.coalesce(F.col("ingested_at") > F.col("stored_at"), F.isnotnull("ingested_at"))
-    action = F.when(F.isnull("known"), "INSERTED").when(is_later, "UPDATED")
+    delivered = clean_entries(accepted(envelopes))
     with default_settings(envelopes.sparkSession, DOCUMENT_READS):
-        changes = materialize(
-            entries.join(stored, "match_id", "left")
-            .withColumn("action", action)
-            .where(F.isnotnull("action"))
-        )
-    table.commit(changes)
-    actions = changes.select("match_id", "action")
+        stored = table.read(near=delivered)
+        times = stored.selectExpr("match_id", "true AS known", "ingested_at AS stored_at")
+        is_later = F.coalesce(F.col("ingested_at") > F.col("stored_at"), F.isnotnull("ingested_at"))
+        compared = stage_matches(delivered).join(times, "match_id", "left")
+        table.commit(compared.where(F.isnull("known") | is_later))
+    action = F.when(F.isnull("known"), "INSERTED").otherwise("UPDATED").alias("action")
+    actions = table.last_upserts().join(times, "match_id", "left").select("match_id", action)
     return table.read().join(actions, "match_id", "left").fillna({"action": "KEPT"})

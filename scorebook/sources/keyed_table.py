@@ -1,99 +1,159 @@
 """Upserts on plain Parquet, for deployments without a transactional table format.
 
-A commit writes only the changed rows into a numbered folder and then a marker, so a stop at any
-point leaves the table as it was. The first folder holds complete rows and readers lay the later
-ones over it. When enough have piled up, the table starts afresh in the other of two slots, which
-limits both the work of a read and the space used. A table has one writer at a time.
+A table is split into buckets, and a bucket is a few runs of rows in which the newest version of a
+key counts. A commit adds one run to each bucket that it changes and touches no other. Where the
+newest runs of such a bucket have grown to half the size of the one before, they are merged with it,
+so a row is rewritten a logarithmic number of times. The commit ends with a marker that lists all
+runs, and a stop before that leaves the table as it was. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from scorebook.operators.groups import look_up
 from scorebook.operators.ranking import first_per_group
-from scorebook.schemas import BIGINT, record
-from scorebook.storage import create_marker, empty_table, find_paths, join_path
+from scorebook.schemas import BIGINT, INT, record
+from scorebook.storage import create_marker, empty_table, join_path, read_markers, stored_bytes
 
-_SLOTS = ("a", "b")
-_MARKER = "_COMMITTED"
+# The numbers of each bucket's runs, oldest first. The numbers of merged runs are used again.
+Runs = list[list[int]]
+
+
+class _State(NamedTuple):
+    commits: int
+    version: int
+    runs: Runs
+    previous_runs: Runs
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per value of ``keys``, which are never null."""
+    """A stored table with one row per value of ``keys``; null is a value like any other.
+
+    Rows that agree in ``partition_by``, by default the keys, share a bucket. These are SQL
+    expressions whose values never change for a key. The first commit fixes the number of
+    ``buckets``, by default at that of the shuffle partitions.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_folders: int = 16
+    partition_by: Sequence[str] = ()
+    buckets: int | None = None
 
     def last_version(self) -> int:
         """Number of the last commit; -1 for a new table."""
-        return max(self._live()[1], default=-1)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the latest commit, number ``before``, started from."""
-        slot, versions = self._live()
-        versions = [version for version in versions if before is None or version < before]
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        rows = self._scan(slot, versions[:1])
-        if len(versions) > 1:
-            changes = self._scan(slot, versions[1:])
-            unchanged = rows.join(changes, list(self.keys), "left_anti")
-            rows = unchanged.unionByName(first_per_group(changes, self.keys, [F.desc("version")]))
+        return self._state().version
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the latest commit, number ``before``, started from.
+
+        With ``near``, only the buckets that those rows would fall into are listed and read.
+        """
+        state = self._state()
+        runs = state.runs if before is None or before > state.version else state.previous_runs
+        wanted: Iterable[int] = range(len(runs))
+        if near is not None and any(runs):
+            (wanted,) = near.select(F.collect_set(self._bucket(state))).first()
+        rows = self._scan({bucket: runs[bucket][:1] for bucket in wanted})
+        if later := {bucket: runs[bucket][1:] for bucket in wanted if runs[bucket][1:]}:
+            changes = self._scan(later)
+            unchanged = look_up(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes))
         return rows.where("NOT deleted").select(*self.schema.names)
 
     def last_upserts(self) -> DataFrame:
         """The rows that the last commit inserted or updated."""
-        slot, versions = self._live()
-        return self._scan(slot, versions[-1:]).where("NOT deleted").select(*self.schema.names)
+        _, version, runs, previous_runs = self._state()
+        changed = {at: now[-1:] for at, now in enumerate(runs) if now != previous_runs[at]}
+        upserts = self._scan(changed).where(f"version = {version} AND NOT deleted")
+        return upserts.select(*self.schema.names)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert ``changes``, one row per key; a true ``deleted`` column removes the key instead.
 
         A ``version`` that is already committed is ignored, which makes a replay harmless.
         """
-        slot, versions = self._live()
-        last = max(versions, default=-1)
-        version = last + 1 if version is None else version
-        if version <= last:
+        state = self._state()
+        version = state.version + 1 if version is None else version
+        if version <= state.version:
             return
-        if len(versions) < self.max_folders:
-            self._stored_form(changes).write.mode("overwrite").parquet(self._folder(slot, version))
-            create_marker(self.spark, join_path(self._folder(slot, version), _MARKER))
-        else:
-            self._start_afresh(_SLOTS[1 - _SLOTS.index(slot)], last, changes, version)
-
-    def _start_afresh(self, slot: str, last: int, changes: DataFrame, version: int) -> None:
-        complete = self._stored_form(self.read()).withColumn("version", F.lit(last))
-        changed = self._stored_form(changes).withColumn("version", F.lit(version))
-        writer = complete.unionByName(changed).write.option("partitionOverwriteMode", "static")
-        writer.parquet(join_path(self.path, slot), mode="overwrite", partitionBy="version")
-        for written in (last, version):
-            create_marker(self.spark, join_path(self._folder(slot, written), _MARKER))
-
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
-        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        return rows.select(*self.schema.names, deleted.alias("deleted"))
-
-    def _live(self) -> tuple[str, list[int]]:
-        """The slot with the newest commit, and its commits. A half-started slot loses the tie."""
-        committed: dict[str, list[int]] = {slot: [] for slot in _SLOTS}
-        for marker in find_paths(self.spark, self.path, f"?/version=*/{_MARKER}"):
-            slot, folder, _ = marker.split("/")[-3:]
-            committed[slot].append(int(folder.removeprefix("version=")))
-        slot = max(_SLOTS, key=lambda s: (max(committed[s], default=-1), len(committed[s])))
-        return slot, sorted(committed[slot])
-
-    def _scan(self, slot: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, *record(deleted=BooleanType(), version=BIGINT)])
-        reader = self.spark.read.schema(schema).option("basePath", join_path(self.path, slot))
-        return reader.parquet(*(self._folder(slot, version) for version in versions))
-
-    def _folder(self, slot: str, version: int) -> str:
-        return join_path(self.path, slot, f"version={version}")
+        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
+        stamps = {"deleted": deleted, "version": F.lit(version).cast("long")}
+        stamped = changes.withColumns(stamps).select(*self.schema.names, *stamps)
+        runs = self._add_runs(stamped.withColumn("bucket", self._bucket(state)), state.runs)
+        changed = [bucket for bucket, now in enumerate(runs) if now != state.runs[bucket]]
+        after = _State(state.commits + 1, version, self._merge(runs, changed, version), state.runs)
+        marker = join_path(self.path, f"_COMMITTED_{after.commits % 2}")
+        create_marker(self.spark, marker, json.dumps(after))
+
+    def _add_runs(self, rows: DataFrame, runs: Runs) -> Runs:
+        """Write each bucket's rows under a number that none of its runs has."""
+        free = [next(number for number in count() if number not in used) for used in runs]
+        run = F.expr(f"array({', '.join(map(str, free))})[bucket]")
+        written = Observation()
+        (
+            rows.hint("rebalance", "bucket")
+            .withColumn("run", run)
+            .observe(written, F.collect_set("bucket").alias("buckets"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=["bucket", "run"])
+        )
+        filled = set(written.get["buckets"])
+        return [[*used, free[at]] if at in filled else used for at, used in enumerate(runs)]
+
+    def _merge(self, runs: Runs, changed: Collection[int], version: int) -> Runs:
+        due = {at: tail for at in changed if len(tail := self._mergeable(at, runs[at])) > 1}
+        if not due:
+            return runs
+        # An earlier deletion can be forgotten once no older run is left to hold its key.
+        whole = F.col("bucket").isin([bucket for bucket in due if due[bucket] == runs[bucket]])
+        forgotten = whole & F.col("deleted") & (F.col("version") < version)
+        runs = self._add_runs(self._newest(self._scan(due)).where(~forgotten), runs)
+        return [[run for run in used if run not in due.get(at, ())] for at, used in enumerate(runs)]
+
+    def _mergeable(self, bucket: int, runs: list[int]) -> list[int]:
+        if len(runs) == 1:
+            return runs
+        sizes = [stored_bytes(self.spark, self._folder(bucket, run)) for run in runs]
+        first = len(runs) - 1
+        while first and 2 * sum(sizes[first:]) >= sizes[first - 1]:
+            first -= 1
+        return runs[first:]
+
+    def _state(self) -> _State:
+        """The newer of two markers that take turns. One that a stop cut off does not count."""
+        states = []
+        for marker in read_markers(self.spark, self.path, "_COMMITTED_?"):
+            with suppress(json.JSONDecodeError):
+                states.append(_State(*json.loads(marker)))
+        buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(states, default=_State(0, -1, [[]] * buckets, [[]] * buckets))
+
+    def _bucket(self, state: _State) -> Column:
+        partition = map(F.expr, self.partition_by) if self.partition_by else self.keys
+        return F.pmod(F.xxhash64(*partition), F.lit(len(state.runs))).cast("int")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, [F.desc("version")])
+
+    def _scan(self, runs: Mapping[int, Sequence[int]]) -> DataFrame:
+        stamps = record(deleted=BooleanType(), version=BIGINT, bucket=INT, run=INT)
+        schema = StructType([*self.schema, *stamps])
+        folders = [self._folder(bucket, run) for bucket in runs for run in runs[bucket]]
+        if not folders:
+            return empty_table(self.spark, schema)
+        scanned = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return scanned.where(f"bucket IN ({', '.join(str(at) for at in runs if runs[at])})")
+
+    def _folder(self, bucket: int, run: int) -> str:
+        return join_path(self.path, f"bucket={bucket}", f"run={run}")

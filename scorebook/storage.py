@@ -4,12 +4,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from itertools import permutations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _scoped_tables: ContextVar[list[tuple[Any, Any]]] = ContextVar("scoped_tables")
@@ -43,10 +44,43 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file."""
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files below a folder."""
     file_system, path = _resolve(spark, location)
-    file_system.createNewFile(path)
+    return file_system.getContentSummary(path).getLength()
+
+
+def rename_file(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"cannot rename {location} to {new_location}")
+
+
+def create_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create or replace a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_markers(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The texts of the small files below ``root`` that match a glob pattern."""
+    texts = []
+    for location in find_paths(spark, root, pattern):
+        file_system, path = _resolve(spark, location)
+        with closing(file_system.open(path)) as stream:
+            texts.append(stream.readAllBytes().decode())
+    return texts
+
+
+def listed_files(source: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that a source has listed. No name leaves the JVM."""
+    spark, jvm = source.sparkSession, source.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    return listed.select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file_path"))
 
 
 def require_apart(spark: SparkSession, *locations: str) -> None:

@@ -14,6 +14,7 @@ from scorebook.ingest.validation import (
     rejected,
 )
 from scorebook.marts.staging import cast_staged, identified, recency_key
+from scorebook.plans.upsert import BY_MATCH_ID
 from scorebook.sources.processed_zone import MONTH_COLUMNS
 from scorebook.storage import read_if_present
 from scorebook.streaming.runner import LiveJob, StreamTarget
@@ -40,7 +41,8 @@ def start_current_matches(envelopes: DataFrame, target: StreamTarget) -> LiveJob
     """
     entries = clean_entries(accepted(envelopes))
     newest = entries.groupBy("match_id").agg(F.min(recency_key(entries.columns)).alias("newest"))
-    return target.upsert("matches", cast_staged(newest.select("newest.*")), ["match_id"])
+    staged = cast_staged(newest.select("newest.*"))
+    return target.upsert("matches", staged, ["match_id"], BY_MATCH_ID)
 
 
 def start_result_alerts(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
@@ -66,7 +68,7 @@ def start_result_alerts(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
     def announce(updated: DataFrame, batch_id: int) -> None:
         target.append_batch("alerts", updated.where("is_new").drop("is_new"), batch_id)
 
-    results = target.upsert("results", sightings, RESULT_KEY, then=announce)
+    results = target.upsert("results", sightings, RESULT_KEY, BY_MATCH_ID, then=announce)
 
     def numbered() -> DataFrame:
         order = Window.partitionBy("match_id").orderBy("first_seen_at", "home_score", "away_score")
@@ -90,4 +92,4 @@ def start_volume_monitor(envelopes: DataFrame, target: StreamTarget) -> LiveJob:
         )
         .selectExpr("competition", "window.start AS window_start", "* EXCEPT (competition, window)")
     )
-    return target.upsert("volume", volume, ["competition", "window_start"])
+    return target.upsert("volume", volume, ["competition", "window_start"], ["window_start"])

@@ -19,9 +19,13 @@ from scorebook.streaming.runner import LiveJob, StreamTarget
 # A request is made once and retried three times.
 LAST_ATTEMPT = 4
 
+# Enough for most dates to have a bucket to themselves for years.
+DATE_BUCKETS = 4096
+
 RECOVERIES = record(
     response_id=BIGINT,
     competition=TEXT,
+    execution_date=TEXT,
     failed_at=TIMESTAMP,
     recovery_id=BIGINT,
     recovered_at=TIMESTAMP,
@@ -40,14 +44,15 @@ def start_outage_tracking(responses: DataFrame, target: StreamTarget, minutes: i
         f"attempt >= {LAST_ATTEMPT} AS retries_exhausted",
     )
     key = ["competition", "started_at"]
-    table = KeyedTable(responses.sparkSession, target.path("outages"), failures.schema, key)
+    spark = responses.sparkSession
+    table = KeyedTable(spark, target.path("outages"), failures.schema, key, ["competition"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Failures within one span of the gap's length are one outage, so a burst is added up
         # before the shuffle and the window below sees a few rows per hour at most.
         span = time_bucket("started_at", minutes * MINUTE)
         bursts = materialize(_combine_outages(batch.withColumn("part", span)))
-        stored = in_groups_of(table.read(before=batch_id), bursts, ["competition"])
+        stored = in_groups_of(table.read(before=batch_id, near=bursts), bursts, ["competition"])
         merged = materialize(_unite_outages(stored.unionByName(bursts), minutes * MINUTE))
         absorbed = stored.join(merged, key, "left_anti").withColumn("deleted", F.lit(True))
         changed = merged.subtract(stored).withColumn("deleted", F.lit(False))
@@ -88,15 +93,21 @@ def start_recovery_tracking(
     spark = responses.sparkSession
     succeeded = is_success().alias("succeeded")
     narrow = responses.select("response_id", *DELIVERY, "fetched_at", succeeded)
-    attempts = KeyedTable(spark, target.path("attempts"), narrow.schema, ["response_id"])
-    recoveries = KeyedTable(spark, target.path("recoveries"), RECOVERIES, ["response_id"])
+    attempts, recoveries = (
+        KeyedTable(
+            spark, target.path(name), schema, ["response_id"], ["execution_date"], DATE_BUCKETS
+        )
+        for name, schema in (("attempts", narrow.schema), ("recoveries", RECOVERIES))
+    )
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         attempts.commit(batch, batch_id)
-        related = in_groups_of(attempts.read(), attempts.last_upserts(), DELIVERY)
+        arrived = attempts.last_upserts()
+        related = in_groups_of(attempts.read(near=arrived), arrived, DELIVERY)
         recoveries.commit(_recoveries(related, minutes * MINUTE), batch_id)
 
-    return LiveJob([target.each_batch("recoveries", narrow, settle)], recoveries.read)
+    query = target.each_batch("recoveries", narrow, settle)
+    return LiveJob([query], lambda: recoveries.read().drop("execution_date"))
 
 
 def _recoveries(attempts: DataFrame, period: int) -> DataFrame:
@@ -113,7 +124,7 @@ def _recoveries(attempts: DataFrame, period: int) -> DataFrame:
 
     return walked.where("failed").select(
         "response_id",
-        "competition",
+        *DELIVERY,
         F.col("fetched_at").alias("failed_at"),
         in_time("next.response_id").alias("recovery_id"),
         in_time("next.fetched_at").alias("recovered_at"),

@@ -1,9 +1,11 @@
 """Starting the queries of a streaming job, with checkpoints beside the job's output."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.session import DOCUMENT_READS, default_settings
@@ -58,7 +60,15 @@ class StreamTarget:
         return join_path(self.root, name)
 
     def append(self, name: str, rows: DataFrame, *partitions: str) -> StreamingQuery:
-        """Append a stream to the Parquet table ``name``, exactly once."""
+        """Append a stream to the Parquet table ``name``, exactly once.
+
+        A batch is gathered by ``partitions``, so that each gets a few files and not one from every
+        task. A hot one is still dealt out, by the first column, to an eighth of the tasks.
+        """
+        if partitions:
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            salt = F.pmod(F.xxhash64(rows.columns[0]), F.lit(math.ceil(tasks / 8)))
+            rows = rows.repartition(*partitions, salt)
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
         return self._start(name, rows, writer.partitionBy(*partitions))
 
@@ -73,13 +83,14 @@ class StreamTarget:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
+        partition_by: Sequence[str],
         then: Callable[[DataFrame, int], None] | None = None,
     ) -> LiveJob:
         """Keep the keyed table ``name`` equal to a streaming aggregation.
 
         ``then`` is called with each batch's stored rows and its id, also when it is replayed.
         """
-        table = KeyedTable(rows.sparkSession, self.path(name), rows.schema, keys)
+        table = KeyedTable(rows.sparkSession, self.path(name), rows.schema, keys, partition_by)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id > table.last_version():

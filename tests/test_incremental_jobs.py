@@ -1,5 +1,7 @@
 """Compaction, upserts and league refreshes: repeats, stops and what gets rewritten."""
 
+import re
+
 from scorebook.analytics.leagues import league_tables
 from scorebook.marts.staging import latest_rows, stage_matches
 from scorebook.plans.compaction import compact_reruns
@@ -8,7 +10,7 @@ from scorebook.plans.upsert import current_matches_table, merge_envelopes
 from scorebook.schemas import RAW_MATCHES
 from scorebook.sources import keyed_table
 from scorebook.sources.tables import read_table, table_path
-from tests.builders import EARLIER, envelope, frame, match
+from tests.builders import EARLIER, data_files, envelope, frame, match
 from tests.compare import assert_same, rows
 from tests.stops import stop_at_call
 
@@ -72,3 +74,21 @@ def test_a_refresh_stopped_between_its_commits_is_completed_by_the_next(spark, t
         store.apply(frame(spark, [match(1)]))
     store.apply(frame(spark, [match(2)]))
     assert rows(store.tables.read(), "team_id", "played", "points") == [(1, 2, 6), (2, 2, 0)]
+
+
+def test_refreshes_of_one_league_neither_read_nor_write_the_others(spark, tmp_path, capsys):
+    store = LeagueStore(spark, str(tmp_path))
+    others = [match(key, key, -key, competition=f"C{key % 3}") for key in range(1, 4000)]
+    store.apply(frame(spark, others))
+    untouched = set(data_files(tmp_path))
+    for goals in range(1, 6):
+        batch = frame(spark, [match(0, score=(goals, 0), ingested_at=f"2026-02-0{goals}T06:00:00")])
+        store.apply(batch)
+    assert untouched < set(data_files(tmp_path))
+    assert len(data_files(tmp_path)) <= len(untouched) + 6
+
+    table = store.tables.read(near=batch)
+    assert rows(table, "competition", "goal_difference") == [("PL", -5), ("PL", 5)]
+    assert store.matches.read(near=batch).count() < len(others)
+    table.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*bucket", capsys.readouterr().out)

@@ -12,7 +12,14 @@ from scorebook.session import default_settings
 from scorebook.sources import keyed_table
 from scorebook.sources.keyed_table import KeyedTable
 from scorebook.sources.warehouse import TableName, Warehouse
-from scorebook.storage import materialize, require_apart, scratch_folder, scratch_scope
+from scorebook.storage import (
+    create_marker,
+    materialize,
+    require_apart,
+    scratch_folder,
+    scratch_scope,
+)
+from tests.builders import data_files
 from tests.compare import rows
 from tests.stops import stop_at_call
 
@@ -22,12 +29,13 @@ NUMBERS = TableName("mart", "numbers")
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     outside = materialize(spark.range(3))
-    with scratch_scope():
+    with scratch_scope() as keep:
+        result = keep(materialize(spark.range(2)))
         (uri,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
         inside = Path(uri.removeprefix("file://"))
         assert inside.exists() and inside.is_relative_to(shared.removeprefix("file:"))
     assert not inside.exists()
-    assert outside.count() == 3
+    assert (outside.count(), result.count()) == (3, 2)
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -60,7 +68,7 @@ def _changes(spark, values: dict):
 @pytest.fixture
 def table(spark, tmp_path):
     schema = record(key=BIGINT, value=BIGINT)
-    return KeyedTable(spark, str(tmp_path), schema, ["key"], max_folders=3)
+    return KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=2)
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_in_bounded_space(spark, table, tmp_path):
@@ -73,7 +81,30 @@ def test_a_keyed_table_behaves_like_a_dictionary_in_bounded_space(spark, table,
         assert rows(table.read()) == sorted(expected.items())
         assert rows(table.read(before=table.last_version())) == sorted(before.items())
         assert rows(table.last_upserts()) == [(step % 4, step), (100 + step, step)]
-    assert len(list(tmp_path.glob("*/version=*"))) <= 2 * table.max_folders
+    assert len(list(tmp_path.glob("*/run=*"))) <= 3 * table.buckets
+
+
+def test_small_and_empty_commits_leave_a_large_run_alone(spark, table, tmp_path):
+    table.commit(spark.range(5000).selectExpr("id AS key", "id AS value"))
+    large = set(data_files(tmp_path))
+    table.commit(table.read().limit(0))
+    assert set(data_files(tmp_path)) == large and table.last_upserts().isEmpty()
+    for step in range(1, 5):
+        table.commit(_changes(spark, {0: step, step: None}))
+    assert large < set(data_files(tmp_path))
+    assert rows(table.read()) == [(0, 4), *((key, key) for key in range(5, 5000))]
+
+
+def test_null_is_a_key_like_any_other(spark, table):
+    table.commit(spark.range(5000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    table.commit(spark.sql("SELECT bigint(NULL) AS key, 7L AS value"))
+    assert rows(table.read().where("key IS NULL")) == [(None, 7)]
+
+
+def test_a_marker_that_was_cut_off_does_not_count(spark, table, tmp_path):
+    table.commit(_changes(spark, {1: 1}))
+    create_marker(spark, str(tmp_path / "_COMMITTED_0"), "[2, 1, [[")
+    assert rows(table.read()) == [(1, 1)]
 
 
 def test_a_replayed_version_is_ignored(spark, table):
@@ -82,12 +113,12 @@ def test_a_replayed_version_is_ignored(spark, table):
     assert rows(table.read()) == [(1, 1)]
 
 
-@pytest.mark.parametrize("commits, marker", [(1, 1), (3, 1), (3, 2)])
-def test_a_stopped_commit_leaves_the_table_as_it_was(spark, table, commits, marker):
+@pytest.mark.parametrize("commits", [0, 1, 3])
+def test_a_stopped_commit_leaves_the_table_as_it_was(spark, table, commits):
     for key in range(commits):
         table.commit(_changes(spark, {key: 1}))
     stored = rows(table.read())
-    with stop_at_call(keyed_table, "create_marker", marker):
+    with stop_at_call(keyed_table, "create_marker"):
         table.commit(_changes(spark, {0: 7, 8: 8}))
     assert rows(table.read()) == stored
     table.commit(_changes(spark, {9: 9}))

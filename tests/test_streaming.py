@@ -8,7 +8,7 @@ from scorebook.specs import spec_sql
 from scorebook.streaming import queries
 from scorebook.streaming.envelopes import start_volume_monitor
 from scorebook.streaming.runner import StreamTarget
-from tests.builders import EARLIER, data_files, envelope, match, response, write_table
+from tests.builders import EARLIER, data_files, day, envelope, match, response, write_table
 from tests.compare import assert_same, rows, run_sql
 from tests.messy import messy_tables
 from tests.stops import Stopped
@@ -61,6 +61,14 @@ def test_rejected_envelopes_are_recorded_and_stop_nothing(spark, deliver, tmp_pa
     assert rows(rejected, "envelope_id", "reason") == [(1, "EMPTY"), (2, "NULL_ID")]
 
 
+def test_a_batch_writes_a_month_once_however_many_tasks_read_it(deliver, tmp_path):
+    arriving = [envelope(key, [match(1), match(2, kickoff=day(30))]) for key in range(8)]
+    for one in arriving[1:]:
+        write_table(tmp_path / "input", "match_envelopes", [one])
+    assert deliver("stream_clean_matches", arriving[:1]).count() == 16
+    assert len(data_files(tmp_path / "job/matches")) == 2
+
+
 def test_a_result_is_announced_once_and_renumbered_by_a_late_envelope(spark, deliver, tmp_path):
     deliver("stream_result_alerts", [envelope(1, [match(1, score=(1, 0))])])
     forget_commit(tmp_path / "job", 0)
