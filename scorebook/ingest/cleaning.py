@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.results import home_result
 from scorebook.functions.times import parse_iso, utc_date
-from scorebook.schemas import CLEANED_MATCHES
+from scorebook.schemas import CLEANED_MATCHES, RAW_MATCHES
 
 # Each flat column and its path within one of the provider's match entries.
 ENTRY_FIELDS = {
@@ -68,10 +68,17 @@ def with_season(matches: DataFrame, first_month: int = 7) -> DataFrame:
 
     It is that of the kick-off or, if this is unknown, of the execution date.
     """
-    if "season" in matches.columns:
-        return matches
-    day = F.coalesce(utc_date("match_timestamp"), F.to_date("execution_date"))
-    return matches.withColumn("season", F.year(F.add_months(day, 1 - first_month)))
+    day = F.coalesce(utc_date("match_timestamp"), F.col("execution_date").try_cast("date"))
+    given = F.col("season") if "season" in matches.columns else F.lit(None)
+    derived = F.year(F.add_months(day, 1 - first_month))
+    return matches.withColumn("season", F.coalesce(given, derived))
+
+
+def loadable_rows(cleaned: DataFrame) -> DataFrame:
+    """Cleaned matches with exactly the columns of the load table, on which the models rely."""
+    if "competition" not in cleaned.columns:
+        cleaned = cleaned.withColumn("competition", F.lit(None).cast("string"))
+    return with_season(cleaned).to(RAW_MATCHES)
 
 
 def publishable_rows(envelopes: DataFrame) -> DataFrame:
@@ -92,9 +99,16 @@ def select_matches(
     Either bound may be left out. An entry without a readable kick-off fails any bound given.
     """
     matches = clean_entries(envelopes.where(F.col("competition") == competition), keep)
+    return matches.where(kicks_off_between(date_from, date_to))
+
+
+def kicks_off_between(
+    date_from: str | None, date_to: str | None, kickoff: str = "match_timestamp"
+) -> Column:
+    """Whether a kick-off lies within the UTC dates given; null if it is unknown and any is."""
     if date_from is None and date_to is None:
-        return matches
+        return F.lit(True)
     first = date.fromisoformat(date_from) if date_from else date.min
     last = date.fromisoformat(date_to) if date_to else date.max
     bounds = (F.lit(day.isoformat()).cast("date") for day in (first, last))
-    return matches.where(utc_date("match_timestamp").between(*bounds))
+    return utc_date(kickoff).between(*bounds)

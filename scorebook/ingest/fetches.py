@@ -1,16 +1,19 @@
 """Choosing the provider responses that count, and wrapping them in envelopes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import is_success
 from scorebook.functions.times import iso_text
 from scorebook.operators.groups import keep_greatest
-from scorebook.operators.json_documents import is_one_object
+from scorebook.operators.json_documents import evaluate_once, is_one_object
 from scorebook.schemas import DELIVERY, HEADER
 
 DEFAULT_SOURCE = "feed.example"
 
+# The days that a request asked for. An envelope has these fields where the request had bounds.
+REQUESTED_DAYS = ("date_from", "date_to")
+
 
 def last_fetches(responses: DataFrame) -> DataFrame:
     """All pages of the last successful fetch of each competition and execution date."""
@@ -23,10 +26,19 @@ def wrap_responses(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFr
     The body goes in as it came, unknown fields included; the envelope is null if the body is not
     one JSON object. The ingestion time is that of the fetch, so a rerun gives the same text.
     """
-    opening = F.regexp_replace(F.to_json(F.struct(*HEADER)), r"\}\z", ',"data":')
+    header = F.to_json(F.struct(*HEADER, *REQUESTED_DAYS), {"ignoreNullFields": "true"})
+    opening = F.regexp_replace(header, r"\}\z", ',"data":')
     # Valid JSON has line breaks only between its tokens, where they mean nothing.
     one_line = F.replace(F.replace("body", F.lit("\r")), F.lit("\n"))
     envelope = F.concat(opening, one_line, F.lit("}"))
-    sound = F.when(is_one_object(F.col("body")), envelope).alias("envelope")
     headed = responses.withColumns({"ingested_at": iso_text("fetched_at"), "source": F.lit(source)})
-    return headed.select("response_id", *HEADER, sound)
+    checked = evaluate_once(headed, "is_sound", is_one_object(F.col("body")))
+    sound = F.when(F.col("is_sound"), envelope).alias("envelope")
+    return checked.select("response_id", *HEADER, sound)
+
+
+def request_of(envelope: str) -> Column:
+    """A wrapped response's competition and ``REQUESTED_DAYS``, without parsing its payload."""
+    header = F.concat(F.substring_index(envelope, ',"data":', 1), F.lit("}"))
+    fields = ("competition", *REQUESTED_DAYS)
+    return F.json_tuple(header, *fields).alias(*fields)

@@ -98,7 +98,7 @@ def staging_view_sql(table: str, columns: Sequence[str], scope: Sequence[str] =
 
 def _recency_sql(columns: Sequence[str], within: Sequence[str] = ()) -> str:
     keys = [f"`{name}`" for name in ("match_id", *within)]
-    order = ["try_cast(ingested_at AS TIMESTAMP_NTZ) DESC"]
+    order = [f"{ingestion_time_sql()} DESC"]
     order += [f"{column} NULLS LAST" for column in _tie_breaks(columns) if column not in keys]
     return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
-from scorebook.schemas import BIGINT, TEXT, record
+from scorebook.schemas import TEXT, record
 from scorebook.session import default_settings
 
 NOT_JSON = "NOT_JSON"
@@ -79,15 +79,19 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _parse_sealed(text: Column, schema: StructType) -> Column:
     """Read the text as the first of two values. The second is its hash, which it cannot fake."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    value = StructType([*schema, *record(_seal=BIGINT)])
+    sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    # As text the seal fits any value, should the document have a field of that name.
+    value = StructType([*schema, *record(_seal=TEXT)])
     return F.from_json(sealed, record(values=ArrayType(value), _corrupt=TEXT), _STRICT)
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _unseal(parsed: Column, text: Column) -> Column:
     first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
-    return F.when(parsed["_corrupt"].isNull() & (second["_seal"] == F.xxhash64(text)), first)
+    return F.when(parsed["_corrupt"].isNull() & (second["_seal"] == _seal(text)), first)
 
 
 def _with_variant_text(kind: DataType) -> DataType:

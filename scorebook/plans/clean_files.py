@@ -8,7 +8,7 @@ from scorebook.ingest.validation import check_texts, pass_gate, rejected
 from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.processed_zone import write_by_month
 from scorebook.sources.raw_zone import read_file_texts
-from scorebook.storage import materialize, read_if_present, require_apart
+from scorebook.storage import materialize, read_if_present, require_apart, scratch_scope
 
 
 def clean_files(
@@ -27,7 +27,7 @@ def clean_files(
     rejected_path = rejected_path or f"{output_path.rstrip('/')}_rejected"
     require_apart(spark, input_path, output_path, rejected_path)
     files = read_file_texts(spark, input_path, layout)
-    with default_settings(spark, DOCUMENT_READS):
+    with default_settings(spark, DOCUMENT_READS), scratch_scope():
         passed = pass_gate(materialize(check_texts(files).drop("content")), rejected_path)
         return write_by_month(with_match_month(clean_entries(passed)), output_path)
 

@@ -4,19 +4,21 @@ Every step replaces its own output for the date, so a stopped run is simply star
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.ingest.cleaning import publishable_rows
+from scorebook.ingest.cleaning import loadable_rows, publishable_rows
 from scorebook.ingest.fetches import DEFAULT_SOURCE, last_fetches, wrap_responses
 from scorebook.ingest.validation import check_texts, pass_gate
 from scorebook.operators.json_documents import NOT_JSON
 from scorebook.schemas import DELIVERY
 from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources import processed_zone, raw_zone
+from scorebook.sources.tables import execution_dates
 from scorebook.sources.warehouse import LOAD_TABLE, Warehouse
-from scorebook.storage import materialize, require_apart
+from scorebook.storage import materialize, require_apart, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -33,23 +35,29 @@ def ingest_date(
     """Take one date's responses through both zones into the load table, and return that table."""
     spark = responses.sparkSession
     require_apart(spark, raw_root, processed_root, rejected_root)
-    of_date = responses.where(F.col("execution_date") == execution_date)
-    not_landed = land_responses(of_date, raw_root, source)
+    not_landed = land_responses(responses, raw_root, source, [execution_date])
 
-    landed = check_texts(raw_zone.read_date_texts(spark, raw_root, execution_date))
+    landed = check_texts(raw_zone.read_date_texts(spark, raw_root, [execution_date]))
     checked = landed.drop("content").unionByName(not_landed, allowMissingColumns=True)
     rejected_path = processed_zone.date_folder(rejected_root, execution_date)
-    with default_settings(spark, DOCUMENT_READS):
+    with default_settings(spark, DOCUMENT_READS), scratch_scope():
         passed = pass_gate(materialize(checked), rejected_path)
         processed_zone.publish_date(publishable_rows(passed), processed_root, execution_date)
     return load_date(warehouse, processed_root, execution_date)
 
 
-def land_responses(responses: DataFrame, raw_root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Land the last fetch of every competition and date; return its pages that are not JSON."""
+def land_responses(
+    responses: DataFrame,
+    raw_root: str,
+    source: str = DEFAULT_SOURCE,
+    dates: Sequence[str] | None = None,
+) -> DataFrame:
+    """Land the last fetches of some or all dates, and return their pages that are not JSON."""
+    dates = execution_dates(responses) if dates is None else dates
+    fetched = last_fetches(responses.where(F.col("execution_date").isin(list(dates))))
+    deliveries = wrap_responses(fetched, source)
     with default_settings(responses.sparkSession, DOCUMENT_READS):
-        deliveries = materialize(wrap_responses(last_fetches(responses), source))
-        raw_zone.land(deliveries, raw_root)
+        raw_zone.land(deliveries, raw_root, dates)
     not_json = deliveries.where(F.isnull("envelope")).drop("envelope")
     return not_json.withColumn("reason", F.lit(NOT_JSON))
 
@@ -62,7 +70,7 @@ def load_date(warehouse: Warehouse, processed_root: str, execution_date: str) ->
 def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the load table with the Parquet files below ``folder``; fail if there are none."""
     files = processed_zone.discover_parquet(warehouse.spark, folder)
-    table = warehouse.replace_table(LOAD_TABLE, files)
+    table = warehouse.replace_table(LOAD_TABLE, loadable_rows(files))
     logger.info("loaded %d rows into %s", table.count(), warehouse.name_of(LOAD_TABLE))
     return table
 

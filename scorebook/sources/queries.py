@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.ingest.cleaning import clean_entries, publishable_rows, with_match_month
+from scorebook.ingest.cleaning import (
+    clean_entries,
+    loadable_rows,
+    publishable_rows,
+    with_match_month,
+)
 from scorebook.ingest.fetches import last_fetches, wrap_responses
 from scorebook.ingest.validation import accepted, match_count
 from scorebook.marts.results import match_facts, match_results
 from scorebook.marts.staging import stage_matches, staging_view_sql
 from scorebook.schemas import HEADER, LEAGUE, RAW_MATCHES
 from scorebook.sources import processed_zone, raw_zone
-from scorebook.sources.tables import newest_date, read_table, table_path
+from scorebook.sources.tables import execution_dates, newest_date, read_table, table_path
 from scorebook.sources.warehouse import LOAD_TABLE, TableName, Warehouse
-from scorebook.storage import materialize, scratch_folder
+from scorebook.storage import scratch_folder
 
 
 def raw_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +28,9 @@ def raw_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_zone_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and entry count of every envelope in the raw zone after landing all fetches."""
     root = scratch_folder(spark, "raw")
-    fetched = last_fetches(read_table(spark, data_dir, "api_responses"))
-    dates = raw_zone.land(materialize(wrap_responses(fetched)), root)
+    responses = read_table(spark, data_dir, "api_responses")
+    dates = execution_dates(responses)
+    raw_zone.land(wrap_responses(last_fetches(responses)), root, dates)
     landed = raw_zone.read_dates(spark, root, dates)
     return landed.select(*HEADER, match_count().alias("match_count"))
 
@@ -46,7 +52,7 @@ def table_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load table after the accepted entries have replaced all that it held."""
     rows = publishable_rows(accepted(read_table(spark, data_dir, "match_envelopes")))
     warehouse = loaded_warehouse(spark, data_dir)
-    return warehouse.replace_table(LOAD_TABLE, rows.drop(*processed_zone.MONTH_COLUMNS))
+    return warehouse.replace_table(LOAD_TABLE, loadable_rows(rows))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

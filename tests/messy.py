@@ -29,6 +29,8 @@ KICKOFF_TEXTS = [
     "2026-03-22T20:00:00-05:00",
     "2026-03-22T23:59:59.999999",
     "2026-03-07",
+    "2026-03-08",
+    "2026-03-22T01:00:00+02:00",
     "2026-02-30T15:00:00Z",
     "31/01/2026 15:00",
     "2026",
@@ -57,6 +59,7 @@ ODD_PAYLOADS = [
     {"matches": [{"id": 1, "score": []}]},
     {"matches": [{"id": 1, "homeTeam": {"name": {"en": "Alder"}}}]},
     {"matches": [{"ID": 1}]},
+    {"matches": [{"id": 1}], "_seal": {"any": "thing"}, "_corrupt": 1},
     {"matches": [{"id": 1}], "deep": json.loads('{"a": [' * 9 + "1, 1" + "]}" * 9)},
 ]
 
@@ -76,7 +79,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 def _match(random: Random, match_id: int | None) -> dict:
     pick = random.choice
     kickoff = datetime(2025, 9, 14, 2, 30) + timedelta(
-        hours=pick([0, 0, 72, 144, 336, 405, 408, 672, -9000]), microseconds=pick([0, 0, 0, 1])
+        hours=pick([0, 0, 72, 144, 336, 405, 408, 672, 4320, -9000]),
+        microseconds=pick([0, 0, 0, 1]),
     )
     row = match(
         match_id,
@@ -159,6 +163,8 @@ def _responses(random: Random) -> list[dict]:
             date=random.choice(DATES),
             competition=random.choice(COMPETITIONS),
             attempt=random.randint(1, 4),
+            date_from=random.choice([None, "2026-03-13", *["2026-03-14"] * 4]),
+            date_to=random.choice([None, "2026-03-12", "2026-03-13"]),
             http_status=random.choice([200, 200, 429, 500, None]),
         )
         for _ in range(110)
@@ -175,7 +181,7 @@ def _responses(random: Random) -> list[dict]:
 def _standings(random: Random) -> list[dict]:
     def line() -> dict | None:
         fields = {
-            "position": 1,
+            "position": random.randint(1, 3),
             "team": {"id": random.choice(TEAMS), "name": random.choice(NAMES)},
             "played": random.choice([0, 0, 1, 2, 5]),
             "points": random.choice([0, 0, 3, "3", "under review", None]),

@@ -5,12 +5,15 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from scorebook import storage
 from scorebook.ingest.cleaning import select_matches
 from scorebook.ingest.validation import NothingAccepted, gate_rows
 from scorebook.plans import daily_ingest
 from scorebook.plans.backfill import backfill
+from scorebook.plans.build_models import STAGED, build_staging
 from scorebook.plans.clean_files import clean_files, quarantine_files
 from scorebook.plans.daily_ingest import describe_load, ingest_date, land_responses, load_date
+from scorebook.plans.league_refresh import LeagueStore
 from scorebook.sources import processed_zone, raw_zone
 from scorebook.sources.warehouse import LOAD_TABLE, Warehouse
 from tests.builders import (
@@ -89,6 +92,12 @@ def test_the_strict_reader_fails_on_a_cut_off_file(spark, landed):
         raw_zone.read_envelope_files(spark, str(landed / "cut.json")).collect()
 
 
+def test_the_lenient_scan_accounts_for_every_file(spark, landed):
+    found = by_file_name(raw_zone.scan_envelope_files(spark, str(landed)), "reason")
+    unreadable = {name: BAD_FILES[name][1:] for name in ("cut.json", "zero.json", "text.json")}
+    assert found == dict.fromkeys(["good.json", *BAD_FILES], (None,)) | unreadable
+
+
 def test_the_quarantine_holds_each_bad_file_once_and_unchanged(spark, landed, tmp_path):
     def run(path):
         return quarantine_files(raw_zone.read_file_texts(spark, str(path)), str(tmp_path / "held"))
@@ -127,7 +136,7 @@ def test_landing_keeps_a_body_as_it_came(spark, tmp_path):
     answer = response(1, body=json.dumps(body, indent=2, ensure_ascii=False), competition='A"}')
     land_responses(frame(spark, [answer], "api_responses"), str(tmp_path), source="test")
     (name,) = data_files(tmp_path)
-    assert name.startswith("year=2026/month=03/day=14/")
+    assert name.startswith("year=2026/month=03/day=14/") and name.endswith(".json")
     assert json.loads((tmp_path / name).read_bytes()) == {
         "ingested_at": "2026-03-14T06:00:00",
         "execution_date": "2026-03-14",
@@ -203,6 +212,29 @@ def test_each_ingest_replaces_the_table_and_any_date_can_be_reloaded(ingest, war
     assert rows(describe_load(rolled_back)) == [("PL", "2026-03-14", 2, 2, 1)]
 
 
+def test_the_view_and_the_league_tables_follow_an_ingest(spark, ingest, warehouse, tmp_path):
+    warehouse.replace_table(LOAD_TABLE, frame(spark, small_league()))
+    build_staging(warehouse)
+    store = LeagueStore(spark, str(tmp_path / "leagues"))
+    store.apply(ingest("2026-03-14"))
+    assert rows(warehouse.table(STAGED), "match_id") == [(1,), (2,)]
+    store.apply(ingest("2026-03-15"))
+    assert rows(store.tables.read(), "season", "team_id", "played") == [(2025, 1, 3), (2025, 2, 3)]
+
+
+def test_an_ingest_makes_one_scratch_table_and_removes_it(ingest, monkeypatch):
+    made, fresh_folder = [], storage.scratch_folder
+
+    def watched(*where):
+        made.append(fresh_folder(*where))
+        return made[-1]
+
+    monkeypatch.setattr(storage, "scratch_folder", watched)
+    for runs in (1, 2):
+        loaded = ingest("2026-03-14")
+        assert len(made) == runs and not storage.is_folder(loaded.sparkSession, made[-1])
+
+
 def test_a_date_without_matches_fails_and_keeps_the_table(ingest, warehouse, tmp_path):
     ingest("2026-03-15")
     for date in ("2026-03-16", "2026-03-17"):
