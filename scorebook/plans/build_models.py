@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorebook.ingest.cleaning import publishable_rows
@@ -13,11 +13,11 @@ from scorebook.marts.staging import staging_view_sql
 from scorebook.marts.teams import in_table_order, ranked_teams
 from scorebook.parallelism import run_together
 from scorebook.plans.daily_ingest import load_folder
-from scorebook.quality.data_tests import failing_records, summarise_failures
+from scorebook.quality.data_tests import DataTest, failing_records, model_tests, summarise_failures
 from scorebook.session import DOCUMENT_READS, default_settings
 from scorebook.sources.processed_zone import write_by_month
 from scorebook.sources.warehouse import LOAD_TABLE, TableName, Warehouse
-from scorebook.storage import materialize, require_apart
+from scorebook.storage import materialize, require_apart, scratch_scope
 
 STAGED = TableName("staging", "stg_matches")
 RESULTS = TableName("intermediate", "int_match_results")
@@ -50,17 +50,34 @@ def build_facts(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
 
 def build_teams(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
     """Replace the team table and return it in table order."""
-    teams = in_table_order(ranked_teams(warehouse.table(RESULTS), scope), scope)
-    return in_table_order(warehouse.replace_table(TEAMS, teams), scope)
+    with scratch_scope():
+        teams = warehouse.replace_table(TEAMS, ranked_teams(warehouse.table(RESULTS), scope))
+    return in_table_order(teams, scope)
 
 
 def build_models(warehouse: Warehouse, scope: Sequence[str] = ()) -> Models:
-    """Build all models in dependency order, with one league per value of ``scope``."""
+    """Build all models, with one league per value of ``scope``, and return them for testing."""
     staged = materialize(build_staging(warehouse, scope))
+    return {STAGED: staged, **_build_tables(warehouse, staged, scope)}
+
+
+def build_and_describe(warehouse: Warehouse, scope: Sequence[str] = ()) -> DataFrame:
+    """Build all models and return their control totals. The view's are taken as it is read."""
+    seen = Observation()
+    # The view has one row per id, so counting its ids counts the distinct ones.
+    totals = _totals(F.count("match_id"), "total_goals", F.lit(None).cast("long"))
+    tables = _build_tables(warehouse, build_staging(warehouse, scope).observe(seen, *totals), scope)
+    measured = (F.lit(value).cast("long").alias(name) for name, value in seen.get.items())
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    staged = one_row.select(*_labels(warehouse, STAGED), *measured)
+    return staged.unionByName(describe_models(warehouse, tables))
+
+
+def _build_tables(warehouse: Warehouse, staged: DataFrame, scope: Sequence[str]) -> Models:
     results = build_results(warehouse, staged)
     marts = [partial(build, warehouse, scope) for build in (build_facts, build_teams)]
     facts, teams = run_together(warehouse.spark, marts)
-    return {STAGED: staged, RESULTS: results, FACTS: facts, TEAMS: teams}
+    return {RESULTS: results, FACTS: facts, TEAMS: teams}
 
 
 def read_models(warehouse: Warehouse) -> Models:
@@ -70,16 +87,24 @@ def read_models(warehouse: Warehouse) -> Models:
     return {STAGED: materialize(staged), **tables}
 
 
-def store_test_failures(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Run every data test and replace the table of failing records."""
-    failures = failing_records({model.name: rows for model, rows in models.items()})
-    return warehouse.replace_table(TEST_FAILURES, failures)
+def store_test_failures(
+    warehouse: Warehouse, models: Models, tests: Sequence[DataTest] = ()
+) -> DataFrame:
+    """Run the given data tests, or else the models' own, and replace the failing records."""
+    tables = {model.name: rows for model, rows in models.items()}
+    return warehouse.replace_table(TEST_FAILURES, failing_records(tables, tests or _own(models)))
+
+
+def check_models(warehouse: Warehouse, models: Models, tests: Sequence[DataTest] = ()) -> DataFrame:
+    """Run the data tests, store the failing records and the report, and return the report."""
+    failures = store_test_failures(warehouse, models, tests)
+    return warehouse.replace_table(TEST_REPORT, summarise_failures(failures, tests or _own(models)))
 
 
-def check_models(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Run every data test, store the failing records and the report, and return the report."""
-    failures = store_test_failures(warehouse, models)
-    return warehouse.replace_table(TEST_REPORT, summarise_failures(failures))
+def _own(models: Models) -> Sequence[DataTest]:
+    """The models' tests for the scope they were built with, whose columns lead the team table."""
+    columns = models[TEAMS].columns
+    return model_tests(scope=columns[: columns.index("team_id")])
 
 
 def build_from_envelopes(
@@ -91,30 +116,38 @@ def build_from_envelopes(
     with default_settings(envelopes.sparkSession, DOCUMENT_READS):
         write_by_month(publishable_rows(passed), processed_path)
     load_folder(warehouse, processed_path)
-    models = build_models(warehouse, scope=["competition"])
-    check_models(warehouse, models)
+    with scratch_scope():
+        models = build_models(warehouse, scope=["competition"])
+        check_models(warehouse, models)
     return models[TEAMS]
 
 
 def describe_models(warehouse: Warehouse, models: Models) -> DataFrame:
     """Control totals of each stored model, for comparing the layers with each other."""
-
-    def totals(model: TableName, key: str, goals: str, points: Column) -> DataFrame:
-        return models[model].select(
-            F.lit(model.name).alias("model"),
-            F.lit(model.layer).alias("layer"),
-            F.lit("view" if warehouse.is_view(model) else "table").alias("stored_as"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_ids"),
-            F.sum(goals).alias("goals"),
-            F.sum(points).alias("points"),
-        )
-
     awarded = F.col("home_points") + F.col("away_points")
-    described = (
-        totals(STAGED, "match_id", "total_goals", F.lit(None).cast("long")),
-        totals(RESULTS, "match_id", "total_goals", awarded),
-        totals(FACTS, "match_id", "total_goals", awarded),
-        totals(TEAMS, "team_id", "total_goals_scored", F.col("total_points")),
-    )
+    matches, teams = F.count_distinct("match_id"), F.count_distinct("team_id")
+    totals = {
+        STAGED: _totals(matches, "total_goals", F.lit(None).cast("long")),
+        RESULTS: _totals(matches, "total_goals", awarded),
+        FACTS: _totals(matches, "total_goals", awarded),
+        TEAMS: _totals(teams, "total_goals_scored", F.col("total_points")),
+    }
+    described = (rows.select(*_labels(warehouse, at), *totals[at]) for at, rows in models.items())
     return reduce(DataFrame.unionByName, described)
+
+
+def _labels(warehouse: Warehouse, model: TableName) -> list[Column]:
+    return [
+        F.lit(model.name).alias("model"),
+        F.lit(model.layer).alias("layer"),
+        F.lit("view" if warehouse.is_view(model) else "table").alias("stored_as"),
+    ]
+
+
+def _totals(distinct_ids: Column, goals: str, points: Column) -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        distinct_ids.alias("distinct_ids"),
+        F.sum(goals).alias("goals"),
+        F.sum(points).alias("points"),
+    ]

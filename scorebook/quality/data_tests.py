@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.checks import null_rows, repeated_values, unaccepted_values
 from scorebook.schemas import STATUSES
 
 TEST_NAME = ("model", "column_name", "check_name")
+CHECKS = ("unique", "not_null", "accepted_values", "relationships")
+
+_RECORDS_AT_ONCE = 10_000
 
 
 class DataTestsFailed(RuntimeError):
@@ -19,9 +21,11 @@ class DataTestsFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class DataTest:
-    """One ``unique``, ``not_null`` or ``accepted_values`` check on a column of any table.
+    """One of the ``CHECKS`` on a column of any table, or on several with commas between them.
 
-    ``record_id`` names the whole-number column that identifies the rows a ``not_null`` check finds.
+    ``not_null`` finds rows, and ``record_id`` names the whole-number column that identifies them.
+    The others skip rows with a null and find values: those repeated among the rows that agree in
+    ``within``, those not ``accepted``, or those that the table and column ``refers_to`` lacks.
     """
 
     model: str
@@ -29,67 +33,156 @@ class DataTest:
     check: str
     accepted: Sequence[object] = ()
     record_id: str | None = None
+    within: Sequence[str] = ()
+    refers_to: tuple[str, str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.check not in CHECKS:
+            raise ValueError(f"unknown check {self.check!r}")
 
     def labels(self) -> list[Column]:
         """The test's name, as the columns ``TEST_NAME``."""
         values = (self.model, self.column, self.check)
         return [F.lit(value).alias(name) for name, value in zip(TEST_NAME, values)]
 
-    def failures(self, rows: DataFrame) -> DataFrame:
-        """One record per row with a null, or per value that is repeated or not accepted."""
-        record_id, value, occurrences = F.lit(None), F.col("value"), F.col("occurrences")
-        if self.check == "unique":
-            found = repeated_values(rows, self.column)
-        elif self.check == "accepted_values":
-            found = unaccepted_values(rows, self.column, self.accepted)
-        elif self.check == "not_null":
-            found, value, occurrences = null_rows(rows, self.column), F.lit(None), F.lit(1)
-            record_id = F.col(self.record_id) if self.record_id else record_id
-        else:
-            raise ValueError(f"unknown check {self.check!r}")
-        return found.select(
-            *self.labels(),
-            record_id.cast("long").alias("record_id"),
-            value.cast("string").alias("bad_value"),
-            occurrences.cast("long").alias("occurrences"),
-        )
-
-
-MODEL_TESTS = (
-    DataTest("stg_matches", "match_id", "unique"),
-    DataTest("stg_matches", "match_id", "not_null", record_id="match_id"),
-    DataTest("stg_matches", "home_team_id", "not_null", record_id="match_id"),
-    DataTest("stg_matches", "away_team_id", "not_null", record_id="match_id"),
-    DataTest("stg_matches", "status", "accepted_values", accepted=STATUSES),
-    DataTest("dim_teams", "team_id", "unique"),
-    DataTest("dim_teams", "team_id", "not_null", record_id="team_id"),
-    DataTest("dim_teams", "total_points", "not_null", record_id="team_id"),
-    DataTest("fct_matches", "match_id", "unique"),
-    DataTest("fct_matches", "match_id", "not_null", record_id="match_id"),
-)
+
+def model_tests(scope: Sequence[str] = ()) -> tuple[DataTest, ...]:
+    """The tests of the models. A team has one row in each league that ``scope`` separates."""
+    return (
+        DataTest("stg_matches", "match_id", "unique"),
+        DataTest("stg_matches", "match_id", "not_null", record_id="match_id"),
+        DataTest("stg_matches", "home_team_id", "not_null", record_id="match_id"),
+        DataTest("stg_matches", "away_team_id", "not_null", record_id="match_id"),
+        DataTest("stg_matches", "status", "accepted_values", accepted=STATUSES),
+        DataTest("dim_teams", "team_id", "unique", within=scope),
+        DataTest("dim_teams", "team_id", "not_null", record_id="team_id"),
+        DataTest("dim_teams", "total_points", "not_null", record_id="team_id"),
+        DataTest("fct_matches", "match_id", "unique"),
+        DataTest("fct_matches", "match_id", "not_null", record_id="match_id"),
+    )
+
+
+MODEL_TESTS = model_tests()
+
+
+def findings(
+    tables: Mapping[str, DataFrame], tests: Sequence[DataTest], per: Sequence[str] = ()
+) -> DataFrame:
+    """Each test's failing ``bad_value`` or ``record_id``, with its ``occurrences``.
+
+    Every table is scanned once, for all its tests, and one aggregation counts what they found. So
+    no test can stop another. With ``per``, each value of those columns is tested on its own.
+    """
+    used = {test.model for test in tests} | {test.refers_to[0] for test in tests if test.refers_to}
+    sighted = (_sightings(name, tables[name], tests, per) for name in sorted(used))
+    counted = (
+        reduce(DataFrame.unionByName, sighted)
+        .groupBy(*per, "test", "within", "bad_value", "record_id")
+        .agg(F.count("*").alias("occurrences"), F.bool_or("counterpart").alias("has_counterpart"))
+        .withColumn("name", _names(tests)[F.col("test")])
+    )
+    return counted.where(
+        "NOT has_counterpart AND (occurrences > 1 OR name.check_name != 'unique')"
+    ).select(*per, "name.*", "record_id", "bad_value", "occurrences")
 
 
 def failing_records(
     models: Mapping[str, DataFrame], tests: Sequence[DataTest] = MODEL_TESTS
 ) -> DataFrame:
-    """The failures of all tests. They run as one query, so none can stop another."""
-    return reduce(DataFrame.unionByName, (test.failures(models[test.model]) for test in tests))
+    """The ``findings`` with one record for every row that has a null."""
+    first = F.explode(F.sequence(F.lit(1), _failures(), F.lit(_RECORDS_AT_ONCE)))
+    last = F.least(F.col("first") + _RECORDS_AT_ONCE - 1, _failures())
+    each = F.explode(F.sequence("first", last))
+    occurrences = F.when(F.col("check_name") == "not_null", 1).otherwise(F.col("occurrences"))
+    records = findings(models, tests).withColumn("first", first).withColumn("each", each)
+    return records.withColumn("occurrences", occurrences).drop("first", "each")
+
+
+def count_failures(found: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per test among the findings or failing records, its ``failures`` and ``failing_rows``."""
+    return found.groupBy(*per, *TEST_NAME).agg(
+        F.zeroifnull(F.sum(_failures())).alias("failures"),
+        F.zeroifnull(F.sum("occurrences")).alias("failing_rows"),
+    )
+
+
+def full_report(found: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """``count_failures`` with the passing tests too, and whether each has ``passed``."""
+    declared = found.sparkSession.range(1, numPartitions=1).select(F.inline(_names(tests)))
+    counted = count_failures(found.unionByName(declared, allowMissingColumns=True))
+    return counted.withColumn("passed", F.col("failures") == 0)
 
 
 def summarise_failures(failures: DataFrame, tests: Sequence[DataTest] = MODEL_TESTS) -> DataFrame:
     """One row per test, passing ones too, with its number of failing records."""
-    names = F.inline(F.array(*(F.struct(*test.labels()) for test in tests)))
-    declared = failures.sparkSession.range(1, numPartitions=1).select(names)
-    return (
-        failures.unionByName(declared, allowMissingColumns=True)
-        .groupBy(*TEST_NAME)
-        .agg(F.count("occurrences").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    return full_report(failures, tests).drop("failing_rows")
 
 
 def require_passed(report: DataFrame) -> None:
-    """Raise ``DataTestsFailed``, naming every failed test of the report."""
-    failed = report.where("NOT passed").select(*TEST_NAME, "failures").collect()
+    """Raise ``DataTestsFailed`` with every failed test, which a report's first columns name."""
+    name = report.columns[: len(TEST_NAME)]
+    failed = report.where("NOT passed").select(*name, "failures").collect()
     if failed:
         raise DataTestsFailed("; ".join("{}.{} {}: {}".format(*row) for row in sorted(failed)))
+
+
+def _failures() -> Column:
+    """How many failures a finding stands for: each of its rows, or its one value."""
+    return F.expr("if(check_name = 'not_null', occurrences, bigint(occurrences > 0))")
+
+
+def _names(tests: Sequence[DataTest]) -> Column:
+    return F.array(*(F.struct(*test.labels()) for test in tests))
+
+
+def _sightings(
+    table: str, rows: DataFrame, tests: Sequence[DataTest], per: Sequence[str]
+) -> DataFrame:
+    """A row for each row and test that it may fail, or in which it is another's counterpart."""
+    sightings = []
+    for number, test in enumerate(tests):
+        if test.model == table:
+            suspect = _is_suspect(test, rows)
+            sightings.append(_sighting(number, suspect, test.column, test.within, test.record_id))
+        if test.refers_to and test.refers_to[0] == table:
+            column = test.refers_to[1]
+            sightings.append(_sighting(number, ~_has_null(column), column, counterpart=True))
+    return rows.select(*per, F.inline(F.array(*sightings))).where(F.isnotnull("test"))
+
+
+def _is_suspect(test: DataTest, rows: DataFrame) -> Column:
+    if test.check == "not_null":
+        return _has_null(test.column)
+    if test.check != "accepted_values":
+        return ~_has_null(test.column)
+    kind = rows.select(test.column).schema[0].dataType
+    listed = F.col(test.column).isin([F.lit(value).try_cast(kind) for value in test.accepted])
+    return ~_has_null(test.column) & ~listed.eqNullSafe(True)
+
+
+def _sighting(
+    number: int,
+    happens: Column,
+    column: str,
+    within: Sequence[str] = (),
+    record_id: str | None = None,
+    counterpart: bool = False,
+) -> Column:
+    fields = {
+        "test": F.lit(number),
+        "within": _as_text(within),
+        "bad_value": _as_text(column.split(",")),
+        "record_id": (F.col(record_id) if record_id else F.lit(None)).cast("long"),
+        "counterpart": F.lit(counterpart),
+    }
+    return F.when(happens, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+
+def _has_null(column: str) -> Column:
+    return reduce(lambda either, other: either | other, map(F.isnull, column.split(",")))
+
+
+def _as_text(columns: Sequence[str]) -> Column:
+    """The columns' values as one text that differs whenever they do."""
+    texts = [F.col(name).cast("string") for name in columns] or [F.lit(None).cast("string")]
+    return texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))

@@ -1,13 +1,17 @@
 """Checks and audits on a folder of input tables."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.marts.queries import current_matches
 from scorebook.operators import checks
 from scorebook.quality import audits
+from scorebook.quality.data_tests import findings, full_report
+from scorebook.quality.declarations import FEED_TESTS, read_tests
 from scorebook.quality.reconciliation import reconcile_standings
 from scorebook.schemas import STATUSES
-from scorebook.sources.tables import read_table
+from scorebook.sources.tables import FolderTables, read_table
 
 
 def check_unique(spark: SparkSession, data_dir: str, column: str = "match_id") -> DataFrame:
@@ -25,6 +29,16 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unaccepted_values(read_table(spark, data_dir, "raw_matches"), "status", STATUSES)
 
 
+def declared_data_tests(
+    spark: SparkSession, data_dir: str, declaration: str | Path = FEED_TESTS
+) -> DataFrame:
+    """The outcome of each data test that a file declares on the folder's tables."""
+    tables = FolderTables(spark, data_dir)
+    tests = read_tests(declaration, tables)
+    report = full_report(findings(tables, tests), tests)
+    return report.withColumnsRenamed({"model": "table_name", "column_name": "column_names"})
+
+
 def score_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished matches whose scores, result or teams contradict each other."""
     return audits.score_contradictions(current_matches(spark, data_dir))

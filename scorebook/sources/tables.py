@@ -1,10 +1,12 @@
 """The input tables, as batches or streams, and plain Parquet outputs."""
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.schemas import TABLES
-from scorebook.storage import escape_glob, is_folder, join_path
+from scorebook.storage import escape_glob, find_paths, is_folder, join_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +19,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+class FolderTables(Mapping[str, DataFrame]):
+    """All tables of a data folder by name, ours or not. A table is opened when it is asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark, self._data_dir = spark, data_dir
+        paths = find_paths(spark, data_dir, "*.parquet")
+        self._names = [path.rpartition("/")[2].removesuffix(".parquet") for path in paths]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name in TABLES:
+            return read_table(self._spark, self._data_dir, name)
+        return self._spark.read.parquet(table_path(self._data_dir, name))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30
 ) -> DataFrame:

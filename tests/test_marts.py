@@ -3,15 +3,18 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from scorebook.marts.results import match_facts, match_results
-from scorebook.marts.staging import latest_rows, stage_matches
+from scorebook.marts.staging import cast_staged, latest_rows, recency_key, stage_matches
 from scorebook.marts.teams import in_table_order, ranked_teams
 from scorebook.plans import build_models
 from scorebook.quality.data_tests import (
     DataTest,
     DataTestsFailed,
     failing_records,
+    findings,
+    full_report,
     require_passed,
     summarise_failures,
 )
@@ -87,6 +90,21 @@ def test_data_tests_work_on_any_table(spark):
     assert rows(report, "check_name", "failures") == expected
 
 
+def test_combined_values_and_counterparts_skip_nulls(spark):
+    pairs = [("a,b", "c"), ("a", "b,c"), ("a", "b,c"), ("c", None), ("c", None), (None, "x")]
+    tests = [
+        DataTest("pairs", "one,two", "unique"),
+        DataTest("pairs", "two", "relationships", refers_to=("pairs", "one")),
+        DataTest("many", "nothing", "not_null"),
+    ]
+    many = spark.range(25_000).selectExpr("string(NULL) AS nothing")
+    tables = {"pairs": spark.createDataFrame(pairs, ["one", "two"]), "many": many}
+    expected = [("not_null", 25_000, 25_000), ("relationships", 2, 3), ("unique", 1, 2)]
+    for found in (findings(tables, tests), failing_records(tables, tests)):
+        assert rows(full_report(found, tests), "check_name", "failures", "failing_rows") == expected
+    assert failing_records(tables, tests).count() == 25_003
+
+
 def test_a_scope_ranks_each_competition_on_its_own(spark):
     other = [match(1, 8, 9, competition="CUP"), match(2, 9, 8, (0, 1), competition="CUP")]
     results = match_results(stage_matches(frame(spark, small_league() + other), ["competition"]))
@@ -119,6 +137,15 @@ def test_an_unreadable_ingestion_time_is_the_oldest(spark):
     assert rows(staged, "match_id", "home_score", "undated") == [(1, 3, False), (2, 1, True)]
 
 
+def test_batch_and_stream_agree_on_which_ingestion_times_are_unreadable(spark):
+    texts = ["2027", "2026-01-06", "2026-01-06T09:00:00Z", "2026-01-06T09:00:00+05:00"]
+    sound = [match(key, score=(3, 0)) for key in range(len(texts))]
+    loaded = frame(spark, sound + [match(key, ingested_at=text) for key, text in enumerate(texts)])
+    streamed = loaded.groupBy("match_id").agg(F.min(recency_key(loaded.columns)).alias("newest"))
+    assert_same(stage_matches(loaded), stage_matches(frame(spark, sound)))
+    assert_same(cast_staged(streamed.select("newest.*")), stage_matches(loaded))
+
+
 def test_a_stopped_build_completes_and_the_view_follows_reloads(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.replace_table(LOAD_TABLE, frame(spark, small_league()))
