@@ -1,39 +1,58 @@
 """Knockout cups, where a league table says little."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import LEAGUE_TEAM, sides
-from scorebook.functions.conditions import is_finished, is_league_stage, is_open
+from scorebook.functions.conditions import is_league_stage, is_open
+from scorebook.operators.groups import look_up
+from scorebook.schemas import LEAGUE
+from scorebook.storage import materialize
 
+# How many teams a round has. LAST_16 and its like say so, and all others come before these.
+ROUND_SIZES = {"FINAL": 2, "SEMI_FINALS": 4, "QUARTER_FINALS": 8}
+EARLY_ROUND = 2**31 - 1
 
-def cup_runs(matches: DataFrame, final_stage: str = "FINAL") -> DataFrame:
-    """How far each team got in each cup, whom it met last, and whether it is still in.
 
-    A tie that is won with a level score went to a shoot-out. A team that won its last tie is ALIVE
-    even before the next one is drawn; if that tie has no winner, its run is UNDECIDED.
+def cup_runs(matches: DataFrame) -> DataFrame:
+    """The furthest round of each team in each cup, whom it met there, and whether it is still in.
+
+    Rounds are ordered by name, since kick-offs move or go missing. An awarded tie counts as played,
+    and one that is won with a level score went to a shoot-out.
+
+    A team is ELIMINATED if it lost its last tie, if another has won the cup, or if a later round is
+    fully drawn without it. Otherwise it is ALIVE if it won that tie or has yet to finish it. After
+    a tie that was cancelled or has no winner it is UNDECIDED, until a later round is drawn.
     """
-    won = is_finished() & (F.col("result") == "WIN")
-    tie = F.struct("match_timestamp", "match_id", "result", "stage", "opponent_id")
-    runs = (
-        sides(matches.where(~is_league_stage() & (is_finished() | is_open())))
-        .groupBy(*LEAGUE_TEAM)
-        .agg(
-            F.count_if(is_finished()).alias("played"),
-            F.count_if(won).alias("won"),
-            F.count_if(won & (F.col("home_score") == F.col("away_score"))).alias("shootout_wins"),
-            F.bool_or(is_open()).alias("has_open_tie"),
-            F.max(F.when(is_finished(), tie)).alias("last"),
+    status = F.upper(F.trim("status"))
+    ties = materialize(
+        sides(matches.where(~is_league_stage())).select(
+            *LEAGUE_TEAM,
+            _round_size().alias("size"),
+            status.isin("FINISHED", "AWARDED").eqNullSafe(True).alias("over"),
+            is_open().eqNullSafe(True).alias("open"),
+            ((status == "FINISHED") & (F.col("home_score") == F.col("away_score"))).alias("level"),
+            *("match_timestamp", "match_id", "result", "stage", "opponent_id"),
         )
     )
-    won_last = F.col("last.result") == "WIN"
+    tie = ("over", "open", "match_timestamp", "match_id", "result", "stage", "opponent_id", "size")
+    runs = ties.groupBy(*LEAGUE_TEAM).agg(
+        F.expr("count_if(over) AS played"),
+        F.expr("count_if(over AND result = 'WIN') AS won"),
+        F.expr("count_if(level AND result = 'WIN') AS shootout_wins"),
+        F.max(F.struct(-F.col("size"), *tie)).alias("last"),
+    )
+
+    won, lost = (F.col("last.over") & (F.col("last.result") == end) for end in ("WIN", "LOSS"))
+    size = F.col("last.size")
     outcome = (
-        F.when(won_last & (F.col("last.stage") == final_stage), "WINNER")
-        .when(won_last | F.col("has_open_tie"), "ALIVE")
-        .when(F.col("last.result") == "LOSS", "ELIMINATED")
+        F.when(won & (size == ROUND_SIZES["FINAL"]), "WINNER")
+        .when(lost | F.col("has_winner") | (F.col("last_full_round") < size), "ELIMINATED")
+        .when(won | F.col("last.open"), "ALIVE")
+        .when(F.col("last_drawn_round") < size, "ELIMINATED")
         .otherwise("UNDECIDED")
     )
-    return runs.select(
+    return look_up(runs, _progress(ties), LEAGUE).select(
         *LEAGUE_TEAM,
         "played",
         "won",
@@ -42,3 +61,22 @@ def cup_runs(matches: DataFrame, final_stage: str = "FINAL") -> DataFrame:
         F.col("last.opponent_id").alias("last_opponent_id"),
         outcome.alias("outcome"),
     )
+
+
+def _round_size() -> Column:
+    named = (F.when(F.col("stage") == stage, size) for stage, size in ROUND_SIZES.items())
+    numbered = F.regexp_extract("stage", r"^LAST_(\d+)\z", 1).try_cast("int")
+    return F.coalesce(*named, numbered, F.lit(EARLY_ROUND))
+
+
+def _progress(ties: DataFrame) -> DataFrame:
+    """Whether each cup is won, and the sizes of its last rounds with any team and with all."""
+    wins_final = F.expr(f"over AND result <=> 'WIN' AND size = {ROUND_SIZES['FINAL']}")
+    rounds = ties.groupBy(*LEAGUE, "size").agg(
+        F.count_distinct("team_id").alias("teams"), F.bool_or(wins_final).alias("has_winner")
+    )
+    return rounds.groupBy(*LEAGUE).agg(
+        F.bool_or("has_winner").alias("has_winner"),
+        F.min("size").alias("last_drawn_round"),
+        F.expr("min(if(teams >= size, size, NULL)) AS last_full_round"),
+    )

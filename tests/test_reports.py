@@ -10,6 +10,7 @@ from scorebook.analytics.scoring import calendar_rollup
 from scorebook.history.snapshots import change_feed, vanished_matches
 from scorebook.identity.names import club_table
 from scorebook.ingest.cleaning import with_season
+from scorebook.marts.queries import current_matches
 from scorebook.monitoring.accounting import account_for_responses
 from scorebook.plans.queries import daily_ingest
 from scorebook.plans.reports import REPORTS, publish_reports
@@ -38,6 +39,45 @@ def test_a_cup_has_a_winner_and_a_level_win_is_a_shootout(spark):
     assert outcomes(final) == sorted([*beaten, (2, "WINNER", 1, 3), (3, "ELIMINATED", 0, 2)])
 
 
+@pytest.mark.parametrize("kickoff", [day(-7), None], ids=["moved", "unknown"])
+def test_the_final_is_the_last_round_whenever_it_kicks_off(spark, kickoff):
+    ties = [
+        match(1, 1, 2, stage="SEMI_FINALS"),
+        match(2, 3, 4, None, stage="SEMI_FINALS"),
+        match(3, 3, 1, kickoff=kickoff, stage="FINAL"),
+    ]
+    assert rows(cup_runs(frame(spark, ties)), "team_id", "last_stage", "outcome") == [
+        (1, "FINAL", "ELIMINATED"),
+        (2, "SEMI_FINALS", "ELIMINATED"),
+        (3, "FINAL", "WINNER"),
+        (4, "SEMI_FINALS", "ELIMINATED"),
+    ]
+
+
+def test_an_awarded_tie_has_a_loser_and_a_cancelled_one_once_the_cup_moves_on(spark):
+    ties = [
+        *(match(team, team, None, stage="LAST_16") for team in (1, 2, 3, 4)),
+        match(5, 1, 2, (0, 0), winner="HOME_TEAM", stage="QUARTER_FINALS", status="AWARDED"),
+        match(6, 3, 4, None, stage="QUARTER_FINALS", status="CANCELLED"),
+    ]
+
+    def outcomes(*later):
+        found = rows(cup_runs(frame(spark, [*ties, *later])), "team_id", "shootout_wins", "outcome")
+        assert not any(shootouts for _, shootouts, _ in found)
+        return [outcome for *_, outcome in found]
+
+    assert outcomes() == ["ALIVE", "ELIMINATED", "UNDECIDED", "UNDECIDED"]
+    drawn = match(7, 3, None, None, stage="SEMI_FINALS")
+    assert outcomes(drawn) == ["ALIVE", "ELIMINATED", "ALIVE", "ELIMINATED"]
+
+
+def test_nobody_is_left_in_a_cup_that_has_been_won(spark, data_root):
+    runs = cup_runs(current_matches(spark, str(data_root / "sf0.1")))
+    found = rows(runs, "outcome", "competition", "season")
+    won = {tuple(cup) for outcome, *cup in found if outcome == "WINNER"}
+    assert {outcome for outcome, *cup in found if tuple(cup) in won} == {"WINNER", "ELIMINATED"}
+
+
 def test_divisions_of_one_competition_have_their_own_leaders(spark):
     upper = [match(number, 1, 2, stage="DIVISION_1") for number in (1, 2)]
     others = [match(3, 3, 4, stage="DIVISION_2"), match(4, 4, 1, stage="FINAL")]
