@@ -23,5 +23,5 @@ def club_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def club_succession_linking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clubs that returned in the next season under a new id, renamed or not."""
+    """Clubs that returned in the next season under a new id and a new name."""
     return succession.link_successors(current_matches(spark, data_dir))

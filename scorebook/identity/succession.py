@@ -1,6 +1,6 @@
 """Clubs that came back in the next season under a new id and a new name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import sides
@@ -8,35 +8,40 @@ from scorebook.functions.conditions import has_two_teams, is_league_stage
 from scorebook.identity.names import normal_name
 from scorebook.operators.groups import look_up
 from scorebook.operators.ranking import first_per_group
-from scorebook.storage import materialize
+from scorebook.storage import materialize, scratch_scope
 
 # How much each kind of likeness, itself between 0 and 1, adds to the score of a link.
 WEIGHTS = {"name_similarity": 0.6, "opponent_overlap": 0.25, "league_overlap": 0.15}
 
+# Words that say what kind of club it is and not which one, however rare they are in some data.
+CLUB_WORDS = ("afc", "athletic", "cf", "city", "club", "fc", "rovers", "sc", "town", "united")
+CLUB_WORD_WEIGHT = 0.1
+
 _PAIR = ["season", "old_team_id", "new_team_id"]
+_IDS_PER_BLOCK = 256
 
 
-def link_successors(matches: DataFrame, min_score: float = 0.35) -> DataFrame:
+def link_successors(
+    matches: DataFrame, min_score: float = 0.35, min_name_similarity: float = 0.2
+) -> DataFrame:
     """Link each id that first appears in ``season`` to at most one that ended the season before.
 
     An id is described by its traits in the season next to the change: the words of its name, its
-    opponents and its leagues. Two ids are a candidate if some trait, or some word within one
-    competition, belongs to just these two among all that ended and began then. Each trait thus
-    proposes one pair at most, however common it is. Candidates are scored on all their traits,
-    and a link is made where both ids prefer each other. ``renamed`` tells a new name from a mere
-    new id.
+    opponents and its leagues. Whoever takes a leaver's place has its opponents and league, so the
+    names must be alike too. Every such pair is scored, and a link is made where both ids prefer
+    each other. A club that kept its name is left out, but no other can be linked to its ids.
     """
-    traits = _traits_at_changes(matches)
-    scored = materialize(_score(_candidates(traits), traits).where(F.col("score") >= min_score))
-    best_for_old = first_per_group(scored, ["old_team_id"], [F.desc("score"), "new_team_id"])
-    best_for_new = first_per_group(scored, ["new_team_id"], [F.desc("score"), "old_team_id"])
-    return best_for_old.join(best_for_new.select(*_PAIR), _PAIR, "left_semi").select(
-        *_PAIR,
-        "old_team_name",
-        "new_team_name",
-        F.expr("old_team_name IS DISTINCT FROM new_team_name AS renamed"),
-        *WEIGHTS,
-        "score",
+    with scratch_scope() as keep:
+        traits = _traits_at_changes(matches)
+        scored = _score(materialize(_candidates(traits, min_name_similarity)), traits)
+        alike = scored.where(F.col("name_similarity") >= min_name_similarity)
+        links = keep(alike.where(F.col("score") >= min_score))
+    best_for_old = first_per_group(links, ["old_team_id"], [F.desc("score"), "new_team_id"])
+    best_for_new = first_per_group(links, ["new_team_id"], [F.desc("score"), "old_team_id"])
+    return (
+        best_for_old.join(best_for_new.select(*_PAIR), _PAIR, "left_semi")
+        .where("old_team_name != new_team_name")
+        .select(*_PAIR, "old_team_name", "new_team_name", *WEIGHTS, "score")
     )
 
 
@@ -91,16 +96,36 @@ def _word_weights(careers: DataFrame) -> DataFrame:
     """A word that two ids carry weighs 1; one that many carry, such as FC, next to nothing."""
     words = F.explode(_words(F.concat_ws(" ", "first_name", "last_name"))).alias("trait")
     bearers = careers.select(words).groupBy("trait").count()
-    return bearers.selectExpr("'word' AS kind", "trait", "least(1D, 2 / count) AS weight")
+    most = F.when(F.col("trait").isin(*CLUB_WORDS), CLUB_WORD_WEIGHT).otherwise(1.0)
+    weight = F.least(most, 2 / F.col("count"))
+    return bearers.select(F.lit("word").alias("kind"), "trait", weight.alias("weight"))
+
 
+def _candidates(traits: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs whose names can reach ``min_similarity``, by a prefix filter that loses none.
 
-def _candidates(traits: DataFrame) -> DataFrame:
-    def only(role: str) -> Column:
-        holder = F.when(F.col("role") == role, F.col("team_id"))
-        return F.when(F.count(holder) == 1, F.max(holder)).alias(f"{role}_team_id")
+    The lightest words of a name that together stay below that share of it cannot make a pair on
+    their own, so the lighter name of a pair has one of its other words in the heavier name.
+    """
+    name = Window.partitionBy("season", "role", "team_id")
+    up_to_word = F.sum("weight").over(name.orderBy("weight", "trait"))
+    telling = up_to_word / F.sum("weight").over(name) > min_similarity - 1e-9
+    words = materialize(traits.where("kind = 'word'").withColumn("telling", telling))
+
+    def pairs(lighter: str, heavier: str) -> DataFrame:
+        # The seekers of a word that many ids have are split into blocks; none is left out.
+        word = ["season", "trait"]
+        seekers = words.where(F.col("telling") & (F.col("role") == lighter))
+        sizes = seekers.groupBy(*word).agg(F.ceil(F.count("*") / _IDS_PER_BLOCK).alias("blocks"))
+        dealt = look_up(seekers, sizes, word).selectExpr(
+            *word, f"team_id AS {lighter}_team_id", "pmod(xxhash64(team_id), blocks) AS block"
+        )
+        holders = look_up(words.where(F.col("role") == heavier), sizes, word).selectExpr(
+            *word, f"team_id AS {heavier}_team_id", "explode(sequence(0, blocks - 1)) AS block"
+        )
+        return dealt.join(holders, [*word, "block"]).select(*_PAIR)
 
-    proposed = traits.groupBy("season", "kind", "trait").agg(only("old"), only("new"))
-    return proposed.select(*_PAIR).dropna().distinct()
+    return pairs("old", "new").union(pairs("new", "old")).distinct()
 
 
 def _score(candidates: DataFrame, traits: DataFrame) -> DataFrame:

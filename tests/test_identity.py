@@ -30,11 +30,15 @@ def test_shared_names_chain_through_renames_but_not_across_competitions(spark):
     assert clubs == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7}
 
 
-def test_a_renamed_club_is_linked_and_a_stranger_is_not(spark):
+def test_renamed_clubs_are_linked_even_if_they_share_words_and_a_stranger_is_not(spark):
     staying = {number: f"Place{number} FC" for number in range(1, 7)}
+    alike = [f"{town} {kind}" for town in ("Oakham", "Pinefield") for kind in ("Town", "Rovers")]
+    leaving = dict(enumerate([*alike, "Elmstead City", "Larch FC", "Hazel Town"], 20))
+    renamed = [f"{name} AFC" for name in alike]
+    arriving = dict(enumerate([*renamed, "Brightway Elmstead", "LARCH  FC", "Rowan Town"], 30))
     seasons = {
-        ("PL", 2024): staying | {20: "Oakham Town", 21: "Pinefield FC"},
-        ("PL", 2025): staying | {30: "Brightway Oakham", 31: "PINEFIELD  FC"},
+        ("PL", 2024): staying | leaving,
+        ("PL", 2025): staying | arriving | {37: "Larch Vale"},
         ("FAR", 2024): {40: "Ash FC", 41: "Yew FC"},
         ("AWAY", 2025): {50: "Fir FC", 51: None},
     }
@@ -44,8 +48,8 @@ def test_a_renamed_club_is_linked_and_a_stranger_is_not(spark):
         for (competition, season), clubs in seasons.items()
         for home, away in permutations(clubs, 2)
     ]
-    links = rows(link_successors(frame(spark, loaded)), "old_team_id", "new_team_id", "renamed")
-    assert links == [(20, 30, True), (21, 31, False)]
+    links = rows(link_successors(frame(spark, loaded)), "old_team_id", "new_team_id")
+    assert links == [(old, old + 10) for old in range(20, 25)]
 
 
 def test_clubs_given_a_new_identity_are_found_again(spark, data_root):
