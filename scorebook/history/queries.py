@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.history import snapshots, versions
+from scorebook.history import snapshots, standings, versions
+from scorebook.marts.queries import current_matches
 from scorebook.sources.tables import read_table, replace_parquet
 from scorebook.storage import scratch_folder
 
@@ -47,3 +48,9 @@ def league_table_as_of(
 ) -> DataFrame:
     """The league tables as they were known at the start of some past days."""
     return snapshots.tables_as_of(read_table(spark, data_dir, "raw_matches"), days)
+
+
+def standings_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result with both sides' places in the provider's standings before it."""
+    documents = read_table(spark, data_dir, "standings_docs")
+    return standings.places_at_kickoff(current_matches(spark, data_dir), documents)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import LEAGUE_TEAM, add_up, played_sides, rank_league
 from scorebook.functions.conditions import is_finished
 from scorebook.functions.times import ingestion_time, utc_midnight
-from scorebook.history.versions import STATE, match_versions
+from scorebook.history.versions import STATE, over_versions
 from scorebook.marts.staging import identified, latest_rows
 from scorebook.operators.sequences import Timeline, lay_out
 from scorebook.schemas import LEAGUE
@@ -25,8 +25,11 @@ def change_feed(loaded: DataFrame) -> DataFrame:
     it was added where it skipped its league's previous snapshot, and removed where it skips the
     next. A large snapshot is thus spread over all tasks.
     """
-    versions, timeline = match_versions(loaded, within=LEAGUE)
-    listings = timeline.look_around(versions, 1, _neighbouring_listings)
+    listings = over_versions(
+        loaded,
+        lambda versions, timeline: timeline.look_around(versions, 1, _neighbouring_listings),
+        within=LEAGUE,
+    )
     snapshots, of_league = _snapshots(loaded)
     snapshots = materialize(of_league.look_around(snapshots, 1, _neighbouring_snapshots))
 

@@ -1,6 +1,6 @@
 """Each match's versions in order, and the changes between them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from scorebook.functions.conditions import has_kickoff, is_finished
 from scorebook.functions.results import mirrored, points_for
 from scorebook.functions.times import ingestion_time, seconds_between, utc_date
 from scorebook.marts.staging import identified, latest_rows
+from scorebook.operators.groups import broadcast_if_few
 from scorebook.operators.sequences import Timeline, hot_keys, lay_out
 from scorebook.schemas import LEAGUE
+from scorebook.storage import materialize_measured
 
 # The columns whose change makes a new state of a match.
 STATE = (
@@ -24,24 +26,45 @@ STATE = (
 )
 
 
-def match_versions(loaded: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, Timeline]:
-    """One row per match and ingestion time ``seen_at``, and the timeline that orders them.
+def over_versions(
+    loaded: DataFrame, step: Callable[[DataFrame, Timeline], DataFrame], within: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``step`` to one row per match and ingestion time ``seen_at``, and their timeline.
 
-    Nearly every loaded row is a version, so each shuffle moves about the whole table. The ids are
-    therefore counted first. If no match is hot, one shuffle by match serves all later steps;
-    otherwise repeats are dropped before the shuffle, and what is still hot then is sliced.
+    Nearly every loaded row is a version, so each shuffle moves about the whole table. One shuffle
+    by match therefore serves the whole step. Only hot matches go another way, on which repeats are
+    dropped before the shuffle and what is still hot then is sliced.
     """
     timed = identified(loaded).withColumn("seen_at", ingestion_time())
-    keys, version = ["match_id", *within], [*within, "seen_at"]
-    if hot_keys(timed, ["match_id"]).isEmpty():
-        return latest_rows(timed.repartition("match_id"), version), Timeline(keys, ["seen_at"])
-    needed = ("match_id", "seen_at", *LEAGUE, *STATE, "home_result")
-    return lay_out(latest_rows(timed, version).select(*needed), keys, ["seen_at"])
+    keys, order = ["match_id", *within], ["seen_at"]
+
+    def versions(rows: DataFrame) -> DataFrame:
+        newest = latest_rows(rows, [*within, "seen_at"])
+        return newest.select("match_id", "seen_at", *LEAGUE, *STATE, "home_result")
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        return step(versions(rows.repartition("match_id")), Timeline(keys, order))
+
+    hot, found = materialize_measured(hot_keys(timed, ["match_id"]), ids=F.count("*"))
+    if not found["ids"]:
+        return in_one_shuffle(timed)
+    hot = broadcast_if_few(hot, found["ids"])
+    sliced = lay_out(versions(timed.join(hot, "match_id", "left_semi")), keys, order)
+    usual = in_one_shuffle(timed.join(hot, "match_id", "left_anti"))
+    return usual.unionByName(step(*sliced).select(*usual.columns))
+
+
+def with_previous_version(loaded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every version with ``previous``, a struct of the ``columns`` of the one before it."""
+    return over_versions(loaded, lambda rows, timeline: timeline.with_previous(rows, columns))
 
 
 def state_periods(loaded: DataFrame) -> DataFrame:
     """The periods in which each match kept one state; a state that returns starts a new one."""
-    versions, timeline = match_versions(loaded)
+    return over_versions(loaded, _periods)
+
+
+def _periods(versions: DataFrame, timeline: Timeline) -> DataFrame:
     state = F.struct(*STATE)
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
@@ -65,8 +88,7 @@ def state_periods(loaded: DataFrame) -> DataFrame:
 def result_corrections(loaded: DataFrame) -> DataFrame:
     """The versions that changed or withdrew a finished result, with the points that moved."""
     outcome = ("status", "home_score", "away_score", "home_result")
-    versions, timeline = match_versions(loaded)
-    changed = timeline.with_previous(versions, outcome).where(
+    changed = with_previous_version(loaded, outcome).where(
         (F.col("previous.status") == "FINISHED") & (F.col("previous") != F.struct(*outcome))
     )
     new, old = F.when(is_finished(), F.col("home_result")), F.col("previous.home_result")
@@ -90,10 +112,9 @@ def result_corrections(loaded: DataFrame) -> DataFrame:
 
 def status_transitions(loaded: DataFrame) -> DataFrame:
     """How often matches of each competition went from one status to another; null is a status."""
-    versions, timeline = match_versions(loaded)
     leaving = Window.partitionBy("competition", "from_status")
     return (
-        timeline.with_previous(versions, ["status"])
+        with_previous_version(loaded, ["status"])
         .where("previous IS NOT NULL AND previous.status IS DISTINCT FROM status")
         .withColumns({"from_status": F.col("previous.status"), "to_status": F.col("status")})
         .groupBy("competition", "from_status", "to_status")
@@ -104,10 +125,11 @@ def status_transitions(loaded: DataFrame) -> DataFrame:
 
 def reschedules(loaded: DataFrame) -> DataFrame:
     """The matches whose kick-off ever moved, and whether it ended up in another month's folder."""
-    versions, timeline = match_versions(loaded)
-    moves = timeline.with_previous(versions.where(has_kickoff()), ["match_timestamp"]).where(
-        "previous.match_timestamp != match_timestamp"
-    )
+
+    def dated(versions: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_previous(versions.where(has_kickoff()), ["match_timestamp"])
+
+    moves = over_versions(loaded, dated).where("previous.match_timestamp != match_timestamp")
     first, last = "first_kickoff", "last_kickoff"
     changed_month = F.trunc(utc_date(first), "month") != F.trunc(utc_date(last), "month")
     return (
