@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from scorebook.analytics.appearances import sides
 from scorebook.functions.conditions import has_kickoff, has_sound_score, has_two_teams, is_finished
 from scorebook.models.outcomes import MODEL_INPUT, kicked_off_before
+from scorebook.operators.groups import look_up
 from scorebook.sources.tables import replace_parquet
-from scorebook.storage import join_path, materialize
+from scorebook.storage import join_path, materialize, materialize_measured, scratch_scope
 
 # Every team starts with this many goals both expected and seen, which pulls its factors to 1.
 PRIOR_GOALS = 20
 
 
-def train_goal_rates(matches: DataFrame, model_path: str, sweeps: int = 2) -> None:
-    """Fit attack and defence in turn on the scored matches, and store them with the averages."""
+def train_goal_rates(
+    matches: DataFrame, model_path: str, tolerance: float = 1e-3, max_sweeps: int = 200
+) -> None:
+    """Fit attack and defence on the scored matches, and store them with the averages.
+
+    They are fitted in turn until a sweep changes no defence by more than ``tolerance`` of itself.
+    """
     scored = matches.where(is_finished() & has_two_teams() & has_sound_score())
     # One more match with a goal for each side keeps the averages above 0.
     rates = (
@@ -33,18 +39,30 @@ def train_goal_rates(matches: DataFrame, model_path: str, sweeps: int = 2) -> No
         F.when(F.col("at_home"), average.home).otherwise(average.away).alias("usual"),
     )
 
-    def refit(factor: str, rows: DataFrame, given: str) -> DataFrame:
-        seen, expected = F.sum("goals_for"), F.sum(F.col("usual") * F.col(given))
-        ratio = (seen + PRIOR_GOALS) / (expected + PRIOR_GOALS)
-        return materialize(rows.groupBy(f"{factor}_id").agg(ratio.alias(factor)))
+    def best_given(other: str) -> Column:
+        seen, expected = F.sum("goals_for"), F.sum(F.col("usual") * F.col(other))
+        return (seen + PRIOR_GOALS) / (expected + PRIOR_GOALS)
+
+    def attack_against(defended: DataFrame) -> DataFrame:
+        return defended.groupBy("attack_id").agg(best_given("defence").alias("attack"))
 
     defended = pairings.withColumn("defence", F.lit(1.0))
-    for _ in range(sweeps):
-        attack = refit("attack", defended, "defence")
-        defence = refit("defence", pairings.join(attack, "attack_id"), "attack")
-        defended = pairings.join(defence, "defence_id")
-    strengths = attack.toDF("team_id", "attack").join(defence.toDF("team_id", "defence"), "team_id")
-    replace_parquet(strengths, join_path(model_path, "strengths"))
+    with scratch_scope():
+        for _ in range(max_sweeps):
+            defence, found = materialize_measured(
+                look_up(defended, attack_against(defended), ["attack_id"])
+                .groupBy("defence_id")
+                .agg(best_given("attack").alias("defence"), F.max("defence").alias("before")),
+                change=F.zeroifnull(F.max(F.abs(F.col("defence") / F.col("before") - 1))),
+            )
+            defended = pairings.join(defence.drop("before"), "defence_id")
+            if found["change"] <= tolerance:
+                break
+        else:
+            raise ArithmeticError(f"no convergence to {tolerance} within {max_sweeps} sweeps")
+        attack = attack_against(defended).toDF("team_id", "attack")
+        strengths = attack.join(defence.selectExpr("defence_id AS team_id", "defence"), "team_id")
+        replace_parquet(strengths, join_path(model_path, "strengths"))
 
 
 def expected_goals(fixtures: DataFrame, model_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ What a model learns is stored at ``path``, by default in a fresh scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.marts.queries import current_matches
-from scorebook.models import calibration, forecast, goals, outcomes, styles
+from scorebook.models import calibration, forecast, goals, odds, outcomes, styles
 from scorebook.storage import scratch_folder
 
 TRAINING_ENDS = "2025-07-01"
@@ -55,6 +55,11 @@ def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.project_final_points(current_matches(spark, data_dir))
 
 
+def final_position_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's chance of each final position in the divisions that are still in play."""
+    return odds.position_odds(current_matches(spark, data_dir))
+
+
 def similar_team_seasons(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For every team's season, the most similar seasons of other teams."""
     return styles.similar_seasons(styles.season_profiles(current_matches(spark, data_dir)), count)

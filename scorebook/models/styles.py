@@ -16,6 +16,8 @@ from scorebook.storage import materialize_measured
 
 FEATURES = ("scored_rate", "conceded_rate", "win_share", "draw_share")
 
+MAX_ITERATIONS = 500
+
 
 def season_profiles(matches: DataFrame, min_matches: int = 5) -> DataFrame:
     """The four features of every team's league season that has enough scored matches."""
@@ -68,12 +70,17 @@ def cluster_styles(
 
 
 def _best_of_restarts(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
-    """One run can stall in a poor optimum, so several run side by side and the tightest wins."""
+    """One run can stall in a poor optimum, so several run side by side and the tightest wins.
+
+    A run ends when no centre moves by more than a hundredth of a standard deviation.
+    """
 
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
         # One seeding step per cluster finds enough centres even where outliers hide the rest.
-        learner = KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="count")
-        model = learner.setPredictionCol("cluster_id").fit(points)
+        learner = KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="count", tol=0.01)
+        model = learner.setPredictionCol("cluster_id").setMaxIter(MAX_ITERATIONS).fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise ArithmeticError(f"k-means did not settle within {MAX_ITERATIONS} iterations")
         empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return empty, model.summary.trainingCost, model
 

@@ -1,5 +1,7 @@
 """The models' accuracy on matches they have not seen, and that they cannot see ahead."""
 
+from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -9,10 +11,10 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.conditions import is_dated_result
 from scorebook.marts.queries import current_matches
-from scorebook.models import queries
+from scorebook.models import odds, queries
 from scorebook.models.calibration import reliability_table
 from scorebook.models.forecast import backtest_final_points, project_final_points
-from scorebook.models.goals import forecast_goals
+from scorebook.models.goals import PRIOR_GOALS, forecast_goals, train_goal_rates
 from scorebook.models.outcomes import (
     AT_HALF_TIME,
     CHANCES,
@@ -169,6 +171,50 @@ def test_goals_and_forecasts_ignore_all_results_after_the_cutoff(spark, tmp_path
     assert np.allclose(predictions(season(spark, 100)), predictions(season(spark, 60)))
 
 
+def test_goal_rates_are_fitted_until_they_settle_or_not_at_all(spark, tmp_path):
+    routs = [match(key, score=(4, 0)) for key in range(9)]
+    matches = frame(spark, [*routs, match(9, 3, 4, (0, 0))])
+    with pytest.raises(ArithmeticError):
+        train_goal_rates(matches, str(tmp_path), max_sweeps=1)
+    train_goal_rates(matches, str(tmp_path))
+    (_, attack, _), (_, _, defence), *_ = rows(spark.read.parquet(str(tmp_path / "strengths")))
+    for own, other in ((attack, defence), (defence, attack)):
+        best = (36 + PRIOR_GOALS) / (9 * 37 / 11 * other + PRIOR_GOALS)
+        assert own == pytest.approx(best, rel=1e-3)
+
+
+@pytest.mark.parametrize("per_task", [odds.MATCHES_PER_TASK, 15_000])
+def test_position_odds_are_those_of_all_outcomes_added_up(spark, monkeypatch, per_task):
+    monkeypatch.setattr(odds, "MATCHES_PER_TASK", per_task)
+    coming = [(2, 1), (3, 4), (1, 3), (1, 3)]
+    loaded = [
+        match(10, 1, 2, (2, 0)),
+        match(11, 3, 4, (1, 1)),
+        match(12, 5, 1, None, status="CANCELLED"),
+        match(13, 8, 9, stage="DIVISION_2"),
+        *(match(key, *pair, None) for key, pair in enumerate(coming)),
+    ]
+    strength, goals = {1: 2, 2: 0.5, 3: 1, 4: 1}, {1: 2, 2: -2, 3: 0, 4: 0, 5: 0}
+    exact = Counter()
+    for results in product([(3, 0), (1, 1), (0, 3)], repeat=len(coming)):
+        chance, points = 1, Counter({1: 3, 3: 1, 4: 1})
+        for pair, earned in zip(coming, results):
+            points.update(dict(zip(pair, earned)))
+            winner = strength[pair[earned.index(max(earned))]] / sum(map(strength.get, pair))
+            chance *= 0.25 if earned == (1, 1) else 0.75 * winner
+        merit = {team: (points[team], goals[team]) for team in goals}
+        for team, own in merit.items():
+            exact[team, 1 + sum(other > own for other in merit.values())] += chance
+
+    found, again = (
+        rows(odds.position_odds(frame(spark, ordered)), "team_id", "position", "chance")
+        for ordered in (loaded, loaded[::-1])
+    )
+    assert found == again and [row[:2] for row in found] == list(product(goals, repeat=2))
+    assert all(abs(chance - exact[team, place]) < 0.015 for team, place, chance in found)
+    assert sum(chance for *_, chance in found) == pytest.approx(5)
+
+
 def test_models_without_training_matches_predict_evenly(spark, tmp_path):
     first = frame(spark, [match(1, kickoff=day(61))])
     chances = backtest_before_kickoff(first, CUTOFF, str(tmp_path / "outcomes"))
