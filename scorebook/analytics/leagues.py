@@ -17,11 +17,13 @@ from scorebook.analytics.appearances import (
     sums,
 )
 from scorebook.functions.conditions import is_finished, is_league_stage
-from scorebook.operators.groups import with_group_totals
+from scorebook.operators.groups import look_up, with_group_totals
 from scorebook.operators.ranking import first_per_group, rank_descending
 from scorebook.schemas import DIVISION, LEAGUE
 from scorebook.storage import materialize
 
+_TEAMS_PER_BLOCK = 256
+
 
 def league_tables(matches: DataFrame) -> DataFrame:
     """The full table of every league, with one row per team under the name it used last."""
@@ -70,7 +72,7 @@ def matchday_tables(matches: DataFrame) -> DataFrame:
     everyone = materialize(add_up(sides(played, keep_unknown_teams=True), line))
     matchdays, earned = everyone.select(*scope).distinct(), everyone.dropna(subset="team_id")
     debuts = earned.groupBy(*LEAGUE_TEAM).agg(F.min("matchday").alias("debut"))
-    listed = debuts.join(matchdays, list(LEAGUE)).where("matchday >= debut").drop("debut")
+    listed = _pair_in_blocks(debuts, matchdays).where("matchday >= debut").drop("debut")
 
     season = Window.partitionBy(*LEAGUE_TEAM).orderBy("matchday")
     lines = earned.unionByName(listed, allowMissingColumns=True).repartition(*LEAGUE_TEAM)
@@ -79,6 +81,16 @@ def matchday_tables(matches: DataFrame) -> DataFrame:
     return rank_league(running, scope).withColumn("places_gained", gained)
 
 
+def _pair_in_blocks(teams: DataFrame, matchdays: DataFrame) -> DataFrame:
+    """Every team with its league's matchdays. The pairs of a large league come from many tasks."""
+    sizes = teams.groupBy(*LEAGUE).agg(F.ceil(F.count("*") / _TEAMS_PER_BLOCK).alias("blocks"))
+    own = F.expr("pmod(xxhash64(team_id), blocks)")
+    each = F.expr("explode(sequence(0, blocks - 1))")
+    dealt = look_up(teams, sizes, LEAGUE).withColumn("block", own)
+    copied = look_up(matchdays, sizes, LEAGUE).withColumn("block", each)
+    return dealt.join(copied, [*LEAGUE, "blocks", "block"]).drop("blocks", "block")
+
+
 def head_to_head_tables(matches: DataFrame) -> DataFrame:
     """League tables in which teams level on points and goals are ordered by their own meetings."""
     score = ["points", "goal_difference"]

@@ -8,6 +8,7 @@ from scorebook.functions.times import hours_between, ingestion_time
 from scorebook.marts.staging import identified
 from scorebook.operators.groups import look_up
 from scorebook.operators.ranking import first_per_group
+from scorebook.storage import materialize
 
 DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -15,11 +16,14 @@ DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 def freshness(responses: DataFrame, max_age_hours: float = 24) -> DataFrame:
     """Per competition, its failures and the age of its last success at the feed's last request."""
     failed = ~is_success()
-    totals = responses.groupBy("competition").agg(
-        F.count("*").alias("responses"),
-        F.count_if(failed).alias("failures"),
-        F.count_if(F.col("attempt") > 1).alias("retries"),
-        F.max(F.when(is_success(), F.col("fetched_at"))).alias("last_success_at"),
+    totals = materialize(
+        responses.groupBy("competition").agg(
+            F.count("*").alias("responses"),
+            F.count_if(failed).alias("failures"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+            F.max(F.when(is_success(), F.col("fetched_at"))).alias("last_success_at"),
+            F.max("fetched_at").alias("last_request_at"),
+        )
     )
     since = (
         look_up(responses.where(failed), totals, ["competition"])
@@ -27,9 +31,10 @@ def freshness(responses: DataFrame, max_age_hours: float = 24) -> DataFrame:
         .groupBy("competition")
         .agg(F.count("*").alias("failures_since"))
     )
-    now = responses.select(F.max("fetched_at")).scalar()
+    now = totals.select(F.max("last_request_at")).scalar()
     return (
         totals.withColumn("age_hours", hours_between("last_success_at", now))
+        .drop("last_request_at")
         .join(since, "competition", "left")
         .fillna({"failures_since": 0})
         .withColumn("is_stale", F.coalesce(F.col("age_hours") > max_age_hours, F.lit(True)))
@@ -42,16 +47,15 @@ def run_gaps(responses: DataFrame) -> DataFrame:
     Every gap ends at a covered day, so each competition gets one just after the calendar's end.
     The window runs over one row per day.
     """
-    runs = responses.select(
-        "competition", F.to_date("execution_date").alias("day"), is_success().alias("covered")
+    runs = materialize(
+        responses.groupBy("competition", F.to_date("execution_date").alias("day")).agg(
+            F.bool_or(is_success()).alias("covered"), F.count("*").alias("responses")
+        )
     )
     first_day, last_day = (runs.select(bound("day")).scalar() for bound in (F.min, F.max))
-    closing = runs.withColumns({"day": F.date_add(last_day, 1), "covered": F.lit(True)})
-    days = (
-        runs.unionByName(closing)
-        .groupBy("competition", "day")
-        .agg(F.max("covered").alias("covered"), F.count("*").alias("responses"))
-    )
+    competitions = runs.select("competition").distinct()
+    closing = competitions.withColumns({"day": F.date_add(last_day, 1), "covered": F.lit(True)})
+    days = runs.unionByName(closing, allowMissingColumns=True)
     earlier = (
         Window.partitionBy("competition").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -8,22 +8,31 @@ from pyspark.sql import functions as F
 # A sketch has 2^14 registers: at most 16 kB, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# The scan tasks' sketches are merged in this many groups before one task merges the groups'.
+MERGE_GROUPS = 512
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For every column, the exact numbers of rows and nulls and an estimate of distinct values."""
     # Hashing lets the sketch take any type, and empty text, which it would otherwise skip. It is a
     # step of its own because Spark compiles a projection, but not the argument of a sketch.
     hashed = rows.select(*(F.when(F.isnotnull(c), F.xxhash64(c)).alias(c) for c in rows.columns))
+    grouped = hashed.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    summaries = (
+        F.struct(F.count(c).alias("values"), F.hll_sketch_agg(c, SKETCH_BITS).alias("sketch"))
+        for c in rows.columns
+    )
+    partial = grouped.agg(F.count("*"), *summaries).toDF("_group", "_rows", *rows.columns)
 
     def profile(name: str) -> Column:
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS))
-        return F.struct(F.lit(name), F.count(name), distinct)
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        return F.struct(F.lit(name), F.zeroifnull(F.sum(F.col(name)["values"])), distinct)
 
     measures = F.inline("profiles").alias("column_name", "values", "distinct_estimate")
     profiles = F.array(*map(profile, rows.columns)).alias("profiles")
     nulls = (F.col("row_count") - F.col("values")).alias("null_count")
     return (
-        hashed.agg(F.count("*").alias("row_count"), profiles)
+        partial.agg(F.zeroifnull(F.sum("_rows")).alias("row_count"), profiles)
         .select("row_count", measures)
         .select("column_name", "row_count", nulls, "distinct_estimate")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.monitoring import accounting, anomalies, drift, feed, profiles
+from scorebook.monitoring import accounting, anomalies, drift, feed, profiles, refetch
 from scorebook.sources.raw_zone import read_file_texts
 from scorebook.sources.tables import read_table, replace_parquet, table_path
 from scorebook.storage import scratch_folder
@@ -18,6 +18,11 @@ def daily_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.run_gaps(read_table(spark, data_dir, "api_responses"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fetch all overdue results, within the provider's rate limit."""
+    return refetch.plan_refetches(read_table(spark, data_dir, "raw_matches"))
+
+
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every response, per competition and date."""
     return accounting.account_for_responses(read_table(spark, data_dir, "api_responses"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.storage import materialize, materialize_measured
+from scorebook.storage import materialize, materialize_measured, scratch_scope
 
 
 def fit_differences(
@@ -25,6 +25,13 @@ def fit_differences(
     ``tolerance``. In the Chronopoulos-Gear form used here, a step is one join and one aggregation,
     and its dot products are measured in the same pass.
     """
+    with scratch_scope() as keep:
+        return keep(_solve(observations, scope, ridge, tolerance, max_steps))
+
+
+def _solve(
+    observations: DataFrame, scope: Sequence[str], ridge: float, tolerance: float, max_steps: int
+) -> DataFrame:
     both_ways = "stack(2, node, other, difference, other, node, -difference) AS (node, other, lead)"
     edges = materialize(
         observations.selectExpr(*scope, both_ways)

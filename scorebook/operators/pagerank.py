@@ -7,6 +7,7 @@ from scorebook.operators.groups import look_up
 from scorebook.storage import materialize, materialize_measured
 
 _STEPS_PER_PLAN = 5
+_POOL_PARTS = 256
 
 
 def rank_nodes(links: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -16,7 +17,8 @@ def rank_nodes(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     dead end spreads its own over all nodes. Ids are never null; ``links`` is read more than once.
 
     The dead ends' total is kept as the score of one extra node, the pool. No step therefore waits
-    for a global sum, and several steps form one plan, which shuffles the links only once.
+    for a global sum, and several steps form one plan, which shuffles the links only once. The pool
+    gives to every node, so its links are dealt out in parts that each meet a copy of its score.
     """
     ends = links.selectExpr("stack(2, node, double(weight), target, 0D) AS (node, weight)")
     nodes, found = materialize_measured(
@@ -24,14 +26,17 @@ def rank_nodes(links: DataFrame, damping: float, iterations: int) -> DataFrame:
         nodes=F.count("*"),
         dead_ends=F.count_if(F.col("total") == 0),
     )
-    shares = materialize(_shares(links, nodes, found["nodes"]))
+    parts = F.when(F.isnull("node"), _POOL_PARTS).otherwise(1).cast("long")
+    shares = _shares(links, nodes, found["nodes"])
+    shares = materialize(shares.withColumn("part", F.pmod(F.xxhash64("target"), parts)))
+    each_part = F.explode(F.sequence(F.lit(0), parts - 1))
 
     stands_for = F.when(F.isnull("node"), found["dead_ends"]).otherwise(1).cast("double")
     scores = shares.select("node").distinct().withColumn("score", stands_for)
     for step in range(1, iterations + 1):
         score = (1 - damping) * stands_for + damping * F.col("received")
         scores = (
-            look_up(shares, scores, ["node"])
+            look_up(shares, scores.withColumn("part", each_part), ["node", "part"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
             .select("node", score.alias("score"))

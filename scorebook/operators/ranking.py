@@ -30,6 +30,17 @@ def rank_descending(
     return look_up(stored, tally.select(*scope, *by, rank.alias(name)), [*scope, *by])
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 by a distributed sort. The window sees one row per partition."""
+    ordered = materialize(rows).orderBy(*order)
+    places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(places))
+    parts = stored.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
+    shift = (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_last")).alias("_shift")
+    shifted = look_up(stored, parts.select("_part", shift), ["_part"])
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,8 +1,9 @@
 """Elo ratings with monthly rating periods."""
 
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.analytics.appearances import sums
@@ -12,8 +13,9 @@ from scorebook.functions.times import utc_date
 from scorebook.schemas import BIGINT, DATE, DOUBLE, record
 from scorebook.storage import empty_table, materialize, materialize_measured
 
-# A team's matches of one month, and how far it has risen above the starting rating by its end.
-_STANDING = record(team_id=BIGINT, month_start=DATE, matches=BIGINT, gained=DOUBLE)
+# A team's matches of one month, how far it has risen above the starting rating by its end, and
+# the month in which it plays again.
+_STANDING = record(team_id=BIGINT, month_start=DATE, matches=BIGINT, gained=DOUBLE, resumes=DATE)
 
 
 def monthly_elo(
@@ -22,7 +24,8 @@ def monthly_elo(
     """Every team's rating at the end of each month in which it played.
 
     All matches of a month are judged by the ratings at its start, so a month is one parallel step
-    and the number of steps follows the calendar, not the number of matches.
+    and the number of steps follows the calendar, not the number of matches. A rating is handed
+    straight to its team's next month, so a step touches only the teams that play in it.
     """
     month_start = F.trunc(utc_date("match_timestamp"), "month").alias("month_start")
     pairings, found = materialize_measured(
@@ -35,26 +38,41 @@ def monthly_elo(
     handicap = F.zeroifnull("away_gained") - F.zeroifnull("home_gained") - home_advantage
     home_gain = stake * (share_won(F.col("home_result")) - 1 / (1 + F.pow(10, handicap / 400)))
 
-    standings = [empty_table(matches.sparkSession, _STANDING)]
+    schedule = materialize(_schedule(pairings))
+    nobody = empty_table(matches.sparkSession, _STANDING)
+    standings, handed_to = [nobody], defaultdict(list)
     for month in sorted(found["months"]):
-        this_month = F.lit(month).cast("date")
-        games = pairings.where(F.col("month_start") == this_month)
-        after = materialize(_play(standings[-1], games, home_gain))
-        standings.append(after.withColumn("month_start", this_month))
-    return (
-        reduce(DataFrame.unionByName, standings)
-        .where("matches > 0")
-        .select("team_id", "month_start", "matches", (start + F.col("gained")).alias("rating"))
-    )
+        is_now = F.col("month_start") == month
+        before = reduce(DataFrame.unionByName, handed_to.pop(month, []), nobody)
+        after, measured = materialize_measured(
+            _play(before, pairings.where(is_now), schedule.where(is_now), home_gain),
+            next_months=F.collect_set(F.col("resumes").cast("string")),
+        )
+        for later in measured["next_months"]:
+            handed_to[later].append(after.where(F.col("resumes") == later))
+        standings.append(after)
+    rating = (start + F.col("gained")).alias("rating")
+    every_month = reduce(DataFrame.unionByName, standings)
+    return every_month.select("team_id", "month_start", "matches", rating)
+
+
+def _schedule(pairings: DataFrame) -> DataFrame:
+    """The months in which each team plays, each with the next. Sorting lets a scan skip others."""
+    teams = F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
+    resumes = F.lead("month_start").over(Window.partitionBy("team_id").orderBy("month_start"))
+    played = pairings.select(teams, "month_start").distinct()
+    return played.withColumn("resumes", resumes).sortWithinPartitions("month_start")
 
 
-def _play(standing: DataFrame, games: DataFrame, home_gain: Column) -> DataFrame:
-    """Every team's standing after one month's games; a team without any keeps its rating."""
+def _play(before: DataFrame, games: DataFrame, teams: DataFrame, home_gain: Column) -> DataFrame:
+    """The standing of one month's teams after its games."""
     for side in ("home", "away"):
-        of_side = standing.selectExpr(f"team_id AS {side}_team_id", f"gained AS {side}_gained")
+        of_side = before.selectExpr(f"team_id AS {side}_team_id", f"gained AS {side}_gained")
         games = games.join(of_side, f"{side}_team_id", "left")
     changes = games.withColumn("gain", home_gain).selectExpr(
         "stack(2, home_team_id, 1L, gain, away_team_id, 1L, -gain) AS (team_id, matches, gained)"
     )
-    carried = standing.selectExpr("team_id", "0L AS matches", "gained")
-    return changes.unionByName(carried).groupBy("team_id").agg(*sums("matches", "gained"))
+    carried = before.selectExpr("team_id", "0L AS matches", "gained")
+    parts = changes.unionByName(carried).unionByName(teams, allowMissingColumns=True)
+    months = (F.max(name).alias(name) for name in ("month_start", "resumes"))
+    return parts.groupBy("team_id").agg(*sums("matches", "gained"), *months)

@@ -20,7 +20,7 @@ from scorebook.operators.json_documents import NOT_JSON, SCHEMA_MISMATCH, parse_
 from scorebook.operators.least_squares import fit_differences
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.pagerank import rank_nodes
-from scorebook.operators.ranking import rank_descending
+from scorebook.operators.ranking import number_rows, rank_descending
 from scorebook.operators.sampling import stratified_sample
 from scorebook.operators.sequences import Timeline, hot_keys, lay_out
 from scorebook.schemas import BIGINT, TEXT, record
@@ -242,3 +242,8 @@ def test_a_sample_is_exact_in_size_even_and_repeatable(spark):
     assert Counter(row[1:] for row in sample) == sizes
     assert all(420 < drawn < 580 for drawn in Counter(row[0] // 10_006 for row in sample).values())
     assert sample == draw(table.repartition(7), 42) != draw(table, 43)
+
+
+def test_rows_are_numbered_through_all_partitions(spark):
+    numbered = number_rows(with_partitions(spark, 7).range(500), [F.desc("id")], "place")
+    assert rows(numbered) == [(key, 500 - key) for key in range(500)]

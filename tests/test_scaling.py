@@ -14,14 +14,16 @@ from scorebook.ingest.queries import batch_validation_gate, match_date_window
 from scorebook.ingest.validation import check_texts, rejected
 from scorebook.marts.queries import current_matches, league_rank
 from scorebook.monitoring.queries import feed_freshness
-from scorebook.operators import sequences
+from scorebook.operators import groups, sequences
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.ranking import rank_descending
+from scorebook.quality.data_tests import failing_records
 from scorebook.session import DOCUMENT_READS
 from scorebook.sources.tables import read_table
 from scorebook.specs import spec_sql
-from tests.builders import with_partitions
-from tests.compare import assert_same, run_sql
+from scorebook.storage import materialize
+from tests.builders import frame, match, small_league, with_partitions
+from tests.compare import assert_same, rows, run_sql
 
 
 @pytest.fixture
@@ -74,14 +76,15 @@ def test_a_filter_on_the_verdict_does_not_parse_a_file_again(plan_of):
     "name", ["clean_matches", "raw_file_quarantine", "raw_zone_landing", "schema_drift_report"]
 )
 def test_documents_are_read_a_few_at_a_time(spark, small_data_dir, monkeypatch, name):
-    (setting,), write, sizes = DOCUMENT_READS, DataFrameWriter.parquet, []
+    sink = "text" if name == "raw_zone_landing" else "parquet"
+    (setting,), write, sizes = DOCUMENT_READS, getattr(DataFrameWriter, sink), []
     session = spark.newSession()
 
     def watched_write(*args, **options):
         sizes.append(session.conf.get(setting))
         write(*args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(DataFrameWriter, sink, watched_write)
     named_queries()[name](session, small_data_dir)
     assert set(sizes) == {DOCUMENT_READS[setting]}
     assert session.conf.get(setting, None) is None
@@ -97,6 +100,70 @@ def test_periods_reuse_the_shuffle_of_the_versions(plan_of):
     assert plan.count("Exchange") == 1
 
 
+def test_a_hot_match_alone_is_stored_and_sliced(spark, monkeypatch):
+    laid_out = []
+
+    def watched(hot, *timeline):
+        laid_out.extend(rows(hot, "match_id"))
+        return sequences.lay_out(hot, *timeline)
+
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(versions, "lay_out", watched)
+    hot = [match(1, ingested_at=f"2026-01-0{day}T06:00:00") for day in range(1, 6)]
+    mixed, usual = (
+        versions.with_previous_version(frame(spark, loaded), ["status"])
+        for loaded in (hot + small_league(), small_league())
+    )
+    assert laid_out == [(1,)] * 5
+    assert_same(mixed.where("match_id != 1").drop("previous"), usual.drop("previous"))
+    assert mixed.columns == usual.columns
+
+
+@pytest.mark.parametrize("name, scans", [("feed_freshness", 1), ("daily_run_gaps", 0)])
+def test_feed_monitoring_takes_its_bounds_from_the_stored_totals(plan_of, name, scans):
+    assert plan_of(named_queries()[name]).count("api_responses.parquet") == scans
+
+
+def test_sketches_are_merged_in_groups_before_one_task_sees_them(plan_of):
+    plan = plan_of(named_queries()["approx_column_profile"])
+    assert re.search(r"(?s)SinglePartition.*partial_hll_union_agg.*hashpartitioning\(_group", plan)
+
+
+def test_all_data_tests_share_one_scan_of_each_model_and_one_shuffle(spark, capsys):
+    table = materialize(frame(spark, []).selectExpr("*", "1L AS team_id", "1L AS total_points"))
+    failing_records(dict.fromkeys(["stg_matches", "fct_matches", "dim_teams"], table)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 1)
+
+
+@pytest.fixture
+def written(spark, small_data_dir, monkeypatch):
+    """The tables that a query writes on its way."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, *args, **options):
+        tables.append(writer._df)
+        write(writer, *args, **options)
+
+    def run(name):
+        monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+        named_queries()[name](spark, small_data_dir)
+        return tables
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["standings_by_matchday", "team_pagerank"])
+def test_a_join_that_fans_out_is_salted(written, capsys, name):
+    written(name)[-1].explain()
+    assert re.search(r"Join \[.*\b(block|part)#", capsys.readouterr().out)
+
+
+def test_a_rating_step_stores_only_the_teams_that_played(written):
+    steps = [table for table in written("elo_ratings") if "gained" in table.columns]
+    assert steps[-1].where("matches = 0").isEmpty()
+
+
 JOINED_BACK = {
     "totals": lambda table: with_group_totals(table, ["key"], {"size": F.count("*")}),
     "greatest": lambda table: keep_greatest(table, ["key"], F.col("score")),
@@ -106,7 +173,8 @@ JOINED_BACK = {
 
 
 @pytest.mark.parametrize("operator", JOINED_BACK)
-def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, operator):
+def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, monkeypatch, operator):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "64")
@@ -134,6 +202,7 @@ def test_a_hot_group_is_split_where_nothing_can_be_broadcast(spark, capsys, oper
         "team_streaks",
         "fixture_congestion",
         "standings_reconciliation",
+        "standings_at_kickoff",
         "stream_retry_recovery",
     ],
 )
