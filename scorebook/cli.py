@@ -1,28 +1,36 @@
 """Run the jobs from a shell or a scheduler. A failed gate or data test gives exit status 1."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.catalogue import named_queries
 from scorebook.ingest.fetches import DEFAULT_SOURCE
 from scorebook.ingest.validation import NothingAccepted, check_envelopes, list_rejected
-from scorebook.marts.staging import stage_matches
+from scorebook.marts.staging import latest_rows, stage_matches
+from scorebook.operators.groups import in_groups_of
 from scorebook.plans import build_models, daily_ingest
+from scorebook.plans.audited_marts import AuditedMarts
 from scorebook.plans.backfill import backfill
 from scorebook.plans.clean_files import clean_files, quarantine_files
 from scorebook.plans.compaction import compact_reruns
 from scorebook.plans.league_refresh import LeagueStore
+from scorebook.plans.reingest import reingest_window
 from scorebook.plans.reports import REPORTS, publish_reports
-from scorebook.plans.upsert import current_matches_table, merge_envelopes
+from scorebook.plans.upsert import current_matches_table, match_table, merge_envelopes
 from scorebook.quality.data_tests import DataTestsFailed, require_passed
+from scorebook.quality.declarations import BadDeclaration, read_tests
+from scorebook.quality.queries import declared_data_tests
+from scorebook.schemas import LEAGUE, RAW_MATCHES
 from scorebook.session import get_session
 from scorebook.sources.raw_zone import LAYOUTS, read_file_texts
 from scorebook.sources.tables import read_table, replace_parquet, stream_table
 from scorebook.sources.warehouse import LAYERS, LOAD_TABLE, Warehouse
-from scorebook.storage import require_apart
+from scorebook.storage import materialize, require_apart, scratch_scope
 from scorebook.streaming.jobs import STREAM_JOBS
 from scorebook.streaming.runner import StreamTarget
 
@@ -42,7 +50,17 @@ OPTIONS = {
     "source": f"the provider's name in landed envelopes (default {DEFAULT_SOURCE})",
     "load-path": "Parquet files to read as the load table, instead of the warehouse's own",
     "interval": "keep running with this trigger, such as '1 minute', instead of catching up once",
+    "tests": "TOML file that declares the data tests to run",
+    "competition": "the code of the one competition to take",
+    "date-from": "first kick-off date to take, YYYY-MM-DD",
+    "date-to": "last kick-off date to take, YYYY-MM-DD",
 }
+DATE_OPTIONS = ("execution-date", "date-from", "date-to")
+SELECTION = ("competition", "date-from", "date-to")
+
+
+class UsageError(ValueError):
+    """The options of a command do not fit together."""
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
@@ -87,17 +105,32 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
 
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build the staging view, the results, the fact table and the team table."""
-    warehouse = _warehouse(spark, args)
-    models = build_models.build_models(warehouse, args.scope)
-    build_models.describe_models(warehouse, models).show()
+    build_models.build_and_describe(_warehouse(spark, args), args.scope).show()
 
 
 def _test(spark: SparkSession, args: Arguments) -> None:
-    """Run all data tests on the built models, and fail if any of them does."""
+    """Run the models' own data tests, or declared ones, and fail if any of them does."""
     warehouse = _warehouse(spark, args)
-    report = build_models.check_models(warehouse, build_models.read_models(warehouse))
-    report.orderBy("passed", "model", "column_name").show(truncate=False)
-    require_passed(report)
+    models = {LOAD_TABLE: warehouse.table(LOAD_TABLE), **build_models.read_models(warehouse)}
+    named = {model.name: rows for model, rows in models.items()}
+    tests = read_tests(args.tests, named) if args.tests else ()
+    _show_and_require(build_models.check_models(warehouse, models, tests))
+
+
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """Run declared data tests on the tables of a data folder, and fail if any of them does."""
+    _show_and_require(materialize(declared_data_tests(spark, args.data_dir, args.tests)))
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the leagues that one date's load touches, or all, and publish those no worse."""
+    loaded = read_table(spark, args.data_dir, "raw_matches")
+    require_apart(spark, args.data_dir, args.output_path)
+    if args.execution_date:
+        of_date = loaded.where(loaded.execution_date == args.execution_date)
+        loaded = in_groups_of(loaded, of_date, LEAGUE)
+    decisions = AuditedMarts(spark, args.output_path).publish(loaded, hold_back=not args.force)
+    decisions.groupBy("decision").count().show()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -128,6 +161,23 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     merge_envelopes(table, envelopes).groupBy("action").count().show()
 
 
+def _reingest(spark: SparkSession, args: Arguments) -> None:
+    """Replace a window of the stored matches, which start as the load table's newest rows."""
+    require_apart(spark, args.data_dir, args.output_path, args.raw_root, args.rejected_path)
+    matches = match_table(spark, args.output_path, RAW_MATCHES)
+    if matches.last_version() < 0:
+        matches.commit(latest_rows(read_table(spark, args.data_dir, "raw_matches")))
+    actions = reingest_window(
+        read_table(spark, args.data_dir, "api_responses"),
+        matches,
+        args.raw_root,
+        args.rejected_path,
+        source=args.source or DEFAULT_SOURCE,
+        **_selection(args),
+    )
+    actions.groupBy("action").count().show()
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Apply one date's load, or else all loads, to the stored league tables."""
     loaded = read_table(spark, args.data_dir, "raw_matches")
@@ -147,13 +197,33 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and store its result or show the first rows."""
     if args.output_path:
         require_apart(spark, args.data_dir, args.output_path)
-    result = named_queries()[args.name](spark, args.data_dir)
+    query, selection = named_queries()[args.name], _selection(args)
+    parameters = inspect.signature(query).parameters
+    if refused := selection.keys() - parameters:
+        raise UsageError(f"{args.name} takes no {' or '.join(sorted(refused))}")
+    # A selection of the user's own replaces the query's usual window, so other bounds are open.
+    bounds = {name: None for name in ("date_from", "date_to") if selection and name in parameters}
+    result = query(spark, args.data_dir, **bounds | selection)
     if args.output_path:
         replace_parquet(result, args.output_path)
     else:
         result.show()
 
 
+def _selection(args: Arguments) -> dict[str, str]:
+    names = (option.replace("-", "_") for option in SELECTION)
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
+def _show_and_require(report: DataFrame) -> None:
+    report.orderBy("passed", *report.columns[:3]).show(1000, truncate=False)
+    require_passed(report)
+
+
+def _iso_date(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _envelopes(spark: SparkSession, args: Arguments, output: str) -> DataFrame:
     """The delivered envelopes. Those that the job will skip are listed, if a path is given."""
     envelopes = read_table(spark, args.data_dir, "match_envelopes")
@@ -167,7 +237,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     schemas = {layer: getattr(args, f"{layer}_schema") for layer in LAYERS}
     warehouse = Warehouse(spark, args.warehouse, args.schema, schemas).attach_stored_tables()
     if path := getattr(args, "load_path", None):
-        warehouse.attach_table(LOAD_TABLE, path, spark.read.parquet(path).schema)
+        warehouse.attach_table(LOAD_TABLE, path, RAW_MATCHES)
     return warehouse
 
 
@@ -186,7 +256,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         for option in (*required, *optional):
-            sub.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
+            kind, needed = _iso_date if option in DATE_OPTIONS else str, option in required
+            sub.add_argument(f"--{option}", type=kind, required=needed, help=OPTIONS[option])
         if warehouse:
             sub.add_argument("--warehouse", required=True, help="root of the warehouse's tables")
             sub.add_argument("--schema", default="scorebook", help="default schema of the layers")
@@ -208,18 +279,24 @@ def build_parser() -> argparse.ArgumentParser:
     command(_build, optional=["load-path"], warehouse=True).add_argument(
         "--scope", nargs="*", default=[], help="columns that separate leagues, such as competition"
     )
-    command(_test, optional=["load-path"], warehouse=True)
+    command(_test, optional=["load-path", "tests"], warehouse=True)
+    command(_check, "data-dir", "tests")
+    command(_publish, "data-dir", "output-path", optional=["execution-date"]).add_argument(
+        "--force", action="store_true", help="publish leagues whose data tests got worse too"
+    )
     command(_report, optional=["load-path"], warehouse=True).add_argument(
         "--only", nargs="+", default=[], choices=REPORTS, metavar="NAME", help="any of %(choices)s"
     )
     command(_rebuild, "data-dir", "output-path", "rejected-path", warehouse=True)
     command(_compact, "input-path", "output-path")
     command(_upsert, "data-dir", "output-path", optional=["rejected-path"])
+    paths = ("data-dir", "output-path", "raw-root", "rejected-path")
+    command(_reingest, *paths, optional=[*SELECTION, "source"])
     command(_refresh, "data-dir", "output-path", optional=["execution-date"])
     command(_stream, "data-dir", "output-path", optional=["interval"]).add_argument(
         "job", choices=STREAM_JOBS
     )
-    command(_query, "data-dir", optional=["output-path"]).add_argument(
+    command(_query, "data-dir", optional=["output-path", *SELECTION]).add_argument(
         "name", choices=named_queries(), metavar="NAME", help="see the list command"
     )
     commands.add_parser("list", help="List the named queries.")
@@ -236,8 +313,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        args.run(get_session(), args)
+        with scratch_scope():
+            args.run(get_session(), args)
     except (NothingAccepted, DataTestsFailed, FileNotFoundError) as error:
         logger.error("%s failed: %s", args.command, error)
         return 1
+    except (BadDeclaration, UsageError) as error:
+        logger.error("%s was not run: %s", args.command, error)
+        return 2
     return 0

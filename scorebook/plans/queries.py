@@ -6,27 +6,32 @@ Each runs the whole job into a fresh scratch location and returns what it stored
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.marts.staging import stage_matches
+from scorebook.marts.staging import latest_rows, stage_matches
+from scorebook.operators.groups import in_groups_of
 from scorebook.plans import build_models as models
+from scorebook.plans.audited_marts import AuditedMarts
 from scorebook.plans.backfill import backfill, describe_folders
 from scorebook.plans.clean_files import clean_files, quarantine_files
 from scorebook.plans.compaction import compact_reruns
 from scorebook.plans.daily_ingest import ingest_date, land_responses
 from scorebook.plans.league_refresh import LeagueStore, table_movements
+from scorebook.plans.reingest import reingest_window
 from scorebook.plans.reports import publish_reports
-from scorebook.plans.upsert import current_matches_table, merge_envelopes
+from scorebook.plans.upsert import current_matches_table, match_table, merge_envelopes
+from scorebook.schemas import LEAGUE, RAW_MATCHES
 from scorebook.sources.queries import loaded_warehouse
 from scorebook.sources.raw_zone import describe_zone, read_file_texts
 from scorebook.sources.tables import newest_date, read_table, table_path
 from scorebook.sources.warehouse import Warehouse
-from scorebook.storage import scratch_folder
+from scorebook.storage import scratch_folder, scratch_scope
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load table after ingesting the newest execution date."""
+    """The load table after ingesting the newest execution date, without its derived season."""
     responses = read_table(spark, data_dir, "api_responses")
     zones = (scratch_folder(spark, zone) for zone in ("raw", "processed", "rejected"))
-    return ingest_date(responses, newest_date(responses), *zones, Warehouse.scratch(spark))
+    loaded = ingest_date(responses, newest_date(responses), *zones, Warehouse.scratch(spark))
+    return loaded.drop("season")
 
 
 def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,31 @@ def incremental_league_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_movements(before, store.tables.read())
 
 
+def window_reingest(
+    spark: SparkSession,
+    data_dir: str,
+    competition: str | None = None,
+    date_from: str | None = "2026-03-08",
+    date_to: str | None = "2026-03-21",
+) -> DataFrame:
+    """What ingesting a window of kick-off dates again does to the stored matches in it."""
+    matches = match_table(spark, scratch_folder(spark, "matches"), RAW_MATCHES)
+    matches.commit(latest_rows(read_table(spark, data_dir, "raw_matches")))
+    zones = (scratch_folder(spark, zone) for zone in ("raw", "rejected"))
+    responses = read_table(spark, data_dir, "api_responses")
+    return reingest_window(responses, matches, *zones, competition, date_from, date_to)
+
+
+def audited_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leagues the newest date's load may publish over the marts of all earlier ones."""
+    loaded = read_table(spark, data_dir, "raw_matches")
+    is_newest = F.col("execution_date") == newest_date(loaded)
+    marts = AuditedMarts(spark, scratch_folder(spark, "audited"))
+    marts.publish(loaded.where(~is_newest), hold_back=False)
+    decisions = marts.publish(in_groups_of(loaded, loaded.where(is_newest), LEAGUE))
+    return marts.describe(loaded, decisions)
+
+
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: the newest row of every match, with fixed types."""
     return models.build_staging(loaded_warehouse(spark, data_dir))
@@ -101,20 +131,21 @@ def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of all four models after building them."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    return models.describe_models(warehouse, models.build_models(warehouse))
+    return models.build_and_describe(loaded_warehouse(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the ten data tests on the built models."""
     warehouse = loaded_warehouse(spark, data_dir)
-    return models.check_models(warehouse, models.build_models(warehouse))
+    with scratch_scope():
+        return models.check_models(warehouse, models.build_models(warehouse))
 
 
 def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values and rows that fail the data tests."""
     warehouse = loaded_warehouse(spark, data_dir)
-    return models.store_test_failures(warehouse, models.build_models(warehouse))
+    with scratch_scope():
+        return models.store_test_failures(warehouse, models.build_models(warehouse))
 
 
 def envelopes_to_league_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from scorebook.cli import main
-from tests.builders import envelope, envelope_text, match, response, small_league, write_table
+from tests.builders import day, envelope, envelope_text, match, response, small_league, write_table
 from tests.compare import rows
 
 
@@ -53,7 +53,7 @@ def test_cleaning_needs_both_paths_and_a_sound_file(run, tmp_path):
 def test_the_raw_zone_can_be_cleaned_on_its_own(spark, run, tmp_path):
     write_table(tmp_path / "data", "api_responses", [response(2, [match(1)], competition="CUP")])
     assert run("land --data-dir ~/data --raw-root ~/raw") == 0
-    assert run("clean --input-path ~/raw --layout lines --output-path ~/out") == 0
+    assert run("clean --input-path ~/raw --output-path ~/out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8
 
 
@@ -65,6 +65,8 @@ def test_the_raw_zone_can_be_cleaned_on_its_own(spark, run, tmp_path):
         "compact --input-path ~/data/raw_matches.parquet --output-path ~/out",
         "upsert --data-dir ~/data --output-path ~/out",
         "refresh --data-dir ~/data --output-path ~/out --execution-date 2026-01-05",
+        "publish --data-dir ~/data --output-path ~/out --execution-date 2026-01-05",
+        "reingest --data-dir ~/data --output-path ~/out --raw-root ~/raw --rejected-path ~/bad",
         "stream dedup --data-dir ~/data --output-path ~/out",
     ],
     ids=lambda line: line.split()[0],
@@ -88,3 +90,49 @@ def test_a_listed_query_can_be_stored(spark, run, tmp_path, capsys):
     assert run("query biggest_wins --data-dir ~/data --output-path ~/out") == 0
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert rows(stored, "place", "match_id") == [(1, 103), (2, 101), (3, 105)]
+
+
+def test_a_query_takes_a_competition_and_open_date_bounds(spark, run, tmp_path):
+    cup = envelope(2, [match(key, kickoff=day(key)) for key in range(4)], competition="CUP")
+    write_table(tmp_path / "data", "match_envelopes", [cup])
+    selection = "--competition CUP --date-to 2025-08-17"
+    assert run(f"query match_date_window --data-dir ~/data {selection} --output-path ~/out") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "match_id") == [(0,), (1,)]
+    assert run(f"query biggest_wins --data-dir ~/data {selection}") == 2
+
+
+@pytest.mark.parametrize("name, status", [("Alder FC", 0), ("Alder City", 1)])
+def test_a_team_may_play_in_league_and_cup_but_not_under_two_names(run, tmp_path, name, status):
+    league = [match(1), match(2, 2, 1), match(3, home_team_name=name)]
+    delivered = [envelope(1, league), envelope(2, [match(4), match(5, 2, 1)], competition="CUP")]
+    write_table(tmp_path / "feed", "match_envelopes", delivered)
+    paths = "--data-dir ~/feed --output-path ~/out --rejected-path ~/bad"
+    assert run(f"rebuild {paths} WAREHOUSE") == run("test WAREHOUSE") == status
+
+
+def test_declared_tests_run_on_models_and_on_input_tables(run, tmp_path, caplog):
+    declared = tmp_path / "tests.toml"
+    assert run("build WAREHOUSE --load-path ~/data/raw_matches.parquet") == 0
+    declared.write_text('unique = [{ table = "stg_matches", columns = ["match_id"] }]')
+    assert run("test WAREHOUSE --tests ~/tests.toml") == 0
+    declared.write_text('unique = [{ table = "raw_matches", columns = ["match_id"] }]')
+    assert run("test WAREHOUSE --tests ~/tests.toml") == 1
+    assert run("check --data-dir ~/data --tests ~/tests.toml") == 1
+    assert caplog.text.count("raw_matches.match_id unique: 3") == 2
+
+
+@pytest.mark.parametrize(
+    "declaration",
+    [
+        "",
+        "not TOML",
+        'positive = [{ table = "raw_matches", columns = ["match_id"] }]',
+        'unique = [{ table = "no_table", columns = ["match_id"] }]',
+        'unique = [{ table = "raw_matches", columns = "match_id" }]',
+        'not_null = [{ table = "match_envelopes", columns = ["data.nothing"] }]',
+        'accepted_values = [{ table = "raw_matches", columns = ["status"] }]',
+    ],
+)
+def test_a_faulty_declaration_is_refused(run, tmp_path, declaration):
+    (tmp_path / "tests.toml").write_text(declaration)
+    assert run("check --data-dir ~/data --tests ~/tests.toml") == 2
