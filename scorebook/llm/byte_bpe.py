@@ -23,12 +23,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.batches import lists_of, offsets_of
+from scorebook.llm.batches import lists_of, offsets_of, text_chunks
 
 # The pattern that GPT-2's family of vocabularies splits texts with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = CACHED_PAIRS = 2**18
+CACHED_PIECES = CACHED_PAIRS = 2**17
+DECODED_AT_ONCE = 128
 
 Ranks = dict[str, int]
 Merges = dict[int, tuple[int, int]]
@@ -55,8 +56,8 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = BacktrackingEncoder(*vocabulary.value, pattern)
-            for texts in columns:
-                packed = [encoder.encode(text.as_py()) for text in texts]
+            for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in columns):
+                packed = [encoder.encode(text) for text in chunk["text"].to_pylist()]
                 ids = np.frombuffer(b"".join(packed), dtype=np.int32)
                 yield lists_of(ids, offsets_of([len(row) for row in packed]) // ids.itemsize)
 
@@ -69,13 +70,12 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def bpe_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks, _ = vocabulary.value
-            known = pa.array(ranks.values(), pa.int32())
-            tokens = pa.array([token.encode("latin-1") for token in ranks])
-            for lists in columns:
-                pieces = tokens.take(pc.index_in(lists.flatten(), known))
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                decoded = pc.binary_join(lists_of(pieces, offsets), b"")
-                yield pc.if_else(lists.is_valid(), decoded, None)
+            by_rank = {rank: token.encode("latin-1") for token, rank in ranks.items()}
+            # The last place, where all unknown ids are looked up, has no token.
+            tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+            for column in columns:
+                for start in range(0, len(column), DECODED_AT_ONCE):
+                    yield _spell_out(column.slice(start, DECODED_AT_ONCE), tokens)
 
         return bpe_decode(ids)
 
@@ -171,3 +171,10 @@ def merge_by_rank(data: str, ranks: Ranks, down_to: int = 1) -> list[str]:
         at = pair_ranks.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
+
+
+def _spell_out(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(tokens) - 1) % len(tokens)
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(lists_of(tokens.take(ids), offsets), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
