@@ -170,7 +170,7 @@ KINDS = (
         r"(?: \p{Lu}\p{Ll}++){1,3}+",
         hint="",
         cues=rf"(?:name\sis|name(?=:)|{_any_of(SALUTATIONS)}(?<!Contact|Call))(?=\W*$)",
-        known=rf"(?:^| ){_any_of(GIVEN_NAMES)} ",
+        known=rf"(?:^| )({_any_of(GIVEN_NAMES)}) (?!\1(?: |$))",
         ordinary=rf"(?:^| ){_any_of(NOT_NAMES)}(?: |$)",
     ),
 )
