@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, near duplicates, benchmarks, personal data, BPE.
 
 Every stage but the last returns the columns that it was given. Null and empty texts go with the
-first stage, a row without an id is dropped by none, and an empty table passes through them all.
+first stage and repeated rows with the second. A null ``lang`` only keeps a row out of training, a
+row without an id is judged by its language alone, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with marks, and bring ``n_chars`` up to date."""
-    masked = pii.mask_personal_data(docs, pii.fit_span_classifier(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data with marks, and change ``n_chars`` by as much as the text."""
+    length = F.zeroifnull(F.length("text"))
+    beyond_text = docs.withColumn("n_chars", F.col("n_chars") - length)
+    masked = pii.mask_personal_data(beyond_text, pii.fit_span_classifier(docs))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
