@@ -39,7 +39,8 @@ class BytePairCodec:
     """Column functions that encode and decode with the ranks of a tiktoken file.
 
     They work row by row without a shuffle, so ties, repeated rows, other columns and empty tables
-    need no care. Only the vocabulary is broadcast.
+    need no care. Only the vocabulary is broadcast. What counts as a letter or digit follows the
+    Unicode version of the regex library, which may be ahead of tiktoken's.
     """
 
     def __init__(
