@@ -26,14 +26,8 @@ from scorebook.llm.shingles import (
     frequency_of,
     ranked_sets,
 )
-from scorebook.llm.skew import (
-    Tile,
-    broadcast_if_few,
-    into_tiles,
-    map_tiles,
-    salted_join,
-    with_smallest,
-)
+from scorebook.llm.skew import Tile, into_tiles, map_tiles, salted_join, with_smallest
+from scorebook.operators.groups import broadcast_if_few
 from scorebook.storage import materialize, materialize_measured, scratch_scope
 
 # A new fragment starts where shingles occur in 4, 16, 256 and 65,536 sets.
@@ -58,8 +52,8 @@ def near_duplicate_groups(
     white space; fewer words make one shingle. Documents link if their Jaccard similarity is at
     least ``threshold``, a tie included, and links are followed through chains.
 
-    A pair that other links already connect is not counted. Each round lets every set try its most
-    promising partners in other components, more of them than the round before, and the last round
+    A pair that other links already connect is not counted. Each pass lets every set try its most
+    promising partners in other components, more of them than the pass before, and the last pass
     is one in which no candidate was left untried. So a large group of near copies costs a few
     pairs per member, and the components are still those of all links.
 
@@ -78,10 +72,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``documents`` with only the smallest id of each group; rows without an id stay."""
-    groups = near_duplicate_groups(documents, width, threshold)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = documents.join(broadcast_if_few(copies, copies.count()), "doc_id", "left_anti")
+    """``documents`` with only the smallest id of each group, once. Rows without an id stay."""
+    with scratch_scope() as keep:
+        by_id = near_duplicate_groups(documents, width, threshold).groupBy("doc_id")
+        leads = F.bool_and(F.col("doc_id") == F.col("component_id")).alias("leads")
+        surplus = keep(by_id.agg(leads, F.count("*").alias("rows")).where("rows > 1 OR NOT leads"))
+    ids, repeated_ids = surplus.agg(F.count("*"), F.count_if("leads")).first()
+    kept = documents.join(broadcast_if_few(surplus.select("doc_id"), ids), "doc_id", "left_anti")
+    if repeated_ids:
+        repeated = broadcast_if_few(surplus.where("leads").select("doc_id"), repeated_ids)
+        repeats = documents.join(repeated, "doc_id", "left_semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
     return kept.to(documents.schema)
 
 
@@ -131,9 +132,7 @@ def _prepare(
 
     texts = ids_and_texts(documents)
     sets = materialize(describe_sets(texts, width))
-    ranked = ranked_sets(texts.dropna(subset="doc_id"), sets, width, range_shingles)
-    shared, size = F.size("ranks").cast("long"), F.col("size").cast("long")
-    hopeful = ranked.where(shared * ratio.denominator >= size * ratio.numerator)
+    hopeful = ranked_sets(texts.dropna(subset="doc_id"), sets, width, ratio, range_shingles)
     schema = (
         "set long, size int, shared int, signature array<long>, prefix array<long>,"
         "segments array<array<long>>"
@@ -166,9 +165,9 @@ def _segment(batch: pa.RecordBatch, ratio: Fraction) -> pa.RecordBatch:
 
 def _connect(segmented: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
     """The ``leader`` of every linked set as a ``node``."""
-    # The first round compares within slices of each shingle's sets only, which takes linear time.
-    # Odd and even ranks slice differently, so that the slices of a large group grow together.
-    lot = F.xxhash64("set", F.col("group") % 2)
+    # The first pass compares within slices of each shingle's sets only, which takes linear time.
+    # Shingles slice in one of two ways, so that the slices of a large group grow together.
+    lot = F.xxhash64("set", F.xxhash64("group") > 0)
     slices = F.ceil(frequency_of(F.col("group")) / tile_rows)
     sliced = _prefixes(segmented.withColumn("component", F.col("set"))).withColumns(
         {"tile": F.pmod(lot, slices), "on_left": F.lit(True), "on_right": F.lit(True)}

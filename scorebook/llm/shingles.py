@@ -7,13 +7,14 @@ the high bits, and a serial number in the low ones.
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scorebook.llm.batches import Batches, lists_of, offsets_of, run_offsets, text_chunks
@@ -26,7 +27,8 @@ STEPS_PER_DOUBLING = 256
 PROBE_RATE, HOT_PROBES = 256, 8
 MAX_HOT = 2**20
 
-# A set's shingles within one range of hashes.
+# Shingles and ranks travel packed, in runs by set. Plain rows would take several times the bytes.
+PARCELS = "range int, runs binary, values binary"
 RUN = np.dtype([("set", "<i8"), ("size", "<i4"), ("length", "<i4")])
 
 
@@ -75,8 +77,10 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, set long, size long, probes array<long>")
 
 
-def ranked_sets(texts: DataFrame, sets: DataFrame, width: int, range_shingles: int) -> DataFrame:
-    """Each distinct ``set`` that shares a shingle, its ``size``, and those shingles' ``ranks``.
+def ranked_sets(
+    texts: DataFrame, sets: DataFrame, width: int, min_share: Fraction, range_shingles: int
+) -> DataFrame:
+    """Each distinct ``set`` that shares ``min_share`` of its ``size``, with the shared ``ranks``.
 
     ``sets`` is the stored result of ``describe_sets``. All shingles are counted in ranges of their
     hashes, about ``range_shingles`` to a range. The hot ones, known beforehand from the probes,
@@ -92,15 +96,22 @@ def ranked_sets(texts: DataFrame, sets: DataFrame, width: int, range_shingles: i
         for chunk in text_chunks(batches, 2**20):
             fresh = _unseen(shingle_sets(chunk["text"], width, hasher), seen)
             if len(fresh.shingles):
-                yield _by_range(fresh, ranges, hot.value[0])
+                owners = np.repeat(fresh.hashes, fresh.sizes)
+                routes = np.where(_is_among(fresh.shingles, hot.value[0]), owners, fresh.shingles)
+                runs = np.rec.fromarrays([fresh.hashes, fresh.sizes, fresh.sizes], dtype=RUN)
+                yield _pack(runs, fresh.shingles, routes, ranges)
 
     def rank(parcels: pa.Table) -> pa.Table:
         return _rank_range(parcels, ranges, *hot.value)
 
-    parcels = texts.mapInArrow(scatter, "range long, runs binary, shingles binary")
-    runs = parcels.groupBy("range").applyInArrow(rank, "set long, size int, ranks array<long>")
-    ranks = F.sort_array(F.flatten(F.collect_list("ranks")))
-    return runs.groupBy("set", "size").agg(ranks.alias("ranks"))
+    def gather(parcels: pa.Table) -> pa.Table:
+        return _gather(parcels, min_share)
+
+    def by_range(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(ranges, "range").groupBy("range")
+
+    ranked = by_range(texts.mapInArrow(scatter, PARCELS)).applyInArrow(rank, PARCELS)
+    return by_range(ranked).applyInArrow(gather, "set long, size int, ranks array<long>")
 
 
 def frequency_of(rank: Column) -> Column:
@@ -130,33 +141,35 @@ def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
 
 
-def _by_range(sets: Sets, ranges: int, hot: np.ndarray) -> pa.RecordBatch:
-    """One packed row per range; a row per shingle would take several times the bytes."""
-    owners = np.repeat(np.arange(len(sets.sizes), dtype=np.int32), sets.sizes)
-    routes = np.where(_is_among(sets.shingles, hot), sets.hashes[owners], sets.shingles) % ranges
-    order = np.argsort(routes.astype(np.min_scalar_type(ranges)), kind="stable")
-    routes, owners, shingles = routes[order], owners[order], sets.shingles[order]
+def _pack(runs: np.ndarray, values: np.ndarray, routes: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Split the runs of ``values`` by each value's route, into one parcel per range."""
+    routes = (routes % ranges).astype(np.min_scalar_type(ranges))
+    order = np.argsort(routes, kind="stable")
+    owners = np.repeat(np.arange(len(runs), dtype=np.int32), runs["length"])
+    routes, owners, values = routes[order], owners[order], values[order]
 
     starts = run_offsets(routes, owners)
-    owners, routes = owners[starts[:-1]], routes[starts[:-1]]
-    runs = np.empty(len(owners), dtype=RUN)
-    runs["set"], runs["size"] = sets.hashes[owners], sets.sizes[owners]
+    runs, routes = runs[owners[starts[:-1]]], routes[starts[:-1]]
     runs["length"] = np.diff(starts)
     cuts = run_offsets(routes)
-    return pa.record_batch(
-        {
-            "range": routes[cuts[:-1]],
-            "runs": [runs[start:end].tobytes() for start, end in pairwise(cuts)],
-            "shingles": [shingles[start:end].tobytes() for start, end in pairwise(starts[cuts])],
-        }
-    )
+
+    def cut(array: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.array([array[start:end].tobytes() for start, end in pairwise(offsets)], "binary")
+
+    columns = [routes[cuts[:-1]].astype(np.int32), cut(runs, cuts), cut(values, starts[cuts])]
+    return pa.record_batch(columns, ["range", "runs", "values"])
+
+
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    runs, values = (b"".join(parcels[name].to_pylist()) for name in ("runs", "values"))
+    return np.frombuffer(runs, dtype=RUN), np.frombuffer(values, dtype=np.int64)
 
 
 def _rank_range(
     parcels: pa.Table, ranges: int, hot: np.ndarray, hot_frequencies: np.ndarray
 ) -> pa.Table:
-    runs = np.frombuffer(b"".join(parcels["runs"].to_pylist()), dtype=RUN)
-    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), dtype=np.int64)
+    """Count one range's shingles, and address the ranks of the shared ones to their sets."""
+    runs, shingles = _unpack(parcels)
     # Copies of a text that lay in different tasks have each sent the same run.
     first = np.zeros(len(runs), dtype=bool)
     first[np.unique(runs["set"], return_index=True)[1]] = True
@@ -172,7 +185,17 @@ def _rank_range(
     shared = np.flatnonzero((frequencies > 1)[places])
     places = places[shared]
     scale = np.rint(np.log2(frequencies[places]) * STEPS_PER_DOUBLING).astype(np.int64)
-    offsets = np.searchsorted(shared, offsets_of(runs["length"]))
-    ranks = lists_of(scale << SERIAL_BITS | serials[places], offsets)
-    ranked = pa.table({"set": runs["set"], "size": runs["size"], "ranks": ranks})
-    return ranked.filter(np.diff(offsets) > 0)
+    runs["length"] = np.diff(np.searchsorted(shared, offsets_of(runs["length"])))
+    ranks, owners = scale << SERIAL_BITS | serials[places], np.repeat(runs["set"], runs["length"])
+    return pa.table(_pack(runs, ranks, owners, ranges))
+
+
+def _gather(parcels: pa.Table, min_share: Fraction) -> pa.Table:
+    runs, ranks = _unpack(parcels)
+    sets, first, owners = np.unique(runs["set"], return_index=True, return_inverse=True)
+    owners, sizes = np.repeat(owners, runs["length"]), runs["size"][first]
+    shared = np.bincount(owners)
+    enough = shared * min_share.denominator >= sizes.astype(np.int64) * min_share.numerator
+    ranks, owners = ranks[enough[owners]], owners[enough[owners]]
+    ordered = lists_of(ranks[np.lexsort((ranks, owners))], offsets_of(shared[enough]))
+    return pa.table({"set": sets[enough], "size": sizes[enough], "ranks": ordered})

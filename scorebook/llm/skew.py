@@ -9,19 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.batches import Batches, run_offsets
+from scorebook.operators import groups
 
 SALTS = 256
-BROADCAST_ROWS = 500_000
 
 # The row numbers of a tile's left and right side. A row may be on both.
 Tile = tuple[np.ndarray, np.ndarray]
 
 
-def broadcast_if_few(narrow: DataFrame, counted_rows: int) -> DataFrame:
-    """Mark a table of short rows for broadcast if its count allows; else it joins by shuffle."""
-    return F.broadcast(narrow) if counted_rows <= BROADCAST_ROWS else narrow
-
-
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -36,7 +31,7 @@ def salted_join(
     rows are read twice and should be stored or cheap to compute. Facts that have been counted as
     ``fact_rows`` and are few are broadcast instead.
     """
-    if fact_rows is not None and fact_rows <= BROADCAST_ROWS:
+    if fact_rows is not None and fact_rows <= groups.BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), key, how)
     salted = rows.withColumn("_salt", _salt(spread_by))
     wanted = salted.select(key, "_salt").distinct().join(facts, key)
@@ -62,7 +57,7 @@ def into_tiles(members: DataFrame, member: str, tile_rows: int) -> DataFrame:
     right, so a small group is one tile and none of its rows is copied.
     """
     lefts, rights = (F.ceil(F.col(count) / tile_rows) for count in ("leaders", "members"))
-    lot = F.xxhash64("group", member)
+    lot = F.xxhash64(member)
     row, column = F.pmod(lot, lefts), F.pmod(lot, rights)
     tiles_of_row = F.sequence(row * rights, (row + 1) * rights - 1)
     tiles_of_column = F.sequence(column, lefts * rights - 1, rights)
