@@ -1,12 +1,15 @@
 """League tables that are kept up to date by the difference each load makes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.analytics.appearances import LEAGUE_TEAM, TOTALS, add_up, played_sides, rank_league
-from scorebook.marts.staging import superseding_rows
-from scorebook.operators.groups import in_groups_of
-from scorebook.plans.upsert import match_table
+from scorebook.marts.staging import identified, superseding_rows
+from scorebook.operators.groups import in_groups_of, look_up
+from scorebook.plans.upsert import BY_MATCH_ID
 from scorebook.schemas import BIGINT, INT, LEAGUE, RAW_MATCHES, TEXT, record
 from scorebook.sources.keyed_table import KeyedTable
 from scorebook.storage import join_path, materialize, scratch_scope
@@ -20,6 +23,7 @@ STANDINGS = record(
     goal_difference=BIGINT,
     position=BIGINT,
 )
+LISTING = record(match_id=BIGINT, competition=TEXT, season=INT)
 
 # Enough for a league to have a bucket to itself until there are thousands of them.
 LEAGUE_BUCKETS = 4096
@@ -30,19 +34,34 @@ class LeagueStore:
 
     A match whose newest row changes gives back what its old row earned and adds what the new one
     earns. Only leagues in which that alters a total are ranked and written again.
+
+    Both are stored by league, and a load touches no other league's files. A match can change its
+    league, so ``listings`` notes every league that has ever listed it.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.matches = match_table(spark, join_path(root, "matches"), RAW_MATCHES)
-        self.tables = KeyedTable(
-            spark, join_path(root, "tables"), STANDINGS, LEAGUE_TEAM, LEAGUE, LEAGUE_BUCKETS
-        )
+        def by_league(name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+            return KeyedTable(spark, join_path(root, name), schema, keys, LEAGUE, LEAGUE_BUCKETS)
+
+        self.tables = by_league("tables", STANDINGS, LEAGUE_TEAM)
+        self.matches = by_league("matches", RAW_MATCHES, LISTING.names)
+        listings = join_path(root, "listings")
+        self.listings = KeyedTable(spark, listings, LISTING, LISTING.names, BY_MATCH_ID)
 
     def apply(self, loaded: DataFrame) -> None:
         """Take in rows of the load table, in any order. Rows seen before change nothing."""
         with scratch_scope():
             self._count_last_changes()
-            self.matches.commit(superseding_rows(self.matches.read(near=loaded), loaded))
+            listed = materialize(identified(loaded).select(*LISTING.names).distinct())
+            known = self.listings.read(near=listed).join(listed, "match_id", "left_semi")
+            current = self.matches.read(near=known)
+            self.listings.commit(listed.subtract(known))
+
+            newer = materialize(superseding_rows(current, loaded))
+            superseded = current.join(newer, "match_id", "left_semi")
+            moved_out = look_up(superseded, newer, LISTING.names, "left_anti")
+            upserts = newer.withColumn("deleted", F.lit(False))
+            self.matches.commit(upserts.unionByName(moved_out.withColumn("deleted", F.lit(True))))
             self._count_last_changes()
 
     def _count_last_changes(self) -> None:
@@ -50,9 +69,7 @@ class LeagueStore:
         version = self.matches.last_version()
         if self.tables.last_version() == version:
             return
-        new_rows = self.matches.last_upserts()
-        replaced = self.matches.read(before=version, near=new_rows)
-        old_rows = replaced.join(new_rows, "match_id", "left_semi")
+        new_rows, old_rows = self.matches.last_upserts(), self.matches.last_replaced()
         change = materialize(
             _add_up(_earned(new_rows, 1), _earned(old_rows, -1)).where(
                 "played != 0 OR points != 0 OR goal_difference != 0"

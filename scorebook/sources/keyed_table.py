@@ -33,6 +33,9 @@ class _State(NamedTuple):
     runs: Runs
     previous_runs: Runs
 
+    def changed(self) -> list[int]:
+        return [at for at, now in enumerate(self.runs) if now != self.previous_runs[at]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -64,19 +67,17 @@ class KeyedTable:
         wanted: Iterable[int] = range(len(runs))
         if near is not None and any(runs):
             (wanted,) = near.select(F.collect_set(self._bucket(state))).first()
-        rows = self._scan({bucket: runs[bucket][:1] for bucket in wanted})
-        if later := {bucket: runs[bucket][1:] for bucket in wanted if runs[bucket][1:]}:
-            changes = self._scan(later)
-            unchanged = look_up(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(self._newest(changes))
-        return rows.where("NOT deleted").select(*self.schema.names)
+        return self._rows({bucket: runs[bucket] for bucket in wanted})
 
     def last_upserts(self) -> DataFrame:
         """The rows that the last commit inserted or updated."""
-        _, version, runs, previous_runs = self._state()
-        changed = {at: now[-1:] for at, now in enumerate(runs) if now != previous_runs[at]}
-        upserts = self._scan(changed).where(f"version = {version} AND NOT deleted")
-        return upserts.select(*self.schema.names)
+        return self._last_changes(self._state()).where("NOT deleted").select(*self.schema.names)
+
+    def last_replaced(self) -> DataFrame:
+        """The rows that the last commit updated or deleted, as they were before it."""
+        state = self._state()
+        earlier = self._rows({bucket: state.previous_runs[bucket] for bucket in state.changed()})
+        return look_up(earlier, self._last_changes(state), self.keys, "left_semi")
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert ``changes``, one row per key; a true ``deleted`` column removes the key instead.
@@ -91,8 +92,8 @@ class KeyedTable:
         stamps = {"deleted": deleted, "version": F.lit(version).cast("long")}
         stamped = changes.withColumns(stamps).select(*self.schema.names, *stamps)
         runs = self._add_runs(stamped.withColumn("bucket", self._bucket(state)), state.runs)
-        changed = [bucket for bucket, now in enumerate(runs) if now != state.runs[bucket]]
-        after = _State(state.commits + 1, version, self._merge(runs, changed, version), state.runs)
+        added = _State(state.commits + 1, version, runs, state.runs)
+        after = added._replace(runs=self._merge(runs, added.changed(), version))
         marker = join_path(self.path, f"_COMMITTED_{after.commits % 2}")
         create_marker(self.spark, marker, json.dumps(after))
 
@@ -143,6 +144,19 @@ class KeyedTable:
         partition = map(F.expr, self.partition_by) if self.partition_by else self.keys
         return F.pmod(F.xxhash64(*partition), F.lit(len(state.runs))).cast("int")
 
+    def _rows(self, runs: Mapping[int, Sequence[int]]) -> DataFrame:
+        """Each bucket's later runs laid over its first, which is by far the largest."""
+        rows = self._scan({bucket: numbers[:1] for bucket, numbers in runs.items()})
+        if later := {bucket: numbers[1:] for bucket, numbers in runs.items() if numbers[1:]}:
+            changes = self._scan(later)
+            unchanged = look_up(rows, changes, self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes))
+        return rows.where("NOT deleted").select(*self.schema.names)
+
+    def _last_changes(self, state: _State) -> DataFrame:
+        newest_runs = self._scan({bucket: state.runs[bucket][-1:] for bucket in state.changed()})
+        return newest_runs.where(F.col("version") == state.version)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc("version")])
 

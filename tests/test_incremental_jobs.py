@@ -70,25 +70,28 @@ def test_a_refresh_rewrites_only_affected_leagues_and_equals_a_rebuild(spark, tm
 
 def test_a_refresh_stopped_between_its_commits_is_completed_by_the_next(spark, tmp_path):
     store = LeagueStore(spark, str(tmp_path))
-    with stop_at_call(keyed_table, "create_marker", 2):
-        store.apply(frame(spark, [match(1)]))
+    for commit in (2, 3):
+        with stop_at_call(keyed_table, "create_marker", commit):
+            store.apply(frame(spark, [match(1)]))
     store.apply(frame(spark, [match(2)]))
     assert rows(store.tables.read(), "team_id", "played", "points") == [(1, 2, 6), (2, 2, 0)]
 
 
 def test_refreshes_of_one_league_neither_read_nor_write_the_others(spark, tmp_path, capsys):
     store = LeagueStore(spark, str(tmp_path))
-    others = [match(key, key, -key, competition=f"C{key % 3}") for key in range(1, 4000)]
-    store.apply(frame(spark, others))
-    untouched = set(data_files(tmp_path))
-    for goals in range(1, 6):
+
+    def league_files():
+        return {name for name in data_files(tmp_path) if not name.startswith("listings")}
+
+    store.apply(frame(spark, [match(key, competition=f"C{key % 3}") for key in range(1, 7)]))
+    untouched = league_files()
+    for goals in range(1, 5):
         batch = frame(spark, [match(0, score=(goals, 0), ingested_at=f"2026-02-0{goals}T06:00:00")])
         store.apply(batch)
-    assert untouched < set(data_files(tmp_path))
-    assert len(data_files(tmp_path)) <= len(untouched) + 6
+    assert untouched < league_files() and len(league_files()) <= len(untouched) + 6
 
     table = store.tables.read(near=batch)
-    assert rows(table, "competition", "goal_difference") == [("PL", -5), ("PL", 5)]
-    assert store.matches.read(near=batch).count() < len(others)
+    assert rows(table, "competition", "goal_difference") == [("PL", -4), ("PL", 4)]
+    assert rows(store.matches.read(near=batch), "match_id") == [(0,)]
     table.explain("formatted")
     assert re.search(r"PartitionFilters: \[.*bucket", capsys.readouterr().out)
