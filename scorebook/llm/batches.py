@@ -15,9 +15,9 @@ PIECE_VALUES = 8192
 TASKS_PER_SUM = 1024
 
 
-def whole_text() -> Column:
-    """The ``text`` column as Python can read it: null is empty, and broken UTF-8 is U+FFFD."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+def whole_text(text: Column | str = "text") -> Column:
+    """A text column as Python can read it: null is empty, and broken UTF-8 is U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.batches import lists_of, offsets_of, text_chunks
+from scorebook.llm.batches import lists_of, offsets_of, text_chunks, whole_text
 
 # The pattern that GPT-2's family of vocabularies splits texts with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,13 +56,9 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = BacktrackingEncoder(*vocabulary.value, pattern)
-            for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in columns):
-                packed = [encoder.encode(text) for text in chunk["text"].to_pylist()]
-                ids = np.frombuffer(b"".join(packed), dtype=np.int32)
-                yield lists_of(ids, offsets_of([len(row) for row in packed]) // ids.itemsize)
+            return _encode_all(columns, BacktrackingEncoder(*vocabulary.value, pattern))
 
-        return bpe_encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return bpe_encode(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the list or an id is null, or an id is unknown."""
@@ -70,16 +66,42 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def bpe_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks, _ = vocabulary.value
-            by_rank = {rank: token.encode("latin-1") for token, rank in ranks.items()}
-            # The last place, where all unknown ids are looked up, has no token.
-            tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+            decoder = Decoder(vocabulary.value[0])
             for column in columns:
                 for start in range(0, len(column), DECODED_AT_ONCE):
-                    yield _spell_out(column.slice(start, DECODED_AT_ONCE), tokens)
+                    yield decoder.decode(column.slice(start, DECODED_AT_ONCE))
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, with one Python worker for both."""
+        vocabulary, pattern = self._vocabulary, self._pattern
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = Decoder(vocabulary.value[0])
+            for ids in _encode_all(columns, BacktrackingEncoder(*vocabulary.value, pattern)):
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(whole_text(text))
+
+
+class Decoder:
+    """Decodes lists of ids within one task."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        by_rank = {rank: token.encode("latin-1") for token, rank in ranks.items()}
+        # The last place, where all unknown ids are looked up, has no token.
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list."""
+        size = len(self._tokens)
+        ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, size - 1) % size
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(lists_of(self._tokens.take(ids), offsets), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
 
 class BacktrackingEncoder:
     """Encodes texts within one task, remembering recent pieces and pairs of tokens."""
@@ -174,8 +196,8 @@ def merge_by_rank(data: str, ranks: Ranks, down_to: int = 1) -> list[str]:
     return parts
 
 
-def _spell_out(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(tokens) - 1) % len(tokens)
-    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    joined = pc.binary_join(lists_of(tokens.take(ids), offsets), b"")
-    return pc.if_else(lists.is_valid(), joined, None)
+def _encode_all(columns: Iterator[pa.Array], encoder: BacktrackingEncoder) -> Iterator[pa.Array]:
+    for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in columns):
+        packed = [encoder.encode(text) for text in chunk["text"].to_pylist()]
+        ids = np.frombuffer(b"".join(packed), dtype=np.int32)
+        yield lists_of(ids, offsets_of([len(row) for row in packed]) // ids.itemsize)

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorebook.llm.batches import Batches, ids_and_texts, lists_of, matrix_of, offsets_of, rows_of
+from scorebook.llm.batches import ids_and_texts, lists_of, matrix_of, offsets_of, rows_of
 from scorebook.llm.components import component_leaders
 from scorebook.llm.hashing import mix
 from scorebook.llm.shingles import (
@@ -24,7 +25,8 @@ from scorebook.llm.shingles import (
     STEPS_PER_DOUBLING,
     describe_sets,
     frequency_of,
-    ranked_sets,
+    gather_ranks,
+    rank_shingles,
 )
 from scorebook.llm.skew import Tile, into_tiles, map_tiles, salted_join, with_smallest
 from scorebook.operators.groups import broadcast_if_few
@@ -35,6 +37,19 @@ FRAGMENT_STARTS = [doublings * STEPS_PER_DOUBLING << SERIAL_BITS for doublings i
 SIGNATURE_BITS = 512
 PARTNERS_GROWTH = 16
 
+# A set's shared shingles: their number, the parity of each signature bit among them, those of which
+# any linked set must hold one, and all of them by fragment.
+SEGMENTED = pa.schema(
+    {
+        "set": pa.int64(),
+        "size": pa.int32(),
+        "shared": pa.int32(),
+        "signature": pa.list_(pa.int64()),
+        "prefix": pa.list_(pa.int64()),
+        "segments": pa.list_(pa.list_(pa.int64())),
+    }
+)
+
 Counts = TypeVar("Counts", Column, np.ndarray)
 
 
@@ -127,20 +142,17 @@ def _prepare(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's set, and the segments of the sets that share enough shingles to have a link."""
 
-    def segment(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_segment(batch, ratio) for batch in batches)
+    def segment(parcels: pa.Table) -> pa.Table:
+        hopeful = gather_ranks(parcels, ratio)
+        return _segment(hopeful, ratio) if len(hopeful) else SEGMENTED.empty_table()
 
     texts = ids_and_texts(documents)
     sets = materialize(describe_sets(texts, width))
-    hopeful = ranked_sets(texts.dropna(subset="doc_id"), sets, width, ratio, range_shingles)
-    schema = (
-        "set long, size int, shared int, signature array<long>, prefix array<long>,"
-        "segments array<array<long>>"
-    )
-    return sets, materialize(hopeful.mapInArrow(segment, schema))
+    ranked = rank_shingles(texts.dropna(subset="doc_id"), sets, width, range_shingles)
+    return sets, materialize(ranked.applyInArrow(segment, from_arrow_schema(SEGMENTED)))
 
 
-def _segment(batch: pa.RecordBatch, ratio: Fraction) -> pa.RecordBatch:
+def _segment(batch: pa.RecordBatch, ratio: Fraction) -> pa.Table:
     ranks, shared = batch["ranks"].flatten().to_numpy(), batch["ranks"].value_lengths()
     signatures, prefixes, cuts = [], [], [[0]]
     for size, (start, end) in zip(batch["size"].to_pylist(), pairwise(offsets_of(shared))):
@@ -151,7 +163,7 @@ def _segment(batch: pa.RecordBatch, ratio: Fraction) -> pa.RecordBatch:
         prefixes.append(own[: len(own) - least_overlap + 1])
         cuts += [start + np.searchsorted(own, FRAGMENT_STARTS), [end]]
     fragments = np.arange(len(batch) + 1) * (len(FRAGMENT_STARTS) + 1)
-    return pa.record_batch(
+    return pa.table(
         {
             "set": batch["set"],
             "size": batch["size"],

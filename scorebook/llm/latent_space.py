@@ -133,8 +133,9 @@ def _project_back(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) ->
 def _sorted_passages(batches: Batches) -> Iterator[np.ndarray]:
     hasher = WordHasher.alphanumeric()
     for chunk in text_chunks(batches, 2**21):
-        terms, _ = passages_of(*hashed_words(chunk["text"], hasher))
-        yield np.sort(terms)
+        # Products gain from many passages at once, but hashing that many would take much memory.
+        pieces = (hashed_words(piece["text"], hasher) for piece in text_chunks([chunk], 2**17))
+        yield np.sort(np.vstack([passages_of(*words)[0] for words in pieces]))
 
 
 def _repeats(terms: np.ndarray) -> np.ndarray:

@@ -83,12 +83,12 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_VOCABULARY))
-    encoded = _documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = _documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

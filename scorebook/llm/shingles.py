@@ -77,10 +77,10 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, set long, size long, probes array<long>")
 
 
-def ranked_sets(
-    texts: DataFrame, sets: DataFrame, width: int, min_share: Fraction, range_shingles: int
-) -> DataFrame:
-    """Each distinct ``set`` that shares ``min_share`` of its ``size``, with the shared ``ranks``.
+def rank_shingles(
+    texts: DataFrame, sets: DataFrame, width: int, range_shingles: int
+) -> GroupedData:
+    """Parcels with the ranks of all shared shingles, in groups of whole sets for ``gather_ranks``.
 
     ``sets`` is the stored result of ``describe_sets``. All shingles are counted in ranges of their
     hashes, about ``range_shingles`` to a range. The hot ones, known beforehand from the probes,
@@ -104,14 +104,22 @@ def ranked_sets(
     def rank(parcels: pa.Table) -> pa.Table:
         return _rank_range(parcels, ranges, *hot.value)
 
-    def gather(parcels: pa.Table) -> pa.Table:
-        return _gather(parcels, min_share)
-
     def by_range(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(ranges, "range").groupBy("range")
 
-    ranked = by_range(texts.mapInArrow(scatter, PARCELS)).applyInArrow(rank, PARCELS)
-    return by_range(ranked).applyInArrow(gather, "set long, size int, ranks array<long>")
+    return by_range(by_range(texts.mapInArrow(scatter, PARCELS)).applyInArrow(rank, PARCELS))
+
+
+def gather_ranks(parcels: pa.Table, min_share: Fraction) -> pa.RecordBatch:
+    """Each ``set`` that shares ``min_share`` of its ``size``, with those ``ranks`` in order."""
+    runs, ranks = _unpack(parcels)
+    sets, first, owners = np.unique(runs["set"], return_index=True, return_inverse=True)
+    owners, sizes = np.repeat(owners, runs["length"]), runs["size"][first]
+    shared = np.bincount(owners)
+    enough = shared * min_share.denominator >= sizes.astype(np.int64) * min_share.numerator
+    ranks, owners = ranks[enough[owners]], owners[enough[owners]]
+    ordered = lists_of(ranks[np.lexsort((ranks, owners))], offsets_of(shared[enough]))
+    return pa.record_batch({"set": sets[enough], "size": sizes[enough], "ranks": ordered})
 
 
 def frequency_of(rank: Column) -> Column:
@@ -188,14 +196,3 @@ def _rank_range(
     runs["length"] = np.diff(np.searchsorted(shared, offsets_of(runs["length"])))
     ranks, owners = scale << SERIAL_BITS | serials[places], np.repeat(runs["set"], runs["length"])
     return pa.table(_pack(runs, ranks, owners, ranges))
-
-
-def _gather(parcels: pa.Table, min_share: Fraction) -> pa.Table:
-    runs, ranks = _unpack(parcels)
-    sets, first, owners = np.unique(runs["set"], return_index=True, return_inverse=True)
-    owners, sizes = np.repeat(owners, runs["length"]), runs["size"][first]
-    shared = np.bincount(owners)
-    enough = shared * min_share.denominator >= sizes.astype(np.int64) * min_share.numerator
-    ranks, owners = ranks[enough[owners]], owners[enough[owners]]
-    ordered = lists_of(ranks[np.lexsort((ranks, owners))], offsets_of(shared[enough]))
-    return pa.table({"set": sets[enough], "size": sizes[enough], "ranks": ordered})
