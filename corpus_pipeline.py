@@ -44,13 +44,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_VOCABULARY))
-    encoded = docs.select("doc_id", "text", codec.encode("text").alias("token_ids"))
-    text_bytes = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("checksum")
+    return docs.select("doc_id", checksum, codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (codec.decode("token_ids") == text_bytes).alias("round_trips"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.crc32("coded.decoded") == F.col("checksum")).alias("round_trips"),
     )
 
 
