@@ -113,8 +113,10 @@ class BacktrackingEncoder:
             rank: token for token, rank in ranks.items() if len(token) == 1 or rank in merges
         }
         self._automaton = ahocorasick.Automaton()
-        for rank, token in self._tokens.items():
-            self._automaton.add_word(token, (rank, len(token)))
+        for rank, token in sorted(self._tokens.items(), key=lambda item: len(item[1])):
+            # A match is a token's rank, its length, and the match of the next shorter token.
+            prefixes = (self._automaton.get(token[:-cut], None) for cut in range(1, len(token)))
+            self._automaton.add_word(token, (rank, len(token), next(filter(None, prefixes), None)))
         self._automaton.make_automaton()
 
         self._split = regex.compile(pattern).findall
@@ -133,22 +135,19 @@ class BacktrackingEncoder:
         data = piece.encode().decode("latin-1")
         if data in self._ranks:
             return array("i", [self._ranks[data]]).tobytes()
-        # The tokens that start at each position, longest last. Only one sequence of compatible
-        # tokens can lead to a position, so none of them has to be tried twice.
-        untried: list[list[tuple[int, int]]] = [[] for _ in data]
-        for last, match in self._automaton.iter(data):
-            untried[last + 1 - match[1]].append(match)
-
-        ids, position, compatible = array("i"), 0, self._compatible
-        while position < len(data):
-            if untried[position]:
-                rank, length = untried[position].pop()
+        # The longest token at each position, since later matches replace earlier ones. Only one
+        # sequence of compatible tokens can lead to a position, so no token is tried there twice.
+        untried = {last + 1 - match[1]: match for last, match in self._automaton.iter(data)}
+        ids, position, end, compatible = [], 0, len(data), self._compatible
+        while position < end:
+            if match := untried[position]:
+                rank, length, untried[position] = match
                 if not ids or compatible(ids[-1], rank):
                     ids.append(rank)
                     position += length
             else:
                 position -= len(self._tokens[ids.pop()])
-        return ids.tobytes()
+        return array("i", ids).tobytes()
 
     def _border_survives(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, looking for an earlier one across the border."""
