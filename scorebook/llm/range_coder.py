@@ -20,7 +20,7 @@ MAX_VOCABULARY = 2 ** (FREQUENCY_BITS - 1)
 # A range that falls below NARROW is widened by one 32-bit word of the stream.
 FULL, NARROW, WORD = 2**62, 2**30, 2**32 - 1
 
-PAIR_SLOTS = 2**18
+PAIR_SLOTS = 2**17
 CONFIDENCES = 4
 
 
@@ -48,20 +48,21 @@ class ContextMix:
         """The start and width of each lane's id in the mixed distribution."""
         self._right = self._guesses == ids
         before, own = self._masses * (self._guesses < ids), self._masses * self._right
-        start = self._starts.take(ids) * self._base_weight + before[0] + before[1]
-        return start, self._widths.take(ids) * self._base_weight + own[0] + own[1]
+        start = _at(self._starts, ids) * self._base_weight + before[0] + before[1]
+        return start, _at(self._widths, ids) * self._base_weight + own[0] + own[1]
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
+            size = len(self._widths)
+            self._id_at = np.arange(size, dtype=np.min_scalar_type(size)).repeat(self._widths)
         # Cutting out the mass of the two guesses leaves a point of the order-0 distribution.
-        spikes = self._starts.take(self._guesses) * self._base_weight
+        spikes = _at(self._starts, self._guesses) * self._base_weight
         second_is_lower = self._guesses[1] < self._guesses[0]
         spikes[0] += self._masses[1] * second_is_lower
         spikes[1] += self._masses[0] * ~second_is_lower
         passed = np.minimum(np.maximum(points - spikes, 0), self._masses)
-        return self._id_at.take((points - passed[0] - passed[1]) // self._base_weight)
+        return _at(self._id_at, (points - passed[0] - passed[1]) // self._base_weight)
 
     def learn(self, ids: np.ndarray) -> None:
         """Update all orders and the weights with the ids last given to ``interval``."""
@@ -71,7 +72,8 @@ class ContextMix:
 
         entries = self._entries + (right & (confidence < CONFIDENCES - 1)) - ~right
         replaced = ~right & (confidence == 0)
-        self._followers.put(self._slots, entries + replaced * (ids * CONFIDENCES - entries))
+        entries += replaced * (ids * CONFIDENCES - entries)
+        self._followers[self._slots.ravel()] = entries.ravel()
         self._slots[1] = (self._slots[0] * 0x9E3779B1 >> 12) + ids & PAIR_SLOTS - 1
         self._slots[0] = ids + PAIR_SLOTS
 
@@ -92,14 +94,14 @@ class ContextMix:
         self._id_at = None
 
     def _predict(self) -> None:
-        self._entries = self._followers.take(self._slots)
+        self._entries = _at(self._followers, self._slots)
         self._guesses, self._confidence = self._entries >> 2, self._entries & 3
         agree = self._guesses[0] == self._guesses[1]
         self._situation = (self._confidence[0] * CONFIDENCES + self._confidence[1]) * 2 + agree
 
         credits = 2 * self._outcomes[:, 1:3].T + self._outcomes[:, 3]
         weights = (credits << WEIGHT_BITS) // (2 * self._outcomes.sum(axis=1) + 4)
-        weights = weights.astype(np.int32).take(self._situation, axis=1)
+        weights = _at(weights.astype(np.int32), self._situation)
         self._base_weight = 2**WEIGHT_BITS - weights[0] - weights[1]
         self._masses = weights << FREQUENCY_BITS
 
@@ -160,5 +162,10 @@ def decode_block(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
     return ids.T.ravel()[:count]
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # No place lies outside its table, and wrapping is twice as fast as checking for that.
+    return table.take(places, axis=-1, mode="wrap")
+
+
 def _shape(count: int) -> tuple[int, int]:
     return -(-count // LANE_IDS), min(count, LANE_IDS)

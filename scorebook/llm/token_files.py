@@ -17,7 +17,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,15 +25,12 @@ from tokenizers import Tokenizer
 from scorebook.llm.batches import Batches, ids_and_texts, offsets_of, text_chunks
 from scorebook.llm.files import create_file, open_file
 from scorebook.llm.range_coder import decode_block, encode_block
+from scorebook.llm.tokenizing import ID, TextEncoder, WordEncoder
 from scorebook.storage import join_path, qualify
 
 MAGIC = b"IDS1"
 HEADER, CHECKSUMS = "<4sIII", "<II"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-ID = np.dtype("<u4")
-
-CACHED_WORDS = 500_000
-WORDS_PER_CALL = 1000
 
 # Entries of a block's table of documents, and all their ids.
 Block = tuple[np.ndarray, np.ndarray]
@@ -47,34 +43,38 @@ def write_token_files(
     end_id: int,
     *,
     by_word: bool = False,
-    block_ids: int = 2**21,
-    file_blocks: int = 256,
+    block_ids: int = 2**22,
+    file_blocks: int = 128,
 ) -> None:
     """Encode every ``text``, append ``end_id``, and write the ids by ascending ``doc_id``.
 
-    ``tokenizer_path`` is a file of the tokenizers library. Set ``by_word`` for one that drops white
-    space and encodes words independently; a task then encodes each distinct word just once. A block
-    holds whole documents, about ``block_ids`` ids of them. A folder that has a manifest is refused.
+    ``tokenizer_path`` is a file of the tokenizers library. Set ``by_word`` for one that suits
+    ``WordEncoder``, which is many times faster. A block holds whole documents, about ``block_ids``
+    ids of them. A folder that has a manifest is refused.
 
     A null or empty text is the end id alone. Repeated rows are all written, rows that share an id
     are ordered by text, and those without one come first. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     folder = qualify(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_path)))
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(Tokenizer.from_str(definition.value), end_id, by_word)
-        blocks = _fill_blocks(map(encoder.encode, text_chunks(batches, 2**22)), block_ids)
+        tokenizer = shared.value
+        encoder = WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)
+        vocabulary = max(tokenizer.get_vocab_size(), end_id + 1)
+        chunks = text_chunks(batches, 2**24)
+        blocks = _fill_blocks((_tokenize(chunk, encoder, end_id) for chunk in chunks), block_ids)
         for number, first in enumerate(blocks):
             name, n_tokens = f"part-{TaskContext.get().partitionId():08d}-{number:06d}.ids", 0
             with create_file(folder, name) as file:
                 for entries, ids in chain([first], islice(blocks, file_blocks - 1)):
-                    file.write(pack_block(entries, ids, encoder.vocabulary))
+                    file.write(pack_block(entries, ids, vocabulary))
                     n_tokens += len(ids)
             yield pa.record_batch({"file": [name], "n_tokens": [n_tokens]})
 
-    ranges = ids_and_texts(documents).repartitionByRange("doc_id")
+    texts = ids_and_texts(documents)
+    ranges = texts.repartitionByRange(max(texts.rdd.getNumPartitions(), 1), "doc_id")
     ordered = ranges.sortWithinPartitions("doc_id", "text")
     files = ordered.mapInArrow(write, "file string, n_tokens long")
     # This window sees one short row per file.
@@ -136,50 +136,13 @@ def read_block(file: pa.NativeFile) -> Block:
     return entries, ids
 
 
-class TextEncoder:
-    """Turns batches of documents into ids with a tokenizer."""
-
-    def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.vocabulary = max(tokenizer.get_vocab_size(), end_id + 1)
-        self._tokenizer, self._end_id, self._by_word = tokenizer, end_id, by_word
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, batch: pa.RecordBatch) -> Block:
-        """The batch's documents and their ids, each document closed by the end id."""
-        ids, offsets = (self._encode_words if self._by_word else self._encode_texts)(batch["text"])
-        entries = np.empty(batch.num_rows, dtype=DOCUMENT)
-        entries["doc_id"] = batch["doc_id"].fill_null(0)
-        entries["has_id"] = batch["doc_id"].is_valid()
-        entries["n_tokens"] = np.diff(offsets) + 1
-        return entries, np.insert(ids, offsets[1:], self._end_id)
-
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [np.array(encode(text.as_py(), add_special_tokens=False).ids, ID) for text in texts]
-        return np.concatenate(ids), offsets_of([len(of_text) for of_text in ids])
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_WORDS:
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        unknown = [word for word in distinct if word not in self._known]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        _, word_offsets, ids = packed.take(words.indices).buffers()
-        offsets = np.frombuffer(word_offsets, np.int64)[split.offsets.to_numpy()] // ID.itemsize
-        return np.frombuffer(ids, ID, offsets[-1]), offsets
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID).tobytes()
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID.itemsize
-        pieces = (packed[start:end] for start, end in pairwise(offsets.tolist()))
-        self._known.update(zip(words, pieces))
+def _tokenize(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Block:
+    ids, offsets = encoder.encode(batch["text"])
+    entries = np.empty(batch.num_rows, dtype=DOCUMENT)
+    entries["doc_id"] = batch["doc_id"].fill_null(0)
+    entries["has_id"] = batch["doc_id"].is_valid()
+    entries["n_tokens"] = np.diff(offsets) + 1
+    return entries, np.insert(ids, offsets[1:], end_id)
 
 
 def _fill_blocks(pieces: Iterable[Block], block_ids: int) -> Iterator[Block]:
