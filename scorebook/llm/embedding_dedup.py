@@ -9,16 +9,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.batches import Batches, matrix_of, rows_of
+from scorebook.llm.batches import Batches, matrix_of
 from scorebook.llm.components import component_leaders, smallest_reachable
 from scorebook.llm.lattice import LatticeHasher
-from scorebook.llm.skew import Tile, into_tiles, map_tiles, salted_join, with_smallest
+from scorebook.llm.skew import SALTS, Tile, into_tiles, map_tiles, salted_join, with_smallest
+from scorebook.operators.groups import BROADCAST_ROWS
 from scorebook.storage import materialize, materialize_measured, scratch_scope
 
-HASHED_AT_ONCE = 128
+HASHED_AT_ONCE = 64
+
+# One vector in SAMPLE_RATE is hashed ahead, and a cell with HOT_SAMPLES of those is hot.
+SAMPLE_RATE, HOT_SAMPLES = 128, 4
 
 
 def embedding_duplicates(
@@ -95,26 +99,41 @@ def _fingerprint() -> Column:
 
 
 def _shared_cells(vectors: DataFrame, hasher: LatticeHasher) -> DataFrame:
-    """The members of each cell that holds a vector and has another to compare it with."""
+    """The members of each cell that holds a vector and has another to compare it with.
+
+    A window counts them in one shuffle. Cells that a sample shows to be hot are salted for it, and
+    tiled by their estimated sizes. Which cells those are changes the load, never a link.
+    """
+    sample = _members(vectors.where(F.xxhash64("node") % SAMPLE_RATE == 0), hasher)
+    estimates = sample.groupBy("group").agg(
+        F.greatest(F.count_if("leads") * SAMPLE_RATE, F.lit(1)).alias("leaders"),
+        (F.count("*") * SAMPLE_RATE).alias("members"),
+    )
+    crowded = estimates.where(F.col("members") >= HOT_SAMPLES * SAMPLE_RATE)
+    hot = materialize(crowded.orderBy(F.desc("members")).limit(BROADCAST_ROWS))
+
+    salt = F.when(F.isnotnull("members"), F.xxhash64("node") % SALTS)
+    members = _members(vectors, hasher).join(F.broadcast(hot), "group", "left")
+    cell = Window.partitionBy("group", "salt")
+    sizes = {
+        "leaders": F.coalesce("leaders", F.count_if("leads").over(cell)),
+        "members": F.coalesce("members", F.count("*").over(cell)),
+    }
+    counted = members.withColumn("salt", salt).withColumns(sizes).drop("salt")
+    return counted.where((F.col("leaders") > 0) & (F.col("members") > 1))
+
+
+def _members(vectors: DataFrame, hasher: LatticeHasher) -> DataFrame:
+    """A row for each cell that a vector lies in, and so ``leads``, or probes."""
 
     def hash_vectors(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = _cells(batch, hasher)
-            count, tables, keys = cells.shape
-            nodes = np.repeat(batch["node"].to_numpy(), tables)
-            numbers = np.tile(np.arange(tables, dtype=np.int32), count)
-            by_table = rows_of(cells.reshape(-1, keys))
-            yield pa.record_batch({"node": nodes, "table": numbers, "cells": by_table})
-
-    schema = "node long, table int, cells array<long>"
-    hashed = materialize(vectors.mapInArrow(hash_vectors, schema))
-    probes = hashed.select("node", "table", F.posexplode("cells").alias("probe", "group"))
-    members = probes.withColumn("leads", F.col("probe") == 0).drop("probe")
-    sizes = members.groupBy("group").agg(
-        F.count_if("leads").alias("leaders"), F.count("*").alias("members")
-    )
-    shared = sizes.where((F.col("leaders") > 0) & (F.col("members") > 1))
-    return salted_join(members, shared, "group", "node")
+            row, table, probe = np.indices(cells.shape, dtype=np.int32).reshape(3, -1)
+            columns = [batch["node"].take(row), table, cells.ravel(), probe == 0]
+            yield pa.record_batch(columns, ["node", "table", "group", "leads"])
+
+    return vectors.mapInArrow(hash_vectors, "node long, table int, group long, leads boolean")
 
 
 def _cells(rows: pa.Table | pa.RecordBatch, hasher: LatticeHasher) -> np.ndarray:

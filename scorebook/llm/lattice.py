@@ -43,7 +43,7 @@ class LatticeHasher:
         self._scale = SPREAD / distance * math.sqrt(max(dimensions, 8 * blocks))
         self._shifts = np.rint(random.uniform(0, 2 * GRAIN, (tables, blocks, 8)))
         self._factors = random.integers(-(2**63), 2**63, (tables, blocks, 8)) | 1
-        self._roots = roots()
+        self._roots = roots().astype(np.float32)
         self._probes = probes
 
     def cells(self, vectors: np.ndarray, scopes: np.ndarray) -> np.ndarray:
@@ -61,7 +61,8 @@ class LatticeHasher:
         keys = [((2 * points).astype(np.int64) * self._factors).sum(axis=(2, 3)) + scopes[:, None]]
         tables = np.arange(len(self._factors))
         steps = (self._factors @ (2 * self._roots.T).astype(np.int64)).reshape(len(tables), -1)
-        nearness = ((places - points).reshape(-1, 8) @ self._roots.T).reshape(-1, *steps.shape)
+        residuals = (places - points).astype(np.float32).reshape(-1, 8)
+        nearness = (residuals @ self._roots.T).reshape(-1, *steps.shape)
         for _ in range(self._probes):
             wall = nearness.argmax(axis=2)
             keys.append(keys[0] + steps[tables, wall])

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from scorebook.llm import queries
+from scorebook.llm import embedding_dedup, queries
 from scorebook.llm.embedding_dedup import embedding_duplicates
 from scorebook.llm.lattice import LatticeHasher, nearest_points, roots
 from tests.compare import rows
@@ -53,7 +53,8 @@ def test_pairs_at_the_threshold_meet_thanks_to_probing_and_strangers_do_not():
     assert np.array_equal(hasher.cells(vectors[7:8] * 1024, scopes[:1]), ones[7:8])
 
 
-def test_chains_and_hot_groups_are_counted_as_by_brute_force(spark):
+def test_chains_and_hot_groups_are_counted_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_RATE", 8)
     draw = np.random.default_rng(2)
     strangers = units(draw.standard_normal((200, 32)))
     chain = [strangers[:1]]
