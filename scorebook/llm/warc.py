@@ -8,6 +8,7 @@ an offset within that frame. Fetching a record takes the bundle's footer and one
 
 import base64
 import hashlib
+import math
 import struct
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -38,7 +39,7 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 BLANK_LINE = b"\r\n\r\n"
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
-FRAMES_PER_READ = 8
+BYTES_PER_TASK = 2**25
 
 INDEX = pa.schema(
     {
@@ -133,7 +134,10 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(records, RECORDS)
 
     places = entries.select("record_id", "bundle", "frame", "offset", "length")
-    stretches = places.repartition("bundle", F.floor(F.col("frame") / FRAMES_PER_READ))
+    # Left to itself, Spark would size the tasks by the index and not by the records.
+    (total,) = places.agg(F.sum("length")).first()
+    tasks = math.ceil((total or 1) / BYTES_PER_TASK)
+    stretches = places.repartitionByRange(tasks, "bundle", "frame")
     ordered = stretches.sortWithinPartitions("bundle", "frame", "offset")
     return ordered.mapInArrow(read, from_arrow_schema(RECORDS))
 
