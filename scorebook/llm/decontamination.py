@@ -6,6 +6,7 @@ then share a long common subsequence with the item, or a shorter one and the ite
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -29,10 +30,11 @@ from scorebook.llm.latent_space import (
 from scorebook.operators.groups import broadcast_if_few
 from scorebook.storage import materialize_measured
 
-STRIDE = PASSAGE_WORDS // 2
 COMPARED_AT_ONCE = 2**18
 
 MIN_ITEM_WORDS = 5
+# A shorter item would be drowned by the words around it, and is sought in passages half as wide.
+LONG_ITEM_WORDS = PASSAGE_WORDS * 3 // 4
 CLOSING_WORDS = 4
 
 MATCHES = pa.schema(
@@ -60,6 +62,14 @@ class Evidence(NamedTuple):
     words: int = 10
 
 
+class _Targets(NamedTuple):
+    """Benchmark passages of ``width`` words: each one's item and start, and its unit column."""
+
+    width: int
+    origins: list[tuple[int, int]]
+    vectors: np.ndarray
+
+
 def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -131,52 +141,59 @@ class BenchmarkIndex:
         self._items, self._answers = (self._words(items[name]) for name in ("text", "answer"))
         self._places = lru_cache(4096)(lambda item: word_places(self._items[item].tolist()))
 
-        # An item's last passage ends with the item, and so overlaps the one before it.
-        self._origins = [
-            (item, max(min(start, len(words) - PASSAGE_WORDS), 0))
-            for item, words in enumerate(self._items)
-            if len(words) >= MIN_ITEM_WORDS
-            for start in range(0, len(words), PASSAGE_WORDS)
-        ]
-        cuts = [self._items[item][start : start + PASSAGE_WORDS] for item, start in self._origins]
-        words = np.concatenate([np.empty(0, np.uint64), *cuts])
-        terms, _ = passages_of(words, offsets_of([len(cut) for cut in cuts]))
-        self._passages = np.ascontiguousarray(_unit_rows(self._embed(terms)).T)
+        by_width: dict[int, list[int]] = defaultdict(list)
+        for item, words in enumerate(self._items):
+            if len(words) >= MIN_ITEM_WORDS:
+                width = PASSAGE_WORDS if len(words) >= LONG_ITEM_WORDS else PASSAGE_WORDS // 2
+                by_width[width].append(item)
+        self._targets = [self._cut(items, width) for width, items in by_width.items()]
 
     def matches(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         """The best confirmed candidate of each document and item."""
         words, offsets = hashed_words(documents["text"], self._hasher)
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for row, position, passage, cosine in self._candidates(words, offsets):
-            item, start = self._origins[passage]
-            text = words[offsets[row] : offsets[row + 1]]
-            if found := self._confirm(text, position - start, item):
-                best[row, item] = max(best.get((row, item), ()), (*found, cosine))
+        for targets in self._targets:
+            for row, position, passage, cosine in self._candidates(words, offsets, targets):
+                item, start = targets.origins[passage]
+                text = words[offsets[row] : offsets[row + 1]]
+                if found := self._confirm(text, position - start, item):
+                    best[row, item] = max(best.get((row, item), ()), (*found, cosine))
         ids = documents["doc_id"].to_pylist()
         rows = ((ids[row], self._ids[item], *found) for (row, item), found in best.items())
         return pa.RecordBatch.from_pylist([dict(zip(MATCHES.names, row)) for row in rows], MATCHES)
 
+    def _cut(self, items: Sequence[int], width: int) -> _Targets:
+        """The items' passages. Each item's last one ends with it and may overlap the one before."""
+        origins = [
+            (item, max(min(start, len(self._items[item]) - width), 0))
+            for item in items
+            for start in range(0, len(self._items[item]), width)
+        ]
+        cuts = [self._items[item][start : start + width] for item, start in origins]
+        terms, _ = passages_of(np.concatenate(cuts), offsets_of([len(cut) for cut in cuts]))
+        return _Targets(width, origins, np.ascontiguousarray(_unit_rows(self._embed(terms)).T))
+
     def _candidates(
-        self, words: np.ndarray, offsets: np.ndarray
+        self, words: np.ndarray, offsets: np.ndarray, targets: _Targets
     ) -> Iterator[tuple[int, int, int, float]]:
         """Document, position in it, benchmark passage and cosine of all close passages."""
-        if not self._origins:
-            return
         terms, first_rows = passages_of(words, offsets)
+        stride = targets.width // 2
         # Projection is linear, so the overlapping passages are sums of neighbouring halves.
-        halves, first_halves = self._embed(terms.reshape(-1, STRIDE)), 2 * first_rows
+        halves = self._embed(terms.reshape(-1, stride))
+        first_halves = first_rows * (PASSAGE_WORDS // stride)
         last_halves = first_halves[1:][np.diff(first_halves) > 0] - 1
         passages = np.empty_like(halves)
         np.add(halves[:-1], halves[1:], out=passages[:-1])
         passages[last_halves] = halves[last_halves]
 
-        step = max(COMPARED_AT_ONCE // len(self._origins), 64)
+        step = max(COMPARED_AT_ONCE // len(targets.origins), 64)
         for start in range(0, len(passages), step):
-            cosines = (_unit_rows(passages[start : start + step]) @ self._passages).ravel()
+            cosines = (_unit_rows(passages[start : start + step]) @ targets.vectors).ravel()
             close = np.flatnonzero(cosines >= self._evidence.cosine)
-            at, passage = np.divmod(close, len(self._origins))
+            at, passage = np.divmod(close, len(targets.origins))
             rows = np.searchsorted(first_halves, start + at, side="right") - 1
-            positions = (start + at - first_halves[rows]) * STRIDE
+            positions = (start + at - first_halves[rows]) * stride
             yield from zip(*(part.tolist() for part in (rows, positions, passage, cosines[close])))
 
     def _confirm(self, text: np.ndarray, start: int, item: int) -> tuple[float, bool] | None:

@@ -60,6 +60,15 @@ def test_reworded_items_are_found_wherever_they_stand(spark, data_dir):
     assert rows(found, "doc_id", "item_id") == [(key, key % 40) for key in range(240)]
 
 
+def test_short_items_are_not_drowned_by_the_words_around_them(spark, data_dir):
+    texts = [re.findall(r"[^\W_]+", row["text"]) for row in stored(data_dir, "documents")]
+    quoting = [key for key, words in enumerate(texts) if len(words) > 120][:200]
+    items = [(key, " ".join(texts[key][key % 90 :][: 5 + key % 7]), None) for key in quoting]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_matches(corpus, spark.createDataFrame(items, BENCHMARK))
+    assert rows(found.where("doc_id = item_id"), "doc_id") == [(key,) for key in quoting]
+
+
 def test_an_answer_makes_up_for_overlap_and_odd_rows_match_nothing(spark):
     question, filler = prose(0, 40), [(100 + n, " ".join(prose(n, 300))) for n in range(1, 60)]
     start, whole = " ".join(question[:16]), " ".join(question)
