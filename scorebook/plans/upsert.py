@@ -37,5 +37,6 @@ def merge_envelopes(table: KeyedTable, envelopes: DataFrame) -> DataFrame:
         compared = stage_matches(delivered).join(times, "match_id", "left")
         table.commit(compared.where(F.isnull("known") | is_later))
     action = F.when(F.isnull("known"), "INSERTED").otherwise("UPDATED").alias("action")
-    actions = table.last_upserts().join(times, "match_id", "left").select("match_id", action)
-    return table.read().join(actions, "match_id", "left").fillna({"action": "KEPT"})
+    changed = table.last_upserts().join(times, "match_id", "left")
+    kept = table.last_kept().withColumn("action", F.lit("KEPT"))
+    return kept.unionByName(changed.select(*table.schema.names, action))

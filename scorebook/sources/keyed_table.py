@@ -69,6 +69,12 @@ class KeyedTable:
             (wanted,) = near.select(F.collect_set(self._bucket(state))).first()
         return self._rows({bucket: runs[bucket] for bucket in wanted})
 
+    def last_kept(self) -> DataFrame:
+        """The rows that the last commit left as they were."""
+        state = self._state()
+        stamped = self._stamped_rows(dict(enumerate(state.runs)))
+        return stamped.where(F.col("version") < state.version).select(*self.schema.names)
+
     def last_upserts(self) -> DataFrame:
         """The rows that the last commit inserted or updated."""
         return self._last_changes(self._state()).where("NOT deleted").select(*self.schema.names)
@@ -145,13 +151,16 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*partition), F.lit(len(state.runs))).cast("int")
 
     def _rows(self, runs: Mapping[int, Sequence[int]]) -> DataFrame:
+        return self._stamped_rows(runs).select(*self.schema.names)
+
+    def _stamped_rows(self, runs: Mapping[int, Sequence[int]]) -> DataFrame:
         """Each bucket's later runs laid over its first, which is by far the largest."""
         rows = self._scan({bucket: numbers[:1] for bucket, numbers in runs.items()})
         if later := {bucket: numbers[1:] for bucket, numbers in runs.items() if numbers[1:]}:
             changes = self._scan(later)
             unchanged = look_up(rows, changes, self.keys, "left_anti")
             rows = unchanged.unionByName(self._newest(changes))
-        return rows.where("NOT deleted").select(*self.schema.names)
+        return rows.where("NOT deleted")
 
     def _last_changes(self, state: _State) -> DataFrame:
         newest_runs = self._scan({bucket: state.runs[bucket][-1:] for bucket in state.changed()})

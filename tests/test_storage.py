@@ -81,6 +81,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_in_bounded_space(spark, table,
         assert rows(table.read()) == sorted(expected.items())
         assert rows(table.read(before=table.last_version())) == sorted(before.items())
         assert rows(table.last_upserts()) == [(step % 4, step), (100 + step, step)]
+        kept = {key: value for key, value in before.items() if key not in changes}
+        assert rows(table.last_kept()) == sorted(kept.items())
     assert len(list(tmp_path.glob("*/run=*"))) <= 3 * table.buckets
 
 
@@ -89,10 +91,11 @@ def test_small_and_empty_commits_leave_a_large_run_alone(spark, table, tmp_path)
     large = set(data_files(tmp_path))
     table.commit(table.read().limit(0))
     assert set(data_files(tmp_path)) == large and table.last_upserts().isEmpty()
-    for step in range(1, 5):
+    assert table.last_kept().count() == 5000
+    for step in range(1, 41):
         table.commit(_changes(spark, {0: step, step: None}))
     assert large < set(data_files(tmp_path))
-    assert rows(table.read()) == [(0, 4), *((key, key) for key in range(5, 5000))]
+    assert rows(table.read()) == [(0, 40), *((key, key) for key in range(41, 5000))]
 
 
 def test_null_is_a_key_like_any_other(spark, table):
