@@ -1,11 +1,16 @@
 """Ridge regression on observed differences, solved by distributed conjugate gradients."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.storage import materialize, materialize_measured, scratch_scope
+from scorebook.operators.groups import with_group_totals
+from scorebook.storage import materialize_measured, scratch_scope
+
+# About how many edges a task holds, and how many of them may be those of one node.
+TASK_EDGES, SLICE_EDGES = 1_000_000, 100_000
 
 
 def fit_differences(
@@ -23,21 +28,43 @@ def fit_differences(
     The normal equations are diagonally dominant by ``ridge``, so no value is further from the
     exact one than the largest residual divided by it. Iteration stops once that is within
     ``tolerance``. In the Chronopoulos-Gear form used here, a step is one join and one aggregation,
-    and its dot products are measured in the same pass.
+    and its dot products are measured in the same pass. The edges stay in place for all steps.
     """
     with scratch_scope() as keep:
-        return keep(_solve(observations, scope, ridge, tolerance, max_steps))
+        edges = _placed_edges(observations, scope).persist()
+        try:
+            return keep(_solve(edges, scope, ridge, tolerance, max_steps))
+        finally:
+            edges.unpersist()
 
 
-def _solve(
-    observations: DataFrame, scope: Sequence[str], ridge: float, tolerance: float, max_steps: int
-) -> DataFrame:
+def _placed_edges(observations: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every pair's totals in both directions, partitioned and sorted as each step's join needs.
+
+    A node with many edges has them dealt out by ``slice``. The totals are stored first, so a lost
+    partition is rebuilt from those and not from the observations.
+    """
     both_ways = "stack(2, node, other, difference, other, node, -difference) AS (node, other, lead)"
-    edges = materialize(
+    key = [*scope, "node"]
+    edges, found = materialize_measured(
         observations.selectExpr(*scope, both_ways)
-        .groupBy(*scope, "node", "other")
-        .agg(F.count("*").alias("weight"), F.sum("lead").alias("lead"))
+        .groupBy(*key, "other")
+        .agg(F.count("*").alias("weight"), F.sum("lead").alias("lead")),
+        edges=F.count("*"),
     )
+    counted = with_group_totals(edges, key, {"observations": F.sum("weight")})
+    sliced = counted.select(*edges.columns, F.pmod(F.xxhash64("other"), _slices()).alias("slice"))
+    tasks = max(math.ceil(found["edges"] / TASK_EDGES), 2)
+    return sliced.repartition(tasks, *key, "slice").sortWithinPartitions(*key, "slice")
+
+
+def _slices() -> Column:
+    return F.ceil(F.col("observations") / SLICE_EDGES)
+
+
+def _solve(
+    edges: DataFrame, scope: Sequence[str], ridge: float, tolerance: float, max_steps: int
+) -> DataFrame:
     state = (
         edges.groupBy(*scope, "node")
         .agg(F.sum("weight").alias("observations"), F.sum("lead").cast("double").alias("residual"))
@@ -79,7 +106,8 @@ def _with_image(
     Each node's own row and its neighbours' parts are added up together, which spares a second join.
     """
     key = [*scope, "node"]
-    from_neighbours = edges.join(state, key).select(
+    by_slice = state.withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
+    from_neighbours = edges.join(by_slice, [*key, "slice"]).select(
         *scope, F.col("other").alias("node"), (-F.col("weight") * scaled).alias("image")
     )
     own = state.withColumn("image", F.col("residual"))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scorebook.operators import sequences
+from scorebook.operators import least_squares, sequences
 from scorebook.operators.components import connected_components
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.json_documents import NOT_JSON, SCHEMA_MISMATCH, parse_object, parse_typed
@@ -185,7 +185,8 @@ def test_pooling_the_dead_ends_changes_no_score(spark, links):
     assert dict(rows(ranked)) == pytest.approx(dict(enumerate(scores)), abs=1e-12)
 
 
-def test_differences_are_fitted_within_the_tolerance_around_a_hub(spark):
+def test_differences_are_fitted_within_the_tolerance_around_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "SLICE_EDGES", 100)
     random = Random(5)
     pairs = [(0, random.randrange(1, 40)) for _ in range(600)] + [(n, n + 1) for n in range(1, 59)]
     observed = [(node, other, random.uniform(-3, 6)) for node, other in pairs]

@@ -14,7 +14,7 @@ from scorebook.ingest.queries import batch_validation_gate, match_date_window
 from scorebook.ingest.validation import check_texts, rejected
 from scorebook.marts.queries import current_matches, league_rank
 from scorebook.monitoring.queries import feed_freshness
-from scorebook.operators import groups, sequences
+from scorebook.operators import groups, least_squares, sequences
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.ranking import rank_descending
 from scorebook.quality.data_tests import failing_records
@@ -53,6 +53,24 @@ def test_the_rank_window_sees_the_tally_and_not_the_teams(plan_of):
     assert re.search(r"Window.*\n.*Sort.*\n.*Exchange.*\n.*Aggregate.*count", plan_of(league_rank))
 
 
+def test_a_solver_step_shuffles_its_state_and_not_the_edges(spark, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with_image = least_squares._with_image
+
+    def explained(*arguments):
+        step = with_image(*arguments)
+        step.explain()
+        return step
+
+    monkeypatch.setattr(least_squares, "_with_image", explained)
+    observed = session.range(1, 4).selectExpr("0L AS node", "id AS other", "1D AS difference")
+    least_squares.fit_differences(observed, [], ridge=1, tolerance=1e-3)
+    last_step = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    above_edges = re.search(r"(?s)SortMergeJoin \[node#\d+L, slice.*?InMemoryTableScan", last_step)
+    assert "Exchange" not in above_edges.group()
+
+
 def test_the_gate_reads_only_the_ids_of_the_entries(plan_of):
     assert "data:struct<matches:array<struct<id:bigint>>>" in plan_of(batch_validation_gate)
 
