@@ -1,14 +1,17 @@
 """Finding benchmark items in a corpus, reworded ones included, by latent semantic retrieval.
 
 Overlapping passages of every document are compared with the passages of the benchmark by their
-cosine in the corpus's latent space. A close pair only makes a candidate. The words around it must
-then share a long common subsequence with the item, or a shorter one and the item's answer.
+cosine in the corpus's latent space. Heavy rewording can leave any cosine, so the places where
+enough of an item's rarer words gather are candidates too, and no match is without one. The words
+around a candidate must then share a long common subsequence with the item, or a shorter one and the
+item's answer.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +30,7 @@ from scorebook.llm.latent_space import (
     passages_of,
     project,
 )
+from scorebook.llm.word_probes import Probe, ProbeIndex, cheapest_probe
 from scorebook.operators.groups import broadcast_if_few
 from scorebook.storage import materialize_measured
 
@@ -47,13 +51,17 @@ MATCHES = pa.schema(
     }
 )
 
+# The overlap and whether the answer is there; empty where there is no match.
+_Match = tuple[float, bool] | tuple[()]
+
 
 class Evidence(NamedTuple):
     """What it takes to say that a document holds an item.
 
     ``overlap`` is the share of the item's words that must recur in order within a stretch twice its
     length, and ``overlap_with_answer`` is enough where the answer is in or right after that
-    stretch. Either way ``words`` must recur, or all of a shorter item.
+    stretch. Either way ``words`` must recur, or all of a shorter item. Passages are close from
+    ``cosine`` on, but a match does not need a close passage.
     """
 
     cosine: float = 0.45
@@ -83,6 +91,7 @@ def benchmark_matches(
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; an item without an answer has
     its closing words as one. It is broadcast in blocks of about ``block_bytes``, and each block
     takes a pass over the corpus. The latent space is fitted on ``documents`` unless it is given.
+    ``cosine`` is that of the closest passage, and null if none is close.
 
     Case and punctuation do not matter. Null and empty texts match nothing, nor does an item of
     under five words, which proves nothing. Repeated documents repeat; repeated items count once.
@@ -147,21 +156,46 @@ class BenchmarkIndex:
                 width = PASSAGE_WORDS if len(words) >= LONG_ITEM_WORDS else PASSAGE_WORDS // 2
                 by_width[width].append(item)
         self._targets = [self._cut(items, width) for width, items in by_width.items()]
+        sought = (item for items in by_width.values() for item in items)
+        probes = [probe for item in sought for probe in self._probes(item)]
+        self._probe_index = ProbeIndex(probes) if probes else None
 
     def matches(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         """The best confirmed candidate of each document and item."""
         words, offsets = hashed_words(documents["text"], self._hasher)
-        best: dict[tuple[int, int], tuple[float, bool, float]] = {}
+        starts = offsets.tolist()
+        ranges: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+        cosines: dict[tuple[int, int], float] = {}
         for targets in self._targets:
             for row, position, passage, cosine in self._candidates(words, offsets, targets):
                 item, start = targets.origins[passage]
-                text = words[offsets[row] : offsets[row + 1]]
-                if found := self._confirm(text, position - start, item):
-                    best[row, item] = max(best.get((row, item), ()), (*found, cosine))
-        ids = documents["doc_id"].to_pylist()
-        rows = ((ids[row], self._ids[item], *found) for (row, item), found in best.items())
+                first = position - start
+                ranges[row, item].append((first, first + len(self._items[item])))
+                cosines[row, item] = max(cosines.get((row, item), cosine), cosine)
+        if self._probe_index:
+            for item, first, end in self._probe_index.ranges(words, offsets):
+                row = bisect_right(starts, first) - 1
+                ranges[row, item].append((first - starts[row], end - starts[row]))
+
+        ids, rows = documents["doc_id"].to_pylist(), []
+        for (row, item), candidates in ranges.items():
+            text, around = words[starts[row] : starts[row + 1]], _joined(candidates)
+            if found := max(self._best_stretch(text[first:end], item) for first, end in around):
+                rows.append((ids[row], self._ids[item], *found, cosines.get((row, item))))
         return pa.RecordBatch.from_pylist([dict(zip(MATCHES.names, row)) for row in rows], MATCHES)
 
+    def _probes(self, item: int) -> Iterator[Probe]:
+        """Probes of which every stretch that ``_confirm`` accepts meets at least one."""
+        words, evidence = self._items[item], self._evidence
+        reach = self._span(item) + len(self._answers[item])
+        probe = partial(cheapest_probe, item, reach, self._weights)
+        least = max(min(evidence.words, len(words)), 1)
+        needed = max(least, int(evidence.overlap * len(words)))
+        yield probe(words, needed, self._span(item))
+        if least / len(words) < evidence.overlap:
+            answer = self._sought_answer(item)
+            yield probe(answer, len(answer), len(answer))
+
     def _cut(self, items: Sequence[int], width: int) -> _Targets:
         """The items' passages. Each item's last one ends with it and may overlap the one before."""
         origins = [
@@ -196,19 +230,42 @@ class BenchmarkIndex:
             positions = (start + at - first_halves[rows]) * stride
             yield from zip(*(part.tolist() for part in (rows, positions, passage, cosines[close])))
 
-    def _confirm(self, text: np.ndarray, start: int, item: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the item starts at about ``start``."""
-        words, answer, evidence = self._items[item], self._answers[item], self._evidence
-        margin = max(len(words) // 2, PASSAGE_WORDS)
-        first, end = max(start - margin, 0), start + len(words) + margin
-        common = common_subsequence(self._places(item), len(words), text[first:end].tolist())
+    def _best_stretch(self, text: np.ndarray, item: int) -> _Match:
+        """The best match of any stretch of ``text``, by halving the range of their starts.
+
+        No stretch can beat a longer one that holds it, so most ranges are dismissed as a whole.
+        """
+        best: _Match = ()
+        span, after = self._span(item), len(self._answers[item])
+        pending = [(0, max(len(text) - span, 0))]
+        while pending:
+            first, last = pending.pop()
+            bound = self._confirm(text[first : last + span + after], last - first + span, item)
+            if first == last:
+                best = max(best, bound)
+            elif bound > best:
+                middle = (first + last) // 2
+                pending += [(first, middle), (middle + 1, last)]
+        return best
+
+    def _confirm(self, text: np.ndarray, end: int, item: int) -> _Match:
+        """The match of the words up to ``end``. The answer may stand anywhere in ``text``."""
+        words, evidence = self._items[item], self._evidence
+        common = common_subsequence(self._places(item), len(words), text[:end].tolist())
         overlap = common / len(words)
         if common < min(evidence.words, len(words)):
-            return None
-        sought = answer if len(answer) else words[-CLOSING_WORDS:]
-        has_answer = sought.tobytes() in text[first : end + len(answer)].tobytes()
+            return ()
+        has_answer = self._sought_answer(item).tobytes() in text.tobytes()
         needed = evidence.overlap_with_answer if has_answer else evidence.overlap
-        return (overlap, has_answer) if overlap >= needed else None
+        return (overlap, has_answer) if overlap >= needed else ()
+
+    def _span(self, item: int) -> int:
+        length = len(self._items[item])
+        return length + 2 * max(length // 2, PASSAGE_WORDS)
+
+    def _sought_answer(self, item: int) -> np.ndarray:
+        answer = self._answers[item]
+        return answer if len(answer) else self._items[item][-CLOSING_WORDS:]
 
     def _words(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
         words, offsets = hashed_words(texts, self._hasher)
@@ -235,5 +292,16 @@ def common_subsequence(places: dict[int, int], length: int, words: Sequence[int]
     return length - unmatched.bit_count()
 
 
+def _joined(ranges: Sequence[tuple[int, int]]) -> list[list[int]]:
+    """The ranges from zero on, joined where they overlap, so that no place is confirmed twice."""
+    joined: list[list[int]] = []
+    for first, end in sorted(ranges):
+        if joined and first <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([max(first, 0), end])
+    return joined
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.maximum(np.einsum("ij,ij->i", matrix, matrix), 1e-30))[:, None]

@@ -60,6 +60,50 @@ def test_reworded_items_are_found_wherever_they_stand(spark, data_dir):
     assert rows(found, "doc_id", "item_id") == [(key, key % 40) for key in range(240)]
 
 
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_items_with_half_their_words_replaced_are_all_found(spark, data_dir, copies):
+    texts = [row["text"] for row in stored(data_dir, "documents")]
+    # The items, their garbled quotations and the copied text are made up for the test.
+    items = [prose(seed, 20 + seed % 30) for seed in range(200)]
+    for key, item in enumerate(items):
+        quotation = " ".join(edited(item, len(item) // 2, key))
+        texts[key] = f"{texts[key]} {quotation} {texts[-key - 1]}"
+    corpus = documents(spark, enumerate(texts + [" ".join(prose(999, 200))] * copies))
+    listed = [(key, " ".join(item), None) for key, item in enumerate(items)]
+    found = benchmark_matches(corpus, spark.createDataFrame(listed, BENCHMARK))
+    assert rows(found, "doc_id", "item_id") == [(key, key) for key in range(200)]
+
+
+def test_the_matches_are_those_of_trying_every_stretch(spark):
+    # Made-up items, garbled and stretched to both sides of what counts as a match.
+    draw, vocabulary = random.Random(0), prose(0, 150)
+    items = [draw.choices(vocabulary, k=length) for length in (6, 11, 20, 31, 40)]
+    texts = []
+    for key in range(150):
+        item = items[key % 5]
+        words = edited(item, len(item) * draw.choice([0, 40, 50, 60, 65]) // 100, key)
+        for _ in range(draw.randrange(50)):
+            words.insert(draw.randrange(len(words)), draw.choice(vocabulary))
+        texts.append(words + ["yes"] * (key % 2))
+
+    expected = []
+    for key, text in enumerate(texts):
+        for number, item in enumerate(items):
+            places, span = decontamination.word_places(item), len(item) + max(len(item) & -2, 32)
+            accepted = []
+            for first in range(len(text)):
+                common = decontamination.common_subsequence(places, len(item), text[first:][:span])
+                answered = "yes" in text[first:][: span + 1]
+                if common >= max(min(10, len(item)), len(item) * (0.35 if answered else 0.5)):
+                    accepted.append((key, number, common / len(item), answered))
+            expected += sorted(accepted)[-1:]
+    listed = [(number, " ".join(item), "yes") for number, item in enumerate(items)]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_matches(corpus, spark.createDataFrame(listed, BENCHMARK))
+    assert 30 < len(expected) < 120
+    assert rows(found, "doc_id", "item_id", "overlap", "has_answer") == expected
+
+
 def test_short_items_are_not_drowned_by_the_words_around_them(spark, data_dir):
     texts = [re.findall(r"[^\W_]+", row["text"]) for row in stored(data_dir, "documents")]
     quoting = [key for key, words in enumerate(texts) if len(words) > 120][:200]
