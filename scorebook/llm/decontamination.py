@@ -4,7 +4,7 @@ Overlapping passages of every document are compared with the passages of the ben
 cosine in the corpus's latent space. Heavy rewording can leave any cosine, so the places where
 enough of an item's rarer words gather are candidates too, and no match is without one. The words
 around a candidate must then share a long common subsequence with the item, or a shorter one and the
-item's answer.
+item's answer, or quote a long run of it.
 """
 
 import math
@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -62,12 +63,15 @@ class Evidence(NamedTuple):
     length, and ``overlap_with_answer`` is enough where the answer is in or right after that
     stretch. Either way ``words`` must recur, or all of a shorter item. Passages are close from
     ``cosine`` on, but a match does not need a close passage.
+
+    A verbatim ``run`` of so many of the item's words is enough, however long the item is.
     """
 
     cosine: float = 0.45
     overlap: float = 0.5
     overlap_with_answer: float = 0.35
     words: int = 10
+    run: int = 20
 
 
 class _Targets(NamedTuple):
@@ -195,6 +199,11 @@ class BenchmarkIndex:
         if least / len(words) < evidence.overlap:
             answer = self._sought_answer(item)
             yield probe(answer, len(answer), len(answer))
+        if evidence.run / len(words) < evidence.overlap:
+            # Wherever a run starts, it covers one of these pieces in full.
+            width = (evidence.run + 1) // 2
+            for start in range(0, len(words) - width + 1, width):
+                yield probe(words[start : start + width], width, width)
 
     def _cut(self, items: Sequence[int], width: int) -> _Targets:
         """The items' passages. Each item's last one ends with it and may overlap the one before."""
@@ -251,13 +260,16 @@ class BenchmarkIndex:
     def _confirm(self, text: np.ndarray, end: int, item: int) -> _Match:
         """The match of the words up to ``end``. The answer may stand anywhere in ``text``."""
         words, evidence = self._items[item], self._evidence
-        common = common_subsequence(self._places(item), len(words), text[:end].tolist())
+        places, stretch = self._places(item), text[:end].tolist()
+        common = common_subsequence(places, len(words), stretch)
         overlap = common / len(words)
         if common < min(evidence.words, len(words)):
             return ()
         has_answer = self._sought_answer(item).tobytes() in text.tobytes()
         needed = evidence.overlap_with_answer if has_answer else evidence.overlap
-        return (overlap, has_answer) if overlap >= needed else ()
+        if overlap >= needed or (common >= evidence.run and has_run(places, evidence.run, stretch)):
+            return overlap, has_answer
+        return ()
 
     def _span(self, item: int) -> int:
         length = len(self._items[item])
@@ -292,6 +304,14 @@ def common_subsequence(places: dict[int, int], length: int, words: Sequence[int]
     return length - unmatched.bit_count()
 
 
+def has_run(places: dict[int, int], length: int, words: Sequence[int]) -> bool:
+    """Whether ``length`` words in a row have places that follow one another."""
+    ends = [places.get(word, 0) for word in words]
+    for _ in range(length - 1):
+        ends = [before << 1 & after for before, after in pairwise(ends)]
+    return any(ends)
+
+
 def _joined(ranges: Sequence[tuple[int, int]]) -> list[list[int]]:
     """The ranges from zero on, joined where they overlap, so that no place is confirmed twice."""
     joined: list[list[int]] = []

@@ -132,6 +132,17 @@ def test_an_answer_makes_up_for_overlap_and_odd_rows_match_nothing(spark):
     assert flagged == [(21, 1, 0.4), (22, 1, 1.0), (22, 1, 1.0), (23, 1, 1.0)]
 
 
+def test_a_long_verbatim_run_is_enough_whatever_the_length_of_the_item(spark):
+    # The items and their partial quotations are made up for the test.
+    short, long = prose(0, 57), prose(1, 300)
+    quoted = [short[:25], long[:140], long[133:153], long[133:152], long[:80:2]]
+    texts = [prose(9 + key, 90) + part + prose(19 + key, 90) for key, part in enumerate(quoted)]
+    items = [(0, " ".join(short), None), (1, " ".join(long), None)]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_matches(corpus, spark.createDataFrame(items, BENCHMARK))
+    assert rows(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 1)]
+
+
 def test_either_table_may_be_empty(spark):
     text = " ".join(prose(0, 20))
     some, none = (spark.createDataFrame(items, BENCHMARK) for items in ([(1, text, None)], []))
