@@ -5,10 +5,9 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,9 @@ from scorebook.storage import materialize, materialize_measured, scratch_scope
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(lesser|lib|\d))?(\.(txt|md|rst))?$"
-CUE = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|cc0|cc.by"
+LEGAL_WORDING = re.compile(
+    r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|cc0|cc.by"
+)
 
 # Words that frame a notice of any license alike.
 FRAME_WORDS = frozenset(
@@ -46,27 +47,31 @@ def scan_licenses(
     the licenses further up. Among several in a directory the most similar decides, then the first
     by path. ``templates`` pairs licenses with their texts, and is sent to every task.
 
+    Every line, sentence and paragraph that can reach ``min_similarity`` is scored. A license's name
+    in passing, as in "She studied at MIT", is a notice only in a license file.
+
     All three columns are null where nothing decides. A null text has no notice, and a null path
     inherits nothing. Repeated rows repeat. Input columns with those three names are replaced.
     """
 
     @F.arrow_udf("license string, similarity double")
-    def match_license(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def match_license(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         matcher = TemplateMatcher(templates, min_similarity)
-        for texts in columns:
-            cued = pc.match_substring_regex(texts, CUE).to_pylist()
-            found = (matcher.match(text.as_py()) if cue else None for text, cue in zip(texts, cued))
+        for texts, declaring in columns:
+            found = map(matcher.match, (text.as_py() for text in texts), declaring.to_pylist())
             yield pa.array([match or (None, None) for match in found], MATCH)
 
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
+    declares = F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE)
+    own = match_license(whole_text(), declares).withField("license_path", F.col("path"))
     carried = F.struct("*").dropFields("text", "license", "similarity", "license_path")
     with scratch_scope() as keep:
         scanned = materialize(
             files.select(
                 carried.alias("file"),
                 F.regexp_replace(F.array_join(steps, "/"), "/?[^/]*$", "").alias("directory"),
-                F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE).alias("declares"),
-                match_license(whole_text()).withField("license_path", F.col("path")).alias("own"),
+                declares.alias("declares"),
+                own.alias("own"),
             )
         )
         nearest, found = materialize_measured(_nearest_declarations(scanned), rows=F.count("*"))
@@ -125,23 +130,86 @@ class TemplateMatcher:
             for term, weight in vector.items():
                 self._postings[term].append((number, weight / self._lengths[number]))
         self._min_similarity = min_similarity
+        self._vocabularies = [frozenset(_words(text)) for _, text in templates]
+        self._terms_from: dict[str, list[tuple[str, str]]] = defaultdict(list)
+        for term in self._postings:
+            self._terms_from[term.split()[0]].append((term, term.split()[-1]))
+        self._known = frozenset(self._terms_from)
+        self._remembered_ceiling = lru_cache(2**14)(self._ceiling)
         self._remembered = lru_cache(2**14)(self._closest)
 
-    def match(self, text: str) -> tuple[str, float] | None:
+    def match(self, text: str, license_file: bool = False) -> tuple[str, float] | None:
         """The license and cosine of the text's weightiest notice.
 
         A license text mentions others in passing, so a long template outweighs a short one, and
         any grant outweighs a bare reservation of rights.
         """
+        if not (license_file or self._can_match(text)):
+            return None
         found = []
-        for passage in _passages(text):
+        for passage in self._passages(text) | ({text} if license_file else set()):
             closest = self._remembered if len(passage) < REMEMBERED_CHARACTERS else self._closest
             cosine, template = closest(passage)
-            if cosine >= self._min_similarity:
+            if cosine < self._min_similarity:
+                continue
+            if license_file or self._is_notice(passage, template, text):
                 name = self._names[template]
                 found.append((name != RESERVED, cosine * self._lengths[template], name, cosine))
         return max(found)[2:] if found else None
 
+    def _ceiling(self, words: frozenset[str]) -> float:
+        """The most that a passage with these of the templates' words can score.
+
+        A cosine is at most the share of the template's length that lies in the terms both have.
+        """
+        squares = [0.0] * len(self._names)
+        shared = (term for word in words for term, last in self._terms_from[word] if last in words)
+        for term in shared:
+            for number, weight in self._postings[term]:
+                squares[number] += weight * weight
+        return math.sqrt(max(squares, default=0.0))
+
+    def _can_match(self, passage: str) -> bool:
+        # Letters between blanks are a word as they stand, so only the rest needs the slow split.
+        pieces = _lowered(passage).split()
+        others = _words(" ".join(filterfalse(str.isalpha, pieces)))
+        known = self._known.intersection(pieces + others)
+        return self._remembered_ceiling(known) >= self._min_similarity - 1e-9
+
+    def _passages(self, text: str) -> set[str]:
+        """The sentences and paragraphs that can match, and the stretches of a longer notice.
+
+        One stretch spans those paragraphs, and one the paragraphs with legal wording.
+        """
+        paragraphs = re.split(r"\n[^\w\n]*\n", text)
+        cued = [number for number, paragraph in enumerate(paragraphs) if self._can_match(paragraph)]
+        passages = {paragraphs[number] for number in cued}
+        for paragraph in list(passages):
+            sentences = re.split(r"\n|(?<=[.!?]) +(?=[A-Z])", paragraph)
+            passages.update(filter(self._can_match, sentences))
+        legal = [at for at, paragraph in enumerate(paragraphs) if LEGAL_WORDING.search(paragraph)]
+        return passages | {"\n".join(paragraphs[at[0] : at[-1] + 1]) for at in (cued, legal) if at}
+
+    def _is_notice(self, passage: str, template: int, text: str) -> bool:
+        """Whether a similar passage states the license, unlike "Komm mit" (MIT) or "[0, 1]" (CC0).
+
+        One that has no legal wording and shares only words of the identifier must put something
+        under that license, give the identifier with its version, or be the identifier on a line of
+        its own in ``text``.
+        """
+        name = self._names[template]
+        words, identifier = _words(passage), _words(name)
+        shared = self._vocabularies[template].intersection(words)
+        if not identifier or shared.difference(identifier) or LEGAL_WORDING.search(passage):
+            return True
+        grant = rf"(?i)\b(under|terms\W+of|spdx)\W+(the\W+)?(gnu\W+)?{re.escape(identifier[0])}"
+        if re.search(grant, passage):
+            return True
+        if len(identifier) > 1:
+            return shared == set(identifier)
+        alone = rf"(?m)^[^\w\n]*{re.escape(name)}[^\w\n!?]*$"
+        return words == identifier and bool(re.search(alone, text))
+
     def _closest(self, passage: str) -> tuple[float, int]:
         vector = self._vector(passage)
         products = [0.0] * len(self._names)
@@ -156,20 +224,17 @@ class TemplateMatcher:
         return {term: (1 + math.log(n)) * self._idf.get(term, 1.0) for term, n in counts.items()}
 
 
-def _terms(text: str) -> list[str]:
+def _lowered(text: str) -> str:
+    return text.lower().replace("licence", "license")
+
+
+def _words(text: str) -> list[str]:
     # Versions are read alike whether written as v3, 3 or 3.0.
-    spelled = re.sub(r"v(?=\d)|(?<=\d)\.0\b", " ", text.lower().replace("licence", "license"))
+    spelled = re.sub(r"v(?=\d)|\.(?<=\d\.)0\b", " ", _lowered(text))
     words = re.findall(r"\d+(?:\.\d+)?|[^\W\d_]+", spelled)
-    words = [word for word in words if word not in FRAME_WORDS]
-    return [*words, *map(" ".join, pairwise(words))]
+    return [word for word in words if word not in FRAME_WORDS]
 
 
-def _passages(text: str) -> set[str]:
-    """The sentences and paragraphs with a cue word, and the stretch that spans those paragraphs."""
-    cue = re.compile(CUE).search
-    paragraphs = re.split(r"\n[^\w\n]*\n", text)
-    cued = [number for number, paragraph in enumerate(paragraphs) if cue(paragraph)]
-    passages = {paragraphs[number] for number in cued}
-    for paragraph in list(passages):
-        passages.update(filter(cue, re.split(r"\n|(?<=[.!?]) +(?=[A-Z])", paragraph)))
-    return passages | {"\n".join(paragraphs[cued[0] : cued[-1] + 1])} if cued else passages
+def _terms(text: str) -> list[str]:
+    words = _words(text)
+    return [*words, *map(" ".join, pairwise(words))]

@@ -1,5 +1,7 @@
 """Matching notices to templates, and inheritance down a tree."""
 
+from itertools import combinations
+
 import pytest
 
 from scorebook.llm.license_templates import RESERVED, TEMPLATES
@@ -23,6 +25,11 @@ def test_every_template_is_recognised_in_a_comment_with_a_copyright_line(matcher
         assert matcher.match(f"/*\n{header}\n */\nint main() {{}}")[0] == name
 
 
+def test_a_notice_is_recognised_although_none_of_its_paragraphs_is(matcher):
+    paragraphs = dict(TEMPLATES)["BSD-3-Clause"].splitlines()
+    assert matcher.match("\n\n".join(paragraphs))[0] == "BSD-3-Clause"
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -34,6 +41,16 @@ def test_every_template_is_recognised_in_a_comment_with_a_copyright_line(matcher
         ("Released under the Teapot License.", None),
         ("You need permission and a driving license to drive in public.", None),
         ("", None),
+        ("Released under the GPLv3.", "GPL-3.0"),
+        ("# Distributed under the terms of Apache-2.0\nimport os", "Apache-2.0"),
+        ("Teapot is available under MIT.", "MIT"),
+        ("This module is LGPL-2.1.", "LGPL-2.1"),
+        ("ISC", "ISC"),
+        ("Creative Commons Attribution-ShareAlike 4.0 International", "CC-BY-SA-4.0"),
+        ("She studied at MIT.", None),
+        ("Komm mit.", None),
+        ("KOMM! MIT! UNS!", None),
+        ("bounds = [0, 1]", None),
     ],
 )
 def test_short_notices(matcher, text, expected):
@@ -65,6 +82,31 @@ def test_a_file_has_its_own_license_or_the_nearest_above(spark, monkeypatch, bro
     assert rows(scanned, "path", "license", "license_path") == [*sorted(named), nameless]
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6, 0.9])
+def test_only_passages_that_cannot_be_similar_enough_are_skipped(min_similarity):
+    # The last license is made up for the test.
+    templates = [*TEMPLATES, ("Teapot-1.0", "Brew it, pour it and share it as you please.")]
+    matcher = TemplateMatcher(templates, min_similarity)
+    assert matcher.match(templates[-1][1])[0] == "Teapot-1.0"
+    for name, template in templates:
+        words = [*name.split("-"), *template.split()]
+        for start, end in combinations(range(len(words) + 1), 2):
+            passage = " ".join(words[start:end])
+            assert matcher._can_match(passage) or matcher._closest(passage)[0] < min_similarity
+
+
+def test_a_notice_that_only_names_its_license_decides_and_is_inherited(spark):
+    tree = [
+        ("LICENSE", MIT, "MIT"),
+        ("a.py", "# Released under the GPLv3.\ncode", "GPL-3.0"),
+        ("lib/LICENSE", "Distributed under the terms of Apache-2.0", "Apache-2.0"),
+        ("lib/b.py", "code", "Apache-2.0"),
+        ("tools/COPYING", "ISC, as before", "ISC"),
+    ]
+    scanned = scan_licenses(spark.createDataFrame([file[:2] for file in tree], FILES))
+    assert rows(scanned, "path", "license") == [(path, name) for path, _, name in tree]
+
+
 def test_a_license_at_the_root_reaches_every_file_and_no_files_give_none(spark):
     files = spark.createDataFrame([("LICENSE", MIT), ("a.py", ""), ("/b/c.py", "")], FILES)
     assert rows(scan_licenses(files), "license", "license_path") == [("MIT", "LICENSE")] * 3
