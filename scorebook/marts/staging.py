@@ -56,7 +56,12 @@ def latest_rows(loaded: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Spark keeps one row per match and input partition before the shuffle, so a match that was
     loaded very many times does not make a hot task.
     """
-    place = F.expr(_recency_sql(loaded.columns, within))
+    return newest_per(loaded, ["match_id", *within])
+
+
+def newest_per(loaded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole newest row per value of ``keys``. Rows dealt out by some of them stay in place."""
+    place = F.expr(_recency_sql(loaded.columns, keys))
     return identified(loaded).withColumn("_recency", place).where("_recency = 1").drop("_recency")
 
 
@@ -96,8 +101,8 @@ def staging_view_sql(table: str, columns: Sequence[str], scope: Sequence[str] =
     )
 
 
-def _recency_sql(columns: Sequence[str], within: Sequence[str] = ()) -> str:
-    keys = [f"`{name}`" for name in ("match_id", *within)]
+def _recency_sql(columns: Sequence[str], per: Sequence[str] = ("match_id",)) -> str:
+    keys = [f"`{name}`" for name in per]
     order = [f"{ingestion_time_sql()} DESC"]
     order += [f"{column} NULLS LAST" for column in _tie_breaks(columns) if column not in keys]
     return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"

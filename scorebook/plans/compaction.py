@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.times import ingestion_time
-from scorebook.marts.staging import latest_rows
+from scorebook.marts.staging import identified, newest_per
+from scorebook.operators.groups import broadcast_if_few, look_up
 from scorebook.schemas import DELIVERY, RAW_MATCHES
-from scorebook.sources.tables import replace_parquet
-from scorebook.storage import require_apart
+from scorebook.sources.tables import overwrite_parquet
+from scorebook.storage import materialize_measured, require_apart
+
+# A date is cut into slices of about so many rows, and each slice becomes a file.
+SLICE_ROWS = 100_000
+SLICES_PER_TASK = 3
 
 
 def compact_reruns(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -18,34 +23,75 @@ def compact_reruns(spark: SparkSession, input_path: str, output_path: str) -> Da
     """
     require_apart(spark, input_path, output_path)
     loaded = spark.read.schema(RAW_MATCHES).parquet(input_path)
-    stored = replace_parquet(latest_rows(loaded, within=DELIVERY), output_path, "execution_date")
-    return _removed_rows(loaded, stored)
+    deliveries, counted = materialize_measured(
+        _deliveries(loaded),
+        rows=F.zeroifnull(F.sum("rows_before")),
+        suspects=F.count_if("may_repeat"),
+    )
+    survivors = _survivors(loaded, deliveries, counted["rows"])
+    stored = overwrite_parquet(survivors, output_path, "execution_date")
+    suspects = deliveries.where("may_repeat").select(*DELIVERY)
+    repeats = _exact_repeats(loaded, broadcast_if_few(suspects, counted["suspects"]))
+    return _removed_rows(look_up(deliveries, repeats, DELIVERY, "left"), stored)
 
 
-def _removed_rows(loaded: DataFrame, stored: DataFrame) -> DataFrame:
-    has_id = F.isnotnull("match_id")
-    before = (
-        loaded.groupBy(*loaded.columns)
+def _deliveries(loaded: DataFrame) -> DataFrame:
+    """Each delivery's counts. It ``may_repeat`` a row only if two of its rows share a hash."""
+    row_hash = F.when(F.isnotnull("match_id"), F.xxhash64(*loaded.columns))
+    hashed = loaded.select(*DELIVERY, ingestion_time().alias("run"), row_hash.alias("row_hash"))
+    # Nearly all hashes differ, so counting them before the shuffle would only fill the memory.
+    return (
+        hashed.repartition(*hashed.columns)
+        .groupBy(*hashed.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*DELIVERY)
         .agg(
-            F.count_distinct(ingestion_time()).alias("runs"),
+            F.count_distinct("run").alias("runs"),
             F.sum("copies").alias("rows_before"),
-            F.sum(F.when(has_id, 0).otherwise(F.col("copies"))).alias("null_id_rows"),
-            F.count_if(has_id).alias("distinct_rows"),
+            F.expr("sum(if(row_hash IS NULL, copies, 0)) AS null_id_rows"),
+            F.expr("bool_or(row_hash IS NOT NULL AND copies > 1) AS may_repeat"),
         )
     )
+
+
+def _survivors(loaded: DataFrame, deliveries: DataFrame, total_rows: int) -> DataFrame:
+    """One shuffle both brings a match's rivals together and gathers each date for its files."""
+    cores = loaded.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total_rows // (SLICE_ROWS * SLICES_PER_TASK))
+    slices = F.ceil(F.sum("rows_before") / SLICE_ROWS).alias("slices")
+    # The calendar limits the number of dates.
+    dates = F.broadcast(deliveries.groupBy("execution_date").agg(slices))
+    sliced = look_up(loaded, dates, ["execution_date"]).select(
+        *loaded.columns, F.pmod(F.xxhash64("match_id"), "slices").alias("slice")
+    )
+    dealt = sliced.repartition(tasks, "execution_date", "slice")
+    return newest_per(dealt, ["execution_date", "slice", "competition", "match_id"]).drop("slice")
+
+
+def _exact_repeats(loaded: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The repeats in the suspected deliveries, told by all columns and not by the hash."""
+    return (
+        look_up(identified(loaded), suspects, DELIVERY, "left_semi")
+        .repartition(*DELIVERY, "match_id")
+        .groupBy(*loaded.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*DELIVERY)
+        .agg(F.expr("sum(copies - 1) AS exact_repeats"))
+    )
+
+
+def _removed_rows(before: DataFrame, stored: DataFrame) -> DataFrame:
     after = stored.groupBy(*DELIVERY).agg(F.count("*").alias("rows_after"))
     return (
         before.join(after, list(DELIVERY), "left")
-        .fillna({"rows_after": 0})
+        .fillna(0, ["exact_repeats", "rows_after"])
         .selectExpr(
             *DELIVERY,
             "runs",
             "rows_before",
             "null_id_rows",
-            "rows_before - null_id_rows - distinct_rows AS exact_repeats",
-            "distinct_rows - rows_after AS superseded",
+            "exact_repeats",
+            "rows_before - null_id_rows - exact_repeats - rows_after AS superseded",
             "rows_after",
         )
     )

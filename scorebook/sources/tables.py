@@ -73,6 +73,11 @@ def replace_parquet(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     Rebalancing gathers each partition's rows into few files and still splits a hot partition.
     """
     balanced = rows.hint("rebalance", *partitions) if partitions else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return overwrite_parquet(balanced, path, *partitions)
+
+
+def overwrite_parquet(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """``replace_parquet`` without its shuffle, for rows that are gathered by partition already."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partitions), compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -4,6 +4,7 @@ import re
 
 from scorebook.analytics.leagues import league_tables
 from scorebook.marts.staging import latest_rows, stage_matches
+from scorebook.plans import compaction
 from scorebook.plans.compaction import compact_reruns
 from scorebook.plans.league_refresh import STANDINGS, LeagueStore
 from scorebook.plans.upsert import current_matches_table, merge_envelopes
@@ -26,6 +27,16 @@ def test_compaction_changes_nothing_for_staging_and_nothing_twice(spark, messy_d
     assert_same(stage_matches(compacted), stage_matches(original))
 
 
+def test_compaction_slices_a_date_and_tells_rows_of_one_hash_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "SLICE_ROWS", 2)
+    # Spark's hash skips nulls, so these two rows share theirs.
+    alike = [match(1, home_score_ht=None), match(1, away_score_ht=None)]
+    repeated = [match(key, competition="CUP") for key in (2, 2, 2, 3, 4, None, None)]
+    frame(spark, alike + repeated).write.parquet(loaded := str(tmp_path / "loaded"))
+    report = compact_reruns(spark, loaded, str(tmp_path / "compacted")).drop("execution_date")
+    assert rows(report) == [("CUP", 1, 7, 2, 2, 0, 3), ("PL", 1, 2, 0, 0, 1, 1)]
+
+
 def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
     table = current_matches_table(spark, str(tmp_path))
     table.commit(stage_matches(frame(spark, [match(1, ingested_at=EARLIER), match(2), match(3)])))

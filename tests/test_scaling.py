@@ -177,6 +177,12 @@ def test_a_join_that_fans_out_is_salted(written, capsys, name):
     assert re.search(r"Join \[.*\b(block|part)#", capsys.readouterr().out)
 
 
+def test_compaction_picks_and_writes_its_survivors_with_one_shuffle(written, capsys):
+    written("rerun_compaction")[-1].explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("home_team_name" in columns for columns in shuffled) == 1
+
+
 def test_a_rating_step_stores_only_the_teams_that_played(written):
     steps = [table for table in written("elo_ratings") if "gained" in table.columns]
     assert steps[-1].where("matches = 0").isEmpty()
