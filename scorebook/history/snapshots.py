@@ -109,8 +109,8 @@ def vanished_matches(loaded: DataFrame) -> DataFrame:
 def tables_as_of(loaded: DataFrame, days: Sequence[str]) -> DataFrame:
     """The league tables as they were known when each of ``days`` began, in UTC.
 
-    The rows are shuffled once however many days are asked for: each competes only in the interval
-    it was ingested in, and its winner stands until a later interval has one.
+    The rows are not copied for each day that is asked for: each competes only in the interval it
+    was ingested in, and its winner stands until a later interval has one.
     """
     instants = [utc_midnight(day) for day in sorted(set(days))]
     known_from = F.coalesce(*(F.when(F.col("seen_at") <= instant, instant) for instant in instants))

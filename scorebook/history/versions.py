@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.conditions import has_kickoff, is_finished
 from scorebook.functions.results import mirrored, points_for
 from scorebook.functions.times import ingestion_time, seconds_between, utc_date
-from scorebook.marts.staging import identified, latest_rows
+from scorebook.marts.staging import identified, newest_per
 from scorebook.operators.groups import broadcast_if_few
 from scorebook.operators.sequences import Timeline, hot_keys, lay_out
 from scorebook.schemas import LEAGUE
@@ -39,7 +39,7 @@ def over_versions(
     keys, order = ["match_id", *within], ["seen_at"]
 
     def versions(rows: DataFrame) -> DataFrame:
-        newest = latest_rows(rows, [*within, "seen_at"])
+        newest = newest_per(rows, ["match_id", *within, "seen_at"])
         return newest.select("match_id", "seen_at", *LEAGUE, *STATE, "home_result")
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:

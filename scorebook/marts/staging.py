@@ -14,6 +14,14 @@ from pyspark.sql.types import StructField, StructType
 
 from scorebook.functions.times import ingestion_time_sql
 from scorebook.schemas import RAW_MATCHES, TIMESTAMP
+from scorebook.storage import reads_at_most
+
+# Loads repeat themselves, so their rows take some twenty times more room in a sort than in Parquet.
+# Only files up to this size in all are sorted by the tasks that read them.
+SORTED_AS_READ_BYTES = 8 * 2**20
+
+# Neighbouring ids travel together, which lets a shuffle compress their rows better.
+_ID_BLOCK = "match_id DIV 1024 AS _block"
 
 STAGED_COLUMNS = (
     "match_id",
@@ -53,9 +61,13 @@ def identified(loaded: DataFrame) -> DataFrame:
 def latest_rows(loaded: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The whole newest row of every match, separately for each value of the ``within`` columns.
 
-    Spark keeps one row per match and input partition before the shuffle, so a match that was
-    loaded very many times does not make a hot task.
+    Unless the input is small, it is first rebalanced by id, so that a task sorts a part of Spark's
+    advisory size and not all that a file split unpacks to. Each part passes on one row per match,
+    so a match that was loaded very many times does not make a hot task.
     """
+    if not reads_at_most(loaded, SORTED_AS_READ_BYTES):
+        blocks = identified(loaded).selectExpr("*", _ID_BLOCK)
+        loaded = blocks.hint("rebalance", "_block").drop("_block")
     return newest_per(loaded, ["match_id", *within])
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
-from itertools import permutations
+from itertools import accumulate, permutations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,6 +50,14 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def reads_at_most(rows: DataFrame, size: int) -> bool:
+    """Whether ``rows`` are known to come from files of no more than ``size`` bytes in all."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    hadoop_path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    sizes = (stored_bytes(spark, hadoop_path(uri(name)).toString()) for name in files)
+    return len(files) > 0 and all(total <= size for total in accumulate(sizes))
+
+
 def rename_file(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file another name."""
     file_system, path = _resolve(spark, location)

@@ -12,6 +12,7 @@ from scorebook.history import queries as history
 from scorebook.history import versions
 from scorebook.ingest.queries import batch_validation_gate, match_date_window
 from scorebook.ingest.validation import check_texts, rejected
+from scorebook.marts import staging
 from scorebook.marts.queries import current_matches, league_rank
 from scorebook.monitoring.queries import feed_freshness
 from scorebook.operators import groups, least_squares, sequences
@@ -183,6 +184,33 @@ def test_compaction_picks_and_writes_its_survivors_with_one_shuffle(written, cap
     assert sum("home_team_name" in columns for columns in shuffled) == 1
 
 
+SORTED_AFTER_REBALANCING = r"Limit.*Partial\n.*Sort.*\n(.*Project.*\n)*.*Exchange.*REBALANCE"
+
+
+def test_past_tables_sort_even_parts_of_a_large_input(written, capsys, monkeypatch):
+    monkeypatch.setattr(staging, "SORTED_AS_READ_BYTES", 0)
+    written("league_table_as_of")[0].explain()
+    assert re.search(SORTED_AFTER_REBALANCING, capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", ["current_matches", "league_table_as_of"])
+def test_a_result_is_the_same_when_its_input_is_rebalanced(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(staging, "SORTED_AS_READ_BYTES", 0)
+    assert_same(named_queries()[name](spark, messy_dir), run_sql(messy_dir, spec_sql(name)))
+
+
+def test_the_loads_of_a_hot_match_are_sorted_in_several_parts(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    loads = session.range(0, 60_000, numPartitions=8).selectExpr(
+        "1L AS match_id", "'2026-01-05T06:00:00' AS ingested_at", "id AS matchday"
+    )
+    newest = staging.latest_rows(loads)
+    assert rows(newest, "matchday") == [(0,)]
+    newest.explain()
+    assert re.search(r"AQEShuffleRead.*skewed", capsys.readouterr().out)
+
+
 def test_a_rating_step_stores_only_the_teams_that_played(written):
     steps = [table for table in written("elo_ratings") if "gained" in table.columns]
     assert steps[-1].where("matches = 0").isEmpty()
