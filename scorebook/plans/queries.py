@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.marts.staging import latest_rows, stage_matches
-from scorebook.operators.groups import in_groups_of
+from scorebook.operators.groups import broadcast_if_few, look_up
 from scorebook.plans import build_models as models
 from scorebook.plans.audited_marts import AuditedMarts
 from scorebook.plans.backfill import backfill, describe_folders
@@ -23,7 +23,7 @@ from scorebook.sources.queries import loaded_warehouse
 from scorebook.sources.raw_zone import describe_zone, read_file_texts
 from scorebook.sources.tables import newest_date, read_table, table_path
 from scorebook.sources.warehouse import Warehouse
-from scorebook.storage import scratch_folder, scratch_scope
+from scorebook.storage import materialize_measured, scratch_folder, scratch_scope
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,11 @@ def audited_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = F.col("execution_date") == newest_date(loaded)
     marts = AuditedMarts(spark, scratch_folder(spark, "audited"))
     marts.publish(loaded.where(~is_newest), hold_back=False)
-    decisions = marts.publish(in_groups_of(loaded, loaded.where(is_newest), LEAGUE))
-    return marts.describe(loaded, decisions)
+    leagues, counted = materialize_measured(
+        loaded.where(is_newest).select(*LEAGUE).distinct(), rows=F.count("*")
+    )
+    touched = look_up(loaded, broadcast_if_few(leagues, counted["rows"]), LEAGUE, "left_semi")
+    return marts.describe(loaded, marts.publish(touched))
 
 
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:

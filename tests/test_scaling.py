@@ -18,6 +18,7 @@ from scorebook.monitoring.queries import feed_freshness
 from scorebook.operators import groups, least_squares, sequences
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
 from scorebook.operators.ranking import rank_descending
+from scorebook.plans.audited_marts import AuditedMarts
 from scorebook.quality.data_tests import failing_records
 from scorebook.session import DOCUMENT_READS
 from scorebook.sources.tables import read_table
@@ -211,6 +212,15 @@ def test_the_loads_of_a_hot_match_are_sorted_in_several_parts(spark, capsys):
     assert re.search(r"AQEShuffleRead.*skewed", capsys.readouterr().out)
 
 
+def test_candidate_leagues_are_picked_without_a_shuffle(spark, small_data_dir, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(AuditedMarts, "publish", lambda _, loaded, hold_back=True: loaded)
+    monkeypatch.setattr(AuditedMarts, "describe", lambda _, leagues, candidates: candidates)
+    named_queries()["audited_mart_publish"](session, small_data_dir).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_rating_step_stores_only_the_teams_that_played(written):
     steps = [table for table in written("elo_ratings") if "gained" in table.columns]
     assert steps[-1].where("matches = 0").isEmpty()
