@@ -53,8 +53,8 @@ class LeagueStore:
         with scratch_scope():
             self._count_last_changes()
             listed = materialize(identified(loaded).select(*LISTING.names).distinct())
-            known = self.listings.read(near=listed).join(listed, "match_id", "left_semi")
-            current = self.matches.read(near=known)
+            known = _of_matches(self.listings.read(near=listed), listed)
+            current = _of_matches(self.matches.read(near=known), known)
             self.listings.commit(listed.subtract(known))
 
             newer = materialize(superseding_rows(current, loaded))
@@ -96,6 +96,11 @@ def table_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _of_matches(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows of the wanted matches, set aside so that their buckets are read once."""
+    return materialize(stored.join(wanted, "match_id", "left_semi"))
+
+
 def _earned(matches: DataFrame, sign: int) -> DataFrame:
     signed = ((F.col(name) * sign).alias(name) for name in TOTALS)
     return played_sides(matches).select(*LEAGUE_TEAM, *signed)

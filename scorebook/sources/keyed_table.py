@@ -14,18 +14,23 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from scorebook.operators.groups import look_up
 from scorebook.operators.ranking import first_per_group
 from scorebook.schemas import BIGINT, INT, record
-from scorebook.storage import create_marker, empty_table, join_path, read_markers, stored_bytes
+from scorebook.session import default_settings
+from scorebook.storage import create_marker, empty_table, join_path, read_markers
 
 # The numbers of each bucket's runs, oldest first. The numbers of merged runs are used again.
 Runs = list[list[int]]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A commit of few bytes can still make thousands of files, too many for a single task.
+_SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class _State(NamedTuple):
     commits: int
@@ -108,18 +113,20 @@ class KeyedTable:
         free = [next(number for number in count() if number not in used) for used in runs]
         run = F.expr(f"array({', '.join(map(str, free))})[bucket]")
         written = Observation()
-        (
+        writer = (
             rows.hint("rebalance", "bucket")
             .withColumn("run", run)
             .observe(written, F.collect_set("bucket").alias("buckets"))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=["bucket", "run"])
         )
+        with default_settings(rows.sparkSession, _SPREAD_WRITES):
+            writer.parquet(self.path, mode="overwrite", partitionBy=["bucket", "run"])
         filled = set(written.get["buckets"])
         return [[*used, free[at]] if at in filled else used for at, used in enumerate(runs)]
 
     def _merge(self, runs: Runs, changed: Collection[int], version: int) -> Runs:
-        due = {at: tail for at in changed if len(tail := self._mergeable(at, runs[at])) > 1}
+        sizes = self._sizes({at: runs[at] for at in changed if len(runs[at]) > 1})
+        due = {at: tail for at in sizes if len(tail := self._mergeable(runs[at], sizes[at])) > 1}
         if not due:
             return runs
         # An earlier deletion can be forgotten once no older run is left to hold its key.
@@ -128,10 +135,17 @@ class KeyedTable:
         runs = self._add_runs(self._newest(self._scan(due)).where(~forgotten), runs)
         return [[run for run in used if run not in due.get(at, ())] for at, used in enumerate(runs)]
 
-    def _mergeable(self, bucket: int, runs: list[int]) -> list[int]:
-        if len(runs) == 1:
-            return runs
-        sizes = [stored_bytes(self.spark, self._folder(bucket, run)) for run in runs]
+    def _sizes(self, runs: Mapping[int, Sequence[int]]) -> dict[int, list[int]]:
+        """The bytes of each bucket's runs, from one listing. No file is opened."""
+        if not runs:
+            return {}
+        files = self._load(self.spark.read.format("binaryFile"), runs)
+        totals = files.groupBy("bucket", "run").sum("length").collect()
+        sizes = {(bucket, run): size for bucket, run, size in totals}
+        return {bucket: [sizes[bucket, run] for run in runs[bucket]] for bucket in runs}
+
+    @staticmethod
+    def _mergeable(runs: list[int], sizes: Sequence[int]) -> list[int]:
         first = len(runs) - 1
         while first and 2 * sum(sizes[first:]) >= sizes[first - 1]:
             first -= 1
@@ -172,11 +186,17 @@ class KeyedTable:
     def _scan(self, runs: Mapping[int, Sequence[int]]) -> DataFrame:
         stamps = record(deleted=BooleanType(), version=BIGINT, bucket=INT, run=INT)
         schema = StructType([*self.schema, *stamps])
-        folders = [self._folder(bucket, run) for bucket in runs for run in runs[bucket]]
-        if not folders:
+        if not any(runs.values()):
             return empty_table(self.spark, schema)
-        scanned = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        scanned = self._load(self.spark.read.format("parquet").schema(schema), runs)
         return scanned.where(f"bucket IN ({', '.join(str(at) for at in runs if runs[at])})")
 
+    def _load(self, reader: DataFrameReader, runs: Mapping[int, Sequence[int]]) -> DataFrame:
+        """List the runs with a task per core. By itself, Spark would start one for every folder."""
+        folders = [self._folder(bucket, run) for bucket in runs for run in runs[bucket]]
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return reader.load(folders, basePath=self.path)
+
     def _folder(self, bucket: int, run: int) -> str:
         return join_path(self.path, f"bucket={bucket}", f"run={run}")

@@ -153,3 +153,19 @@ def test_stored_tables_are_found_again_by_a_catalog_that_forgot_them(spark, tmp_
         warehouse.replace_table(NUMBERS, spark.range(size))
     spark.sql("DROP TABLE forgetful.numbers")
     assert warehouse.attach_stored_tables().table(NUMBERS).count() == 3
+
+
+def test_many_buckets_are_listed_by_few_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    buckets = 40 + context.defaultParallelism
+    table = KeyedTable(spark, str(tmp_path), record(key=BIGINT), ["key"], buckets=buckets)
+    table.commit(spark.range(5000).toDF("key"))
+    context.addJobTag("listing")
+    try:
+        stored = table.read()
+    finally:
+        context.removeJobTag("listing")
+    assert stored.count() == 5000
+    (job,) = context._jsc.sc().statusTracker().getJobIdsForTag("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
