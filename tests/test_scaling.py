@@ -221,6 +221,30 @@ def test_candidate_leagues_are_picked_without_a_shuffle(spark, small_data_dir, m
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "similar_team_seasons",
+    ],
+)
+def test_newest_rows_are_picked_from_even_parts(plan_of, capsys, monkeypatch, name):
+    write = DataFrameWriter.parquet
+
+    def write_until_picked(writer, *args, **options):
+        writer._df.explain()
+        if "_recency" in (plan := capsys.readouterr().out):
+            raise InterruptedError(plan)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(staging, "SORTED_AS_READ_BYTES", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_until_picked)
+    try:
+        plan = plan_of(named_queries()[name])
+    except InterruptedError as picked:
+        plan = str(picked)
+    assert re.search(SORTED_AFTER_REBALANCING, plan)
+
+
 def test_a_rating_step_stores_only_the_teams_that_played(written):
     steps = [table for table in written("elo_ratings") if "gained" in table.columns]
     assert steps[-1].where("matches = 0").isEmpty()
