@@ -105,12 +105,14 @@ def stage_matches(loaded: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def staging_view_sql(table: str, columns: Sequence[str], scope: Sequence[str] = ()) -> str:
-    """``stage_matches`` as a query over a catalog table with the given columns."""
-    numbered = f"SELECT *, {_recency_sql(columns)} AS _recency FROM {table}"
-    return (
-        f"SELECT {', '.join(_staged_sql(scope))} "
-        f"FROM ({numbered} WHERE match_id IS NOT NULL) WHERE _recency = 1"
-    )
+    """``stage_matches`` as a query over a catalog table with the given columns.
+
+    It always rebalances, since the table may be reloaded at any size.
+    """
+    blocks = f"SELECT /*+ REBALANCE(_block) */ *, {_ID_BLOCK} FROM {table}"
+    dealt = f"{blocks} WHERE match_id IS NOT NULL"
+    numbered = f"SELECT *, {_recency_sql(columns)} AS _recency FROM ({dealt})"
+    return f"SELECT {', '.join(_staged_sql(scope))} FROM ({numbered}) WHERE _recency = 1"
 
 
 def _recency_sql(columns: Sequence[str], per: Sequence[str] = ("match_id",)) -> str:
