@@ -233,6 +233,7 @@ def test_candidate_leagues_are_picked_without_a_shuffle(spark, small_data_dir, m
         "club_table",
         "connected_team_groups",
         "cup_runs",
+        "current_matches",
     ],
 )
 def test_newest_rows_are_picked_from_even_parts(plan_of, capsys, monkeypatch, name):
