@@ -234,6 +234,7 @@ def test_candidate_leagues_are_picked_without_a_shuffle(spark, small_data_dir, m
         "connected_team_groups",
         "cup_runs",
         "current_matches",
+        "dim_teams",
     ],
 )
 def test_newest_rows_are_picked_from_even_parts(plan_of, capsys, monkeypatch, name):
