@@ -239,6 +239,7 @@ def test_candidate_leagues_are_picked_without_a_shuffle(spark, small_data_dir, m
         "fct_matches",
         "league_tables",
         "match_upsert",
+        "materialize_table",
     ],
 )
 def test_newest_rows_are_picked_from_even_parts(plan_of, capsys, monkeypatch, name):
