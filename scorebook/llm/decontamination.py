@@ -8,11 +8,11 @@ item's answer, or quote a long run of it.
 """
 
 import math
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,7 @@ from scorebook.llm.latent_space import (
     passages_of,
     project,
 )
+from scorebook.llm.subsequence_bounds import SubsequenceBounds
 from scorebook.llm.word_probes import Probe, ProbeIndex, cheapest_probe
 from scorebook.operators.groups import broadcast_if_few
 from scorebook.storage import materialize_measured
@@ -78,7 +79,7 @@ class _Targets(NamedTuple):
     """Benchmark passages of ``width`` words: each one's item and start, and its unit column."""
 
     width: int
-    origins: list[tuple[int, int]]
+    origins: np.ndarray
     vectors: np.ndarray
 
 
@@ -153,6 +154,8 @@ class BenchmarkIndex:
         self._ids = items["item_id"].to_pylist()
         self._items, self._answers = (self._words(items[name]) for name in ("text", "answer"))
         self._places = lru_cache(4096)(lambda item: word_places(self._items[item].tolist()))
+        self._lengths = np.array([len(words) for words in self._items], dtype=np.int64)
+        self._bounds = SubsequenceBounds(self._items)
 
         by_width: dict[int, list[int]] = defaultdict(list)
         for item, words in enumerate(self._items):
@@ -167,27 +170,33 @@ class BenchmarkIndex:
     def matches(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         """The best confirmed candidate of each document and item."""
         words, offsets = hashed_words(documents["text"], self._hasher)
-        starts = offsets.tolist()
-        ranges: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-        cosines: dict[tuple[int, int], float] = {}
+        ids, rows = documents["doc_id"].to_pylist(), []
+        ranges, cosines = [np.empty((4, 0), dtype=np.int64)], {}
         for targets in self._targets:
             for row, position, passage, cosine in self._candidates(words, offsets, targets):
-                item, start = targets.origins[passage]
-                first = position - start
-                ranges[row, item].append((first, first + len(self._items[item])))
-                cosines[row, item] = max(cosines.get((row, item), cosine), cosine)
+                item, start = targets.origins[passage].T
+                first = offsets[row] + position - start
+                ends = np.clip([first, first + self._lengths[item]], offsets[row], offsets[row + 1])
+                ranges.append(np.vstack([row, item, ends]))
+                for pair, value in zip(zip(row.tolist(), item.tolist()), cosine.tolist()):
+                    cosines[pair] = max(cosines.get(pair, value), value)
         if self._probe_index:
-            for item, first, end in self._probe_index.ranges(words, offsets):
-                row = bisect_right(starts, first) - 1
-                ranges[row, item].append((first - starts[row], end - starts[row]))
+            ranges += self._probe_index.ranges(words, offsets)
 
-        ids, rows = documents["doc_id"].to_pylist(), []
-        for (row, item), candidates in ranges.items():
-            text, around = words[starts[row] : starts[row + 1]], _joined(candidates)
-            if found := max(self._best_stretch(text[first:end], item) for first, end in around):
+        promising = self._promising(words, _joined(np.hstack(ranges)))
+        for (row, item), spans in groupby(promising.T.tolist(), itemgetter(0, 1)):
+            if found := max(self._best_stretch(words[first:end], item) for *_, first, end in spans):
                 rows.append((ids[row], self._ids[item], *found, cosines.get((row, item))))
         return pa.RecordBatch.from_pylist([dict(zip(MATCHES.names, row)) for row in rows], MATCHES)
 
+    def _promising(self, words: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        """Without the ranges in which too few words recur for ``_confirm`` to accept a stretch."""
+        evidence, lengths = self._evidence, self._lengths[ranges[1]]
+        common = self._bounds(words, *ranges[1:])
+        overlaps = common / lengths >= min(evidence.overlap, evidence.overlap_with_answer)
+        enough = common >= np.minimum(evidence.words, lengths)
+        return ranges[:, enough & (overlaps | (common >= evidence.run))]
+
     def _probes(self, item: int) -> Iterator[Probe]:
         """Probes of which every stretch that ``_confirm`` accepts meets at least one."""
         words, evidence = self._items[item], self._evidence
@@ -214,11 +223,12 @@ class BenchmarkIndex:
         ]
         cuts = [self._items[item][start : start + width] for item, start in origins]
         terms, _ = passages_of(np.concatenate(cuts), offsets_of([len(cut) for cut in cuts]))
-        return _Targets(width, origins, np.ascontiguousarray(_unit_rows(self._embed(terms)).T))
+        vectors = np.ascontiguousarray(_unit_rows(self._embed(terms)).T)
+        return _Targets(width, np.array(origins), vectors)
 
     def _candidates(
         self, words: np.ndarray, offsets: np.ndarray, targets: _Targets
-    ) -> Iterator[tuple[int, int, int, float]]:
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Document, position in it, benchmark passage and cosine of all close passages."""
         terms, first_rows = passages_of(words, offsets)
         stride = targets.width // 2
@@ -232,12 +242,13 @@ class BenchmarkIndex:
 
         step = max(COMPARED_AT_ONCE // len(targets.origins), 64)
         for start in range(0, len(passages), step):
-            cosines = (_unit_rows(passages[start : start + step]) @ targets.vectors).ravel()
-            close = np.flatnonzero(cosines >= self._evidence.cosine)
-            at, passage = np.divmod(close, len(targets.origins))
+            cosines = _unit_rows(passages[start : start + step]) @ targets.vectors
+            near = np.flatnonzero(cosines.max(axis=1) >= self._evidence.cosine)
+            close = np.flatnonzero(cosines[near] >= self._evidence.cosine)
+            at, passage = near[close // len(targets.origins)], close % len(targets.origins)
             rows = np.searchsorted(first_halves, start + at, side="right") - 1
             positions = (start + at - first_halves[rows]) * stride
-            yield from zip(*(part.tolist() for part in (rows, positions, passage, cosines[close])))
+            yield rows, positions, passage, cosines[at, passage]
 
     def _best_stretch(self, text: np.ndarray, item: int) -> _Match:
         """The best match of any stretch of ``text``, by halving the range of their starts.
@@ -312,15 +323,15 @@ def has_run(places: dict[int, int], length: int, words: Sequence[int]) -> bool:
     return any(ends)
 
 
-def _joined(ranges: Sequence[tuple[int, int]]) -> list[list[int]]:
-    """The ranges from zero on, joined where they overlap, so that no place is confirmed twice."""
-    joined: list[list[int]] = []
-    for first, end in sorted(ranges):
-        if joined and first <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], end)
-        else:
-            joined.append([max(first, 0), end])
-    return joined
+def _joined(ranges: np.ndarray) -> np.ndarray:
+    """Columns of text, item, first and end, joined where they overlap, in that order."""
+    rows, items, firsts, ends = ranges
+    # Shifted like this, the ranges of different texts or items never touch.
+    shifts = (rows * (items.max(initial=0) + 1) + items) * (ends.max(initial=0) + 1)
+    order = np.argsort(firsts + shifts)
+    reached = np.maximum.accumulate((ends + shifts)[order])
+    opens = np.flatnonzero((firsts + shifts)[order] > np.append(-1, reached)[:-1])
+    return np.vstack([ranges[:3, order[opens]], np.maximum.reduceat(ends[order], opens)])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -68,7 +68,8 @@ class WordHasher:
         # One polynomial runs over all characters; each word's share is shifted back to power one.
         self._extend_powers(len(points))
         terms = self._powers[: len(points)] * ((points + 1) * inside)
-        words = np.add.reduceat(terms, starts) * self._inverse_powers.take(starts)
+        sums = np.cumsum(terms, out=terms).take(np.append(starts, len(points))[1:] - 1)
+        words = np.diff(sums, prepend=np.uint64(0)) * self._inverse_powers.take(starts)
         return mix(words), np.searchsorted(starts, offsets)
 
     def _extend_powers(self, length: int) -> None:

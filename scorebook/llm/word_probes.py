@@ -63,14 +63,13 @@ class ProbeIndex:
         self._sizes = np.bincount(listed, minlength=2**TERM_BITS).astype(np.int32)
         self._firsts = offsets_of(self._sizes).astype(np.int32)
 
-    def ranges(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The item of each met probe and its range of ``words``, within one text of ``offsets``."""
+    def ranges(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """A column per met probe: its text by ``offsets``, its item and its range of ``words``."""
         for probes, first, last in self._met(words):
             rows, reaches = np.searchsorted(offsets, first, side="right") - 1, self._reaches[probes]
             starts = np.maximum(last + 1 - reaches, offsets[rows])
             ends = np.minimum(first + reaches, offsets[rows + 1])
-            found = (part[last < ends].tolist() for part in (self._items[probes], starts, ends))
-            yield from zip(*found)
+            yield np.vstack([rows, self._items[probes], starts, ends])[:, last < ends]
 
     def _met(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The met probes with the positions of their first and last hits, some repeatedly."""
@@ -78,7 +77,7 @@ class ProbeIndex:
         step = max(PROBED_AT_ONCE, longest)
         for start in range(0, len(words), step):
             terms = _terms_of(words[start : start + step + longest])
-            at = np.flatnonzero(self._sizes.take(terms))
+            at = np.flatnonzero(self._sizes.take(terms) > 0)
             sizes, firsts = self._sizes.take(terms[at]), self._firsts.take(terms[at])
             offsets = offsets_of(sizes)
             entries = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], sizes)

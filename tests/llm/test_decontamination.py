@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from scorebook.llm import decontamination, latent_space, queries
 from scorebook.llm.decontamination import benchmark_matches, contamination
 from scorebook.llm.hashing import WordHasher
+from scorebook.llm.subsequence_bounds import SubsequenceBounds
 from tests.compare import rows
 from tests.llm.brute_force import longest_common_subsequence
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored
@@ -27,6 +29,31 @@ def test_the_bit_parallel_subsequence_is_the_longest(item, text):
     assert found == longest_common_subsequence(item, text)
 
 
+@settings(deadline=None, database=None)
+@given(WORDS, WORDS, st.integers(1, 6))
+def test_a_subsequence_bound_is_never_too_low_and_exact_for_short_input(item, text, repeats):
+    text *= repeats
+    firsts, ends = np.array([0, len(text) // 2, 0]), np.array([len(text), len(text), 0])
+    bounds_of = SubsequenceBounds([np.array(item, dtype=np.uint64)])
+    bounds = bounds_of(np.array(text, dtype=np.uint64), np.zeros(3, dtype=np.int64), firsts, ends)
+    for bound, first, end in zip(bounds, firsts, ends):
+        longest = longest_common_subsequence(item, text[first:end])
+        assert bound == longest if len(item) <= 64 and end - first <= 256 else bound >= longest
+
+
+def test_scrambled_items_are_dismissed_before_they_are_confirmed_one_by_one(monkeypatch):
+    item = prose(1, 60)
+    items = pa.table({"item_id": [7], "text": [" ".join(item)], "answer": [""]})
+    weights = np.full(latent_space.PADDING + 1, 9, dtype=np.float32)
+    vectors = np.random.default_rng(0).standard_normal((latent_space.COLUMNS, 128))
+    space = latent_space.LatentSpace(weights, vectors, np.ones(128))
+    index = decontamination.BenchmarkIndex(items, space, decontamination.Evidence())
+    monkeypatch.setattr(index, "_best_stretch", confirm := Mock(wraps=index._best_stretch))
+    texts = [" ".join(item), *[" ".join(reversed(item))] * 9]
+    found = index.matches(pa.record_batch({"doc_id": range(10), "text": texts}))
+    assert found["doc_id"].to_pylist() == [0] and confirm.call_count == 1
+
+
 def test_the_randomised_svd_finds_the_leading_directions(spark):
     draw = random.Random(0)
     topics = [prose(seed, 12) for seed in range(4) for _ in range(20 * (seed + 1))]
