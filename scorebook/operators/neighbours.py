@@ -92,8 +92,9 @@ def _search(
         *(F.floor(F.col(axis) / width).alias(f"cell_{axis}") for axis in axes),
     )
     gaps = (F.col(axis) - F.col(f"other_{axis}") for axis in axes)
+    # Spark's size estimate overlooks the explosion, so left to itself it broadcasts the probes.
     pairs = (
-        probes.join(cells, [f"cell_{axis}" for axis in axes])
+        probes.join(cells.hint("merge"), [f"cell_{axis}" for axis in axes])
         .where("owner != other_owner")
         .select("point", "other", F.sqrt(sum(gap * gap for gap in gaps)).alias("distance"))
         .where(F.col("distance") < radius)

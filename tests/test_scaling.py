@@ -17,6 +17,7 @@ from scorebook.marts.queries import current_matches, league_rank
 from scorebook.monitoring.queries import feed_freshness
 from scorebook.operators import groups, least_squares, sequences
 from scorebook.operators.groups import in_groups_of, keep_greatest, with_group_totals
+from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.ranking import rank_descending
 from scorebook.plans.audited_marts import AuditedMarts
 from scorebook.quality.data_tests import failing_records
@@ -260,6 +261,22 @@ def test_newest_rows_are_picked_from_even_parts(plan_of, capsys, monkeypatch, na
     assert re.search(SORTED_AFTER_REBALANCING, plan)
 
 
+def test_no_pass_of_a_neighbour_search_broadcasts_its_probes(spark, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explained_write(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    points = spark.range(6).selectExpr("id", "id * id AS x", "0 AS y")
+    nearest = nearest_neighbours(points, ["id"], "id", ["x", "y"], 1)
+    plans = capsys.readouterr().out
+    assert "Join [cell_" in plans and "Broadcast" not in plans
+    pairs = rows(nearest.selectExpr("point.id", "other.id AS other"))
+    assert pairs == [(0, 1), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
 def test_a_rating_step_stores_only_the_teams_that_played(written):
     steps = [table for table in written("elo_ratings") if "gained" in table.columns]
     assert steps[-1].where("matches = 0").isEmpty()
