@@ -13,6 +13,11 @@ def broadcast_if_few(narrow: DataFrame, counted_rows: int) -> DataFrame:
     return F.broadcast(narrow) if counted_rows <= BROADCAST_ROWS else narrow
 
 
+def shuffle_if_many(narrow: DataFrame, counted_rows: int) -> DataFrame:
+    """Keep Spark from broadcasting many short rows, which look few when packed in Parquet."""
+    return narrow if counted_rows <= BROADCAST_ROWS else narrow.hint("merge")
+
+
 def look_up(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -31,7 +31,8 @@ def merge_envelopes(table: KeyedTable, envelopes: DataFrame) -> DataFrame:
     """
     delivered = clean_entries(accepted(envelopes))
     with default_settings(envelopes.sparkSession, DOCUMENT_READS):
-        stored = table.read(near=delivered)
+        # Ids pack so well in Parquet that Spark would broadcast those of millions of matches.
+        stored = table.read(near=delivered).hint("merge")
         times = stored.selectExpr("match_id", "true AS known", "ingested_at AS stored_at")
         is_later = F.coalesce(F.col("ingested_at") > F.col("stored_at"), F.isnotnull("ingested_at"))
         compared = stage_matches(delivered).join(times, "match_id", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from scorebook.operators.groups import look_up
+from scorebook.operators.groups import look_up, shuffle_if_many
 from scorebook.operators.ranking import first_per_group
 from scorebook.schemas import BIGINT, INT, record
 from scorebook.session import default_settings
@@ -172,7 +172,8 @@ class KeyedTable:
         rows = self._scan({bucket: numbers[:1] for bucket, numbers in runs.items()})
         if later := {bucket: numbers[1:] for bucket, numbers in runs.items() if numbers[1:]}:
             changes = self._scan(later)
-            unchanged = look_up(rows, changes, self.keys, "left_anti")
+            changed_keys = shuffle_if_many(changes.select(*self.keys), changes.count())
+            unchanged = look_up(rows, changed_keys, self.keys, "left_anti")
             rows = unchanged.unionByName(self._newest(changes))
         return rows.where("NOT deleted")
 

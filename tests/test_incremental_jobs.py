@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
 from scorebook.analytics.leagues import league_tables
 from scorebook.marts.staging import latest_rows, stage_matches
+from scorebook.operators import groups
 from scorebook.plans import compaction
 from scorebook.plans.compaction import compact_reruns
 from scorebook.plans.league_refresh import STANDINGS, LeagueStore
@@ -37,6 +40,22 @@ def test_compaction_slices_a_date_and_tells_rows_of_one_hash_apart(spark, tmp_pa
     assert rows(report) == [("CUP", 1, 7, 2, 2, 0, 3), ("PL", 1, 2, 0, 0, 1, 1)]
 
 
+@pytest.mark.parametrize("few_rows, broadcasts", [(2, ["LeftAnti"]), (1, [])])
+def test_a_merge_broadcasts_nothing_but_a_few_changed_keys(
+    spark, tmp_path, capsys, monkeypatch, few_rows, broadcasts
+):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", few_rows)
+    table = current_matches_table(spark, str(tmp_path))
+    stored = [match(key, ingested_at=EARLIER, stage=str(key**9)) for key in range(1, 1000)]
+    table.commit(stage_matches(frame(spark, stored)))
+    envelopes = frame(spark, [envelope(1, [match(0), match(1)])], "match_envelopes")
+    merged = merge_envelopes(table, envelopes)
+    merged.explain()
+    assert re.findall(r"BroadcastHashJoin.*(Left\w+), Build", capsys.readouterr().out) == broadcasts
+    kept = [(key, "KEPT") for key in range(2, 1000)]
+    assert rows(merged, "match_id", "action") == [(0, "INSERTED"), (1, "UPDATED"), *kept]
+
+
 def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
     table = current_matches_table(spark, str(tmp_path))
     table.commit(stage_matches(frame(spark, [match(1, ingested_at=EARLIER), match(2), match(3)])))
